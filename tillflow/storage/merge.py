@@ -1,0 +1,44 @@
+"""Common ways to fold a batch into a keyed table that has one row per key."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillflow.operators.joins import key_of
+from tillflow.storage.batch import Batch
+from tillflow.storage.scratch import cached
+from tillflow.storage.versioned import VersionedTable
+
+
+def fold_into(
+    table: VersionedTable, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch: Batch
+) -> None:
+    """Combine ``rows`` with the stored rows of their keys.
+
+    ``reduce`` turns rows with the table's columns into one such row per key, and must give the
+    same result however the rows are split between calls.
+    """
+    if not table.parts:
+        table.put(reduce(rows), batch)
+        return
+    with cached(reduce(rows)) as changes:
+        stored = table.lookup(changes.select(*table.keys))
+        table.put(reduce(changes.unionByName(stored)), batch)
+
+
+def put_difference(
+    table: VersionedTable, before: DataFrame, after: DataFrame, batch: Batch
+) -> None:
+    """Turn the stored rows ``before`` into ``after``, writing only the keys that differ."""
+    if not table.parts:
+        table.put(after, batch)
+        return
+    key, row = key_of(table.keys).alias("_key"), key_of(table.schema.names)
+    changed = (
+        after.select(key, row.alias("_after"))
+        .join(before.select(key, row.alias("_before")), "_key", "full")
+        .where("NOT _after <=> _before")
+        .selectExpr("coalesce(_after, _before) AS _row", "_after IS NULL AS _gone")
+    )
+    table.put(changed.selectExpr("_row.*", "_gone"), batch, deleted=F.col("_gone"))

@@ -1,0 +1,278 @@
+"""Keyed updates on plain Parquet, where Spark has no ``MERGE``.
+
+Every write is an ordinary Spark output in a folder of its own. An update stores only the new rows
+of the keys that it changes, and reading hides their older rows with an anti-join. What a
+micro-batch writes therefore follows the size of the batch, not of the table. A small version file
+names the folders that count, so a write becomes visible in one step or not at all.
+
+A table has one writer at a time and any number of readers.
+"""
+
+import json
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillflow.operators.joins import key_of, matching
+from tillflow.schemas import as_struct
+from tillflow.storage.batch import Batch
+from tillflow.storage.folder import Folder
+from tillflow.storage.scratch import write_files
+
+TARGET_FILE_BYTES = 128 << 20
+FILE_SEARCH_BYTES = 1 << 30
+MAX_UPDATE_PARTS = 16
+VERSIONS_KEPT = 100
+
+
+class Part(NamedTuple):
+    """The files that one write put into one partition."""
+
+    output: str
+    partition: str
+    files: int
+    size: int
+    has_updates: bool
+
+
+class VersionedTable:
+    """A Parquet table with atomic appends, keyed updates, deletes and rewrites."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._folder = Folder(spark, path)
+        self._version = -1
+        self._state: dict = {}
+        self._retired: dict[str, int] = {}
+        self._refresh()
+
+    @classmethod
+    def create(
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        partition_by: str | None = None,
+    ) -> "VersionedTable":
+        """Open the table at ``path``, creating it empty if it is missing."""
+        table = cls(spark, path)
+        if not table.exists():
+            table._folder.make("versions")
+            table._commit(
+                schema=as_struct(schema).toNullable().jsonValue(),
+                keys=list(keys),
+                partition_by=partition_by,
+                parts=[],
+                batches={},
+            )
+        return table
+
+    def exists(self) -> bool:
+        return self._refresh() >= 0
+
+    @property
+    def version(self) -> int:
+        """The number of the newest version."""
+        return self._refresh()
+
+    @property
+    def keys(self) -> list[str]:
+        return self._state["keys"]
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._state["schema"])
+
+    @property
+    def parts(self) -> list[Part]:
+        """The parts that make up the newest version."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self._folder.path}")
+        return [Part(*part) for part in self._state["parts"]]
+
+    def last_batch(self, writer: str) -> int:
+        """The number of the last batch stored for ``writer``, or -1."""
+        self._refresh()
+        return self._state["batches"].get(writer, -1)
+
+    def has(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number <= self.last_batch(batch.writer)
+
+    def read(self, with_file: bool = False) -> DataFrame:
+        """The rows of the newest version; later writes do not change the returned frame.
+
+        ``with_file`` adds the column ``_file``, the data file that holds the row.
+        """
+        parts = self.parts
+        rows = self._visible(self._scan(parts), self._updates(parts))
+        return rows if with_file else rows.drop("_file")
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with some row of ``wanted`` in all of its columns.
+
+        A large table is first searched on those columns alone, and only the files with a hit are
+        read in full.
+        """
+        parts = self.parts
+        rows, updates = self._scan(parts), self._updates(parts, wanted)
+        if sum(part.size for part in parts) > FILE_SEARCH_BYTES:
+            hits = matching(rows, wanted).select("_file").distinct().collect()
+            rows = rows.where(F.col("_file").isin([hit[0] for hit in hits]))
+        return self._visible(matching(rows, wanted), updates).drop("_file")
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add ``rows`` beside the stored ones, unless ``batch`` was stored before."""
+        if not self.has(batch):
+            self._commit(batch, parts=self.parts + self._write(rows, has_updates=False))
+
+    def put(
+        self, rows: DataFrame, batch: Batch | None = None, deleted: Column | None = None
+    ) -> None:
+        """Replace all stored rows of the keys in ``rows``, unless ``batch`` was stored before.
+
+        A key may have several rows. A row for which ``deleted`` holds only removes its key.
+        """
+        if self.has(batch):
+            return
+        parts = self.parts
+        rows = rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
+        if not parts:
+            rows = rows.where("NOT _deleted")
+        self._commit(batch, parts=parts + self._write(rows, has_updates=bool(parts)))
+        self._combine_recent_updates()
+
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Replace the table's rows and columns. ``rows`` may be derived from the table itself."""
+        if not self.has(batch):
+            parts = self._write(rows, has_updates=False, columns=rows.columns)
+            self._commit(batch, parts=parts, schema=rows.schema.toNullable().jsonValue())
+
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite the partitions that have more files than their size calls for.
+
+        A large partition is spread over as many tasks as it gets files. If the table holds
+        updates, all of it is rewritten, and the rows that they hide are dropped for good.
+        """
+        parts = self.parts
+        files, size = defaultdict(int), defaultdict(int)
+        for part in parts:
+            files[part.partition] += part.files
+            size[part.partition] += part.size
+        needed = {name: max(1, math.ceil(size[name] / file_bytes)) for name in size}
+        updates = self._updates(parts)
+        if updates is None:
+            needed = {name: count for name, count in needed.items() if files[name] > count}
+        if not needed:
+            return
+        rows = self._visible(self._scan([p for p in parts if p.partition in needed]), updates)
+        written = self._write(self._spread(rows, needed), has_updates=False)
+        self._commit(parts=[part for part in parts if part.partition not in needed] + written)
+
+    def _spread(self, rows: DataFrame, files: dict[str, int]) -> DataFrame:
+        """Give every partition its own range of ``files[partition]`` tasks."""
+        ranges, tasks = {}, 0
+        for name, count in files.items():
+            ranges[name] = {"first": tasks, "count": count}
+            tasks += count
+        folder = F.url_decode(F.split_part("_file", F.lit("/"), F.lit(-2)))
+        by_folder = F.from_json(F.lit(json.dumps(ranges)), "map<string,struct<first:int,count:int>>")
+        own = by_folder[folder if self._state["partition_by"] else ""]
+        task = own["first"] + F.pmod(F.hash("_file", *self.schema.names), own["count"])
+        return rows.repartitionById(tasks, task)
+
+    def _combine_recent_updates(self) -> None:
+        """Keep the number of parts small by joining the newest ones, leaving large old ones alone."""
+        parts = self.parts
+        if self._state["partition_by"] or sum(p.has_updates for p in parts) <= MAX_UPDATE_PARTS:
+            return
+        first = len(parts) - 2
+        while first > 0 and parts[first - 1].size <= 2 * sum(p.size for p in parts[first:]):
+            first -= 1
+        if first == 0:
+            self.compact()
+            return
+        recent = self._without_replaced(self._scan(parts[first:]), self._updates(parts[first:]))
+        self._commit(parts=parts[:first] + self._write(recent.hint("rebalance"), has_updates=True))
+
+    def _scan(self, parts: list[Part]) -> DataFrame:
+        """Stored rows with ``_write``, which sorts by age, and ``_deleted``, null unless updated."""
+        schema = self.schema.add("_deleted", "boolean").add("_write", "string")
+        if not parts:
+            nothing = F.lit(None).cast(schema.add("_file", "string")).alias("row")
+            return self.spark.range(1).select(nothing).select("row.*").limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self._folder / "data")
+        rows = reader.parquet(*(self._folder / f"{p.output}/{p.partition}" for p in parts))
+        return rows.selectExpr(*(f"`{n}`" for n in schema.names), "_metadata.file_path AS _file")
+
+    def _updates(self, parts: list[Part], wanted: DataFrame | None = None) -> DataFrame | None:
+        """For every updated key that can be among ``wanted``, the write that updated it last."""
+        updated = [part for part in parts if part.has_updates]
+        if not updated:
+            return None
+        rows = self._scan(updated).where("_deleted IS NOT NULL")
+        if wanted is not None and set(wanted.columns) <= set(self.keys):
+            rows = matching(rows, wanted)
+        by_key = rows.groupBy(key_of(self.keys).alias("_key"))
+        return by_key.agg(F.expr("max(_write) AS _last_write"))
+
+    def _without_replaced(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
+        replaced = (key_of(self.keys) == F.col("_key")) & F.expr("_write < _last_write")
+        return rows.join(updates, replaced, "left_anti")
+
+    def _visible(self, rows: DataFrame, updates: DataFrame | None) -> DataFrame:
+        if updates is not None:
+            rows = self._without_replaced(rows, updates).where("_deleted IS NOT TRUE")
+        return rows.drop("_deleted", "_write")
+
+    def _write(
+        self, rows: DataFrame, has_updates: bool, columns: Sequence[str] | None = None
+    ) -> list[Part]:
+        output = self._folder.fresh_name(f"data/_write=v{self._version + 1:012d}-")
+        columns = [*(columns or self.schema.names), *(["_deleted"] if has_updates else [])]
+        partition_by = self._state["partition_by"]
+        rows = rows.selectExpr(*(f"`{column}`" for column in columns))
+        write_files(rows, self._folder / output, partitionBy=partition_by)
+        return [
+            Part(output, partition, *self._folder.usage(f"{output}/{partition}"), has_updates)
+            for partition in (self._folder.names(output) if partition_by else [""])
+        ]
+
+    def _commit(self, batch: Batch | None = None, **changes) -> None:
+        state = {**self._state, **changes}
+        if batch is not None:
+            state["batches"] = {**state["batches"], batch.writer: batch.number}
+        self._folder.write_text(_version_file(self._version + 1), json.dumps(state))
+        dropped = {p[0] for p in self._state.get("parts", [])} - {p[0] for p in state["parts"]}
+        self._version, self._state = self._version + 1, state
+        self._retire(dropped)
+
+    def _retire(self, outputs: set[str]) -> None:
+        """Remove this object's own outputs once no recent version uses them."""
+        self._retired.update({out: self._version for out in outputs if self._folder.owns(out)})
+        for output, version in list(self._retired.items()):
+            if self._version - version >= VERSIONS_KEPT:
+                self._folder.discard(output)
+                del self._retired[output]
+
+    def _refresh(self) -> int:
+        """Move to the newest version. Numbers have no holes, so a few probes find it."""
+        newest, step = self._version, 1
+        while step:
+            if self._folder.exists(_version_file(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        if newest != self._version:
+            self._version = newest
+            self._state = json.loads(self._folder.read_text(_version_file(newest)))
+        return newest
+
+
+def _version_file(version: int) -> str:
+    return f"versions/{version:012d}.json"
