@@ -114,9 +114,12 @@ def line_items(invoices: str) -> str:
               FROM {invoices}))"""
 
 
+# Unicode lower-cases the dotted capital I to an i with a combining dot; DuckDB would lose the dot.
+_TEXT = "replace(file_text, chr(304), 'i' || chr(775))"
+
 WORDS = rf"""(
     SELECT *
     FROM (SELECT {utc_date("landed_at")} AS landed_date,
-                 lower(unnest(string_split(replace(file_text, '.', ' '), ' '))) AS words
+                 lower(unnest(string_split(replace({_TEXT}, '.', ' '), ' '))) AS words
           FROM text_files)
     WHERE regexp_full_match(words, '[a-z]+(\r\n|[\n\r\x{{85}}\x{{2028}}\x{{2029}}])?'))"""
