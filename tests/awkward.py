@@ -74,12 +74,13 @@ class _Maker:
     def address(self) -> dict | None:
         contact = self.pick(None, "", "000", *(f"55501{n:02d}" for n in range(90)))
         street = self.pick(None, "1 Mill Lane", "1 Mill Lane", '2 "Oak"\nRow \U0001f3e0 ":-0.0,')
-        place = [street, self.pick(None, "Marsh", "Marsh"), self.pick(None, "N", "S"), "01", contact]
-        known = dict(zip(ADDRESS.names, place, strict=True))
+        city, state = self.pick(None, "Marsh", "Marsh"), self.pick(None, "N", "S")
+        known = dict(zip(ADDRESS.names, [street, city, state, "01", contact], strict=True))
         return self.pick(None, None, dict.fromkeys(ADDRESS.names), known, known)
 
     def item(self) -> dict | None:
-        price, units = self.pick(None, 10.0, 10.0, 10.004, 9.5, 12.0), self.pick(None, -1, 0, 1, 2, 2)
+        price = self.pick(None, 10.0, 10.0, 10.004, 9.5, 12.0)
+        units = self.pick(None, -1, 0, 1, 2, 2)
         value = self.pick(None, 5.0) if None in (price, units) else price * units
         line = {
             "ItemCode": self.skewed("A", ITEMS),
@@ -193,11 +194,12 @@ def _lower_case(value):
 
 
 def write_recording(folder: Path, base: Path, seed: int = 1, keep_base_rows: bool = True) -> str:
-    """Write awkward rows in the layout of the recording ``base``, by default beside its own rows."""
+    """Write awkward rows in the layout of the recording ``base``, by default beside its rows."""
     maker = _Maker(seed)
     for name in RECORDED_COLUMNS:
         recorded = pq.read_table(base / f"{name}.parquet")
-        rows = [dict(zip(recorded.column_names, row, strict=True)) for row in getattr(maker, name)()]
+        columns = recorded.column_names
+        rows = [dict(zip(columns, row, strict=True)) for row in getattr(maker, name)()]
         made = pa.Table.from_pylist(_lower_case(rows), recorded.schema)
         table = pa.concat_tables([made, recorded]) if keep_base_rows else made
         pq.write_table(table, folder / f"{name}.parquet")

@@ -34,7 +34,7 @@ def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, sq
 
 
 def assert_same_rows(actual: list, expected: list) -> None:
-    """Both lists hold the same rows equally often. Floating-point sums may differ in their tails."""
+    """Both lists hold the same rows equally often. Sums of doubles may differ in their tails."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
         assert _close(got, wanted), f"{got} instead of {wanted}"

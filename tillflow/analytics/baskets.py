@@ -21,9 +21,9 @@ def items_bought(invoices: DataFrame, by: str) -> DataFrame:
     """The distinct pairs of a non-null ``by`` and an ``ItemCode`` bought in a positive quantity."""
     return (
         invoices.where(f"{by} IS NOT NULL")
-        .selectExpr(by, "InvoiceLineItems.ItemCode AS ItemCode", "InvoiceLineItems.ItemQty AS units")
-        .selectExpr(by, "inline(arrays_zip(ItemCode, units))")
-        .where("ItemCode IS NOT NULL AND units > 0")
+        .select(by, "InvoiceLineItems.ItemCode", "InvoiceLineItems.ItemQty")
+        .selectExpr(by, "inline(arrays_zip(ItemCode, ItemQty))")
+        .where("ItemCode IS NOT NULL AND ItemQty > 0")
         .select(by, "ItemCode")
         .distinct()
     )
@@ -121,7 +121,8 @@ def _tastes(bought: DataFrame, tastes: int) -> DataFrame:
     if bought.isEmpty():
         return profiles.selectExpr(CARD, "items", "0 AS taste")
     hashing = HashingTF(inputCol="codes", outputCol="raw", numFeatures=TASTE_FEATURES, binary=True)
-    vectors = Normalizer(inputCol="raw", outputCol="features").transform(hashing.transform(profiles))
+    scaling = Normalizer(inputCol="raw", outputCol="features")
+    vectors = scaling.transform(hashing.transform(profiles))
     with cached(vectors.select(CARD, "items", "features")) as points:
         model = KMeans(k=tastes, seed=1, maxIter=15, predictionCol="taste").fit(points)
         return materialize(model.transform(points).drop("features"))

@@ -45,14 +45,14 @@ INVOICE_RULES = {
 
 
 def broken_rules(invoices: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
-    """One row per invoice and ``rule`` of ``INVOICE_RULES`` that it breaks. Works on streams too."""
+    """One row per invoice and ``rule`` of ``INVOICE_RULES`` that it breaks, in a stream too."""
     verdicts = ", ".join(f"IF({broken}, '{rule}', NULL)" for rule, broken in INVOICE_RULES.items())
     rule = f"explode(array_compact(array({verdicts}))) AS rule"
     return invoices.selectExpr(*keep, rule, "InvoiceNumber")
 
 
 def file_audit(lines: DataFrame) -> DataFrame:
-    """Per file, how many lines are blank, malformed, without items or flattened, and their items."""
+    """Per file, how many lines are blank, malformed, itemless or flattened, and their items."""
     decoded = decode_lines(lines, invoice_fields("InvoiceLineItems"))
     return (
         decoded.withColumn("items", line_count("invoice.InvoiceLineItems"))

@@ -12,8 +12,8 @@ from tillflow.functions.words import words_in
 from tillflow.operators.words import split_words, with_landed_date
 from tillflow.storage.batch import Batch
 from tillflow.storage.scratch import cached
-from tillflow.storage.versioned import VersionedTable
-from tillflow.streaming.sinks import for_each_batch
+from tillflow.storage.tables import ParquetTable
+from tillflow.streaming.sinks import for_each_batch, refuse_second_run
 from tillflow.streaming.trigger import WITHOUT_PAUSE, Trigger
 
 # 2 ** 14 registers: at most 16 kB per sketch, for a standard error of 0.8%.
@@ -80,7 +80,7 @@ def vocabulary_growth(files: DataFrame) -> DataFrame:
 
 def start_frequent_words(
     files: DataFrame,
-    path: str,
+    table: str,
     checkpoint: str,
     trigger: Trigger = WITHOUT_PAUSE,
     counters: int = 4000,
@@ -93,7 +93,8 @@ def start_frequent_words(
     """
     spark = files.sparkSession
     columns = "words string, count bigint, slack bigint, total_words bigint"
-    summary = VersionedTable.create(spark, path, columns)
+    summary = ParquetTable(spark, table, columns)
+    refuse_second_run(spark, checkpoint, table, has_rows=summary.version > 0)
 
     def store(words: DataFrame, batch: Batch) -> None:
         kept = summary.read()
@@ -111,13 +112,13 @@ def start_frequent_words(
             lowered = merged.where(f"count > {cut}").selectExpr("words", f"count - {cut} AS count")
             figures = spark.sql(f"SELECT {slack + cut}L AS slack, {total}L AS total_words")
             bounded = lowered.unionByName(figures, allowMissingColumns=True)
-            summary.overwrite(bounded.hint("rebalance"), batch)
+            summary.replace(bounded.hint("rebalance"), batch)
 
     return for_each_batch(split_words(files, "file_text"), store, checkpoint, trigger)
 
 
 def frequent_words(summary: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The words of a summary that may make up ``1 / one_in`` of the text. None that do is missed."""
+    """The words of a summary that may make up ``1 / one_in`` of the text; all that do are in."""
     slack, total = (summary.select(F.max(name)).scalar() for name in ("slack", "total_words"))
     return summary.where((F.col("count") + slack) * one_in >= total).select(
         "words", F.col("count").alias("estimated_count"), total.alias("total_words")

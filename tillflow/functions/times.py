@@ -28,7 +28,7 @@ def till_time(column: str = "CreatedTime") -> Column:
 
 
 def slot(number: Column, width: int) -> Column:
-    """``number / width`` towards minus infinity, in whole numbers so that large values stay exact."""
+    """``number / width`` rounded down, in whole numbers so that large values stay exact."""
     return F.call_function("div", number - F.pmod(number, F.lit(width)), F.lit(width))
 
 

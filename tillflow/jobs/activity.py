@@ -8,19 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.invoices import has_card
 from tillflow.functions.times import HOUR_MICROS, MINUTE_MS, slot, till_millis
-from tillflow.operators.joins import matching
+from tillflow.operators.joins import key_of, matching, not_matching
 from tillflow.operators.sequences import slice_by_range, with_previous
 from tillflow.operators.spells import merge_spells
 from tillflow.storage.batch import Batch
-from tillflow.storage.merge import put_difference
+from tillflow.storage.keyed import KeyedTable
+from tillflow.storage.lookup import LookupTable
 from tillflow.storage.scratch import Scratch, cached
-from tillflow.storage.versioned import VersionedTable
-from tillflow.streaming.sinks import for_each_batch
+from tillflow.streaming.sinks import for_each_batch, refuse_second_run
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
 _ALERT_COLUMNS = """
     row_id bigint, CustomerCardNo string, StoreID string, previous_row_id bigint,
-    previous_store string, gap_ms bigint, stretch bigint
+    previous_store string, gap_ms bigint, _stretch bigint
 """
 
 
@@ -29,23 +29,28 @@ def _keep_spells(
     keys: Sequence[str],
     gap: int,
     sums: Sequence[str],
-    path: str,
+    table: str,
     checkpoint: str,
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Merge each micro-batch into the stored spells of its keys, writing only those that change."""
-    table = VersionedTable.create(events.sparkSession, path, events.schema, [*keys, "started"])
+    """Merge each micro-batch with the stored spells in its reach, writing those that change."""
+    spells = KeyedTable(events.sparkSession, table, events.schema, [*keys, "started"])
+    refuse_second_run(events.sparkSession, checkpoint, table, has_rows=spells.version > 0)
+    in_reach = (key_of(keys) == F.col("reach_key")) & F.expr("ended >= first AND started <= last")
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        before = table.lookup(rows.select(*keys))
-        put_difference(table, before, merge_spells(rows.unionByName(before), keys, gap, sums), batch)
+        reach = rows.groupBy(key_of(keys).alias("reach_key")).agg(
+            F.expr(f"min(started) - {gap} AS first"), F.expr(f"max(ended) + {gap} AS last")
+        )
+        before = spells.read().join(reach, in_reach, "semi")
+        spells.revise(before, merge_spells(rows.unionByName(before), keys, gap, sums), batch)
 
     return for_each_batch(events, store, checkpoint, trigger)
 
 
 def start_till_sessions(
     invoices: DataFrame,
-    path: str,
+    table: str,
     checkpoint: str,
     trigger: Trigger = EVERY_20_SECONDS,
     idle_ms: int = 15 * MINUTE_MS,
@@ -67,12 +72,12 @@ def start_till_sessions(
         )
     )
     till, sums = ["StoreID", "PosID"], ["invoices", "revenue"]
-    return _keep_spells(sales, till, idle_ms, sums, path, checkpoint, trigger)
+    return _keep_spells(sales, till, idle_ms, sums, table, checkpoint, trigger)
 
 
 def start_store_activity(
     messages: DataFrame,
-    path: str,
+    table: str,
     checkpoint: str,
     trigger: Trigger = EVERY_10_SECONDS,
     silence_micros: int = HOUR_MICROS,
@@ -84,11 +89,11 @@ def start_store_activity(
     signs = messages.selectExpr(
         "string(key) AS key", "unix_micros(timestamp) AS started", "unix_micros(timestamp) AS ended"
     )
-    return _keep_spells(signs, ["key"], silence_micros, [], path, checkpoint, trigger)
+    return _keep_spells(signs, ["key"], silence_micros, [], table, checkpoint, trigger)
 
 
 def store_silences(spells: DataFrame, silence_micros: int = HOUR_MICROS) -> DataFrame:
-    """The gaps between each key's spells. A key that is still silent has a null ``silent_until``."""
+    """The gaps between each key's spells. One that still lasts has a null ``silent_until``."""
     now = spells.select(F.max("ended")).scalar()
     return (
         spells.where("key IS NOT NULL")
@@ -104,48 +109,50 @@ def store_silences(spells: DataFrame, silence_micros: int = HOUR_MICROS) -> Data
 
 def start_card_hop_alerts(
     invoices: DataFrame,
-    path: str,
+    table: str,
     checkpoint: str,
     trigger: Trigger = EVERY_20_SECONDS,
     within_ms: int = 10 * MINUTE_MS,
 ) -> StreamingQuery:
     """Keep an alert for each use of a card that follows one in another store within ``within_ms``.
 
-    A late use can raise an alert or withdraw one. Time is cut into stretches of ``within_ms``: a
-    new use affects only its own stretch and the next, so only those are examined again.
+    A late use can raise an alert or withdraw one, so all uses are kept in ``<table>_uses``. Time is
+    cut into stretches of ``within_ms``: a new use affects only its own stretch and the next, and
+    only those are examined again.
     """
     spark = invoices.sparkSession
     card, order = ["CustomerCardNo"], ["CreatedTime", "row_id"]
+    place = ["_stretch", *card]
     uses = (
-        invoices.withColumn("stretch", slot(till_millis(), within_ms))
+        invoices.withColumn("_stretch", slot(till_millis(), within_ms))
         .where(has_card())
-        .dropna(subset=["StoreID", "stretch"])
-        .select(*card, "stretch", *order, "StoreID")
+        .dropna(subset=["StoreID", "_stretch"])
+        .select(*place, *order, "StoreID")
     )
-    alerts = VersionedTable.create(spark, path, _ALERT_COLUMNS, [*card, "stretch", "row_id"])
-    known_uses = VersionedTable.create(spark, f"{checkpoint}/uses", uses.schema)
+    alerts = KeyedTable(spark, table, _ALERT_COLUMNS, [*place, "row_id"])
+    known = LookupTable(spark, f"{table}_uses", uses.schema, place)
     scratch = Scratch(spark)
 
-    def stretches(rows: DataFrame, first: int, last: int) -> DataFrame:
-        nearby = f"explode(sequence(stretch + {first}, stretch + {last})) AS stretch"
-        return rows.selectExpr(*card, nearby)
+    def around(rows: DataFrame, first: int, last: int) -> DataFrame:
+        stretches = f"explode(sequence(_stretch + {first}, _stretch + {last})) AS _stretch"
+        return rows.selectExpr(stretches, *card)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        affected = stretches(rows, 0, 1)
-        context = rows.unionByName(known_uses.lookup(stretches(rows, -1, 1)))
-        sliced = slice_by_range(context, card, order, scratch=scratch)
-        hops = (
-            with_previous(sliced, card, order, ["StoreID"])
-            .selectExpr(
-                "*",
-                "previous.row_id AS previous_row_id",
-                "previous.StoreID AS previous_store",
-                "CreatedTime - previous.CreatedTime AS gap_ms",
+        with cached(rows):
+            affected, earlier = around(rows, 0, 1), known.lookup(around(rows, -1, 1))
+            fresh = not_matching(rows, earlier.select("row_id"))
+            sliced = slice_by_range(fresh.unionByName(earlier), card, order, scratch=scratch)
+            hops = (
+                with_previous(sliced, card, order, ["StoreID"])
+                .selectExpr(
+                    "*",
+                    "previous.row_id AS previous_row_id",
+                    "previous.StoreID AS previous_store",
+                    "CreatedTime - previous.CreatedTime AS gap_ms",
+                )
+                .where(f"previous_store != StoreID AND gap_ms <= {within_ms}")
             )
-            .where(f"previous_store != StoreID AND gap_ms <= {within_ms}")
-        )
-        put_difference(alerts, alerts.lookup(affected), matching(hops, affected), batch)
-        # The uses are written last, so a retry does not meet its own rows twice.
-        known_uses.append(rows, batch)
+            alerts.revise(alerts.lookup(affected), matching(hops, affected), batch)
+            known.append(fresh, batch)
 
     return for_each_batch(uses, store, checkpoint, trigger)

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import HOUR_MICROS, slot
 from tillflow.operators.invoices import numbered_file_invoices
-from tillflow.operators.joins import matching, salted_left_join
+from tillflow.operators.joins import matching, not_matching, salted_left_join
 from tillflow.operators.messages import numbered_topic_invoices
 from tillflow.schemas import invoice_fields
 from tillflow.storage.batch import Batch
+from tillflow.storage.keyed import KeyedTable
+from tillflow.storage.lookup import LookupTable
 from tillflow.storage.scratch import cached
-from tillflow.storage.versioned import VersionedTable
 from tillflow.streaming.sinks import for_each_batch
 from tillflow.streaming.trigger import EVERY_20_SECONDS, Trigger
 
@@ -24,7 +25,7 @@ _MATCH_COLUMNS = """
 def start_file_confirmation(
     messages: DataFrame,
     lines: DataFrame,
-    path: str,
+    table: str,
     checkpoint: str,
     trigger: Trigger = EVERY_20_SECONDS,
     within_micros: int = 12 * HOUR_MICROS,
@@ -34,11 +35,12 @@ def start_file_confirmation(
     A message shows at once, with a null line, until a line confirms it. A watermarked outer join
     would hold those rows back and drop a feed that lags; here the feeds may interleave in any way.
 
-    Time is cut into stretches as long as the allowed delay. A line is filed under its own stretch
-    and the one before, so a message meets only the lines filed under its number and stretch.
+    Both feeds are remembered in ``<table>_sightings``, by stretches of time as long as the allowed
+    delay. A line is filed under its own stretch and the one before, so a message meets only the
+    lines filed under its number and stretch.
     """
     spark = messages.sparkSession
-    number, place = invoice_fields("InvoiceNumber"), ["InvoiceNumber", "stretch"]
+    number, place = invoice_fields("InvoiceNumber"), ["stretch", "InvoiceNumber"]
     sent, landed = F.unix_micros("timestamp"), F.unix_micros("landed_at")
     landed_in = slot(landed, within_micros)
     from_topic = numbered_topic_invoices(messages, number).withColumn(
@@ -48,8 +50,8 @@ def start_file_confirmation(
         "stretch", F.explode(F.array(landed_in - 1, landed_in))
     )
     sightings = from_topic.unionByName(from_files, allowMissingColumns=True)
-    matches = VersionedTable.create(spark, path, _MATCH_COLUMNS, ["partition", "offset"])
-    known = VersionedTable.create(spark, f"{checkpoint}/sightings", sightings.schema)
+    matches = KeyedTable(spark, table, _MATCH_COLUMNS, ["partition", "offset"])
+    known = LookupTable(spark, f"{table}_sightings", sightings.schema, place)
 
     def messages_in(rows: DataFrame) -> DataFrame:
         return rows.where("offset IS NOT NULL").selectExpr(*from_topic.columns)
@@ -58,16 +60,18 @@ def start_file_confirmation(
         return rows.where("offset IS NULL").selectExpr(*from_files.columns)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), cached(known.lookup(rows.select(place))) as earlier:
-            reopened = matching(messages_in(earlier), lines_in(rows).select(place))
+        with cached(rows):
+            earlier = known.lookup(rows.select(place))
+            fresh = not_matching(rows, earlier)
+            reopened = matching(messages_in(earlier), lines_in(fresh).select(place))
             pairs = salted_left_join(
-                messages_in(rows).unionByName(reopened),
-                lines_in(rows.unionByName(earlier)),
+                messages_in(fresh).unionByName(reopened),
+                lines_in(fresh.unionByName(earlier)),
                 place,
                 (landed - sent).between(0, within_micros),
             )
             matches.put(pairs, batch)
-            # The sightings are written last, so a retry does not meet its own rows twice.
-            known.append(rows, batch)
+            # The sightings are written last, so a retry finds the same ones to be fresh.
+            known.append(fresh, batch)
 
     return for_each_batch(sightings, store, checkpoint, trigger)

@@ -9,19 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.invoices import content_digest, line_count
 from tillflow.operators.invoices import flatten, number_line_items, numbered_file_invoices
-from tillflow.operators.joins import key_of
+from tillflow.operators.joins import key_of, not_matching
 from tillflow.operators.messages import numbered_topic_invoices
 from tillflow.operators.ranking import last_per_key
 from tillflow.operators.sequences import collapse_runs, slice_by_range
 from tillflow.schemas import FILE_ARRIVAL, INVOICE_FIELDS, MESSAGE_ARRIVAL
 from tillflow.storage.batch import Batch
-from tillflow.storage.merge import fold_into
+from tillflow.storage.keyed import INSERT_OR_REPLACE, KeyedTable, added_to_stored
+from tillflow.storage.lookup import LookupTable
 from tillflow.storage.scratch import Scratch, cached
-from tillflow.storage.versioned import VersionedTable
 from tillflow.streaming.sinks import for_each_batch
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
 NUMBER = ["InvoiceNumber"]
+IS_NEWER = "is_new OR incoming.arrival > stored.arrival"
 
 _HISTORY_COLUMNS = """
     InvoiceNumber string, version_no int, valid_from timestamp, valid_to timestamp,
@@ -30,55 +31,66 @@ _HISTORY_COLUMNS = """
 
 
 def start_current_invoices(
-    messages: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_10_SECONDS
+    messages: DataFrame, table: str, checkpoint: str, trigger: Trigger = EVERY_10_SECONDS
 ) -> StreamingQuery:
     """Keep one row per invoice number: its last message whole, and the number of ``deliveries``."""
-    invoices = numbered_topic_invoices(messages).selectExpr("*", "1L AS deliveries")
-    table = VersionedTable.create(messages.sparkSession, path, invoices.schema, NUMBER)
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, NUMBER, MESSAGE_ARRIVAL, deliveries=F.sum("deliveries"))
+    invoices = numbered_topic_invoices(messages).selectExpr(
+        *INVOICE_FIELDS,
+        "timestamp AS updated_at",
+        "1L AS deliveries",
+        f"struct({', '.join(MESSAGE_ARRIVAL)}) AS _arrival",
+    )
+    current = KeyedTable(messages.sparkSession, table, invoices.schema, NUMBER)
+    later_wins = {
+        name: f"IF(incoming._arrival > stored._arrival, incoming.{name}, stored.{name})"
+        for name in invoices.columns
+    }
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        fold_into(table, rows, newest, batch)
+        newest = last_per_key(rows, NUMBER, ["_arrival"], deliveries=F.sum("deliveries"))
+        current.merge(newest, batch, later_wins | added_to_stored("deliveries"))
 
     return for_each_batch(invoices, store, checkpoint, trigger)
 
 
 def start_corrected_silver(
-    lines: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_20_SECONDS
+    lines: DataFrame, table: str, checkpoint: str, trigger: Trigger = EVERY_20_SECONDS
 ) -> StreamingQuery:
     """Keep the line items of each invoice's newest version, numbered in ``line_pos``.
 
     A new version replaces all lines of the old one in one step, and removes them if it has none.
+    ``<table>_arrivals`` remembers when each number's newest version came.
     """
     spark = lines.sparkSession
-    invoices = numbered_file_invoices(lines).withColumn("arrival", key_of(FILE_ARRIVAL))
-    columns = flatten(invoices).selectExpr("*", "0 AS line_pos").schema
-    silver = VersionedTable.create(spark, path, columns, NUMBER)
-    arrivals = VersionedTable.create(
-        spark, f"{checkpoint}/arrivals", invoices.select(*NUMBER, "arrival").schema, NUMBER
+    invoices = numbered_file_invoices(lines).select(
+        *INVOICE_FIELDS, key_of(FILE_ARRIVAL).alias("arrival")
     )
+    columns = flatten(invoices).selectExpr("*", "0 AS line_pos").schema
+    silver = KeyedTable(spark, table, columns, NUMBER)
+    last_seen = invoices.select(*NUMBER, "arrival").schema
+    arrivals = KeyedTable(spark, f"{table}_arrivals", last_seen, NUMBER)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(last_per_key(rows, NUMBER, ["arrival"])) as offered:
-            held = arrivals.lookup(offered.select(NUMBER)).withColumnRenamed("arrival", "held")
-            newer = offered.join(held, NUMBER, "left").where("held IS NULL OR arrival > held")
-            items = number_line_items(newer, keep_empty=True)
-            silver.put(items, batch, deleted=F.expr("line_pos = 0"))
+        with (
+            arrivals.beside(last_per_key(rows, NUMBER, ["arrival"])) as pairs,
+            cached(pairs.where(IS_NEWER).select("incoming.*", "is_new")) as newer,
+        ):
+            items = number_line_items(newer, ["is_new"], keep_empty=True)
+            silver.put(items, batch, f"IF(line_pos = 0, 'delete', {INSERT_OR_REPLACE})")
             # The arrivals are written last, so a retry finds the same invoices to be newer.
-            arrivals.put(newer, batch)
+            arrivals.put(newer, batch, INSERT_OR_REPLACE)
 
-    return for_each_batch(invoices.drop(*FILE_ARRIVAL), store, checkpoint, trigger)
+    return for_each_batch(invoices, store, checkpoint, trigger)
 
 
 def start_version_history(
-    messages: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_10_SECONDS
+    messages: DataFrame, table: str, checkpoint: str, trigger: Trigger = EVERY_10_SECONDS
 ) -> StreamingQuery:
     """Keep a row per version of each invoice, with the period in which it was the current one.
 
     A version is a run of consecutive messages with equal content. A straggler can split a run, so
-    a digest of every delivery is kept, and the history of each touched number is derived anew.
+    ``<table>_deliveries`` keeps a digest of every message. The versions of each number in a
+    micro-batch are derived anew from it, and those that changed are written.
     """
     spark = messages.sparkSession
     content = ["digest", "TotalAmount", "PaymentMethod", "line_count"]
@@ -87,18 +99,18 @@ def start_version_history(
         .withColumns({"digest": content_digest(*INVOICE_FIELDS), "line_count": line_count()})
         .select(*NUMBER, *MESSAGE_ARRIVAL, *content)
     )
-    history = VersionedTable.create(spark, path, _HISTORY_COLUMNS, NUMBER)
-    deliveries = VersionedTable.create(spark, f"{checkpoint}/deliveries", sightings.schema)
+    history = KeyedTable(spark, table, _HISTORY_COLUMNS, [*NUMBER, "version_no"])
+    deliveries = LookupTable(spark, f"{table}_deliveries", sightings.schema, NUMBER)
     scratch = Scratch(spark)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            touched = rows.unionByName(deliveries.lookup(rows.select(NUMBER)))
-            sliced = slice_by_range(touched, NUMBER, MESSAGE_ARRIVAL, scratch=scratch)
-            versions = collapse_runs(sliced, NUMBER, MESSAGE_ARRIVAL, content)
-            names = {"run_no": "version_no", "run_rows": "deliveries"}
-            history.put(versions.withColumnsRenamed(names), batch)
-            # The deliveries are written last, so a retry does not count its own rows twice.
-            deliveries.append(rows, batch)
+            earlier = deliveries.lookup(rows.select(NUMBER))
+            fresh = not_matching(rows, earlier.select("partition", "offset"))
+            sliced = slice_by_range(fresh.union(earlier), NUMBER, MESSAGE_ARRIVAL, scratch=scratch)
+            runs = collapse_runs(sliced, NUMBER, MESSAGE_ARRIVAL, content)
+            versions = runs.withColumnsRenamed({"run_no": "version_no", "run_rows": "deliveries"})
+            history.revise(history.lookup(rows.select(NUMBER)), versions, batch)
+            deliveries.append(fresh, batch)
 
     return for_each_batch(sightings, store, checkpoint, trigger)

@@ -1,25 +1,31 @@
-"""Running totals for reporting. No invoice is too late for them, so none uses a watermark."""
+"""Running totals for reporting. No invoice is too late for them, so none uses a watermark.
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+The jobs that must count something only once remember it in a second table beside the totals. That
+table is always written last, so that the retry of a micro-batch finds the same work to do.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.invoices import content_digest, has_card, total
 from tillflow.functions.times import sale_date, till_time
 from tillflow.operators.joins import matching, not_matching
-from tillflow.operators.messages import numbered_topic_invoices, topic_invoices
+from tillflow.operators.messages import topic_invoices
 from tillflow.operators.ranking import first_per_key, last_per_key, top_per_group
-from tillflow.schemas import BRONZE_ARRIVAL, INVOICE_FIELDS, MESSAGE_ARRIVAL, invoice_fields
+from tillflow.schemas import BRONZE_ARRIVAL, INVOICE_FIELDS, invoice_fields
 from tillflow.storage.batch import Batch
-from tillflow.storage.merge import fold_into, put_difference
+from tillflow.storage.keyed import INSERT_OR_REPLACE, KeyedTable, added_to_stored
+from tillflow.storage.lookup import LookupTable
 from tillflow.storage.scratch import cached
-from tillflow.storage.versioned import VersionedTable
 from tillflow.streaming.sinks import for_each_batch, put_changed_groups, replace_each_batch
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
+NUMBER = ["InvoiceNumber"]
+CARD = ["CustomerCardNo"]
+
 TAX_TOTALS = {
     "taxable_amount": "TaxableAmount",
     "cgst": "CGST",
@@ -28,95 +34,97 @@ TAX_TOTALS = {
     "total_amount": "TotalAmount",
 }
 
-
-@dataclass(frozen=True)
-class _Ledger:
-    """Adds rows to ``totals`` only the first time that their identity, kept in ``booked``, occurs.
-
-    ``entries`` gives rows the columns of ``totals``, and ``add_up`` reduces them to one per key.
-    """
-
-    totals: VersionedTable
-    booked: VersionedTable
-    entries: Callable[[DataFrame], DataFrame]
-    add_up: Callable[[DataFrame], DataFrame]
-
-    def book(self, distinct_rows: DataFrame, batch: Batch) -> None:
-        if self.booked.has(batch):
-            return
-        with cached(distinct_rows):
-            known = self.booked.lookup(distinct_rows.select(*self.booked.schema.names))
-            fresh = not_matching(distinct_rows, known)
-            fold_into(self.totals, self.entries(fresh), self.add_up, batch)
-            # The identities are written last, so a retry finds the same rows to be fresh.
-            self.booked.append(fresh, batch)
+# Amounts that may be taken back are added as decimals, since doubles would leave errors behind.
+MONEY = "decimal(37, 12)"
 
 
 def start_customer_totals(
     history: DataFrame,
     messages: DataFrame,
-    path: str,
+    table: str,
     checkpoint: str,
     trigger: Trigger = EVERY_10_SECONDS,
 ) -> StreamingQuery:
     """Keep each loyalty card's running spend, starting from the bronze ``history``.
 
-    Every invoice number is booked once, from its first occurrence. The history is loaded on the
-    first start only, and each micro-batch writes only the cards that it changes.
+    Every invoice number is booked once, from its first occurrence, and kept in ``<table>_booked``.
+    The history is loaded on the first start only, and a micro-batch writes only the cards that it
+    changes. If a message turns out to precede the booked one, the cards of both are summed anew.
     """
     spark = messages.sparkSession
-    number = ["InvoiceNumber"]
-    fields = [*number, "CustomerCardNo", "TotalAmount", "CreatedTime"]
-
-    def entries(invoices: DataFrame) -> DataFrame:
-        return invoices.where(has_card()).selectExpr(
-            "CustomerCardNo",
-            "1L AS invoices",
-            "nvl(TotalAmount, 0) AS total_spend",
-            "CreatedTime AS first_created",
-            "CreatedTime AS last_created",
-        )
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("CustomerCardNo").agg(
-            *_sums(["invoices", "total_spend"]),
-            F.expr("min(first_created) AS first_created"),
-            F.expr("max(last_created) AS last_created"),
+    fields = (*NUMBER, *CARD, "TotalAmount", "CreatedTime")
+
+    def occurrences(invoices: DataFrame, *order: str) -> DataFrame:
+        arrival = ", ".join(f"{value} AS part_{n}" for n, value in enumerate(order))
+        numbered = invoices.where("InvoiceNumber IS NOT NULL")
+        return numbered.selectExpr(*fields, f"struct({arrival}) AS arrival")
+
+    def per_card(invoices: DataFrame) -> DataFrame:
+        return (
+            invoices.where(has_card())
+            .groupBy(CARD)
+            .agg(
+                F.expr("count(*) AS invoices"),
+                total("TotalAmount").alias("total_spend"),
+                F.expr("min(CreatedTime) AS first_created"),
+                F.expr("max(CreatedTime) AS last_created"),
+            )
         )
 
-    totals = VersionedTable.create(spark, path, entries(history).schema, ["CustomerCardNo"])
-    booked = VersionedTable.create(spark, f"{path}/booked", "InvoiceNumber string")
-    ledger = _Ledger(totals, booked, entries, add_up)
-    numbered = history.where("InvoiceNumber IS NOT NULL").select(*fields, *BRONZE_ARRIVAL)
-    ledger.book(first_per_key(numbered, number, BRONZE_ARRIVAL), Batch("history"))
-
-    def store(rows: DataFrame, batch: Batch) -> None:
-        ledger.book(first_per_key(rows, number, MESSAGE_ARRIVAL), batch)
-
-    invoices = numbered_topic_invoices(messages, invoice_fields(*fields))
-    return for_each_batch(invoices, store, checkpoint, trigger)
+    past = occurrences(history, "0", "ingested_at", "0", "row_id")
+    live = topic_invoices(messages, invoice_fields(*fields))
+    totals = KeyedTable(spark, table, per_card(past).schema, CARD)
+    booked = KeyedTable(spark, f"{table}_booked", past.schema, NUMBER)
+    update = added_to_stored("invoices", "total_spend") | {
+        "first_created": "least(stored.first_created, incoming.first_created)",
+        "last_created": "greatest(stored.last_created, incoming.last_created)",
+    }
+    is_earlier = "is_new OR incoming.arrival < stored.arrival"
+    old_card = "stored.CustomerCardNo AS old_card"
+
+    def book(rows: DataFrame, batch: Batch) -> None:
+        if booked.has(batch):
+            return
+        with (
+            booked.beside(first_per_key(rows, NUMBER, ["arrival"])) as pairs,
+            cached(pairs.where(is_earlier).selectExpr("incoming.*", "is_new", old_card)) as firsts,
+        ):
+            if booked.version == 0 or firsts.where("NOT is_new").isEmpty():
+                totals.merge(per_card(firsts), batch, update)
+            else:
+                cards = firsts.select(CARD).union(firsts.select("old_card"))
+                others = not_matching(matching(booked.read(), cards), firsts.select(NUMBER))
+                anew = per_card(others.union(firsts.select(others.columns)))
+                totals.revise(totals.lookup(cards), anew, batch)
+            booked.put(firsts, batch, INSERT_OR_REPLACE)
+
+    book(past, Batch("history"))
+    arrivals = occurrences(live, "1", "timestamp", "partition", "offset")
+    return for_each_batch(arrivals, book, checkpoint, trigger)
 
 
 def start_store_windows(
     messages: DataFrame,
-    path: str,
+    table: str,
     checkpoint: str,
     trigger: Trigger = EVERY_10_SECONDS,
     length: str = "15 minutes",
 ) -> StreamingQuery:
     """Keep each store's invoices and revenue per window of till time.
 
-    Redeliveries of the same content count once. A late invoice revises the window it belongs to.
+    A late invoice revises the window it belongs to. Redeliveries of the same content count once:
+    ``<table>_booked`` has a digest of every invoice, and is searched only on a micro-batch's dates.
     """
     spark = messages.sparkSession
-    window = ["StoreID", "window_start", "window_end"]
+    window, figures = ["StoreID", "window_start", "window_end"], ["invoices", "revenue"]
+    identity = {"sale_date": sale_date(), "digest": content_digest(*INVOICE_FIELDS)}
     invoices = (
         topic_invoices(messages)
         .where("StoreID IS NOT NULL")
-        .withColumn("digest", content_digest(*INVOICE_FIELDS))
+        .withColumns(identity)
         .withColumn("span", F.window(till_time(), length))
         .selectExpr(
-            "digest",
+            *identity,
             "StoreID",
             "span.start AS window_start",
             "span.end AS window_end",
@@ -124,58 +132,64 @@ def start_store_windows(
             "nvl(TotalAmount, 0) AS revenue",
         )
     )
-    ledger = _Ledger(
-        totals=VersionedTable.create(spark, path, invoices.drop("digest").schema, window),
-        booked=VersionedTable.create(spark, f"{path}/booked", "digest binary"),
-        entries=lambda rows: rows.drop("digest"),
-        add_up=lambda rows: rows.groupBy(window).agg(*_sums(["invoices", "revenue"])),
-    )
+    totals = KeyedTable(spark, table, invoices.drop(*identity).schema, window)
+    booked = LookupTable(spark, f"{table}_booked", invoices.select(*identity).schema, [*identity])
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        ledger.book(rows.distinct(), batch)
+        with cached(rows.distinct()) as offered:
+            fresh = not_matching(offered, booked.lookup(offered.select(*identity)))
+            added = fresh.groupBy(window).agg(*_sums(figures))
+            totals.merge(added, batch, added_to_stored(*figures))
+            booked.append(fresh.select(*identity), batch)
 
     return for_each_batch(invoices, store, checkpoint, trigger)
 
 
 def start_daily_store_taxes(
-    invoices: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_20_SECONDS
+    invoices: DataFrame, table: str, checkpoint: str, trigger: Trigger = EVERY_20_SECONDS
 ) -> StreamingQuery:
     """Keep each store's takings and taxes per sale date, counting only each number's newest row.
 
-    A correction may move an invoice to another day or store. Both groups are then summed anew from
-    the counted invoices, since subtracting floating-point amounts would leave errors behind.
+    ``<table>_counted`` holds what each invoice has added. A correction takes exactly that back,
+    also from another day or store, and a group that is left without invoices disappears. The
+    totals are of type ``MONEY``; what does not fit it, such as NaN, is no amount and adds nothing.
     """
     spark = invoices.sparkSession
-    number, group = ["InvoiceNumber"], ["StoreID", "sale_date"]
-    amounts = (
+    group, figures = ["StoreID", "sale_date"], ["invoices", *TAX_TOTALS]
+    amounts = (f"nvl(try_cast({sent} AS {MONEY}), 0) AS {n}" for n, sent in TAX_TOTALS.items())
+    entries = (
         invoices.where("InvoiceNumber IS NOT NULL")
         .withColumn("sale_date", sale_date())
-        .select(*number, *BRONZE_ARRIVAL, *group, *TAX_TOTALS.values())
+        .selectExpr(
+            *NUMBER,
+            f"struct({', '.join(BRONZE_ARRIVAL)}) AS arrival",
+            *group,
+            "1L AS invoices",
+            *amounts,
+        )
     )
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = (total(field).alias(name) for name, field in TAX_TOTALS.items())
-        return rows.groupBy(group).agg(F.expr("count(*) AS invoices"), *sums)
-
-    gold = VersionedTable.create(spark, path, add_up(amounts).schema, group)
-    counted = VersionedTable.create(spark, f"{path}/counted", amounts.schema, number)
+    gold = KeyedTable(spark, table, entries.select(*group, *figures).schema, group)
+    counted = KeyedTable(spark, f"{table}_counted", entries.schema, NUMBER)
+    taken_back = [*(f"stored.{name}" for name in group), *(f"-stored.{name}" for name in figures)]
+    emptied = "stored.invoices + incoming.invoices = 0"
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        replaced = counted.lookup(rows.select(number))
-        current = last_per_key(rows.unionByName(replaced), number, BRONZE_ARRIVAL)
-        with cached(replaced), cached(current):
-            touched = current.select(group).unionByName(replaced.select(group))
-            others = not_matching(matching(counted.read(), touched), replaced.select(number))
-            put_difference(gold, gold.lookup(touched), add_up(current.unionByName(others)), batch)
-            # The counted invoices are written last, so a retry still knows where they came from.
-            counted.put(current, batch)
+        with (
+            counted.beside(last_per_key(rows, NUMBER, ["arrival"])) as pairs,
+            cached(pairs.where("is_new OR incoming.arrival > stored.arrival")) as newer,
+        ):
+            gains = newer.select("incoming.*", "is_new")
+            losses = newer.where("NOT is_new").selectExpr(*taken_back)
+            net = gains.select(*group, *figures).union(losses).groupBy(group).agg(*_sums(figures))
+            gold.merge(net, batch, added_to_stored(*figures), delete_if=emptied)
+            counted.put(gains, batch, INSERT_OR_REPLACE)
 
-    return for_each_batch(amounts, store, checkpoint, trigger)
+    return for_each_batch(entries, store, checkpoint, trigger)
 
 
 def start_payment_windows(
     messages: DataFrame,
-    path: str,
+    table: str,
     checkpoint: str,
     trigger: Trigger = EVERY_10_SECONDS,
     length: str = "1 hour",
@@ -193,7 +207,7 @@ def start_payment_windows(
             "count AS invoices",
         )
     )
-    return put_changed_groups(counts, path, ["window_start", "PaymentMethod"], checkpoint, trigger)
+    return put_changed_groups(counts, table, ["window_start", "PaymentMethod"], checkpoint, trigger)
 
 
 def payment_shares(windows: DataFrame) -> DataFrame:
@@ -227,5 +241,5 @@ def start_top_items(
     return replace_each_batch(sales, best, table, checkpoint, trigger)
 
 
-def _sums(columns: Sequence[str]) -> list:
+def _sums(columns: Sequence[str]) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in columns]

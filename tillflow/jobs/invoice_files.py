@@ -11,8 +11,9 @@ from tillflow.operators.ranking import first_per_key
 from tillflow.schemas import FILE_ARRIVAL, INVOICE
 from tillflow.sources.files import Landing
 from tillflow.storage.batch import Batch
-from tillflow.storage.catalog import AppendTable, read_table
+from tillflow.storage.catalog import read_table
 from tillflow.storage.scratch import cached
+from tillflow.storage.tables import open_table
 from tillflow.streaming.sinks import append_to_shared_table, append_to_table, for_each_batch
 from tillflow.streaming.trigger import EVERY_20_SECONDS, Trigger
 
@@ -42,7 +43,7 @@ def start_invoice_lines(
 
 def load_bronze_history(invoices: DataFrame, table: str = BRONZE_TABLE) -> None:
     """Start a bronze table off with invoices from earlier ingests. A second call adds nothing."""
-    AppendTable(invoices.sparkSession, table, invoices.schema).append(invoices, Batch("history"))
+    open_table(invoices.sparkSession, table, invoices.schema).append(invoices, Batch("history"))
 
 
 def start_bronze(
@@ -76,7 +77,12 @@ def start_silver(
     trigger: Trigger = EVERY_20_SECONDS,
     name: str = SILVER_QUERY,
 ) -> StreamingQuery:
-    """Follow the bronze table from its beginning and append its line items to the silver table."""
+    """Follow the bronze table from its beginning and append its line items to the silver table.
+
+    It may start before the job that fills bronze, which it then creates empty.
+    """
+    if not spark.catalog.tableExists(bronze):
+        open_table(spark, bronze, INVOICE)
     lines = flatten(spark.readStream.table(bronze))
     return append_to_table(lines, table, checkpoint, trigger, name)
 
@@ -116,7 +122,7 @@ def start_insert_new_invoices(
     """
     spark = lines.sparkSession
     invoices = numbered_file_invoices(lines)
-    target = AppendTable(spark, table, invoices.schema)
+    target = open_table(spark, table, invoices.schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         with cached(first_per_key(rows, ["InvoiceNumber"], FILE_ARRIVAL)) as offered:

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.times import till_time
 from tillflow.operators.messages import topic_invoices
 from tillflow.schemas import invoice_fields
-from tillflow.storage.catalog import SnapshotTable, read_table
+from tillflow.storage.catalog import read_table
+from tillflow.storage.tables import replace_table
 from tillflow.streaming.sinks import append_to_table
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
@@ -102,7 +103,7 @@ def learn_usual_amounts(invoices: DataFrame, model_table: str) -> None:
         .where(f"varies AND (overall OR StoreID IS NOT NULL AND invoices >= {MIN_STORE_INVOICES})")
         .drop("varies")
     )
-    SnapshotTable(invoices.sparkSession, model_table, model.schema).replace(model)
+    replace_table(model_table, model)
 
 
 def start_amount_anomalies(

@@ -1,49 +1,149 @@
-"""Housekeeping on stored tables: repairing repeats, backfilling dates and compacting files."""
+"""Housekeeping on stored tables: repairing repeats, backfilling dates and compacting files.
 
-from pyspark.sql import DataFrame
+The tables with date partitions rely on the catalog to remember where each partition lies.
+"""
+
+import math
+from collections import Counter
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillflow.functions.times import sale_date, utc_date
 from tillflow.operators.invoices import flatten
 from tillflow.operators.ranking import last_per_key
+from tillflow.storage import catalog
 from tillflow.storage.batch import Batch
-from tillflow.storage.versioned import VersionedTable
+from tillflow.storage.folder import Folder
+from tillflow.storage.lookup import TARGET_FILE_BYTES
+from tillflow.storage.scratch import write_files
+from tillflow.storage.tables import replace_table
 from tillflow.streaming.sinks import for_each_batch
 from tillflow.streaming.trigger import EVERY_20_SECONDS, Trigger
 
 
-def remove_repeats(messages: VersionedTable) -> None:
-    """Rewrite a message table to hold the newest row of each key and value.
+def remove_repeats(spark: SparkSession, table: str) -> None:
+    """Rewrite an appended message table to hold the newest row of each key and value.
 
     ``copies`` tells how many rows each one stands for, also over several repairs. The old content
     stays readable until the rewrite has succeeded.
     """
-    rows = messages.read()
+    rows = catalog.read_table(spark, table)
     copies = F.expr("sum(nvl(copies, 1))" if "copies" in rows.columns else "count(*)")
-    messages.overwrite(last_per_key(rows, ["key", "value"], ["timestamp", "topic"], copies=copies))
+    repaired = last_per_key(rows, ["key", "value"], ["timestamp", "topic"], copies=copies)
+    replace_table(table, repaired)
 
 
-def backfill_silver(invoices: DataFrame, path: str, load: str) -> VersionedTable:
+def backfill_silver(invoices: DataFrame, table: str, load: str) -> None:
     """Add the line items of ``invoices`` to a silver table that is partitioned by ``sale_date``.
 
-    Only the dates of the new rows get new files, and no stored file is rewritten. ``load`` names
-    this delivery; running it again under that name changes nothing.
+    ``load`` names this delivery and is a partition column too. Only the dates of the new rows get
+    files, no stored file is touched, and running a load again under its name changes nothing.
     """
+    if not load.replace("-", "").replace("_", "").isalnum():
+        raise ValueError(f"a load is named with letters, digits, - and _, unlike {load!r}")
+    spark = invoices.sparkSession
     lines = flatten(invoices).withColumn("sale_date", sale_date())
-    silver = VersionedTable.create(lines.sparkSession, path, lines.schema, partition_by="sale_date")
-    # Rebalancing gathers a small date into one file and splits a large one over many tasks.
-    silver.append(lines.hint("rebalance", "sale_date"), Batch(load))
-    return silver
+    columns = lines.selectExpr("*", "'' AS load").schema
+    folder = _partitioned_table(spark, table, columns, "load, sale_date")
+    if not folder.exists(f"load={load}"):
+        # Rebalancing gathers a small date into one file and splits a large one over many tasks.
+        by_date = lines.hint("rebalance", "sale_date")
+        with folder.draft() as draft:
+            write_files(by_date, folder / draft, partitionBy="sale_date")
+            folder.move(draft, f"load={load}")
+    dates = (name.removeprefix("sale_date=") for name in folder.names(f"load={load}"))
+    partitions = " ".join(f"PARTITION (load = '{load}', sale_date = '{date}')" for date in dates)
+    if partitions:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
 
 
 def start_dated_bronze(
-    invoices: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_20_SECONDS
+    invoices: DataFrame, table: str, checkpoint: str, trigger: Trigger = EVERY_20_SECONDS
 ) -> StreamingQuery:
-    """Append invoices to a table partitioned by ``ingest_date``, the UTC date of ``ingested_at``.
+    """Append bronze rows to a table partitioned by ``ingest_date``, the date of ``ingested_at``.
 
-    Every micro-batch leaves files of its own; ``VersionedTable.compact`` joins them.
+    Every micro-batch leaves files of its own, which ``compact_dates`` joins. Only the first
+    micro-batch after a start can be a retry, so only its rows are looked up by ``row_id``.
     """
+    spark = invoices.sparkSession
     dated = invoices.withColumn("ingest_date", utc_date("ingested_at"))
-    table = VersionedTable.create(dated.sparkSession, path, dated.schema, partition_by="ingest_date")
-    return for_each_batch(dated, table.append, checkpoint, trigger)
+    _partitioned_table(spark, table, dated.schema, "ingest_date")
+    may_be_retry = True
+
+    def store(rows: DataFrame, _: Batch) -> None:
+        nonlocal may_be_retry
+        if may_be_retry:
+            dates = [row.ingest_date for row in rows.select("ingest_date").distinct().collect()]
+            stored = catalog.read_table(spark, table).where(F.col("ingest_date").isin(dates))
+            rows = rows.join(stored.select("row_id"), "row_id", "anti").select(rows.columns)
+        rows.write.insertInto(table)
+        may_be_retry = False
+
+    return for_each_batch(dated, store, checkpoint, trigger)
+
+
+def compact_dates(
+    spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES
+) -> list[str]:
+    """Rewrite the ``ingest_date`` partitions that have more files than their size calls for.
+
+    The rows go to new folders, and only then is the catalog pointed at them, so a failure leaves
+    every date readable. A date that got new files meanwhile is left as it is. The folders that
+    fell out of use are returned, to be removed once no reader needs them.
+    """
+    rows = catalog.read_table(spark, table)
+    found = Counter(unquote(path).rpartition("/")[0] for path in rows.inputFiles())
+    dates = [_Date(Folder(spark, path), files) for path, files in found.items() if files > 1]
+    needed = {date: math.ceil(date.folder.size() / file_bytes) for date in dates}
+    needed = {date: files for date, files in needed.items() if files < date.files}
+    if not needed:
+        return []
+    root = catalog.table_folder(spark, table)
+    output = root / root.fresh_name("compacted-")
+    write_files(_spread(rows, needed), output, partitionBy="ingest_date")
+    quiet = [date for date in needed if len(date.folder.names()) == date.files]
+    for date in quiet:
+        path, partition = f"{output}/ingest_date={date.text}", f"ingest_date = '{date.text}'"
+        catalog.set_location(spark, table, path, partition)
+    return [date.folder.path for date in quiet]
+
+
+class _Date(NamedTuple):
+    """The folder of one date partition, and how many files were found in it."""
+
+    folder: Folder
+    files: int
+
+    @property
+    def text(self) -> str:
+        return self.folder.path.rpartition("=")[2]
+
+
+def _spread(rows: DataFrame, needed: dict[_Date, int]) -> DataFrame:
+    """The rows of the given dates, each date dealt out evenly to as many tasks as it gets files."""
+    entries, tasks = [], 0
+    for date, files in needed.items():
+        entries.append(f"DATE'{date.text}', named_struct('first', {tasks}, 'count', {files})")
+        tasks += files
+    own = f"map({', '.join(entries)})[ingest_date]"
+    task = f"{own}.first + pmod(hash(_metadata.file_path, _metadata.row_index), {own}.count)"
+    chosen = ", ".join(f"DATE'{date.text}'" for date in needed)
+    return rows.where(f"ingest_date IN ({chosen})").repartitionById(tasks, F.expr(task))
+
+
+def _partitioned_table(spark: SparkSession, table: str, schema: StructType, by: str) -> Folder:
+    """Create a Parquet table with partitions if it is missing, and return its folder."""
+    if not spark.catalog.tableExists(table):
+        folder = catalog.default_folder(spark, table)
+        if not folder.is_empty():
+            raise ValueError(f"{folder.path} holds files, but the catalog has lost table {table}")
+        spark.sql(
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet"
+            f" PARTITIONED BY ({by}) LOCATION {catalog.sql_text(folder.make())}"
+        )
+    return catalog.table_folder(spark, table)

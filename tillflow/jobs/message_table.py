@@ -1,30 +1,36 @@
-"""The bronze message table that upserts go into, and what reads or repairs it.
+"""The bronze message table that upserts go into.
 
 Two messages are the same when their keys and decoded values are equal field by field. Nulls equal
 nulls there, so a message without a key is not stored anew on every delivery.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.invoices import content_digest
+from tillflow.functions.times import sale_date
 from tillflow.operators.invoices import flatten
-from tillflow.operators.joins import not_matching
+from tillflow.operators.joins import key_of, not_matching
 from tillflow.operators.messages import BRONZE_MESSAGE_COLUMNS
 from tillflow.operators.ranking import last_per_key
 from tillflow.schemas import INVOICE
 from tillflow.storage.batch import Batch
+from tillflow.storage.keyed import KeyedTable
 from tillflow.storage.scratch import cached
-from tillflow.storage.versioned import VersionedTable
+from tillflow.storage.tables import ParquetTable
 
-# Beside the message: the digest of key and value, the table version that added the row, and
-# whether its time comes from a merge.
+# Equal messages have the same sale date, so a merge searches only the dates of its micro-batch.
+_IDENTITY = ["_sale_date", "_digest"]
+
+# Beside the message and its identity: the table version that added the row, and whether its time
+# comes from a merge.
 _STORED_COLUMNS = f"""
     key string, value {INVOICE.simpleString()}, topic string, timestamp timestamp,
-    digest binary, added_in bigint, merged boolean
+    _sale_date date, _digest binary, _added_in bigint, _merged boolean
 """
 
 
@@ -33,36 +39,33 @@ class MergeTarget(Protocol):
         """Update the stored rows that equal a message, and insert the other messages once."""
 
 
-def with_digest(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("digest", content_digest("key", "value"))
+def _identified(messages: DataFrame) -> DataFrame:
+    identity = sale_date("value.CreatedTime"), content_digest("key", "value")
+    return messages.withColumns(dict(zip(_IDENTITY, identity, strict=True)))
 
 
-def newest_copies(messages: DataFrame, **aggregates) -> DataFrame:
-    """One row per ``digest``: the copy with the greatest timestamp, then the greatest topic."""
-    return last_per_key(messages, ["digest"], ["timestamp", "topic"], **aggregates)
+def newest_copies(messages: DataFrame) -> DataFrame:
+    """One row per key and value: the copy with the greatest timestamp, then the greatest topic."""
+    return last_per_key(_identified(messages), _IDENTITY, ["timestamp", "topic"])
 
 
 class MessageTable:
-    """A ``MergeTarget`` on plain Parquet at ``path``. It is created on first use."""
+    """A ``MergeTarget`` on plain Parquet. The table is created on first use."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        self._opened: VersionedTable | None = None
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self.name = spark, name
 
-    @property
-    def _table(self) -> VersionedTable:
-        if self._opened is None:
-            self._opened = VersionedTable.create(
-                self._spark, self._path, _STORED_COLUMNS, ["digest"]
-            )
-        return self._opened
+    @cached_property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self._spark, self.name, _STORED_COLUMNS, _IDENTITY)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("digest", "added_in", "merged")
+        return self._table.read().select(*BRONZE_MESSAGE_COLUMNS)
 
     def load_history(self, messages: DataFrame) -> None:
         """Take over the rows of an appended table, repeats included. A second call adds nothing."""
-        self._table.append(self._as_new(with_digest(messages), merged=False), Batch("history"))
+        rows = self._as_new(_identified(messages), merged=False)
+        self._table.put(rows, Batch("history"), "'insert'")
 
     def merge(self, messages: DataFrame, batch: Batch) -> None:
         """Insert unseen messages, and give all stored copies of the others their topic and time.
@@ -71,45 +74,48 @@ class MessageTable:
         only rises, so the outcome does not depend on how messages are split into batches, and a
         replay writes nothing. Stored values are never read: they equal those of the messages.
         """
-        table = self._table
-        incoming = newest_copies(with_digest(messages))
-        if not table.parts:
+        table, incoming = self._table, newest_copies(messages)
+        if table.has(batch) or table.version == 0:
             table.put(self._as_new(incoming, merged=True), batch)
             return
+        identity = key_of(_IDENTITY)
         with cached(incoming):
-            found = table.lookup(incoming.select("digest"))
-            with cached(found.selectExpr("digest", "timestamp AS held", "added_in", "merged")) as held:
+            found = table.lookup(incoming.select(_IDENTITY)).withColumn("held", identity)
+            held = found.selectExpr("held", "timestamp AS held_at", "_added_in", "_merged")
+            # Unlike one outer join, these two let Spark split a message with many stored copies.
+            with cached(held):
                 updated = (
-                    incoming.join(held, "digest")
-                    .where("NOT merged OR timestamp > held")
-                    .selectExpr(*incoming.columns, "added_in", "true AS merged")
+                    incoming.join(held, identity == F.col("held"))
+                    .where("NOT _merged OR timestamp > held_at")
+                    .selectExpr(*incoming.columns, "_added_in", "true AS _merged")
+                    .withColumn("action", F.lit("replace"))
                 )
-                inserted = self._as_new(not_matching(incoming, held.select("digest")), merged=True)
-                table.put(updated.unionByName(inserted), batch)
+                unseen = not_matching(incoming, held.select("held.*"))
+                inserted = self._as_new(unseen, merged=True).withColumn("action", F.lit("insert"))
+                table.put(updated.unionByName(inserted), batch, "action")
 
-    def refresh_silver(self, silver_path: str) -> VersionedTable:
+    def refresh_silver(self, silver_table: str) -> None:
         """Append the line items of the rows added since the last refresh to a silver table."""
         version, rows = self._table.version, self._table.read()
-        silver = VersionedTable.create(
-            self._spark, silver_path, flatten(rows.select("value.*")).schema
-        )
-        added = rows.where(f"added_in > {silver.last_batch('bronze')} AND added_in <= {version}")
-        silver.append(flatten(added.select("value.*")), Batch("bronze", version))
-        return silver
+        silver = ParquetTable(self._spark, silver_table, flatten(rows.select("value.*")).schema)
+        done = silver.last_batches().get(self.name, Batch(self.name)).number
+        added = rows.where(f"_added_in > {done} AND _added_in <= {version}")
+        silver.append(flatten(added.select("value.*")), Batch(self.name, version))
 
     def _as_new(self, rows: DataFrame, merged: bool) -> DataFrame:
-        return rows.selectExpr("*", f"{self._table.version + 1}L AS added_in", f"{merged} AS merged")
+        version = self._table.version + 1
+        return rows.selectExpr("*", f"{version}L AS _added_in", f"{merged} AS _merged")
 
 
 @dataclass(frozen=True)
-class CatalogMessageTable:
+class MergeIntoTable:
     """A ``MergeTarget`` for an existing catalog table whose format supports ``MERGE INTO``."""
 
     name: str
 
     def merge(self, messages: DataFrame, batch: Batch) -> None:
         """Merging a batch twice gives the same table, so retries need no bookkeeping."""
-        incoming = newest_copies(with_digest(messages)).select(*BRONZE_MESSAGE_COLUMNS)
+        incoming = newest_copies(messages).select(*BRONZE_MESSAGE_COLUMNS)
         same = " AND ".join(f"{self.name}.{c} <=> incoming.{c}" for c in ("key", "value"))
         writer = incoming.alias("incoming").mergeInto(self.name, F.expr(same))
         writer.whenMatched().updateAll().whenNotMatched().insertAll().merge()

@@ -18,9 +18,9 @@ from tillflow.operators.ranking import first_per_key
 from tillflow.operators.sequences import slice_by_offset, with_max_before
 from tillflow.schemas import INVOICE, LINE_ITEM, MESSAGE_ARRIVAL, SCALAR_FIELDS
 from tillflow.storage.batch import Batch
-from tillflow.storage.catalog import AppendTable
+from tillflow.storage.batch_files import BatchFiles
 from tillflow.storage.scratch import cached
-from tillflow.storage.versioned import VersionedTable
+from tillflow.storage.tables import open_table
 from tillflow.streaming.sinks import for_each_batch, route_to_tables
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
@@ -123,9 +123,9 @@ def start_late_routing(
     spark = messages.sparkSession
     invoices = topic_invoices(messages)
     late_schema = invoices.selectExpr("*", "0L AS behind_ms").schema
-    main_table = AppendTable(spark, main, invoices.schema)
-    late_table = AppendTable(spark, late, late_schema)
-    progress = VersionedTable.create(spark, f"{checkpoint}/progress", "partition int, reached bigint")
+    main_table = open_table(spark, main, invoices.schema)
+    late_table = open_table(spark, late, late_schema)
+    progress = BatchFiles(spark, f"{checkpoint}/progress", "partition int, reached bigint")
     created = till_millis()
     vouched = F.when(created.isNotNull(), F.least(created, F.unix_millis("timestamp")))
 
@@ -146,7 +146,7 @@ def start_late_routing(
             # Progress is written last, so a retry measures against the same values.
             times = rows.select("partition", vouched.alias("reached")).unionByName(reached)
             latest = times.groupBy("partition").agg(F.expr("max(reached) AS reached"))
-            progress.overwrite(latest, batch)
+            progress.replace(latest, batch)
 
     return for_each_batch(invoices, store, checkpoint, trigger)
 
@@ -160,17 +160,18 @@ def start_resend_filter(
 ) -> StreamingQuery:
     """Append messages to ``table``, except those whose content was seen within ``memory_micros``.
 
-    Every sighting, dropped or not, restarts that time. Contents that can no longer suppress
-    anything are forgotten. Micro-batches are taken to follow the messages' timestamps: a copy that
-    comes after a newer one, which is stored already, is dropped while that one is remembered.
+    Every sighting, dropped or not, restarts that time. A content is forgotten once the slowest
+    partition of a micro-batch has passed the time in which it can suppress anything, so one fast
+    clock does not wipe the memory. A copy that comes a micro-batch after a newer one, which is
+    stored already, is dropped while that one is remembered.
 
     Time is cut into stretches as long as the memory. Only a content's first message in a stretch
     can pass, so a flood of copies shrinks to one row per stretch before it is shuffled.
     """
     spark = messages.sparkSession
     decoded = decode_messages(messages).select(*BRONZE_MESSAGE_COLUMNS, "partition", "offset")
-    target = AppendTable(spark, table, decoded.schema)
-    recent = VersionedTable.create(spark, f"{checkpoint}/recent", "digest binary, seen bigint")
+    target = open_table(spark, table, decoded.schema)
+    recent = BatchFiles(spark, f"{checkpoint}/recent", "digest binary, seen bigint")
     micros = F.unix_micros("timestamp")
     seen_before = "greatest(seen, lag(latest) OVER (PARTITION BY digest ORDER BY stretch))"
 
@@ -188,9 +189,10 @@ def start_resend_filter(
             )
             target.append(passed.select(*rows.columns), batch)
             # The memory is written last, so a retry sees the same one.
+            clocks = firsts.groupBy("partition").agg(F.expr("max(latest) AS reached"))
+            horizon = clocks.select(F.min("reached") - memory_micros).scalar()
             sightings = firsts.selectExpr("digest", "latest AS seen").unionByName(remembered)
-            horizon = sightings.select(F.max("seen") - memory_micros).scalar()
-            still_useful = sightings.where(F.col("seen") >= horizon)
-            recent.overwrite(still_useful.groupBy("digest").agg(F.expr("max(seen) AS seen")), batch)
+            useful = sightings.where(F.col("seen") >= F.coalesce(horizon, "seen"))
+            recent.replace(useful.groupBy("digest").agg(F.expr("max(seen) AS seen")), batch)
 
     return for_each_batch(decoded, store, checkpoint, trigger)

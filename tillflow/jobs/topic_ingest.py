@@ -10,7 +10,7 @@ from tillflow.jobs.message_table import MergeTarget
 from tillflow.operators.messages import BRONZE_MESSAGE_COLUMNS, decode_messages
 from tillflow.sources.broker import INVOICE_TOPIC, Broker
 from tillflow.storage.batch import Batch
-from tillflow.storage.catalog import AppendTable
+from tillflow.storage.tables import open_table
 from tillflow.streaming.sinks import append_to_shared_table, for_each_batch
 from tillflow.streaming.trigger import EVERY_10_SECONDS, Trigger
 
@@ -42,7 +42,7 @@ def start_topic_append(
         batch_no = F.lit(number).cast("bigint").alias("batch_no")
         return rows.select(*BRONZE_MESSAGE_COLUMNS, "partition", "offset", batch_no)
 
-    target = AppendTable(messages.sparkSession, table, with_origin(messages, 0).schema)
+    target = open_table(messages.sparkSession, table, with_origin(messages, 0).schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         target.append(with_origin(rows, batch.number), batch)

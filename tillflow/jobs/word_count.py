@@ -1,5 +1,7 @@
 """Word counts over text files: in one batch, as a stream, and by increments."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,21 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.operators.words import count_words, count_words_by_date, rank_words, rising_words
 from tillflow.sources.files import Landing
 from tillflow.storage.batch import Batch
-from tillflow.storage.catalog import AppendTable, SnapshotTable
+from tillflow.storage.keyed import KeyedTable, added_to_stored
 from tillflow.storage.scratch import cached
-from tillflow.storage.versioned import VersionedTable
-from tillflow.streaming.sinks import for_each_batch, replace_each_batch
+from tillflow.storage.tables import open_table, replace_table
+from tillflow.streaming.sinks import for_each_batch, refuse_second_run, replace_each_batch
 from tillflow.streaming.trigger import WITHOUT_PAUSE, Trigger
 
 WORD_COUNT_TABLE = "word_count_table"
 
+_CHANGE_COLUMNS = "landed_date date, words string, added bigint, count bigint"
+_DAILY_COLUMNS = "landed_date date, words string, count bigint"
+_RANKING_COLUMNS = "landed_date date, rank int, words string, count bigint, previous_count bigint"
+
 
 def run_word_count(
     spark: SparkSession, landing: Landing, table: str = WORD_COUNT_TABLE, strict: bool = False
 ) -> None:
     """Count the words of all files in the folder, and replace ``table`` with the ranked counts."""
-    counts = rank_words(count_words(landing.text(spark), strict=strict))
-    SnapshotTable(spark, table, counts.schema).replace(counts)
+    replace_table(table, rank_words(count_words(landing.text(spark), strict=strict)))
 
 
 def start_word_count(
@@ -40,7 +45,7 @@ def start_word_count(
 
 def start_incremental_word_count(
     files: DataFrame,
-    counts_path: str,
+    table: str,
     log_table: str,
     checkpoint: str,
     trigger: Trigger = WITHOUT_PAUSE,
@@ -52,31 +57,50 @@ def start_incremental_word_count(
     occurrences ``added`` and the ``count`` reached.
     """
     spark = files.sparkSession
-    counts = VersionedTable.create(spark, counts_path, "words string, count bigint", ["words"])
-
-    def changes_from(added: DataFrame) -> DataFrame:
-        stored = counts.lookup(added.select("words")).withColumnRenamed("count", "stored")
-        so_far = "sum(count) OVER (PARTITION BY words ORDER BY landed_date)"
-        return added.join(stored, "words", "left").selectExpr(
-            "landed_date", "words", "count AS added", f"nvl(stored, 0) + {so_far} AS count"
-        )
-
-    log = AppendTable(spark, log_table, "landed_date date, words string, added bigint, count bigint")
+    counts = KeyedTable(spark, table, "words string, count bigint", ["words"])
+    log = open_table(spark, log_table, _CHANGE_COLUMNS)
+    refuse_second_run(spark, checkpoint, table, has_rows=counts.version > 0)
+    by_date = "OVER (PARTITION BY incoming.words ORDER BY landed_date)"
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(count_words_by_date(rows)) as added, cached(changes_from(added)) as changes:
-            # The counts are written last, so a retry derives the same changes from them.
-            log.append(changes, batch)
-            counts.put(changes.groupBy("words").agg(F.max("count").alias("count")), batch)
-
-    return for_each_batch(files, store, checkpoint, trigger)
+        with counts.beside(count_words_by_date(rows)) as pairs:
+            changes = pairs.selectExpr(
+                "landed_date",
+                "incoming.words",
+                "incoming.count AS added",
+                f"nvl(stored.count, 0) + sum(incoming.count) {by_date} AS count",
+                f"lead(landed_date) {by_date} IS NULL AS is_last",
+            )
+            with cached(changes):
+                log.append(changes.drop("is_last"), batch)
+                # The counts are written last, so a retry derives the same changes from them.
+                counts.put(changes.where("is_last"), batch)
+
+    return for_each_batch(files.select("landed_at", "file_text"), store, checkpoint, trigger)
 
 
 def start_trending_words(
     files: DataFrame, table: str, checkpoint: str, trigger: Trigger = WITHOUT_PAUSE, top: int = 20
 ) -> StreamingQuery:
-    """Keep each date's fastest rising words in ``table``. Late files count for their own date."""
-    daily_counts = count_words_by_date(files)
-    return replace_each_batch(
-        daily_counts, lambda counts: rising_words(counts, top), table, checkpoint, trigger
-    )
+    """Keep each date's fastest rising words in ``table``. Late files count for their own date.
+
+    The counts per date and word are kept in ``<table>_daily``. A micro-batch ranks anew only the
+    dates that it has words for, and the days after them.
+    """
+    spark = files.sparkSession
+    daily = KeyedTable(spark, f"{table}_daily", _DAILY_COLUMNS, ["landed_date", "words"])
+    ranking = KeyedTable(spark, table, _RANKING_COLUMNS, ["landed_date", "rank"])
+    refuse_second_run(spark, checkpoint, table, has_rows=daily.version > 0)
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        with cached(count_words_by_date(rows)) as added:
+            dates = [row.landed_date for row in added.select("landed_date").distinct().collect()]
+            daily.merge(added, batch, added_to_stored("count"))
+        affected, needed = (
+            F.col("landed_date").isin({date + timedelta(days) for date in dates for days in shifts})
+            for shifts in ((0, 1), (-1, 0, 1))
+        )
+        ranked = rising_words(daily.read().where(needed), top).where(affected)
+        ranking.revise(ranking.read().where(affected), ranked, batch)
+
+    return for_each_batch(files.select("landed_at", "file_text"), store, checkpoint, trigger)

@@ -70,8 +70,8 @@ def shared_group_rank(
     with cached(members.repartition("grp").sortWithinPartitions("grp")) as members:
 
         def from_others(values: DataFrame) -> DataFrame:
-            carried = members.join(values, "node")
-            others = carried.selectExpr("node", "sum(value) OVER (PARTITION BY grp) - value AS part")
+            part = "sum(value) OVER (PARTITION BY grp) - value AS part"
+            others = members.join(values, "node").selectExpr("node", part)
             return others.groupBy("node").agg(F.expr("sum(part) AS received"))
 
         sizes = members.selectExpr("node", "count(*) OVER (PARTITION BY grp) AS size")

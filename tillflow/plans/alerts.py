@@ -39,7 +39,7 @@ def stream_store_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_store_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uses of a loyalty card that came within ten minutes of a use in another store."""
     invoices = Recording(spark, data_dir, streaming=True).bronze_invoices()
-    return table_after(start_card_hop_alerts, invoices).drop("stretch")
+    return table_after(start_card_hop_alerts, invoices)
 
 
 def stream_topic_file_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def stream_topic_file_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_store_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message's invoice with its store's place and format, or flagged as of no known store."""
+    """Every message's invoice with its store's place and format, if the store list has it."""
     messages = Recording(spark, data_dir, streaming=True).messages()
     stores = Recording(spark, data_dir).stores()
     with Replay(spark) as replay:

@@ -19,7 +19,8 @@ STORE_SILENCES = """
 WITH signs AS (
     SELECT DISTINCT try(decode(msg_key)) AS key, msg_timestamp AS silent_from
     FROM topic_messages WHERE topic IN ('invoices', 'till_heartbeats'))
-SELECT key, silent_from, lead(silent_from) OVER (PARTITION BY key ORDER BY silent_from) AS silent_until
+SELECT key, silent_from,
+       lead(silent_from) OVER (PARTITION BY key ORDER BY silent_from) AS silent_until
 FROM signs
 WHERE key IS NOT NULL
 QUALIFY epoch_us(coalesce(silent_until, (SELECT max(silent_from) FROM signs)))

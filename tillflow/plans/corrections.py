@@ -8,15 +8,13 @@ from tillflow.jobs.corrections import (
     start_version_history,
 )
 from tillflow.plans.replay import FILE_RESTART, TOPIC_RESTART, cut_at, table_after
-from tillflow.schemas import INVOICE_FIELDS
 from tillflow.sources.recording import Recording
 
 
 def invoice_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice number's last message on the topic, and how often the number was delivered."""
     deliveries = cut_at(Recording(spark, data_dir).messages(), "timestamp", TOPIC_RESTART)
-    current = table_after(start_current_invoices, deliveries)
-    return current.selectExpr(*INVOICE_FIELDS, "timestamp AS updated_at", "deliveries")
+    return table_after(start_current_invoices, deliveries)
 
 
 def silver_lines_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillflow.analytics import baskets, customers, forecast
 from tillflow.plans.replay import cut_at
 from tillflow.sources.recording import Recording
 
-# The recorded bronze table ends on this day. Models leave its last weeks out, to be checked on them.
+# The recorded bronze table ends on this day. Models are checked on its last weeks.
 BRONZE_ENDS = date(2025, 3, 3)
 LAST_WEEK = date(2025, 2, 24)
 LAST_TWO_WEEKS = date(2025, 2, 17)

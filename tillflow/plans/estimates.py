@@ -8,13 +8,13 @@ from tillflow.operators.messages import numbered_topic_invoices
 from tillflow.plans.replay import TEXT_RESTART, Replay, cut_at, table_after
 from tillflow.schemas import invoice_fields
 from tillflow.sources.recording import Recording
-from tillflow.storage.catalog import SnapshotTable
+from tillflow.storage.tables import replace_table
 
 
 def _stored(summary: DataFrame, name: str) -> DataFrame:
     """A summary as later runs get it: saved as a table and read back."""
     with Replay(summary.sparkSession) as replay:
-        SnapshotTable(replay.spark, replay.table(name), summary.schema).replace(summary)
+        replace_table(replay.table(name), summary)
         return replay.read(name)
 
 

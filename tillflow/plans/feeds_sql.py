@@ -82,8 +82,8 @@ SALE_DATE = f"make_timestamp({TILL_MILLIS} * 1000)::DATE"
 FILE_LINES = _with_invoice("SELECT *, line_text AS text FROM invoice_file_lines")
 
 MESSAGES = _with_invoice("""
-    SELECT msg_partition AS "partition", msg_offset AS "offset", msg_timestamp AS "timestamp", topic,
-           msg_key, msg_value, try(decode(msg_key)) AS key,
+    SELECT msg_partition AS "partition", msg_offset AS "offset", msg_timestamp AS "timestamp",
+           topic, msg_key, msg_value, try(decode(msg_key)) AS key,
            coalesce(try(decode(coalesce(msg_value, ''::BLOB))), 'not text') AS text
     FROM topic_messages WHERE topic = 'invoices'
 """)

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.analytics.deliveries import area_rollup
 from tillflow.jobs.gold import (
@@ -14,21 +15,21 @@ from tillflow.jobs.gold import (
     start_store_windows,
     start_top_items,
 )
-from tillflow.plans.replay import BRONZE_RESTART, TOPIC_RESTART, Replay, cut_at, table_after
+from tillflow.plans.replay import BRONZE_RESTART, TOPIC_RESTART, cut_at, table_after
 from tillflow.schemas import BRONZE_ARRIVAL
 from tillflow.sources.recording import Recording
-from tillflow.streaming.trigger import DRAIN
 
 
 def gold_daily_store_taxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's takings and taxes per day, with corrected invoices counted only once."""
     needed = (*BRONZE_ARRIVAL, "InvoiceNumber", "StoreID", "CreatedTime", *TAX_TOTALS.values())
     invoices = Recording(spark, data_dir).bronze_invoices().select(*needed)
-    return table_after(start_daily_store_taxes, cut_at(invoices, "ingested_at", BRONZE_RESTART))
+    gold = table_after(start_daily_store_taxes, cut_at(invoices, "ingested_at", BRONZE_RESTART))
+    return gold.withColumns({name: F.expr(f"double({name})") for name in TAX_TOTALS})
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loyalty card's spend over the bronze history and the topic, every invoice booked once."""
+    """Each loyalty card's spend over the bronze history and the topic, each invoice booked once."""
     recording = Recording(spark, data_dir)
     job = partial(start_customer_totals, recording.bronze_invoices())
     return table_after(job, cut_at(recording.messages(), "timestamp", TOPIC_RESTART))
@@ -49,13 +50,8 @@ def stream_payment_sliding_windows(spark: SparkSession, data_dir: str) -> DataFr
 def stream_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's ten best-selling items, from a job that was restarted once."""
     deliveries = cut_at(Recording(spark, data_dir).bronze_invoices(), "ingested_at", BRONZE_RESTART)
-    with Replay(spark) as replay:
-        table = replay.table("top_items")
-        replay.play(
-            [rows.select("StoreID", "InvoiceLineItems") for rows in deliveries],
-            lambda invoices: start_top_items(invoices, table, replay.checkpoint(), DRAIN),
-        )
-        return replay.read("top_items")
+    sales = [rows.select("StoreID", "InvoiceLineItems") for rows in deliveries]
+    return table_after(start_top_items, sales)
 
 
 def delivery_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ GROUP BY ALL
 """
 
 PAYMENT_WINDOWS = f"""
-SELECT to_timestamp(quarter * 900) AS window_start, to_timestamp(quarter * 900 + 3600) AS window_end,
+SELECT to_timestamp(quarter * 900) AS window_start,
+       to_timestamp(quarter * 900 + 3600) AS window_end,
        PaymentMethod, count(*) AS invoices,
        count(*) / sum(count(*)) OVER (PARTITION BY quarter) AS share
 FROM (SELECT PaymentMethod, CreatedTime // 900000 - unnest([0, 1, 2, 3]) AS quarter

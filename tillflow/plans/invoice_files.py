@@ -32,8 +32,8 @@ from tillflow.schemas import BRONZE_ARRIVAL, INVOICE
 from tillflow.session import default_settings
 from tillflow.sources.recording import Recording
 from tillflow.storage.batch import Batch
-from tillflow.storage.catalog import AppendTable
 from tillflow.storage.scratch import materialize
+from tillflow.storage.tables import open_table
 from tillflow.streaming.monitoring import ProgressTotals, find_query, stop_query
 from tillflow.streaming.trigger import DRAIN
 
@@ -98,11 +98,11 @@ def invoice_silver_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of a job that follows a growing bronze table and restarts once."""
     rows = Recording(spark, data_dir).bronze_invoices()
     with Replay(spark) as replay:
-        bronze = AppendTable(spark, replay.table(BRONZE_TABLE), INVOICE)
-        silver = replay.table(SILVER_TABLE)
+        bronze, silver = replay.table(BRONZE_TABLE), replay.table(SILVER_TABLE)
+        growing = open_table(spark, bronze, INVOICE)
         for number, delivery in enumerate(cut_at(rows, "ingested_at", BRONZE_RESTART)):
-            bronze.append(delivery.drop(*BRONZE_ARRIVAL), Batch("history", number))
-            replay.finish(start_silver(spark, replay.checkpoint(), bronze.name, silver, DRAIN))
+            growing.append(delivery.drop(*BRONZE_ARRIVAL), Batch("history", number))
+            replay.finish(start_silver(spark, replay.checkpoint(), bronze, silver, DRAIN))
         return replay.read(SILVER_TABLE)
 
 
@@ -114,7 +114,8 @@ def medallion_bronze_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         bronze, silver = replay.table(BRONZE_TABLE), replay.table(SILVER_TABLE)
         load_bronze_history(recording.bronze_invoices().drop(*BRONZE_ARRIVAL), bronze)
         land_lines(recording.invoice_file_lines(), landing)
-        replay.catch_up(*start_medallion(spark, landing, replay.checkpoint(), bronze, silver, BRISK))
+        hops = start_medallion(spark, landing, replay.checkpoint(), bronze, silver, BRISK)
+        replay.catch_up(*hops)
         return replay.read(SILVER_TABLE)
 
 
@@ -142,7 +143,7 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_files_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, its bronze rows, and where it lies with how many lines after an archiving ingest."""
+    """Per file, its bronze rows, and its place and lines after an archiving ingest."""
     lines = Recording(spark, data_dir).invoice_file_lines()
     half = max(1, (lines.select("file_id").distinct().count() + 1) // 2)
 

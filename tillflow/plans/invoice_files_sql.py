@@ -38,7 +38,8 @@ FROM {FILE_LINES} WHERE NOT blank
 """
 
 NEW_INVOICES = f"""
-SELECT InvoiceNumber, file_id, line_no, CreatedTime, StoreID, TotalAmount, {LINE_COUNT} AS line_count
+SELECT InvoiceNumber, file_id, line_no, CreatedTime, StoreID, TotalAmount,
+       {LINE_COUNT} AS line_count
 FROM {FILE_LINES} ANTI JOIN bronze_invoices USING (InvoiceNumber)
 WHERE InvoiceNumber IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY InvoiceNumber ORDER BY landed_at, file_id, line_no) = 1

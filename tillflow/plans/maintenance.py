@@ -5,26 +5,29 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.invoices import line_count, total
 from tillflow.jobs.invoice_files import BRONZE_TABLE, SILVER_TABLE
-from tillflow.jobs.maintenance import backfill_silver, remove_repeats, start_dated_bronze
+from tillflow.jobs.maintenance import (
+    backfill_silver,
+    compact_dates,
+    remove_repeats,
+    start_dated_bronze,
+)
 from tillflow.jobs.topic_ingest import MESSAGE_TABLE
 from tillflow.operators.invoices import decode_lines
 from tillflow.operators.messages import spread_value
 from tillflow.plans.replay import Replay
 from tillflow.sources.recording import Recording
-from tillflow.storage.versioned import VersionedTable
-from tillflow.streaming.trigger import DRAIN
+from tillflow.storage.scratch import materialize
+from tillflow.storage.tables import replace_table
 
 APPENDS_BEFORE_COMPACTION = 4
 
 
 def bronze_messages_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the bronze message table after its repeats were removed."""
-    messages = Recording(spark, data_dir).bronze_messages()
     with Replay(spark) as replay:
-        table = VersionedTable.create(spark, replay.path(MESSAGE_TABLE), messages.schema)
-        table.append(messages)
-        remove_repeats(table)
-        return spread_value(table.read())
+        replace_table(replay.table(MESSAGE_TABLE), Recording(spark, data_dir).bronze_messages())
+        remove_repeats(spark, replay.table(MESSAGE_TABLE))
+        return spread_value(replay.read(MESSAGE_TABLE))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,25 +35,25 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All rows are dealt out in turn to four micro-batches, so that each leaves a file in every date.
     """
-    invoices = Recording(spark, data_dir).bronze_invoices()
-    turn = F.pmod("row_id", F.lit(APPENDS_BEFORE_COMPACTION))
+    files = "count(DISTINCT _metadata.file_path)"
     with Replay(spark) as replay:
-        path = replay.path(BRONZE_TABLE)
-        replay.play(
-            [invoices.where(turn == number) for number in range(APPENDS_BEFORE_COMPACTION)],
-            lambda rows: start_dated_bronze(rows, path, replay.checkpoint(), DRAIN),
+        table = replay.table(BRONZE_TABLE)
+        replay.play_in_turns(
+            Recording(spark, data_dir).bronze_invoices(),
+            F.pmod("row_id", F.lit(APPENDS_BEFORE_COMPACTION)),
+            lambda rows, trigger: start_dated_bronze(rows, table, replay.checkpoint(), trigger),
         )
-        table = VersionedTable(spark, path)
-        fragmented = table.read(with_file=True).groupBy("ingest_date")
-        before = fragmented.agg(F.expr("count(DISTINCT _file) AS files_before"))
-        table.compact()
-        after = table.read(with_file=True).groupBy("ingest_date")
+        fragmented = replay.read(BRONZE_TABLE).groupBy("ingest_date")
+        before = materialize(fragmented.agg(F.expr(f"{files} AS files_before")))
+        compact_dates(spark, table)
         return (
-            after.agg(
+            replay.read(BRONZE_TABLE)
+            .groupBy("ingest_date")
+            .agg(
                 F.expr("count(*) AS row_count"),
                 F.sum(line_count("InvoiceLineItems.ItemQty")).alias("item_count"),
                 total("TotalAmount").alias("total_amount"),
-                F.expr("count(DISTINCT _file) AS files_after"),
+                F.expr(f"{files} AS files_after"),
             )
             .join(before, "ingest_date")
             .selectExpr("* EXCEPT (files_after)", "files_after")
@@ -62,17 +65,17 @@ def silver_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     recording = Recording(spark, data_dir)
     landed = decode_lines(recording.invoice_file_lines()).select("invoice.*")
     with Replay(spark) as replay:
-        path = replay.path(SILVER_TABLE)
-        before = backfill_silver(recording.bronze_invoices(), path, load="bronze").read()
-        after = backfill_silver(landed, path, load="landed-files").read()
+        table = replay.table(SILVER_TABLE)
+        backfill_silver(recording.bronze_invoices(), table, load="bronze")
+        for _ in range(2):
+            backfill_silver(landed, table, load="landed-files")
         return (
-            before.selectExpr("sale_date", "false AS is_after")
-            .unionByName(after.selectExpr("sale_date", "true AS is_after", "TotalValue"), True)
+            replay.read(SILVER_TABLE)
             .groupBy("sale_date")
             .agg(
-                F.expr("count_if(NOT is_after) AS rows_before"),
-                F.expr("count_if(is_after) - count_if(NOT is_after) AS rows_added"),
-                F.expr("count_if(is_after) AS rows_after"),
+                F.expr("count_if(load = 'bronze') AS rows_before"),
+                F.expr("count_if(load != 'bronze') AS rows_added"),
+                F.expr("count(*) AS rows_after"),
                 total("TotalValue").alias("value_after"),
             )
         )

@@ -47,13 +47,13 @@ def store_invoices_publish(spark: SparkSession, data_dir: str, store: str = "STR
     lines = Recording(spark, data_dir).invoice_file_lines()
     of_store = F.col("StoreID") == store
     with Replay(spark) as replay:
-        landing, log, checkpoint = replay.landing(), replay.broker(), replay.checkpoint()
+        landing, log, checkpoint = replay.landing(), replay.broker(keep=True), replay.checkpoint()
         for delivery in cut_at(lines, "landed_at", FILE_RESTART):
             land_lines(delivery, landing)
             replay.finish(
                 start_file_publisher(spark, landing, log, checkpoint, of_store, trigger=DRAIN)
             )
-        return materialize(_with_line_count(_published(log, INVOICE_TOPIC)))
+        return _with_line_count(_published(log, INVOICE_TOPIC))
 
 
 def invoices_publish_by_condition(
@@ -66,27 +66,28 @@ def invoices_publish_by_condition(
     """Another team's topic after it was fed the bronze invoices that meet their condition."""
     deliveries = cut_at(Recording(spark, data_dir).bronze_invoices(), "ingested_at", BRONZE_RESTART)
     with Replay(spark) as replay:
-        log, checkpoint = replay.broker(), replay.checkpoint()
+        log, checkpoint = replay.broker(keep=True), replay.checkpoint()
         replay.play(
             [rows.drop(*BRONZE_ARRIVAL) for rows in deliveries],
             lambda rows: start_publisher(rows, log, checkpoint, condition, key, topic, DRAIN),
         )
         city = F.col("invoice.DeliveryAddress.City")
-        return materialize(_read_back(_published(log, topic), "DeliveryAddress", city))
+        return _read_back(_published(log, topic), "DeliveryAddress", city)
 
 
 def files_topic_silver_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver line items after the files went to a topic, were merged into bronze and flattened."""
     with Replay(spark) as replay:
         landing, log = replay.landing(), replay.broker()
-        bronze = MessageTable(spark, replay.path(MESSAGE_TABLE))
+        bronze = MessageTable(spark, replay.table(MESSAGE_TABLE))
         land_lines(Recording(spark, data_dir).invoice_file_lines(), landing)
         replay.finish(
             start_file_publisher(spark, landing, log, replay.checkpoint("publish"), trigger=DRAIN)
         )
         settings = {"starting": "earliest", "max_messages": replay.full_batch, "trigger": DRAIN}
         replay.finish(start_topic_upsert(log, replay.checkpoint("consume"), bronze, **settings))
-        return bronze.refresh_silver(replay.path(SILVER_TABLE)).read()
+        bronze.refresh_silver(replay.table(SILVER_TABLE))
+        return replay.read(SILVER_TABLE)
 
 
 def secured_broker_exchange(
@@ -103,7 +104,8 @@ def secured_broker_exchange(
 
         def consume() -> None:
             checkpoint, table = replay.checkpoint("consume"), replay.table(MESSAGE_TABLE)
-            replay.finish(start_topic_append(broker, checkpoint, table, topic, "latest", None, DRAIN))
+            query = start_topic_append(broker, checkpoint, table, topic, "latest", None, DRAIN)
+            replay.finish(query)
 
         # The consumer joins first, so that whatever the topic held before stays out of the count.
         consume()

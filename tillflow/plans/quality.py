@@ -33,6 +33,6 @@ def bronze_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per invoice number, whether the files and the topic both carried it, and with what content."""
+    """Per invoice number, whether the files and the topic both carried it, and both the same."""
     recording = Recording(spark, data_dir)
     return reconcile_routes(recording.invoice_file_lines(), recording.messages())

@@ -14,9 +14,9 @@ FROM (
                CASE WHEN NumberOfItems != len(InvoiceLineItems) THEN 'item_count' END,
                CASE WHEN list_max([abs(i.TotalValue - i.ItemPrice * i.ItemQty)
                                    FOR i IN InvoiceLineItems]) > 0.015 THEN 'line_value' END,
-               CASE WHEN InvoiceLineItems IS NOT NULL AND abs(
-                         TaxableAmount - coalesce(list_sum([i.TotalValue FOR i IN InvoiceLineItems]), 0)
-                    ) > 0.015 THEN 'taxable_amount' END,
+               CASE WHEN InvoiceLineItems IS NOT NULL AND abs(TaxableAmount - coalesce(
+                         list_sum([i.TotalValue FOR i IN InvoiceLineItems]), 0
+                    )) > 0.015 THEN 'taxable_amount' END,
                CASE WHEN abs(TotalAmount - (TaxableAmount + CGST + SGST + CESS)) > 0.015
                     THEN 'total_amount' END]) AS rule,
            InvoiceNumber
@@ -41,7 +41,8 @@ names AS (
     UNION ALL
     SELECT *, 'address', {ADDRESS.names}, unnest(json_keys(doc, '$.DeliveryAddress')) FROM lines
     UNION ALL
-    SELECT *, 'line_item', {LINE_ITEM.names}, unnest(flatten(json_keys(doc, '$.InvoiceLineItems[*]')))
+    SELECT *, 'line_item', {LINE_ITEM.names},
+           unnest(flatten(json_keys(doc, '$.InvoiceLineItems[*]')))
     FROM lines)
 SELECT level, field_name, count(DISTINCT (file_id, line_no)) AS line_count,
        count(DISTINCT file_id) AS file_count,
@@ -52,7 +53,8 @@ FROM names WHERE NOT list_contains(known, field_name) GROUP BY level, field_name
 FIELD_PROFILE = " UNION ALL ".join(
     f"""
     SELECT {utc_date("ingested_at")} AS ingest_date, '{name}' AS field_name, count(*) AS row_count,
-           count(*) - count({name}) AS null_count, count(*) FILTER ({name}::TEXT = '') AS empty_count,
+           count(*) - count({name}) AS null_count,
+           count(*) FILTER ({name}::TEXT = '') AS empty_count,
            count(DISTINCT {name}) AS distinct_count
     FROM bronze_invoices GROUP BY ingest_date
     """

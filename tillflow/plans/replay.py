@@ -11,9 +11,9 @@ from tillflow.functions.times import instant
 from tillflow.functions.words import RECORD_SEPARATOR
 from tillflow.sources.files import Landing
 from tillflow.sources.message_log import MessageLog
-from tillflow.storage.catalog import read_table
+from tillflow.storage.catalog import read_table, sql_text
+from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import shared_folder, write_files
-from tillflow.storage.versioned import VersionedTable
 from tillflow.streaming.trigger import DRAIN, Trigger
 
 # Where each recorded feed is cut in two when a job is to be stopped and restarted.
@@ -23,11 +23,11 @@ TOPIC_RESTART = "2025-03-13"
 BRONZE_RESTART = "2025-02-03"
 
 # A recording has nothing to wait for, so continuous jobs look for input more often than usual.
-BRISK = Trigger("stream", "250 milliseconds")
+BRISK = Trigger("stream", "100 milliseconds")
 
 SEGMENT_MESSAGES = 250_000
 
-# A job that takes a stream, the path of its table, a checkpoint and a trigger.
+# A job that takes a stream, the name of its table, a checkpoint and a trigger.
 Job = Callable[[DataFrame, str, str, Trigger], StreamingQuery]
 
 
@@ -58,21 +58,14 @@ class Replay:
     def table(self, name: str) -> str:
         """The full name of a catalog table of this replay."""
         if not self._has_database:
-            location = (self._folder / self._name).replace("'", "\\'")
-            self.spark.sql(f"CREATE DATABASE {self._name} LOCATION '{location}'")
+            location = sql_text(self._folder / self._name)
+            self.spark.sql(f"CREATE DATABASE {self._name} LOCATION {location}")
             self._has_database = True
         return f"{self._name}.{name}"
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.table(name))
 
-    def path(self, name: str) -> str:
-        """The path of a versioned table of this replay."""
-        return self._folder / f"{self._name}/{name}"
-
-    def read_path(self, name: str) -> DataFrame:
-        return VersionedTable(self.spark, self.path(name)).read()
-
     def checkpoint(self, name: str = "job") -> str:
         return self._folder / f"{self._name}/checkpoints/{name}"
 
@@ -83,9 +76,10 @@ class Replay:
         """This replay's landing folder, empty at first."""
         return Landing(self.feed_folder("landing"), **settings)
 
-    def broker(self, segment_messages: int = SEGMENT_MESSAGES) -> MessageLog:
-        """This replay's message log, empty at first."""
-        return MessageLog(self.spark, self.feed_folder("log"), segment_messages)
+    def broker(self, segment_messages: int = SEGMENT_MESSAGES, keep: bool = False) -> MessageLog:
+        """This replay's message log, empty at first. With ``keep`` it stays like a table."""
+        folder = self._folder / f"{self._name if keep else self._work}/log"
+        return MessageLog(self.spark, folder, segment_messages)
 
     @property
     def full_batch(self) -> int:
@@ -119,20 +113,34 @@ class Replay:
             write_files(rows, folder, mode="append")
             self.finish(start(stream))
 
+    def play_in_turns(
+        self, rows: DataFrame, turn: Column, start: Callable[[DataFrame, Trigger], StreamingQuery]
+    ) -> None:
+        """Give one running query the rows of each value of ``turn`` as a micro-batch, in order."""
+        feed = Folder(self.spark, self.feed_folder("turns"))
+        write_files(rows.withColumn("turn", turn), feed / "waiting", partitionBy="turn")
+        reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+        query = start(reader.parquet(feed.make("landed")), BRISK)
+        self.watch(query)
+        for name in feed.names("waiting"):
+            feed.move(f"waiting/{name}", f"landed/{name}")
+            query.processAllAvailable()
+        query.stop()
+
 
 def table_after(job: Job, feed: DataFrame | list[DataFrame]) -> DataFrame:
-    """The versioned table that ``job`` keeps, once it has taken a stream or all deliveries."""
+    """The table that ``job`` keeps, once it has taken a stream or all deliveries."""
     deliveries = feed if isinstance(feed, list) else [feed]
     with Replay(deliveries[0].sparkSession) as replay:
 
         def start(stream: DataFrame) -> StreamingQuery:
-            return job(stream, replay.path("result"), replay.checkpoint(), DRAIN)
+            return job(stream, replay.table("result"), replay.checkpoint(), DRAIN)
 
         if deliveries[0].isStreaming:
             replay.finish(start(feed))
         else:
             replay.play(deliveries, start)
-        return replay.read_path("result")
+        return replay.read("result")
 
 
 def cut_where(rows: DataFrame, comes_first: Column) -> list[DataFrame]:
@@ -170,7 +178,7 @@ def land_lines(lines: DataFrame, landing: Landing) -> None:
 
 
 def land_files(lines: DataFrame, landing: Landing) -> None:
-    """Write every recorded file as a file of its own, below ``file_id=N``, with its lines in order."""
+    """Write every recorded file as a file of its own below ``file_id=N``, lines in order."""
     ordered = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
     texts = ordered.select("file_id", "line_text")
     write_files(texts, landing.path, "text", mode="append", partitionBy="file_id")

@@ -35,7 +35,8 @@ FROM {MESSAGES} WHERE InvoiceNumber IS NOT NULL
 
 LATE_INVOICES = f"""
 SELECT "partition", "offset", InvoiceNumber, StoreID, CreatedTime,
-       max(least(CreatedTime, epoch_us("timestamp") // 1000)) OVER earlier - CreatedTime AS behind_ms
+       max(least(CreatedTime, epoch_us("timestamp") // 1000)) OVER earlier
+       - CreatedTime AS behind_ms
 FROM {MESSAGES}
 WHERE {TILL_MILLIS} IS NOT NULL
 WINDOW earlier AS (PARTITION BY "partition" ORDER BY "offset"

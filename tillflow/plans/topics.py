@@ -68,7 +68,7 @@ def topic_to_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded bronze message table after a job joined the topic and merged all that came."""
     recording = Recording(spark, data_dir)
     with Replay(spark) as replay:
-        log, target = replay.broker(), MessageTable(spark, replay.path(MESSAGE_TABLE))
+        log, target = replay.broker(), MessageTable(spark, replay.table(MESSAGE_TABLE))
         target.load_history(recording.bronze_messages())
         _upsert(replay, log, target, starting="latest")
         log.append(recording.messages(), INVOICE_TOPIC)
@@ -128,7 +128,7 @@ def _fail(batch: Batch) -> None:
 def topic_replay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, the rows of a merged table after a crash and recovery, and after a full replay."""
     with Replay(spark) as replay:
-        log, target = replay.broker(), MessageTable(spark, replay.path(MESSAGE_TABLE))
+        log, target = replay.broker(), MessageTable(spark, replay.table(MESSAGE_TABLE))
         log.append(Recording(spark, data_dir).messages(), INVOICE_TOPIC)
         try:
             _upsert(replay, log, target, starting="earliest", after_batch=_fail)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.functions.times import utc_date
 from tillflow.jobs.word_count import (
     WORD_COUNT_TABLE,
     run_word_count,
@@ -9,11 +10,9 @@ from tillflow.jobs.word_count import (
     start_trending_words,
     start_word_count,
 )
-from tillflow.operators.words import rank_words, with_landed_date, word_totals
-from tillflow.plans.replay import BRISK, TEXT_RESTART, Replay, cut_at, land_texts
+from tillflow.operators.words import rank_words, word_totals
+from tillflow.plans.replay import TEXT_RESTART, Replay, cut_at, land_texts, table_after
 from tillflow.sources.recording import Recording
-from tillflow.storage.folder import Folder
-from tillflow.storage.scratch import write_files
 from tillflow.streaming.trigger import DRAIN
 
 
@@ -55,28 +54,16 @@ def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of the incremental word count, which gets one landing date at a time."""
     files = Recording(spark, data_dir).text_files().select("landed_at", "file_text")
     with Replay(spark) as replay:
-        feed = Folder(spark, replay.feed_folder("dates"))
-        write_files(with_landed_date(files), feed / "waiting", partitionBy="landed_date")
-        reader = spark.readStream.schema(files.schema).option("recursiveFileLookup", "true")
-        query = start_incremental_word_count(
-            reader.parquet(feed.make("landed")),
-            replay.path(WORD_COUNT_TABLE),
-            replay.table("word_count_changes"),
-            replay.checkpoint(),
-            BRISK,
+        job = replay.table(WORD_COUNT_TABLE), replay.table("word_count_log"), replay.checkpoint()
+        replay.play_in_turns(
+            files,
+            utc_date("landed_at"),
+            lambda stream, trigger: start_incremental_word_count(stream, *job, trigger),
         )
-        replay.watch(query)
-        for date in feed.names("waiting"):
-            feed.move(f"waiting/{date}", f"landed/{date}")
-            query.processAllAvailable()
-        replay.catch_up(query)
-        return replay.read("word_count_changes")
+        return replay.read("word_count_log")
 
 
 def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's 20 words whose use rose most since the day before."""
     files = Recording(spark, data_dir, streaming=True).text_files()
-    with Replay(spark) as replay:
-        table = replay.table("trending_words")
-        replay.finish(start_trending_words(files, table, replay.checkpoint(), DRAIN))
-        return replay.read("trending_words")
+    return table_after(start_trending_words, files)

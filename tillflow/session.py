@@ -34,7 +34,7 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of ``settings`` for which the session has no value of its own."""
+    """Inside the block, apply those of ``settings`` that the session has not set itself."""
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, settings[name])

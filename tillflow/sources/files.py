@@ -13,6 +13,9 @@ from tillflow.storage.folder import Folder
 
 CLEAN_UPS = ("off", "archive", "delete")
 
+# A line and its ending. A byte order mark is no part of the first, and no line follows the last.
+_LINE = r"(?!\z)(?:\A\uFEFF)?([^\r\n]*+)(?:\r\n?|\n|\z)"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -44,7 +47,7 @@ class Landing:
     def text(
         self, spark: SparkSession, streaming: bool = False, separator: str = RECORD_SEPARATOR
     ) -> DataFrame:
-        """The files' records in column ``value``. Records end at ``separator``, not at line ends."""
+        """The files' records in column ``value``. They end at ``separator``, not at line ends."""
         return self._reader(spark, streaming).option("lineSep", separator).text(self.path)
 
     def json_lines(
@@ -58,6 +61,21 @@ class Landing:
             *(f"{decoding.unless_malformed(f'`{name}`')} AS `{name}`" for name in schema.names)
         )
 
+    def lines(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
+        """The files' lines as they are, for the jobs that have to know where a line came from.
+
+        The columns are ``file_id``, a hash of the file's path, ``line_no`` from 1, ``landed_at``
+        and ``line_text``. Only a task that reads a whole file can number its lines, so each file
+        has to fit into one task's memory; ``json_lines`` has no such limit.
+        """
+        files = self._reader(spark, streaming).text(self.path, wholetext=True)
+        texts = F.regexp_extract_all("value", F.lit(_LINE))
+        return files.select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.posexplode(texts).alias("index", "line_text"),
+        ).selectExpr("file_id", "index + 1L AS line_no", "landed_at", "line_text")
+
     def _reader(self, spark: SparkSession, streaming: bool):
         if not streaming:
             return spark.read

@@ -55,7 +55,7 @@ class KafkaBroker:
         starting: str = "earliest",
         max_messages: int | None = None,
     ) -> DataFrame:
-        """The connector keeps its start in the checkpoint itself, and also takes offsets as JSON."""
+        """The connector itself keeps its start in the checkpoint. It also takes JSON offsets."""
         cap = {} if max_messages is None else {"maxOffsetsPerTrigger": str(max_messages)}
         options = self._subscription(topics, starting) | cap
         return self.spark.readStream.load(format="kafka", **options)

@@ -58,18 +58,19 @@ class MessageLog:
         max_messages: int | None = None,
     ) -> DataFrame:
         names = topic_names(topics)
-        options = {}
+        cap = {}
         if max_messages is not None:
             least = self.segment_messages * len(names)
             if max_messages < least:
                 raise ValueError(f"this log cannot cap a micro-batch below {least} messages")
-            options["maxFilesPerTrigger"] = max_messages // least
+            cap["maxFilesPerTrigger"] = max_messages // least
         first = self._first_segments(names, checkpoint, starting)
-        readers = {
-            topic: self.spark.readStream.options(pathGlobFilter=_names_from(first[topic]), **options)
-            for topic in names
-        }
-        return reduce(DataFrame.unionByName, (self._load(r, t) for t, r in readers.items()))
+
+        def follow(topic: str) -> DataFrame:
+            segments = _names_from(first[topic])
+            return self._load(self.spark.readStream.options(pathGlobFilter=segments, **cap), topic)
+
+        return reduce(DataFrame.unionByName, map(follow, names))
 
     def publish(
         self, messages: DataFrame, topic: str, checkpoint: str, trigger: Trigger
@@ -95,17 +96,16 @@ class MessageLog:
         time, so every segment is given a later one than the segment before it.
         """
         self._topic_path(topic)
-        draft = self._folder.fresh_name("_draft-")
         options = {**self._options, "maxRecordsPerFile": self.segment_messages}
-        write_files(messages.drop("topic"), self._folder / draft, **options)
-        number = self._next_segment(topic)
-        moment = int(time.time() * 1000)
-        if number:
-            moment = max(moment, self._folder.modified(_segment(topic, number - 1)) + 1)
-        for place, name in enumerate(sorted(self._folder.names(draft), key=_writing_order)):
-            self._folder.set_modified(f"{draft}/{name}", moment + place)
-            self._folder.move(f"{draft}/{name}", _segment(topic, number + place))
-        self._folder.discard(draft)
+        with self._folder.draft() as draft:
+            write_files(messages.drop("topic"), self._folder / draft, **options)
+            number = self._next_segment(topic)
+            moment = int(time.time() * 1000)
+            if number:
+                moment = max(moment, self._folder.modified(_segment(topic, number - 1)) + 1)
+            for place, name in enumerate(sorted(self._folder.names(draft), key=_writing_order)):
+                self._folder.set_modified(f"{draft}/{name}", moment + place)
+                self._folder.move(f"{draft}/{name}", _segment(topic, number + place))
 
     def _load(self, reader, topic: str) -> DataFrame:
         """A message that was sent without an offset has its place in the topic as its offset."""

@@ -1 +1 @@
-"""Tables that can be appended to, replaced and merged safely on plain files."""
+"""Catalog tables that can be appended to, replaced and merged into safely on plain Parquet."""

@@ -1,6 +1,7 @@
 """The identity that makes a write safe to repeat."""
 
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 
 class Batch(NamedTuple):
@@ -13,3 +14,13 @@ class Batch(NamedTuple):
 
     writer: str
     number: int = 0
+
+    @property
+    def label(self) -> str:
+        """The batch as a folder name."""
+        return f"batch-{quote(self.writer, safe='')}-{self.number}"
+
+    @classmethod
+    def from_label(cls, label: str) -> "Batch":
+        writer, _, number = label.removeprefix("batch-").rpartition("-")
+        return cls(unquote(writer), int(number))

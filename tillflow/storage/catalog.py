@@ -1,127 +1,48 @@
-"""Named catalog tables that take whole batches or nothing.
+"""Questions to the session's catalog."""
 
-Tables are created in the session's default format, ``spark.sql.sources.default``. A format with
-transactions of its own is written through Spark directly. Plain files are first written out of
-sight and then published in one step.
-"""
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tillflow.schemas import as_struct
-from tillflow.storage.batch import Batch
 from tillflow.storage.folder import Folder
-from tillflow.storage.scratch import write_files
 
-PLAIN_FORMATS = ("parquet", "orc", "json")
 
+def uses_delta(spark: SparkSession) -> bool:
+    """Whether the session creates Delta Lake tables by default. If not, tables are Parquet."""
+    return spark.conf.get("spark.sql.sources.default").lower() == "delta"
 
-def table_format(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.sources.default")
 
+def default_folder(spark: SparkSession, table: str) -> Folder:
+    """The folder that a table of this name gets inside its database's folder."""
+    database, _, name = table.rpartition(".")
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return Folder(spark, f"{unquote(location)}/{name.lower()}")
 
-def uses_plain_files(spark: SparkSession) -> bool:
-    return table_format(spark).lower() in PLAIN_FORMATS
 
+def table_folder(spark: SparkSession, table: str) -> Folder:
+    """The folder that the catalog reads a table from."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return Folder(spark, {row[0]: row[1] for row in details}["Location"])
 
-def default_location(spark: SparkSession, table: str) -> str:
-    """Where a table of this name keeps its files, inside its database's folder."""
-    database, _, name = table.rpartition(".")
-    described = spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}")
-    return f"{dict(described.collect())['Location']}/{name.lower()}"
 
+def set_location(spark: SparkSession, table: str, path: str, partition: str = "") -> None:
+    """Point a table, or a ``partition`` such as ``day = '2025-01-06'``, at another folder."""
+    target = f"{table} PARTITION ({partition})" if partition else table
+    spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_text(path)}")
 
-def table_details(spark: SparkSession, table: str) -> dict[str, str]:
-    """What the catalog says about a table, such as its ``Location``."""
-    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
 
+def sql_text(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """A table with everything committed so far, also by streams and other sessions."""
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
 
+def backing_table(view: str) -> str:
+    """The name of the table behind the view of a ``KeyedTable``."""
+    return f"{view}_rows"
 
-class AppendTable:
-    """An append-only table in which every batch is one folder, published by one rename.
-
-    Unlike the table of Spark's streaming file sink, it can hold earlier history, take rows from
-    several queries and be replayed into under a new checkpoint. Opening it with a wider schema
-    adds the new columns; old files stay as they are and read as null there.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, schema: StructType | str):
-        self.spark, self.name = spark, name
-        self._format = table_format(spark)
-        self._folder = self._open(as_struct(schema)) if uses_plain_files(spark) else None
-
-    def _open(self, schema: StructType) -> Folder:
-        if not self.spark.catalog.tableExists(self.name):
-            folder = Folder(self.spark, default_location(self.spark, self.name))
-            self.spark.catalog.createTable(
-                self.name, folder.make(), self._format, schema, recursiveFileLookup="true"
-            )
-            return folder
-        details = table_details(self.spark, self.name)
-        if "recursivefilelookup=true" not in details.get("Storage Properties", "").lower():
-            raise ValueError(
-                f"{self.name} would not show appended batches: it needs recursiveFileLookup=true"
-            )
-        known = {column.lower() for column in self.spark.table(self.name).columns}
-        added = StructType([field for field in schema if field.name.lower() not in known])
-        if added.fields:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
-        return Folder(self.spark, details["Location"])
-
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add ``rows``, unless ``batch`` was added before."""
-        if self._folder is None:
-            once = {"txnAppId": batch.writer, "txnVersion": batch.number}
-            rows.write.options(mergeSchema=True, **once).saveAsTable(
-                self.name, self._format, "append"
-            )
-            return
-        target = f"batch-{batch.writer}-{batch.number}"
-        if not self._folder.exists(target):
-            draft = self._folder.fresh_name("_draft-")
-            write_files(rows, self._folder / draft, self._format)
-            self._folder.move(draft, target)
-        self.spark.catalog.refreshTable(self.name)
-
-
-class SnapshotTable:
-    """A table whose whole content is replaced by pointing the catalog at a new folder.
-
-    Readers never see an empty or half-written table, and a failed write leaves the old content.
-    Of the snapshots that this object wrote, the newest ``keep`` stay for readers still at work.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, schema: StructType, keep: int = 3):
-        self.spark, self.name = spark, name
-        self._format = table_format(spark)
-        self._keep = keep
-        self._written: list[str] = []
-        self._folder = self._open(schema) if uses_plain_files(spark) else None
-
-    def _open(self, schema: StructType) -> Folder:
-        folder = Folder(self.spark, default_location(self.spark, self.name))
-        snapshots = [name for name in folder.names() if name.startswith("snapshot-")]
-        self._number = int(snapshots[-1].split("-")[1]) if snapshots else 0
-        if not self.spark.catalog.tableExists(self.name):
-            whole = (name for name in reversed(snapshots) if folder.exists(f"{name}/_SUCCESS"))
-            location = folder.make(next(whole, "empty"))
-            self.spark.catalog.createTable(self.name, location, self._format, schema)
-        return folder
-
-    def replace(self, rows: DataFrame) -> None:
-        if self._folder is None:
-            rows.write.saveAsTable(self.name, self._format, "overwrite")
-            return
-        self._number += 1
-        snapshot = self._folder.fresh_name(f"snapshot-{self._number:012d}-")
-        rows.write.save(self._folder / snapshot, self._format)
-        location = (self._folder / snapshot).replace("'", "\\'")
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
-        self._written.append(snapshot)
-        if len(self._written) > self._keep:
-            self._folder.discard(self._written.pop(0))
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table with everything committed so far. Spark alone would reuse its last file listing."""
+    backing = backing_table(table)
+    spark.catalog.refreshTable(backing if spark.catalog.tableExists(backing) else table)
+    return spark.table(table)

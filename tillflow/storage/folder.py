@@ -1,6 +1,8 @@
 """The few file operations that tables need, on any file system that Hadoop can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,10 +48,13 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
-    def usage(self, name: str) -> tuple[int, int]:
-        """The number of files below a folder, and their total size in bytes."""
-        summary = self._fs.getContentSummary(self._at(name))
-        return summary.getFileCount(), summary.getLength()
+    def is_empty(self, name: str = "") -> bool:
+        """Whether a folder is missing or has no entry at all."""
+        return not self.exists(name) or not self._fs.listStatusIterator(self._at(name)).hasNext()
+
+    def size(self, name: str = "") -> int:
+        """The bytes of all files below a folder, 0 if it is missing."""
+        return self._fs.getContentSummary(self._at(name)).getLength() if self.exists(name) else 0
 
     def modified(self, name: str) -> int:
         """When a file was last modified, in epoch milliseconds."""
@@ -64,6 +69,9 @@ class Folder:
             raise FileExistsError(f"{self / target} exists already; is a second writer running?")
         if not self._fs.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {self / source} to {self / target}")
+        if self.owns(source):
+            self._own_names.remove(source)
+            self._own_names.add(target)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -74,13 +82,23 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which readers see whole or not at all."""
-        draft = self.fresh_name("_draft-")
-        stream = self._fs.create(self._at(draft), False)
+        with self.draft() as draft:
+            stream = self._fs.create(self._at(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.move(draft, name)
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A hidden name to write under. What the block does not move into place is removed."""
+        name = self.fresh_name("_draft-")
         try:
-            stream.write(text.encode())
+            yield name
         finally:
-            stream.close()
-        self.move(draft, name)
+            if self.owns(name):
+                self.discard(name)
 
     def fresh_name(self, prefix: str) -> str:
         """A name that nobody else uses. Only such names can be given to ``discard``."""
@@ -89,7 +107,7 @@ class Folder:
         return name
 
     def owns(self, name: str) -> bool:
-        """Whether ``name`` came from this object's ``fresh_name``."""
+        """Whether an entry was made under a name from this object's ``fresh_name``."""
         return name in self._own_names
 
     def discard(self, name: str) -> None:

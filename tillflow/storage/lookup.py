@@ -1,0 +1,78 @@
+"""An append-only table that every micro-batch searches for a few of its keys."""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, StructType
+
+from tillflow.operators.joins import matching
+from tillflow.storage.batch import Batch
+from tillflow.storage.catalog import sql_text
+from tillflow.storage.tables import ParquetTable
+
+TARGET_FILE_BYTES = 128 << 20
+SMALL_TABLE_BYTES = 64 << 20
+MAX_PUSHED_VALUES = 1000
+MIN_BATCHES_TO_COMPACT = 16
+REWRITE_COST_IN_SCANS = 8
+
+
+class LookupTable(ParquetTable):
+    """A ``ParquetTable`` that is kept sorted by ``keys``, so that a search can skip most of it.
+
+    Searches skip best when the first key has few values in a micro-batch, as a day has. ``tidy``
+    may drop rows that are no longer needed whenever the table is compacted.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        super().__init__(spark, name, schema)
+        self.keys, self._tidy = list(keys), tidy
+
+    @property
+    def is_small(self) -> bool:
+        """Whether one task reads the table sooner than a search could narrow it down."""
+        return self._bytes() <= SMALL_TABLE_BYTES
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with some row of ``wanted`` in all of its columns."""
+        return matching(self.read() if self.is_small else self._search(wanted), wanted)
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add a batch, and compact once searching the loose batches has cost a rewrite."""
+        super().append(rows, batch)
+        batches = len(self._batch_folders())
+        if batches >= MIN_BATCHES_TO_COMPACT:
+            compacted = self._bytes(only_base=True)
+            if batches * (self._bytes() - compacted) >= REWRITE_COST_IN_SCANS * compacted:
+                self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table in key order. The rows of a hot key are spread over many files."""
+        files = max(1, math.ceil(self._bytes() / TARGET_FILE_BYTES))
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        rows = self._tidy(self.read().withColumn("_place", place))
+        ranged = rows.repartitionByRange(files, *self.keys, "_place")
+        self.replace(ranged.sortWithinPartitions(*self.keys).drop("_place"))
+
+    def _search(self, wanted: DataFrame) -> DataFrame:
+        """The table cut down to the files in which a scan of the key columns finds a hit."""
+        rows, first = self.read(), self.keys[0]
+        plain = isinstance(self.schema[first].dataType, StringType | IntegralType | DateType)
+        if plain and first in wanted.columns:
+            values = [row[0] for row in wanted.select(first).distinct().take(MAX_PUSHED_VALUES + 1)]
+            if len(values) <= MAX_PUSHED_VALUES:
+                known = [value for value in values if value is not None]
+                rows = rows.where(F.col(first).isin(known) | F.col(first).isNull())
+        keys = rows.select(*wanted.columns, "_metadata.file_name")
+        hits = matching(keys, wanted).select("file_name").distinct().collect()
+        names = ", ".join(sql_text(hit.file_name) for hit in hits)
+        return rows.where(f"_metadata.file_name IN ({names})") if hits else rows.limit(0)

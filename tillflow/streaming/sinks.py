@@ -5,16 +5,16 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.session import default_settings
 from tillflow.storage import catalog
 from tillflow.storage.batch import Batch
-from tillflow.storage.catalog import AppendTable, SnapshotTable
 from tillflow.storage.folder import Folder
+from tillflow.storage.keyed import KeyedTable
 from tillflow.storage.scratch import cached
-from tillflow.storage.versioned import VersionedTable
+from tillflow.storage.tables import open_table
 from tillflow.streaming.trigger import Trigger
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -70,34 +70,36 @@ def for_each_batch(
         return writer.outputMode(output_mode).foreachBatch(store_batch).start()
 
 
+def refuse_second_run(spark: SparkSession, checkpoint: str, table: str, has_rows: bool) -> None:
+    """Guard a table that would be spoilt by a query that starts again from the beginning."""
+    if has_rows and not Folder(spark, checkpoint).exists("metadata"):
+        raise ValueError(f"{table} holds rows that were not written under {checkpoint}")
+
+
 def append_to_table(
     stream: DataFrame, table: str, checkpoint: str, trigger: Trigger, name: str | None = None
 ) -> StreamingQuery:
     """Append to a table that only this query writes, through Spark's own sink.
 
-    On plain files that sink would hide rows that others wrote and skip batch numbers that it has
-    seen under another checkpoint, so a new query refuses a table that already holds files.
+    On Parquet that sink would hide rows that others wrote and skip batch numbers that it has seen
+    under another checkpoint, so a new query refuses a table that already holds files.
     """
     spark = stream.sparkSession
-    options = {}
-    if catalog.uses_plain_files(spark):
-        if spark.catalog.tableExists(table):
-            location = catalog.table_details(spark, table)["Location"]
-        else:
-            location = options["path"] = catalog.default_location(spark, table)
-        if not Folder(spark, checkpoint).exists("metadata") and Folder(spark, location).names():
-            raise ValueError(f"{table} holds rows that were not written under {checkpoint}")
+    options = {"format": "delta"}
+    if not catalog.uses_delta(spark):
+        find = catalog.table_folder if spark.catalog.tableExists(table) else catalog.default_folder
+        folder = find(spark, table)
+        refuse_second_run(spark, checkpoint, table, has_rows=not folder.is_empty())
+        options = {"format": "parquet", "path": folder.path}
     with stream_writer(stream, checkpoint, trigger, name) as writer:
-        return writer.toTable(table, catalog.table_format(spark), "append", **options)
+        return writer.toTable(table, outputMode="append", **options)
 
 
 def append_to_shared_table(
     stream: DataFrame, table: str, checkpoint: str, trigger: Trigger, name: str | None = None
 ) -> StreamingQuery:
     """Append to a table that may hold history, have other writers or be replayed into."""
-    if not catalog.uses_plain_files(stream.sparkSession):
-        return append_to_table(stream, table, checkpoint, trigger, name)
-    target = AppendTable(stream.sparkSession, table, stream.schema)
+    target = open_table(stream.sparkSession, table, stream.schema)
     return for_each_batch(stream, target.append, checkpoint, trigger, name)
 
 
@@ -109,7 +111,7 @@ def route_to_tables(
     After a failure between two writes, the retry fills only the tables that were missed.
     """
     targets = [
-        (AppendTable(stream.sparkSession, table, route(stream).schema), route)
+        (open_table(stream.sparkSession, table, route(stream).schema), route)
         for table, route in routes.items()
     ]
 
@@ -125,7 +127,7 @@ def replace_each_batch(
     aggregate: DataFrame, present: Transform, table: str, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Replace a table with ``present(whole aggregate)`` after every micro-batch."""
-    target = SnapshotTable(aggregate.sparkSession, table, present(aggregate).schema)
+    target = open_table(aggregate.sparkSession, table, present(aggregate).schema)
 
     def store(rows: DataFrame, _: Batch) -> None:
         # A sort reads its input twice; the cache keeps it from updating the state twice.
@@ -136,13 +138,16 @@ def replace_each_batch(
 
 
 def put_changed_groups(
-    aggregate: DataFrame, path: str, keys: Sequence[str], checkpoint: str, trigger: Trigger
+    aggregate: DataFrame, table: str, keys: Sequence[str], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Keep a keyed table equal to a streaming aggregate, writing only the groups that change."""
-    target = VersionedTable.create(aggregate.sparkSession, path, aggregate.schema, keys)
+    target = KeyedTable(aggregate.sparkSession, table, aggregate.schema, keys)
 
-    def store(rows: DataFrame, _: Batch) -> None:
-        # A retry has to run to rebuild its state, and putting the same totals again is harmless.
-        target.put(rows)
+    def store(rows: DataFrame, batch: Batch) -> None:
+        if target.has(batch):
+            # A retry has nothing left to write, but it has to run to rebuild the state.
+            rows.write.save(format="noop", mode="overwrite")
+        else:
+            target.put(rows, batch)
 
     return for_each_batch(aggregate, store, checkpoint, trigger, output_mode="update")
