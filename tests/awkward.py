@@ -154,7 +154,8 @@ class _Maker:
             for n, at in enumerate(times)
             for line_no in range(1, 45)
         ]
-        return [*lines, (-50, 1, moment(3, 4), " ")]
+        again = [(-40, line_no, moment(3, 20), text) for n, line_no, _, text in lines if n == -2]
+        return [*lines, *again, (-50, 1, moment(3, 4), " ")]
 
     def topic_messages(self) -> list[tuple]:
         rows = []

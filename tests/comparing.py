@@ -26,9 +26,21 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
-def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The frame has the columns, types and rows of the statement, in any row order."""
-    actual, expected = frame.toArrow(), database.sql(sql).to_arrow_table()
+def sql_records(database: duckdb.DuckDBPyConnection, sql: str) -> list[dict]:
+    return database.sql(sql).to_arrow_table().to_pylist()
+
+
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    """The frame holds exactly these rows, in any order."""
+    assert_same_rows([tuple(row) for row in frame.collect()], list(expected))
+
+
+def assert_matches_sql(
+    result: DataFrame | pa.Table, database: duckdb.DuckDBPyConnection, sql: str
+) -> None:
+    """The result has the columns, types and rows of the statement, in any row order."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = database.sql(sql).to_arrow_table()
     assert _columns(actual.schema) == _columns(expected.schema)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 

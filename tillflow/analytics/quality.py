@@ -1,4 +1,4 @@
-"""Checks on the invoice feeds: broken rules, dropped lines, unknown fields and field profiles."""
+"""Checks on the invoice feeds and tables: what is broken, dropped, unknown, resent or missing."""
 
 from collections.abc import Sequence
 
@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillflow.functions.invoices import content_digest, line_count
-from tillflow.functions.times import utc_date
+from tillflow.functions.times import sale_date, utc_date
 from tillflow.operators.decoding import computed_once
 from tillflow.operators.invoices import decode_lines, numbered_file_invoices
 from tillflow.operators.messages import numbered_topic_invoices
+from tillflow.operators.ranking import first_per_key
 from tillflow.schemas import (
     ADDRESS,
     INVOICE,
     INVOICE_FIELDS,
     LINE_ITEM,
+    REQUIRED_FIELDS,
     SCALAR_FIELDS,
     invoice_fields,
 )
@@ -29,9 +31,7 @@ def _differ(left: str, right: str) -> str:
 
 # When each rule is broken. A comparison with a null operand breaks nothing.
 INVOICE_RULES = {
-    "missing_field": (
-        "InvoiceNumber IS NULL OR CreatedTime IS NULL OR StoreID IS NULL OR TotalAmount IS NULL"
-    ),
+    "missing_field": " OR ".join(f"{name} IS NULL" for name in REQUIRED_FIELDS),
     "no_lines": "nvl(array_size(InvoiceLineItems), 0) = 0",
     "item_count": "NumberOfItems != array_size(InvoiceLineItems)",
     "line_value": (
@@ -71,6 +71,50 @@ def file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The files whose lines had all landed before, in the same order, and the file that was first.
+
+    A file's fingerprint is the exclusive or of a 128-bit hash of each numbered line. Tasks work
+    that out in parts, so no file is ever gathered in one place.
+    """
+    halves = (f"bit_xor(xxhash64({seed}, line_no, line_text))" for seed in (1, 2))
+    files = lines.groupBy("file_id").agg(
+        F.expr("min(landed_at) AS landed_at"),
+        F.expr("count(*) AS line_count"),
+        F.expr(f"array({', '.join(halves)}) AS fingerprint"),
+    )
+    content = ["line_count", "fingerprint"]
+    firsts = first_per_key(files, content, ["landed_at", "file_id"]).withColumnsRenamed(
+        {"file_id": "first_file_id", "landed_at": "first_landed_at"}
+    )
+    return (
+        files.join(firsts, content)
+        .where("file_id != first_file_id")
+        .select("file_id", "landed_at", "line_count", "first_file_id", "first_landed_at")
+    )
+
+
+def control_totals(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per sale date, the line items and units in bronze and in silver, and whether they agree."""
+    units = "aggregate(InvoiceLineItems.ItemQty, 0L, (s, v) -> s + coalesce(v, 0))"
+    date = sale_date().alias("sale_date")
+    due = bronze.select(date, line_count("InvoiceLineItems.ItemQty"), F.expr(units), F.lit(False))
+    done = silver.select(date, F.lit(1), "ItemQty", F.lit(True))
+    figures = [
+        F.expr(f"nvl(sum({figure}) FILTER (WHERE {side}), 0) AS {layer}_{figure}")
+        for layer, side in (("bronze", "NOT in_silver"), ("silver", "in_silver"))
+        for figure in ("lines", "units")
+    ]
+    return (
+        due.union(done)
+        .toDF("sale_date", "lines", "units", "in_silver")
+        .where("lines > 0")
+        .groupBy("sale_date")
+        .agg(*figures)
+        .selectExpr("*", "bronze_lines = silver_lines AND bronze_units = silver_units AS balanced")
+    )
+
+
 def unknown_fields(lines: DataFrame) -> DataFrame:
     """The names that tills send but the invoice schema drops, by ``level``, and when they came."""
 

@@ -60,6 +60,25 @@ def partition_health(messages: DataFrame) -> DataFrame:
     )
 
 
+def consumer_lag(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per partition, how far an ingest is behind its topic, in messages and in time.
+
+    ``stored`` has the ``partition`` and ``offset`` of what was taken. Offsets have gaps, so the
+    waiting messages are counted instead of being taken from the difference of two offsets.
+    """
+    reached = stored.groupBy("partition").agg(F.expr("max(offset) AS stored_offset"))
+    return (
+        messages.join(reached, "partition", "left")
+        .selectExpr("*", "nvl(offset > stored_offset, true) AS waits")
+        .groupBy("partition", "stored_offset")
+        .agg(
+            F.expr("max(offset) AS last_offset"),
+            F.expr("count_if(waits) AS waiting"),
+            F.expr("min(timestamp) FILTER (WHERE waits) AS oldest_waiting"),
+        )
+    )
+
+
 def merge_preview(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Per key, the rows that merging decoded messages into ``stored`` would insert or update."""
 

@@ -1,6 +1,6 @@
 """Jobs that sort one stream into several tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from tillflow.operators.messages import (
 )
 from tillflow.operators.ranking import first_per_key
 from tillflow.operators.sequences import slice_by_offset, with_max_before
-from tillflow.schemas import INVOICE, LINE_ITEM, MESSAGE_ARRIVAL, SCALAR_FIELDS
+from tillflow.schemas import INVOICE, LINE_ITEM, MESSAGE_ARRIVAL, REQUIRED_FIELDS, SCALAR_FIELDS
 from tillflow.storage.batch import Batch
 from tillflow.storage.batch_files import BatchFiles
 from tillflow.storage.scratch import cached
@@ -74,11 +74,40 @@ def start_dead_letters(
 
     def rejected(rows: DataFrame) -> DataFrame:
         faulty = rows.where("reason IS NOT NULL")
-        return faulty.select("partition", "offset", "reason", "key", "value")
+        return faulty.select("partition", "offset", "reason", "key", "value", "topic", "timestamp")
 
     return route_to_tables(checked, {bronze: accepted, dead_letters: rejected}, checkpoint, trigger)
 
 
+def start_dead_letter_retry(
+    spark: SparkSession,
+    dead_letters: str,
+    bronze: str,
+    outcomes: str,
+    checkpoint: str,
+    trigger: Trigger = EVERY_10_SECONDS,
+) -> StreamingQuery:
+    """Give each dead letter one second chance, and note in ``outcomes`` whether it was ``saved``.
+
+    A letter goes to ``bronze`` after all if its ``REQUIRED_FIELDS`` can be read and its StoreID
+    differs from a key at most by case and surrounding spaces. The StoreID then takes the key's
+    spelling, and mistyped fields are stored as null.
+    """
+    letters = decode_messages(spark.readStream.table(dead_letters))
+    readable = " AND ".join(f"value.{name} IS NOT NULL" for name in REQUIRED_FIELDS)
+    same_store = "key IS NULL OR lower(trim(key)) = lower(trim(value.StoreID))"
+    judged = letters.withColumn("saved", F.expr(f"{readable} AND ({same_store})"))
+
+    def saved(rows: DataFrame) -> DataFrame:
+        respelt = F.col("value").withField("StoreID", F.coalesce("key", "value.StoreID"))
+        return rows.where("saved").withColumn("value", respelt).select(*BRONZE_MESSAGE_COLUMNS)
+
+    def noted(rows: DataFrame) -> DataFrame:
+        return rows.select("partition", "offset", "reason", "saved", "value.InvoiceNumber")
+
+    return route_to_tables(judged, {bronze: saved, outcomes: noted}, checkpoint, trigger)
+
+
 def start_fan_out(
     messages: DataFrame,
     headers: str,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.analytics.quality import control_totals
 from tillflow.functions.invoices import line_count
 from tillflow.jobs.invoice_files import (
     BRONZE_QUERY,
@@ -119,6 +120,19 @@ def medallion_bronze_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         return replay.read(SILVER_TABLE)
 
 
+def medallion_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale date, what silver lacks when it has been down while bronze took the landed files."""
+    recording = Recording(spark, data_dir)
+    with Replay(spark) as replay:
+        landing = replay.landing()
+        bronze, silver = replay.table(BRONZE_TABLE), replay.table(SILVER_TABLE)
+        load_bronze_history(recording.bronze_invoices().drop(*BRONZE_ARRIVAL), bronze)
+        replay.finish(start_silver(spark, replay.checkpoint("silver"), bronze, silver, DRAIN))
+        land_lines(recording.invoice_file_lines(), landing)
+        replay.finish(start_bronze(spark, landing, replay.checkpoint("bronze"), bronze, DRAIN))
+        return control_totals(replay.read(BRONZE_TABLE), replay.read(SILVER_TABLE))
+
+
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the bronze and silver queries had read and stored when they were stopped by name."""
     tables = {BRONZE_QUERY: BRONZE_TABLE, SILVER_QUERY: SILVER_TABLE}

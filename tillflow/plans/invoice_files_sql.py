@@ -6,6 +6,7 @@ from tillflow.plans.feeds_sql import (
     FLAT_COLUMNS,
     INVOICE_COLUMNS,
     LINE_COUNT,
+    SALE_DATE,
     line_items,
 )
 
@@ -15,6 +16,15 @@ BRONZE_LINE_ITEMS = f"SELECT {FLAT_COLUMNS} FROM {line_items(BRONZE)}"
 
 ALL_LINE_ITEMS = f"{BRONZE_LINE_ITEMS} UNION ALL {FILE_LINE_ITEMS}"
 
+CONTROL_TOTALS = f"""
+SELECT {SALE_DATE} AS sale_date, count(*) AS bronze_lines,
+       coalesce(sum(ItemQty), 0)::BIGINT AS bronze_units, count(*) FILTER (old) AS silver_lines,
+       coalesce(sum(ItemQty) FILTER (old), 0)::BIGINT AS silver_units, bool_and(old) AS balanced
+FROM (SELECT *, true AS old FROM ({BRONZE_LINE_ITEMS})
+      UNION ALL SELECT *, false FROM ({FILE_LINE_ITEMS}))
+GROUP BY sale_date
+"""
+
 FILE_INVOICES = f"SELECT {INVOICE_COLUMNS} FROM {FILE_LINES} WHERE NOT blank"
 
 LINE_COUNT_BY_RUN = f"""

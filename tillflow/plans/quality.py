@@ -7,6 +7,7 @@ from tillflow.analytics.quality import (
     field_profile,
     file_audit,
     reconcile_routes,
+    resent_files,
     unknown_fields,
 )
 from tillflow.sources.recording import Recording
@@ -22,6 +23,11 @@ def invoice_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audit(Recording(spark, data_dir).invoice_file_lines())
 
 
+def invoice_files_resent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that landed again under a new name, whose invoices every ingest stores twice."""
+    return resent_files(Recording(spark, data_dir).invoice_file_lines())
+
+
 def invoice_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields in the landed files that the declared schema does not know."""
     return unknown_fields(Recording(spark, data_dir).invoice_file_lines())

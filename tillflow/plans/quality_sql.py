@@ -33,6 +33,16 @@ SELECT file_id, count(*) AS line_count, count(*) FILTER (blank) AS blank_lines,
 FROM {FILE_LINES} GROUP BY file_id
 """
 
+RESENT_FILES = """
+SELECT file_id, landed_at, len(content) AS line_count,
+       first(file_id) OVER same AS first_file_id, first(landed_at) OVER same AS first_landed_at
+FROM (SELECT file_id, min(landed_at) AS landed_at,
+             list((line_no, line_text) ORDER BY line_no) AS content
+      FROM invoice_file_lines GROUP BY file_id)
+WINDOW same AS (PARTITION BY content ORDER BY landed_at, file_id)
+QUALIFY file_id != first_file_id
+"""
+
 UNKNOWN_FIELDS = f"""
 WITH lines AS (SELECT file_id, line_no, landed_at, doc FROM {FILE_LINES}),
 names AS (

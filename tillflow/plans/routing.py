@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.jobs.invoice_files import BRONZE_TABLE
 from tillflow.jobs.routing import (
+    start_dead_letter_retry,
     start_dead_letters,
     start_fan_out,
     start_late_routing,
@@ -36,7 +37,18 @@ def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
             cut_at(Recording(spark, data_dir).messages(), "timestamp", TOPIC_RESTART),
             lambda messages: start_dead_letters(messages, *tables, replay.checkpoint(), DRAIN),
         )
-        return replay.read("dead_letters")
+        return replay.read("dead_letters").drop("topic", "timestamp")
+
+
+def topic_dead_letter_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dead letter of the topic, and whether a more lenient look got it into bronze."""
+    messages = Recording(spark, data_dir, streaming=True).messages()
+    with Replay(spark) as replay:
+        bronze, letters = replay.table(MESSAGE_TABLE), replay.table("dead_letters")
+        replay.finish(start_dead_letters(messages, bronze, letters, replay.checkpoint(), DRAIN))
+        outcomes, checkpoint = replay.table("retries"), replay.checkpoint("retry")
+        replay.finish(start_dead_letter_retry(spark, letters, bronze, outcomes, checkpoint, DRAIN))
+        return replay.read("retries")
 
 
 def topic_fan_out_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,15 @@ FROM (SELECT "partition", "offset",
 WHERE reason IS NOT NULL
 """
 
+RETRIED_LETTERS = f"""
+SELECT "partition", "offset", reason,
+       InvoiceNumber IS NOT NULL AND CreatedTime IS NOT NULL AND StoreID IS NOT NULL
+       AND TotalAmount IS NOT NULL
+       AND (m.key IS NULL OR lower(trim(m.key, ' ')) = lower(trim(StoreID, ' '))) AS saved,
+       InvoiceNumber
+FROM ({DEAD_LETTERS}) JOIN {MESSAGES} m USING ("partition", "offset")
+"""
+
 HEADER_SUMMARIES = f"""
 SELECT "partition", "offset", InvoiceNumber, StoreID,
        (DeliveryAddress IS NOT NULL)::BIGINT AS address_rows, DeliveryAddress.City AS City,

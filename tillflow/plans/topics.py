@@ -1,13 +1,12 @@
 """Consuming the recorded invoice topic into bronze message tables."""
 
 import math
-from collections.abc import Mapping
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.analytics.topics import merge_preview, newest_first, partition_health
+from tillflow.analytics.topics import consumer_lag, merge_preview, newest_first, partition_health
 from tillflow.functions.invoices import content_digest
 from tillflow.jobs.message_table import MessageTable
 from tillflow.jobs.topic_ingest import (
@@ -18,7 +17,7 @@ from tillflow.jobs.topic_ingest import (
 )
 from tillflow.operators.messages import decode_messages, spread_value
 from tillflow.plans.replay import SEGMENT_MESSAGES, TOPIC_RESTART, Replay, cut_at, cut_offsets_at
-from tillflow.sources.broker import INVOICE_TOPIC
+from tillflow.sources.broker import INVOICE_TOPIC, Broker
 from tillflow.sources.message_log import MessageLog
 from tillflow.sources.recording import Recording
 from tillflow.storage.batch import Batch
@@ -45,13 +44,13 @@ def _upsert(
 
 
 def topic_batch_read(
-    spark: SparkSession,
-    data_dir: str,
-    topic: str = INVOICE_TOPIC,
-    options: Mapping[str, str] | None = None,
+    spark: SparkSession, data_dir: str, topic: str = INVOICE_TOPIC, broker: Broker | None = None
 ) -> DataFrame:
-    """Every message of one topic, undecoded, with its position and time."""
-    return Recording(spark, data_dir, options=options).messages(topic)
+    """Every message of one topic, undecoded, with its position and time.
+
+    Pass a ``KafkaBroker`` with its address and security options to read that instead.
+    """
+    return broker.read(topic) if broker else Recording(spark, data_dir).messages(topic)
 
 
 def topic_to_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +104,17 @@ def topic_rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         return stored.select("partition", "offset", "key", "value.InvoiceNumber", "batch_no")
 
 
+def topic_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition, the messages that have piled up since the appending ingest was stopped."""
+    taken, arrived = cut_offsets_at(Recording(spark, data_dir).messages(), TOPIC_RESTART)
+    with Replay(spark) as replay:
+        log = replay.broker()
+        log.append(taken, INVOICE_TOPIC)
+        _append(replay, log, record_origin=True)
+        log.append(arrived, INVOICE_TOPIC)
+        return materialize(consumer_lag(log.read(INVOICE_TOPIC), replay.read(MESSAGE_TABLE)))
+
+
 def topic_replay_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, the rows of an append-only table before and after the topic is replayed into it."""
     with Replay(spark) as replay:

@@ -33,6 +33,16 @@ QUALIFY max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset")
         >= TIMESTAMPTZ '2025-03-08 12:00:00+00'
 """
 
+WAITING_MESSAGES = """
+SELECT msg_partition AS "partition", max(msg_offset) FILTER (NOT waits) AS stored_offset,
+       max(msg_offset) AS last_offset, count(*) FILTER (waits) AS waiting,
+       min(msg_timestamp) FILTER (waits) AS oldest_waiting
+FROM (SELECT *, max(msg_timestamp) OVER (PARTITION BY msg_partition ORDER BY msg_offset)
+                >= TIMESTAMPTZ '2025-03-13 00:00:00+00' AS waits
+      FROM topic_messages WHERE topic = 'invoices')
+GROUP BY msg_partition
+"""
+
 APPEND_REPLAY_COUNTS = f"""
 SELECT key, sum(copies)::BIGINT AS rows_before, 2 * sum(copies)::BIGINT AS rows_after,
        count(*) AS distinct_values

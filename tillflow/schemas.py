@@ -56,6 +56,7 @@ INVOICE = _struct(
 INVOICE_FIELDS = tuple(INVOICE.names)
 NESTED_FIELDS = ("DeliveryAddress", "InvoiceLineItems")
 SCALAR_FIELDS = tuple(name for name in INVOICE_FIELDS if name not in NESTED_FIELDS)
+REQUIRED_FIELDS = ("InvoiceNumber", "CreatedTime", "StoreID", "TotalAmount")
 
 # The columns of Spark's Kafka source, which every broker in this library returns.
 MESSAGE = _struct(

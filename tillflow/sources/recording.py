@@ -1,7 +1,5 @@
 """A recording of the chain's feeds and tables: one Parquet file or folder for each."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,18 +48,10 @@ class Recording:
     """Reads the recorded tables in place, as static frames or as streams.
 
     The files spell all names in lower case; the frames spell them as the invoice schema does.
-    ``options`` go to Spark's reader, for instance the credentials of an object store.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        streaming: bool = False,
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, streaming: bool = False):
         self._spark, self._data_dir, self._streaming = spark, data_dir, streaming
-        self._options = dict(options or {})
 
     def text_files(self) -> DataFrame:
         return self._table("text_files")
@@ -102,4 +92,4 @@ class Recording:
         if self._streaming:
             # A stream accepts a single file only through a glob.
             reader, path = self._spark.readStream, f"{self._data_dir}/{name}[.]parquet"
-        return reader.options(**self._options).schema(schema).parquet(path)
+        return reader.schema(schema).parquet(path)
