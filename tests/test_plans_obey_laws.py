@@ -69,7 +69,7 @@ def test_home_deliveries_are_published(spark, recording, database):
 
 def test_progress_report(spark, recording, database):
     counts = f"SELECT count(*), sum({LINE_COUNT}) FROM {FILE_LINES} WHERE NOT blank"
-    invoices, items = database.sql(counts).fetchone()
+    [(invoices, items)] = database.sql(counts).fetchall()
     report = invoice_files.stream_progress_report(spark, recording).collect()
     assert sorted(row[:4] for row in report) == [
         ("bronze-ingestion", invoices, invoices, False),
