@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -30,6 +32,13 @@ def sql_records(database: duckdb.DuckDBPyConnection, sql: str) -> list[dict]:
     return database.sql(sql).to_arrow_table().to_pylist()
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def assert_rows(frame: DataFrame, *expected: tuple) -> None:
     """The frame holds exactly these rows, in any order."""
     assert_same_rows([tuple(row) for row in frame.collect()], list(expected))

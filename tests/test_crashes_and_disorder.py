@@ -1,7 +1,8 @@
 """The streaming jobs reach the same tables however their input is cut, ordered and retried.
 
 Each job gets its feed in three deliveries, and crashes after every write of the first and the last.
-Tables are treated as large, so they are searched file by file and compacted at every chance.
+Tables are treated as large, so they are searched file by file and compacted at every chance, and
+frequent keys are treated as hot.
 """
 
 from collections.abc import Callable
@@ -23,6 +24,7 @@ from tillflow.jobs.confirmation import start_file_confirmation
 from tillflow.jobs.invoice_files import load_bronze_history, start_insert_new_invoices
 from tillflow.jobs.message_table import MessageTable
 from tillflow.jobs.topic_ingest import start_topic_upsert
+from tillflow.operators import sequences
 from tillflow.operators.messages import spread_value
 from tillflow.plans import (
     alerts_sql,
@@ -63,6 +65,7 @@ def crash_after_every_write():
         patch.setattr(BatchFiles, "replace", crashing(BatchFiles.replace))
         patch.setattr(lookup, "SMALL_TABLE_BYTES", 0)
         patch.setattr(lookup, "MIN_BATCHES_TO_COMPACT", 2)
+        patch.setattr(sequences, "LEAST_SLICE_ROWS", 1)
         yield
 
 

@@ -8,7 +8,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.making import frame, invoice
 from tillflow.functions.invoices import content_digest
 from tillflow.functions.times import sale_date, slot
@@ -107,7 +107,11 @@ def per_key(events):
 @pytest.fixture(scope="module", params=[1, 7, 90])
 def sliced(request, spark, events):
     rows = frame(spark, "k string, place int, v int", *events)
-    return sequences.slice_by_range(rows, ["k"], ["place"], slices=request.param)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sequences, "LEAST_SLICE_ROWS", 1)
+        cut = sequences.slice_hot_keys(rows, ["k"], ["place"], slices=request.param)
+    assert cut.where("_slice > 0").isEmpty() == (request.param == 1)
+    return cut
 
 
 def test_running_sums_cross_slices(sliced, events):
@@ -141,9 +145,22 @@ def test_runs_cross_slices(sliced, events):
 
 
 def test_a_hot_key_is_cut_into_even_slices(spark):
-    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id) AS k", "id AS place")
-    sizes = sequences.slice_by_range(rows, ["k"], ["place"], slices=12).groupBy("_slice").count()
-    assert sizes.agg(F.max("count")).first()[0] < 30_000 / 6
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id) AS k", "id AS place")
+    cut = sequences.slice_hot_keys(rows, ["k"], ["place"], slices=12)
+    assert cut.groupBy("k", "_slice").count().agg(F.max("count")).first()[0] < 300_000 / 6
+    assert_rows(cut.where("_slice IS NOT NULL").select("k").distinct(), (-1,))
+
+
+def test_without_a_hot_key_runs_take_one_shuffle(spark):
+    rows = spark.range(300_000).selectExpr("id DIV 3 AS k", "id AS place", "id DIV 2 AS v")
+    cut = sequences.slice_hot_keys(rows, ["k"], ["place"])
+    assert plan_of(sequences.collapse_runs(cut, ["k"], ["place"], ["v"])).count("Exchange") == 1
+
+
+def test_rows_without_a_key_are_numbered_across_slices(spark):
+    rows = sequences.slice_hot_keys(spark.range(120_000), [], ["id"])
+    numbered = sequences.with_sum_before(rows, [], ["id"], F.lit(1), "number")
+    assert_rows(numbered.selectExpr("count_if(number = id)", "max(_slice) > 1"), (120_000, True))
 
 
 def test_first_last_and_best_rows(spark, events):

@@ -119,9 +119,10 @@ def test_kafka_gets_the_callers_options(spark, tmp_path, checkpoint, monkeypatch
     assert login["kafka.sasl.jaas.config"].endswith(r'username="till" password="not \"real\"";')
     assert "real" not in repr(broker)
     whole = {"subscribe": "a,b", "startingOffsets": "earliest", "endingOffsets": "latest"}
-    assert broker.read(["a", "b"]) == common | whole
+    tasks = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+    assert broker.read(["a", "b"]) == common | whole | tasks
     capped = {"subscribe": "a", "startingOffsets": "latest", "maxOffsetsPerTrigger": "100"}
-    assert broker.stream("a", checkpoint, "latest", 100) == common | capped
+    assert broker.stream("a", checkpoint, "latest", 100) == common | capped | tasks
     assert broker.publish(outgoing, "a", checkpoint, DRAIN) == common | {"topic": "a"}
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.invoices import has_card, total
 from tillflow.functions.times import DAY_MICROS, utc_date
 from tillflow.operators.graphs import connected_components
-from tillflow.operators.sequences import collapse_runs, slice_by_range
+from tillflow.operators.sequences import collapse_runs, slice_hot_keys
 from tillflow.storage.scratch import materialize
 
 CARD = "CustomerCardNo"
@@ -26,7 +26,7 @@ def address_history(invoices: DataFrame) -> DataFrame:
         .selectExpr(CARD, *order, *(f"DeliveryAddress.{name}" for name in POSTAL_FIELDS))
         .where("CreatedTime IS NOT NULL AND AddressLine IS NOT NULL")
     )
-    periods = collapse_runs(slice_by_range(deliveries, [CARD], order), [CARD], order, POSTAL_FIELDS)
+    periods = collapse_runs(slice_hot_keys(deliveries, [CARD], order), [CARD], order, POSTAL_FIELDS)
     return periods.withColumnsRenamed({"run_no": "period_no", "run_rows": "invoices"})
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.invoices import content_digest
-from tillflow.operators.sequences import slice_by_offset, slice_by_range, with_sum_before
+from tillflow.operators.sequences import slice_by_offset, slice_hot_keys, with_sum_before
+from tillflow.storage.scratch import materialize
 
 
 def partition_health(messages: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def consumer_lag(messages: DataFrame, stored: DataFrame) -> DataFrame:
     ``stored`` has the ``partition`` and ``offset`` of what was taken. Offsets have gaps, so the
     waiting messages are counted instead of being taken from the difference of two offsets.
     """
-    reached = stored.groupBy("partition").agg(F.expr("max(offset) AS stored_offset"))
+    reached = materialize(stored.groupBy("partition").agg(F.expr("max(offset) AS stored_offset")))
     return (
         messages.join(reached, "partition", "left")
         .selectExpr("*", "nvl(offset > stored_offset, true) AS waits")
@@ -108,8 +109,8 @@ def newest_first(messages: DataFrame) -> DataFrame:
     Positions are worked out on the distinct timestamps, slice by slice, instead of by a rank over
     the whole table in one task.
     """
-    counts = messages.groupBy("timestamp").count()
-    aged = slice_by_range(counts.selectExpr("*", "-unix_micros(timestamp) AS age"), [], ["age"])
+    counts = materialize(messages.groupBy("timestamp").count())
+    aged = slice_hot_keys(counts.selectExpr("*", "-unix_micros(timestamp) AS age"), [], ["age"])
     later = with_sum_before(aged, [], ["age"], F.col("count"), "later")
     positions = later.selectExpr("timestamp", "later + 1 AS position")
     # Sorting on the input split as well lets many tasks share the rows of one timestamp.

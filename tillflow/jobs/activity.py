@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.invoices import has_card
 from tillflow.functions.times import HOUR_MICROS, MINUTE_MS, slot, till_millis
-from tillflow.operators.joins import key_of, matching, not_matching
-from tillflow.operators.sequences import slice_by_range, with_previous
+from tillflow.operators.joins import key_of, matching
+from tillflow.operators.sequences import slice_hot_keys, with_previous
 from tillflow.operators.spells import merge_spells
 from tillflow.storage.batch import Batch
 from tillflow.storage.keyed import KeyedTable
 from tillflow.storage.lookup import LookupTable
-from tillflow.storage.scratch import Scratch, cached
+from tillflow.storage.scratch import cached, measured
 from tillflow.streaming.sinks import for_each_batch, refuse_second_run
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
@@ -42,8 +42,9 @@ def _keep_spells(
         reach = rows.groupBy(key_of(keys).alias("reach_key")).agg(
             F.expr(f"min(started) - {gap} AS first"), F.expr(f"max(ended) + {gap} AS last")
         )
-        before = spells.read().join(reach, in_reach, "semi")
-        spells.revise(before, merge_spells(rows.unionByName(before), keys, gap, sums), batch)
+        with cached(rows), measured(reach):
+            before = spells.read().join(reach, in_reach, "semi")
+            spells.revise(before, merge_spells(rows.unionByName(before), keys, gap, sums), batch)
 
     return for_each_batch(events, store, checkpoint, trigger)
 
@@ -131,19 +132,16 @@ def start_card_hop_alerts(
     )
     alerts = KeyedTable(spark, table, _ALERT_COLUMNS, [*place, "row_id"])
     known = LookupTable(spark, f"{table}_uses", uses.schema, place)
-    scratch = Scratch(spark)
 
-    def around(rows: DataFrame, first: int, last: int) -> DataFrame:
+    def places(rows: DataFrame, first: int, last: int) -> DataFrame:
         stretches = f"explode(sequence(_stretch + {first}, _stretch + {last})) AS _stretch"
         return rows.selectExpr(stretches, *card)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            affected, earlier = around(rows, 0, 1), known.lookup(around(rows, -1, 1))
-            fresh = not_matching(rows, earlier.select("row_id"))
-            sliced = slice_by_range(fresh.unionByName(earlier), card, order, scratch=scratch)
+        with cached(rows), known.around(rows, places(rows, -1, 1), ["row_id"]) as nearby:
+            affected = places(rows, 0, 1)
             hops = (
-                with_previous(sliced, card, order, ["StoreID"])
+                with_previous(slice_hot_keys(nearby, card, order), card, order, ["StoreID"])
                 .selectExpr(
                     "*",
                     "previous.row_id AS previous_row_id",
@@ -153,6 +151,6 @@ def start_card_hop_alerts(
                 .where(f"previous_store != StoreID AND gap_ms <= {within_ms}")
             )
             alerts.revise(alerts.lookup(affected), matching(hops, affected), batch)
-            known.append(fresh, batch)
+            known.append_new(nearby, batch)
 
     return for_each_batch(uses, store, checkpoint, trigger)

@@ -9,15 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.invoices import content_digest, line_count
 from tillflow.operators.invoices import flatten, number_line_items, numbered_file_invoices
-from tillflow.operators.joins import key_of, not_matching
+from tillflow.operators.joins import key_of
 from tillflow.operators.messages import numbered_topic_invoices
 from tillflow.operators.ranking import last_per_key
-from tillflow.operators.sequences import collapse_runs, slice_by_range
+from tillflow.operators.sequences import collapse_runs, slice_hot_keys
 from tillflow.schemas import FILE_ARRIVAL, INVOICE_FIELDS, MESSAGE_ARRIVAL
 from tillflow.storage.batch import Batch
 from tillflow.storage.keyed import INSERT_OR_REPLACE, KeyedTable, added_to_stored
 from tillflow.storage.lookup import LookupTable
-from tillflow.storage.scratch import Scratch, cached
+from tillflow.storage.scratch import cached
 from tillflow.streaming.sinks import for_each_batch
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
@@ -93,6 +93,7 @@ def start_version_history(
     micro-batch are derived anew from it, and those that changed are written.
     """
     spark = messages.sparkSession
+    origin = ["partition", "offset"]
     content = ["digest", "TotalAmount", "PaymentMethod", "line_count"]
     sightings = (
         numbered_topic_invoices(messages)
@@ -101,16 +102,13 @@ def start_version_history(
     )
     history = KeyedTable(spark, table, _HISTORY_COLUMNS, [*NUMBER, "version_no"])
     deliveries = LookupTable(spark, f"{table}_deliveries", sightings.schema, NUMBER)
-    scratch = Scratch(spark)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            earlier = deliveries.lookup(rows.select(NUMBER))
-            fresh = not_matching(rows, earlier.select("partition", "offset"))
-            sliced = slice_by_range(fresh.union(earlier), NUMBER, MESSAGE_ARRIVAL, scratch=scratch)
+        with cached(rows), deliveries.around(rows, rows.select(NUMBER), origin) as nearby:
+            sliced = slice_hot_keys(nearby, NUMBER, MESSAGE_ARRIVAL)
             runs = collapse_runs(sliced, NUMBER, MESSAGE_ARRIVAL, content)
             versions = runs.withColumnsRenamed({"run_no": "version_no", "run_rows": "deliveries"})
             history.revise(history.lookup(rows.select(NUMBER)), versions, batch)
-            deliveries.append(fresh, batch)
+            deliveries.append_new(nearby, batch)
 
     return for_each_batch(sightings, store, checkpoint, trigger)

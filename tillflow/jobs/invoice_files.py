@@ -12,7 +12,7 @@ from tillflow.schemas import FILE_ARRIVAL, INVOICE
 from tillflow.sources.files import Landing
 from tillflow.storage.batch import Batch
 from tillflow.storage.catalog import read_table
-from tillflow.storage.scratch import cached
+from tillflow.storage.scratch import measured
 from tillflow.storage.tables import open_table
 from tillflow.streaming.sinks import append_to_shared_table, append_to_table, for_each_batch
 from tillflow.streaming.trigger import EVERY_20_SECONDS, Trigger
@@ -125,7 +125,7 @@ def start_insert_new_invoices(
     target = open_table(spark, table, invoices.schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(first_per_key(rows, ["InvoiceNumber"], FILE_ARRIVAL)) as offered:
+        with measured(first_per_key(rows, ["InvoiceNumber"], FILE_ARRIVAL)) as offered:
             stored = read_table(spark, table).select("InvoiceNumber")
             held = matching(stored, offered.select("InvoiceNumber"))
             target.append(not_matching(offered, held), batch)

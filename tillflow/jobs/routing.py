@@ -19,7 +19,7 @@ from tillflow.operators.sequences import slice_by_offset, with_max_before
 from tillflow.schemas import INVOICE, LINE_ITEM, MESSAGE_ARRIVAL, REQUIRED_FIELDS, SCALAR_FIELDS
 from tillflow.storage.batch import Batch
 from tillflow.storage.batch_files import BatchFiles
-from tillflow.storage.scratch import cached
+from tillflow.storage.scratch import cached, measured
 from tillflow.storage.tables import open_table
 from tillflow.streaming.sinks import for_each_batch, route_to_tables
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
@@ -169,7 +169,7 @@ def start_late_routing(
                 .where(f"behind_ms > {allowed_ms}")
                 .select("partition", "offset", "behind_ms")
             )
-            with cached(behind):
+            with measured(behind):
                 late_table.append(rows.join(behind, ["partition", "offset"]), batch)
                 main_table.append(rows.join(behind, ["partition", "offset"], "left_anti"), batch)
             # Progress is written last, so a retry measures against the same values.

@@ -7,7 +7,7 @@ at most one step.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.sequences import slice_by_range, with_sum_before
+from tillflow.operators.sequences import slice_hot_keys, with_sum_before
 from tillflow.storage.scratch import Scratch, cached, materialize
 
 MAX_STEPS = 200
@@ -82,11 +82,8 @@ def shared_group_rank(
         norm_before = step = None
         for _ in range(MAX_STEPS):
             received = from_others(state.selectExpr("node", "residual / degree AS value"))
-            state = scratch.store(
-                state.join(received, "node").selectExpr(
-                    *state.columns, f"residual - {damping}D * received AS image"
-                )
-            )
+            image = f"residual - {damping}D * received AS image"
+            state = scratch.store(state.join(received, "node").selectExpr(*state.columns, image))
             worst, norm, curvature = state.selectExpr(
                 "nvl(max(abs(residual)), 0)",
                 "sum(residual * residual / degree)",
@@ -122,8 +119,9 @@ def shared_group_neighbours(members: DataFrame) -> DataFrame:
     neighbours are the bits set in the union of its groups' masks, so pairs are never listed.
     """
     order = ["rarity", "node"]
-    nodes = slice_by_range(members.groupBy("node").agg(F.expr("-count(*) AS rarity")), [], order)
-    numbers = with_sum_before(nodes, [], order, F.lit(1), "number").select("node", "number")
+    nodes = materialize(members.groupBy("node").agg(F.expr("-count(*) AS rarity")))
+    numbered = with_sum_before(slice_hot_keys(nodes, [], order), [], order, F.lit(1), "number")
+    numbers = materialize(numbered.select("node", "number"))
     masks = (
         members.join(numbers, "node")
         .groupBy("grp", F.expr("shiftright(number, 6) AS word"))

@@ -39,4 +39,5 @@ def number_line_items(
 
 def flatten(invoices: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per line item, with the 15 scalar, five address and five item fields."""
-    return number_line_items(invoices, keep_empty=keep_empty).drop("line_pos")
+    items = f"{'inline_outer' if keep_empty else 'inline'}(InvoiceLineItems)"
+    return invoices.selectExpr(*SCALAR_FIELDS, "DeliveryAddress.*", items)

@@ -1,37 +1,72 @@
-"""Order-dependent calculations that no single task has to do for a whole key.
+"""Order-dependent calculations that no single task has to do for a hot key.
 
-A plain window sends all rows of a key to one task. Here a key's rows are cut into consecutive
-slices instead. Every slice is scanned on its own, and what it needs to know about the slices before
-it comes from a summary with one row per slice.
+A plain window sends all rows of a key to one task. For ordinary keys nothing is cheaper, so they
+get just that. A hot key is cut into consecutive slices, numbered in the column ``_slice``. Every
+slice is scanned on its own, and what it needs to know about the slices before it comes from a
+summary with a row or two per slice. ``_slice`` is null for a key that is not cut.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillflow.operators.joins import key_of
-from tillflow.storage.scratch import Scratch
 
-OFFSET_SLICE_BITS = 20
+OFFSET_SLICE_BITS = 16
+LEAST_SLICE_ROWS = 25_000
+SLICES_PER_TASK = 4
+SAMPLES_PER_SLICE = 50
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
-def slice_by_range(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slices: int | None = None,
-    scratch: Scratch | None = None,
+
+def slice_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
 ) -> DataFrame:
-    """Add ``_slice``, cutting the rows into even ranges of key and order, whatever their skew.
+    """Add ``_slice``, cutting each key with over ``1 / slices`` of the rows along ``order``.
+
+    ``rows`` are read once to be counted and, unless there are few, once more to be sampled. The
+    sample only decides where the cuts go, so it has no effect on any result.
+    """
+    spark = rows.sparkSession
+    slices = slices or SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key, place = F.xxhash64(F.lit(0), *keys), key_of([*keys, *order])
+    places = rows.select(key.alias("key"), place.alias("place"))
+    hot_keys, cuts, count = _find_cuts(places, slices)
+    if not hot_keys:
+        # The optimizer then drops every step that deals with slices.
+        return rows.selectExpr("*", "int(NULL) AS _slice")
+
+    def search(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) < place, passed + step).otherwise(passed)
+
+    halvings = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
+    cuts_in_front = F.aggregate(halvings, F.lit(0), search)
+    return rows.withColumn("_slice", F.when(key.isin(hot_keys), cuts_in_front))
+
 
-    The bounds come from a sample, so the result is stored to give every reader the same ones. A job
-    that slices again and again passes its own ``scratch``, which keeps only the latest result.
+def _find_cuts(places: DataFrame, slices: int) -> tuple[list[int], Column | None, int]:
+    """The hot keys, the places at which to cut them as a sorted constant array, and its length.
+
+    There are at most about ``slices`` cuts over all keys, however many rows there are.
     """
-    count = [slices] if slices else []
-    ranged = rows.repartitionByRange(*count, *keys, *order)
-    scratch = scratch or Scratch(rows.sparkSession)
-    return scratch.store(ranged.withColumn("_slice", F.spark_partition_id()))
+    total = places.count()
+    slice_rows = max(LEAST_SLICE_ROWS, total // slices)
+    if total <= slice_rows:
+        return [], None, 0
+    samples = min(SAMPLES_PER_SLICE, slice_rows)
+    as_text = F.to_json(F.sort_array(F.collect_list("place")), _EXACT_TIMES)
+    hot_keys, text, count = (
+        places.sample(samples / slice_rows, seed=1)
+        .selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY place) AS number")
+        .where(f"pmod(number, {samples}) = 0")
+        .agg(F.collect_set("key"), as_text, F.count("*"))
+        .first()
+    )
+    kind = ArrayType(places.schema["place"].dataType)
+    return hot_keys, F.from_json(F.lit(text), kind, _EXACT_TIMES), count
 
 
 def slice_by_offset(messages: DataFrame, bits: int = OFFSET_SLICE_BITS) -> DataFrame:
@@ -73,7 +108,8 @@ def _scan(sliced, keys, order, aggregate, value) -> DataFrame:
     rows = sliced.withColumn("_piece", key_of([*keys, "_slice"]))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
     carried = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.where("_slice IS NOT NULL")
+        .groupBy(*keys, "_slice")
         .agg(aggregate(value).alias("_total"))
         .select(
             key_of([*keys, "_slice"]).alias("_piece"),
@@ -94,23 +130,52 @@ def collapse_runs(
     Besides ``keys`` and ``content`` the result has ``run_no`` from 1, ``run_rows``, ``valid_from``,
     which is the first ``order`` column at the run's start, and ``valid_to``, where the next run
     starts. ``order`` must be unique within a key.
-
-    Runs are found inside each slice. The first and last run of every slice then tell which runs
-    continue over a border, and how many runs precede the slice.
     """
-    key, piece = ", ".join(keys), ", ".join([*keys, "_slice"])
-    in_slice = f"OVER (PARTITION BY {piece} ORDER BY {', '.join(order)})"
-    over_runs = f"OVER (PARTITION BY {piece} ORDER BY _run)"
+    along = f"PARTITION BY {', '.join([*keys, '_slice'])} ORDER BY {', '.join(order)}"
+    everywhere = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     runs = (
-        sliced.withColumn("_content", key_of(content))
-        .selectExpr("*", f"int(NOT _content <=> lag(_content) {in_slice}) AS _starts")
-        .selectExpr("*", f"sum(_starts) {in_slice} AS _run")
-        .groupBy(*keys, "_slice", "_run", "_content")
-        .agg(F.expr(f"min({order[0]}) AS _from"), F.expr("count(*) AS _rows"))
+        sliced.select(*keys, "_slice", *order, key_of(content).alias("_content"))
         .selectExpr(
-            "*", f"lead(_from) {over_runs} AS _to", f"lead(_run) {over_runs} IS NULL AS _is_last"
+            "*",
+            f"NOT _content <=> lag(_content) OVER ({along}) AS _starts",
+            f"row_number() OVER ({along}) AS _place",
+            f"count(*) OVER ({along} {everywhere}) + 1 AS _end",
+        )
+        .where("_starts")
+        .selectExpr(
+            *keys,
+            "_slice",
+            "_content",
+            f"row_number() OVER ({along}) AS _run",
+            f"{order[0]} AS _from",
+            f"lead({order[0]}) OVER ({along}) AS _to",
+            f"nvl(lead(_place) OVER ({along}), _end) - _place AS _rows",
+            f"lead(_place) OVER ({along}) IS NULL AS _is_last",
+        )
+    )
+    joined = _join_runs_across_slices(runs.where("_slice IS NOT NULL"), keys)
+    return (
+        runs.where("_slice IS NULL")
+        .select(joined.columns)
+        .union(joined)
+        .selectExpr(
+            *keys,
+            "int(_run) AS run_no",
+            "_content.*",
+            "_from AS valid_from",
+            "_to AS valid_to",
+            "_rows AS run_rows",
         )
     )
+
+
+def _join_runs_across_slices(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn the runs of each slice into runs of the whole key.
+
+    The first and last run of every slice tell which runs continue over a border, and how many runs
+    precede the slice.
+    """
+    key, piece = ", ".join(keys), ", ".join([*keys, "_slice"])
     along_key = f"OVER (PARTITION BY {key} ORDER BY _slice, _run)"
     whole_run = f"OVER (PARTITION BY {key}, _number)"
     edges = (
@@ -125,7 +190,7 @@ def collapse_runs(
     joined_edges = edges.selectExpr(
         *keys,
         "_content",
-        "_number",
+        "_number AS _run",
         "_from",
         f"max_by(_until, _slice) {whole_run} AS _to",
         f"sum(_rows) {whole_run} AS _rows",
@@ -137,13 +202,6 @@ def collapse_runs(
     inner = (
         runs.where("_run > 1 AND NOT _is_last")
         .join(runs_before, F.expr(f"struct({piece}) = _piece"))
-        .selectExpr(*keys, "_content", "_runs_before + _run AS _number", "_from", "_to", "_rows")
-    )
-    return inner.unionByName(joined_edges.drop("_step")).selectExpr(
-        *keys,
-        "int(_number) AS run_no",
-        "_content.*",
-        "_from AS valid_from",
-        "_to AS valid_to",
-        "_rows AS run_rows",
+        .selectExpr(*keys, "_content", "_runs_before + _run AS _run", "_from", "_to", "_rows")
     )
+    return inner.unionByName(joined_edges.drop("_step"))

@@ -32,7 +32,7 @@ def stream_till_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a store sent neither invoice nor heartbeat for more than an hour."""
-    messages = Recording(spark, data_dir, streaming=True).messages([INVOICE_TOPIC, HEARTBEAT_TOPIC])
+    messages = Recording(spark, data_dir, streaming=True).read([INVOICE_TOPIC, HEARTBEAT_TOPIC])
     return store_silences(table_after(start_store_activity, messages))
 
 

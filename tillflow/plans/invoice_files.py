@@ -97,7 +97,7 @@ def invoice_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_silver_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of a job that follows a growing bronze table and restarts once."""
-    rows = Recording(spark, data_dir).bronze_invoices()
+    rows = Recording(spark, data_dir).bronze_feed()
     with Replay(spark) as replay:
         bronze, silver = replay.table(BRONZE_TABLE), replay.table(SILVER_TABLE)
         growing = open_table(spark, bronze, INVOICE)
@@ -113,7 +113,7 @@ def medallion_bronze_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark) as replay:
         landing = replay.landing(clean_up="delete")
         bronze, silver = replay.table(BRONZE_TABLE), replay.table(SILVER_TABLE)
-        load_bronze_history(recording.bronze_invoices().drop(*BRONZE_ARRIVAL), bronze)
+        load_bronze_history(recording.bronze_feed().drop(*BRONZE_ARRIVAL), bronze)
         land_lines(recording.invoice_file_lines(), landing)
         hops = start_medallion(spark, landing, replay.checkpoint(), bronze, silver, BRISK)
         replay.catch_up(*hops)
@@ -126,7 +126,7 @@ def medallion_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark) as replay:
         landing = replay.landing()
         bronze, silver = replay.table(BRONZE_TABLE), replay.table(SILVER_TABLE)
-        load_bronze_history(recording.bronze_invoices().drop(*BRONZE_ARRIVAL), bronze)
+        load_bronze_history(recording.bronze_feed().drop(*BRONZE_ARRIVAL), bronze)
         replay.finish(start_silver(spark, replay.checkpoint("silver"), bronze, silver, DRAIN))
         land_lines(recording.invoice_file_lines(), landing)
         replay.finish(start_bronze(spark, landing, replay.checkpoint("bronze"), bronze, DRAIN))
@@ -206,7 +206,7 @@ def bronze_insert_new_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     recording = Recording(spark, data_dir)
     with Replay(spark) as replay:
         table = replay.table(BRONZE_TABLE)
-        load_bronze_history(recording.bronze_invoices(), table)
+        load_bronze_history(recording.bronze_feed(), table)
         replay.play(
             cut_at(recording.invoice_file_lines(), "landed_at", FILE_RESTART),
             lambda lines: start_insert_new_invoices(lines, replay.checkpoint(), table, DRAIN),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.invoices import line_count, total
+from tillflow.functions.times import utc_date
 from tillflow.jobs.invoice_files import BRONZE_TABLE, SILVER_TABLE
 from tillflow.jobs.maintenance import (
     backfill_silver,
@@ -35,11 +36,13 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All rows are dealt out in turn to four micro-batches, so that each leaves a file in every date.
     """
+    invoices = Recording(spark, data_dir).bronze_invoices()
+    by_date = invoices.withColumn("day", utc_date("ingested_at")).hint("rebalance", "day")
     files = "count(DISTINCT _metadata.file_path)"
     with Replay(spark) as replay:
         table = replay.table(BRONZE_TABLE)
         replay.play_in_turns(
-            Recording(spark, data_dir).bronze_invoices(),
+            by_date.drop("day"),
             F.pmod("row_id", F.lit(APPENDS_BEFORE_COMPACTION)),
             lambda rows, trigger: start_dated_bronze(rows, table, replay.checkpoint(), trigger),
         )

@@ -64,7 +64,7 @@ def invoices_publish_by_condition(
     topic: str = "home_deliveries",
 ) -> DataFrame:
     """Another team's topic after it was fed the bronze invoices that meet their condition."""
-    deliveries = cut_at(Recording(spark, data_dir).bronze_invoices(), "ingested_at", BRONZE_RESTART)
+    deliveries = cut_at(Recording(spark, data_dir).bronze_feed(), "ingested_at", BRONZE_RESTART)
     with Replay(spark) as replay:
         log, checkpoint = replay.broker(keep=True), replay.checkpoint()
         replay.play(

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import instant
 from tillflow.functions.words import RECORD_SEPARATOR
+from tillflow.session import default_settings, planning_settings
 from tillflow.sources.files import Landing
 from tillflow.sources.message_log import MessageLog
 from tillflow.storage.catalog import read_table, sql_text
 from tillflow.storage.folder import Folder
-from tillflow.storage.scratch import shared_folder, write_files
+from tillflow.storage.scratch import materialize, shared_folder, write_files
 from tillflow.streaming.trigger import DRAIN, Trigger
 
 # Where each recorded feed is cut in two when a job is to be stopped and restarted.
@@ -44,16 +46,15 @@ class Replay:
         self._folder = shared_folder(spark)
         self._work = self._folder.fresh_name("feeds-")
         self._has_database = False
-        self._queries: list[StreamingQuery] = []
+        self._endings = ExitStack()
 
     def __enter__(self) -> "Replay":
+        self._endings.enter_context(default_settings(self.spark, planning_settings(self.spark)))
+        self._endings.callback(self._folder.discard, self._work)
         return self
 
     def __exit__(self, *_) -> None:
-        for query in self._queries:
-            if query.isActive:
-                query.stop()
-        self._folder.discard(self._work)
+        self._endings.close()
 
     def table(self, name: str) -> str:
         """The full name of a catalog table of this replay."""
@@ -88,7 +89,8 @@ class Replay:
 
     def watch(self, *queries: StreamingQuery) -> None:
         """Make sure that these queries do not outlive the replay."""
-        self._queries += queries
+        for query in queries:
+            self._endings.callback(_stop_if_active, query)
 
     def finish(self, query: StreamingQuery) -> None:
         """Wait for a query in batch mode to end by itself."""
@@ -128,6 +130,11 @@ class Replay:
         query.stop()
 
 
+def _stop_if_active(query: StreamingQuery) -> None:
+    if query.isActive:
+        query.stop()
+
+
 def table_after(job: Job, feed: DataFrame | list[DataFrame]) -> DataFrame:
     """The table that ``job`` keeps, once it has taken a stream or all deliveries."""
     deliveries = feed if isinstance(feed, list) else [feed]
@@ -156,7 +163,7 @@ def cut_at(rows: DataFrame, column: str, moment: str) -> list[DataFrame]:
 def cut_offsets_at(messages: DataFrame, moment: str) -> list[DataFrame]:
     """Cut every partition in front of its lowest offset that is stamped ``moment`` or later."""
     recent = messages.where(F.col("timestamp") >= instant(moment))
-    cuts = recent.groupBy("partition").agg(F.expr("min(offset) AS cut"))
+    cuts = materialize(recent.groupBy("partition").agg(F.expr("min(offset) AS cut")))
     marked = messages.join(cuts, "partition", "left")
     halves = cut_where(marked, F.expr("cut IS NULL OR offset < cut"))
     return [half.select(messages.columns) for half in halves]

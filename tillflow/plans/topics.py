@@ -50,7 +50,7 @@ def topic_batch_read(
 
     Pass a ``KafkaBroker`` with its address and security options to read that instead.
     """
-    return broker.read(topic) if broker else Recording(spark, data_dir).messages(topic)
+    return (broker or Recording(spark, data_dir)).read(topic)
 
 
 def topic_to_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def topic_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The micro-batch that stored each message, when a batch may hold an eighth of the backlog."""
-    messages = Recording(spark, data_dir).messages()
+    messages = Recording(spark, data_dir).read(INVOICE_TOPIC)
     waiting = messages.count()
     cap = max(MAX_MESSAGES, math.ceil(waiting / 8))
     # Segments divide the cap evenly and every task fills several, so that few run part-empty.

@@ -11,8 +11,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the following aggregation another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, these timestamps carry statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording call sites multiplies the cost of building each micro-batch's plan.
@@ -29,17 +27,35 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_missing(spark, planning_settings(spark))
+    return spark
+
+
+def planning_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that the jobs run under in any session, unless it has chosen otherwise."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        # Split a hot join key even where that costs the following aggregation another shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Listing a table would otherwise start a task for each of its folders.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(16, 2 * cores)),
+    }
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, apply those of ``settings`` that the session has not set itself."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    missing = _set_missing(spark, settings)
     try:
         yield
     finally:
         for name in missing:
             spark.conf.unset(name)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

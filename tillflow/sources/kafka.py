@@ -70,5 +70,7 @@ class KafkaBroker:
         return {**self.options, "kafka.bootstrap.servers": self.servers}
 
     def _subscription(self, topics: Topics, starting: str) -> dict[str, str]:
+        """``minPartitions`` has many tasks share the offsets of a partition with a hot key."""
+        tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
         names = ",".join(topic_names(topics))
-        return self._connection() | {"subscribe": names, "startingOffsets": starting}
+        return tasks | self._connection() | {"subscribe": names, "startingOffsets": starting}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.schemas import INVOICE, MESSAGE
 from tillflow.sources.broker import INVOICE_TOPIC, Topics, topic_names
+from tillflow.storage.folder import Folder
 
 RECORDED_COLUMNS = {
     "text_files": {"file_id": "bigint", "landed_at": "timestamp", "file_text": "string"},
@@ -43,6 +44,10 @@ RECORDED_COLUMNS = {
     "item_prices": {"ItemCode": "string", "valid_from": "timestamp", "list_price": "double"},
 }
 
+# Spark gives a task at least 4 MB of a file. That much compressed JSON takes seconds to parse.
+LEAST_SPLIT_BYTES = 4 << 20
+PARSING_TASK_BYTES = 384 << 10
+
 
 class Recording:
     """Reads the recorded tables in place, as static frames or as streams.
@@ -57,11 +62,16 @@ class Recording:
         return self._table("text_files")
 
     def invoice_file_lines(self) -> DataFrame:
-        return self._table("invoice_file_lines")
+        lines = self._table("invoice_file_lines")
+        return self._dealt_out(lines, "invoice_file_lines", "file_id", "line_no")
 
     def bronze_invoices(self) -> DataFrame:
         return self._table("bronze_invoices")
 
+    def bronze_feed(self) -> DataFrame:
+        """The bronze rows for playing back to a job, which gets one file from each task."""
+        return self._dealt_out(self.bronze_invoices(), "bronze_invoices", "row_id")
+
     def bronze_messages(self) -> DataFrame:
         return self._table("bronze_messages").toDF("key", "value", "topic", "timestamp")
 
@@ -75,10 +85,22 @@ class Recording:
         """The messages of every topic, with the columns that a broker gives them."""
         return self._table("topic_messages").toDF(*MESSAGE.names)
 
-    def messages(self, topics: Topics = INVOICE_TOPIC) -> DataFrame:
-        """The messages of the topics with exactly these names."""
+    def read(self, topics: Topics) -> DataFrame:
+        """The messages of the topics with exactly these names, as ``Broker.read`` gives them."""
         return self.all_messages().where(F.col("topic").isin(topic_names(topics)))
 
+    def messages(self, topics: Topics = INVOICE_TOPIC) -> DataFrame:
+        """Like ``read``, for the jobs that go on to decode the messages."""
+        return self._dealt_out(self.read(topics), "topic_messages", "partition", "offset")
+
+    def _dealt_out(self, rows: DataFrame, name: str, *identity: str) -> DataFrame:
+        """Spread a table too small to occupy the cores. A larger one is not shuffled."""
+        cores = self._spark.sparkContext.defaultParallelism
+        size = Folder(self._spark, self._data_dir).size(f"{name}.parquet")
+        tasks = min(cores, size // PARSING_TASK_BYTES)
+        worth_it = tasks >= 2 * max(1, size / LEAST_SPLIT_BYTES)
+        return rows.repartition(tasks, *identity) if worth_it else rows
+
     def _table(self, name: str) -> DataFrame:
         columns = RECORDED_COLUMNS[name]
         schema = ", ".join(f"{column} {kind}" for column, kind in columns.items())

@@ -1,20 +1,23 @@
 """An append-only table that every micro-batch searches for a few of its keys."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
-from tillflow.operators.joins import matching
+from tillflow.operators.joins import matching, not_matching
 from tillflow.storage.batch import Batch
 from tillflow.storage.catalog import sql_text
+from tillflow.storage.scratch import cached
 from tillflow.storage.tables import ParquetTable
 
 TARGET_FILE_BYTES = 128 << 20
 SMALL_TABLE_BYTES = 64 << 20
 MAX_PUSHED_VALUES = 1000
+MAX_NAMED_FILES = 20_000
 MIN_BATCHES_TO_COMPACT = 16
 REWRITE_COST_IN_SCANS = 8
 
@@ -46,6 +49,23 @@ class LookupTable(ParquetTable):
         """The rows that agree with some row of ``wanted`` in all of its columns."""
         return matching(self.read() if self.is_small else self._search(wanted), wanted)
 
+    @contextmanager
+    def around(
+        self, rows: DataFrame, wanted: DataFrame, identity: Sequence[str]
+    ) -> Iterator[DataFrame]:
+        """The stored rows that ``lookup`` finds, and ``rows`` unless their ``identity`` is there.
+
+        ``is_new`` marks the latter. So a feed that is played again brings nothing new.
+        """
+        stored = self.lookup(wanted)
+        new = not_matching(rows, stored.select(*identity)).selectExpr("*", "true AS is_new")
+        with cached(new.unionByName(stored.selectExpr("*", "false AS is_new"))) as both:
+            yield both
+
+    def append_new(self, rows: DataFrame, batch: Batch) -> None:
+        """Add the new rows among those that came out of ``around``."""
+        self.append(rows.where("is_new").drop("is_new"), batch)
+
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add a batch, and compact once searching the loose batches has cost a rewrite."""
         super().append(rows, batch)
@@ -73,6 +93,8 @@ class LookupTable(ParquetTable):
                 known = [value for value in values if value is not None]
                 rows = rows.where(F.col(first).isin(known) | F.col(first).isNull())
         keys = rows.select(*wanted.columns, "_metadata.file_name")
-        hits = matching(keys, wanted).select("file_name").distinct().collect()
+        hits = matching(keys, wanted).select("file_name").distinct().take(MAX_NAMED_FILES + 1)
+        if len(hits) > MAX_NAMED_FILES:
+            return rows
         names = ", ".join(sql_text(hit.file_name) for hit in hits)
         return rows.where(f"_metadata.file_name IN ({names})") if hits else rows.limit(0)

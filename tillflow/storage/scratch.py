@@ -66,3 +66,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` at once, so that joins inside the block are planned with their true size.
+
+    If they are few, they are broadcast from the start and the other side is never shuffled.
+    """
+    with cached(rows):
+        rows.count()
+        yield rows

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillflow.session import default_settings
+from tillflow.session import default_settings, planning_settings
 from tillflow.storage import catalog
 from tillflow.storage.batch import Batch
 from tillflow.storage.folder import Folder
@@ -21,10 +21,12 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# State lives on disk instead of the heap, and a checkpoint holds only what a batch changed.
 STREAM_SETTINGS = {
+    # State lives on disk instead of the heap, and a checkpoint holds only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise even a tiny cached micro-batch is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # A local file system renames atomically and keeps checksums by itself. Spark's defaults would
@@ -45,7 +47,7 @@ def stream_writer(
     spark = stream.sparkSession
     writer = trigger.apply(stream.writeStream.option("checkpointLocation", str(checkpoint)))
     local = LOCAL_CHECKPOINT_SETTINGS if Folder(spark, checkpoint).is_local else {}
-    with default_settings(spark, {**STREAM_SETTINGS, **local}):
+    with default_settings(spark, STREAM_SETTINGS | local | planning_settings(spark)):
         yield writer.queryName(name) if name else writer
 
 
