@@ -2,8 +2,8 @@
 
 import json
 import random
-from collections import defaultdict
-from itertools import accumulate, groupby
+from collections import Counter, defaultdict
+from itertools import accumulate, combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tests.comparing import assert_rows, plan_of
 from tests.making import frame, invoice
 from tillflow.functions.invoices import content_digest
 from tillflow.functions.times import sale_date, slot
-from tillflow.operators import graphs, joins, ranking, sequences
+from tillflow.operators import graphs, item_sets, joins, ranking, sequences
 from tillflow.operators.invoices import decode_lines, flatten
 from tillflow.operators.messages import encode_messages
 from tillflow.operators.spells import merge_spells
@@ -221,3 +221,25 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
         (2, 1),
     ]
     assert_rows(graphs.connected_components(frame(spark, "a int, b int", *links)), *expected)
+
+
+@pytest.mark.parametrize("families_per_pass", [3, 2000])
+def test_frequent_sets_are_those_of_brute_force(spark, monkeypatch, families_per_pass):
+    monkeypatch.setattr(item_sets, "FAMILIES_PER_PASS", families_per_pass)
+    draw, codes = random.Random(4), ["", "007", "7", "A", "é"]
+    baskets = [draw.sample(codes, draw.randint(0, 5)) for _ in range(150)]
+    held = Counter(s for b in baskets for n in range(2, 6) for s in combinations(sorted(b), n))
+    needed = held[tuple(sorted(codes))] + 4
+    found = item_sets.frequent_item_sets(
+        frame(spark, "items array<string>", *((basket,) for basket in baskets)).repartition(2),
+        frame(spark, "item string", *((code,) for code in codes)),
+        needed,
+    )
+    assert_rows(found, *((list(items), n) for items, n in held.items() if n >= needed))
+
+
+def test_a_basket_with_thousands_of_items_counts_like_any_other(spark):
+    codes = [f"I{n:04d}" for n in range(2000)]
+    baskets = frame(spark, "items array<string>", (codes,), *[(codes[:3],)] * 2, (codes[1:3],))
+    items = frame(spark, "item string", *((code,) for code in codes[:900]))
+    assert_rows(item_sets.frequent_item_sets(baskets.coalesce(1), items, 4), (codes[1:3], 4))

@@ -4,12 +4,12 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.invoices import has_card
 from tillflow.operators.graphs import shared_group_neighbours, shared_group_rank
+from tillflow.operators.item_sets import frequent_item_sets
 from tillflow.operators.ranking import top_per_group
 from tillflow.storage.scratch import cached, materialize
 
@@ -46,29 +46,25 @@ def frequent_sets(invoices: DataFrame, one_in: int = 1000, least_baskets: int =
     members = materialize(items_bought(invoices, "InvoiceNumber"))
     total = members.select("InvoiceNumber").distinct().count()
     needed = max(least_baskets, math.ceil(total / one_in))
-    common = members.groupBy("ItemCode").count().where(f"count >= {needed}")
-    gathered = (
+    common = materialize(members.groupBy("ItemCode").count().where(f"count >= {needed}"))
+    baskets = materialize(
         members.join(common, "ItemCode", "left_semi")
         .groupBy("InvoiceNumber")
         .agg(F.expr("collect_list(ItemCode) AS items"))
         .where("size(items) > 1")
+        .select("items")
     )
-    baskets = materialize(gathered.select("items"))
-    # Half a basket below the threshold keeps the fraction from landing on the wrong side of it.
-    support = min(1.0, (needed - 0.5) / max(1, baskets.count()))
-    tasks = invoices.sparkSession.sparkContext.defaultParallelism
-    found = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
     return (
-        found.where(f"size(items) > 1 AND freq >= {needed}")
-        .selectExpr("sort_array(items) AS item_codes", "freq", "explode(items) AS ItemCode")
+        frequent_item_sets(baskets, common.selectExpr("ItemCode AS item"), needed)
+        .selectExpr("items AS item_codes", "count AS baskets", "explode(items) AS ItemCode")
         .join(common, "ItemCode")
-        .groupBy("item_codes", "freq")
+        .groupBy("item_codes", "baskets")
         .agg(F.product(F.col("count") / total).alias("chance"))
         .selectExpr(
             "item_codes",
             "size(item_codes) AS set_size",
-            "freq AS baskets",
-            f"freq / {total} / chance AS lift",
+            "baskets",
+            f"baskets / {total} / chance AS lift",
         )
     )
 

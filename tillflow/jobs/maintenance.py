@@ -5,6 +5,9 @@ The tables with date partitions rely on the catalog to remember where each parti
 
 import math
 from collections import Counter
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -16,6 +19,7 @@ from pyspark.sql.types import StructType
 from tillflow.functions.times import sale_date, utc_date
 from tillflow.operators.invoices import flatten
 from tillflow.operators.ranking import last_per_key
+from tillflow.session import default_settings
 from tillflow.storage import catalog
 from tillflow.storage.batch import Batch
 from tillflow.storage.folder import Folder
@@ -25,6 +29,14 @@ from tillflow.storage.tables import replace_table
 from tillflow.streaming.sinks import for_each_batch
 from tillflow.streaming.trigger import EVERY_20_SECONDS, Trigger
 
+DATES_PER_REWRITE = 100
+
+# The branches of a union keep tasks of their own, and share their generated code.
+_ONE_BRANCH_PER_DATE = {
+    "spark.sql.unionOutputPartitioning": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def remove_repeats(spark: SparkSession, table: str) -> None:
     """Rewrite an appended message table to hold the newest row of each key and value.
@@ -92,25 +104,18 @@ def compact_dates(
 ) -> list[str]:
     """Rewrite the ``ingest_date`` partitions that have more files than their size calls for.
 
-    The rows go to new folders, and only then is the catalog pointed at them, so a failure leaves
-    every date readable. A date that got new files meanwhile is left as it is. The folders that
-    fell out of use are returned, to be removed once no reader needs them.
+    Every task joins small files of one date into a large one, so nothing is shuffled. The folders
+    that fell out of use are returned, to be removed once no reader needs them.
     """
     rows = catalog.read_table(spark, table)
-    found = Counter(unquote(path).rpartition("/")[0] for path in rows.inputFiles())
-    dates = [_Date(Folder(spark, path), files) for path, files in found.items() if files > 1]
-    needed = {date: math.ceil(date.folder.size() / file_bytes) for date in dates}
-    needed = {date: files for date, files in needed.items() if files < date.files}
-    if not needed:
-        return []
-    root = catalog.table_folder(spark, table)
-    output = root / root.fresh_name("compacted-")
-    write_files(_spread(rows, needed), output, partitionBy="ingest_date")
-    quiet = [date for date in needed if len(date.folder.names()) == date.files]
-    for date in quiet:
-        path, partition = f"{output}/ingest_date={date.text}", f"ingest_date = '{date.text}'"
-        catalog.set_location(spark, table, path, partition)
-    return [date.folder.path for date in quiet]
+    needed = {date: math.ceil(date.folder.size() / file_bytes) for date in _dates_of(rows)}
+    fragmented = [date for date, files in needed.items() if files < date.files]
+    unused = []
+    for dates in batched(fragmented, DATES_PER_REWRITE):
+        joined = (rows.where(date.condition).coalesce(needed[date]) for date in dates)
+        with default_settings(spark, _ONE_BRANCH_PER_DATE):
+            unused += _replace_dates(table, dates, reduce(DataFrame.union, joined))
+    return unused
 
 
 class _Date(NamedTuple):
@@ -123,17 +128,32 @@ class _Date(NamedTuple):
     def text(self) -> str:
         return self.folder.path.rpartition("=")[2]
 
+    @property
+    def condition(self) -> str:
+        return f"ingest_date = '{self.text}'"
+
 
-def _spread(rows: DataFrame, needed: dict[_Date, int]) -> DataFrame:
-    """The rows of the given dates, each date dealt out evenly to as many tasks as it gets files."""
-    entries, tasks = [], 0
-    for date, files in needed.items():
-        entries.append(f"DATE'{date.text}', named_struct('first', {tasks}, 'count', {files})")
-        tasks += files
-    own = f"map({', '.join(entries)})[ingest_date]"
-    task = f"{own}.first + pmod(hash(_metadata.file_path, _metadata.row_index), {own}.count)"
-    chosen = ", ".join(f"DATE'{date.text}'" for date in needed)
-    return rows.where(f"ingest_date IN ({chosen})").repartitionById(tasks, F.expr(task))
+def _dates_of(rows: DataFrame) -> list[_Date]:
+    found = Counter(unquote(path).rpartition("/")[0] for path in rows.inputFiles())
+    return [_Date(Folder(rows.sparkSession, path), files) for path, files in sorted(found.items())]
+
+
+def _replace_dates(table: str, dates: Sequence[_Date], rows: DataFrame) -> list[str]:
+    """Make ``rows`` the content of these dates, and return the folders that they had before.
+
+    The rows go to new folders, and only then is the catalog pointed at them, so a failure leaves
+    every date readable. A date that got new files meanwhile is left as it is, for the next run.
+    """
+    spark = rows.sparkSession
+    root = catalog.table_folder(spark, table)
+    output = root / root.fresh_name("rewritten-")
+    write_files(rows, output, partitionBy="ingest_date")
+    replaced = []
+    for date in dates:
+        if len(date.folder.names()) == date.files:
+            catalog.set_location(spark, table, f"{output}/ingest_date={date.text}", date.condition)
+            replaced.append(date.folder.path)
+    return replaced
 
 
 def _partitioned_table(spark: SparkSession, table: str, schema: StructType, by: str) -> Folder:

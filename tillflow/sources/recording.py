@@ -59,7 +59,7 @@ class Recording:
         self._spark, self._data_dir, self._streaming = spark, data_dir, streaming
 
     def text_files(self) -> DataFrame:
-        return self._table("text_files")
+        return self._dealt_out(self._table("text_files"), "text_files", "file_id")
 
     def invoice_file_lines(self) -> DataFrame:
         lines = self._table("invoice_file_lines")
