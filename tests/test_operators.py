@@ -3,7 +3,7 @@
 import json
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations, groupby
+from itertools import accumulate, combinations, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -214,7 +214,7 @@ def test_salting_changes_no_pair(spark, events):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(8).sample(range(100, 400), 300)
-    links = [*zip(chain, chain[1:], strict=False), *((60, n) for n in range(10, 50)), (2, 1), (5, 5)]
+    links = [*pairwise(chain), *((60, n) for n in range(10, 50)), (2, 1), (5, 5)]
     expected = [
         *((node, 100) for node in range(101, 400)),
         *((node, 10) for node in [*range(11, 50), 60]),
@@ -243,3 +243,11 @@ def test_a_basket_with_thousands_of_items_counts_like_any_other(spark):
     baskets = frame(spark, "items array<string>", (codes,), *[(codes[:3],)] * 2, (codes[1:3],))
     items = frame(spark, "item string", *((code,) for code in codes[:900]))
     assert_rows(item_sets.frequent_item_sets(baskets.coalesce(1), items, 4), (codes[1:3], 4))
+
+
+def test_groups_too_large_for_a_task_give_the_same_ranks(spark, monkeypatch):
+    groups = {"all": "abcd", "pair": "ab", "alone": "e"}
+    members = frame(spark, "grp string, node string", *((g, n) for g in groups for n in groups[g]))
+    expected = graphs.shared_group_rank(members).collect()
+    monkeypatch.setattr(graphs, "MAX_TASK_GROUP", 2)
+    assert_rows(graphs.shared_group_rank(members), *map(tuple, expected))

@@ -11,10 +11,16 @@ from tillflow.functions.invoices import has_card
 from tillflow.operators.graphs import shared_group_neighbours, shared_group_rank
 from tillflow.operators.item_sets import frequent_item_sets
 from tillflow.operators.ranking import top_per_group
+from tillflow.operators.sequences import with_place
 from tillflow.storage.scratch import cached, materialize
 
 CARD = "CustomerCardNo"
 TASTE_FEATURES = 1 << 13
+PURCHASES_PER_TASK = 100_000
+MAX_TASTE_TASKS = 4096
+
+# How many cards' worth of weight the taste of all cards has in the scores of each single taste.
+PRIOR_CARDS = 10
 
 
 def items_bought(invoices: DataFrame, by: str) -> DataFrame:
@@ -79,29 +85,9 @@ def recommend_items(invoices: DataFrame, top: int = 10, tastes: int = 24) -> Dat
     """
     bought = materialize(items_bought(invoices.where(has_card()), CARD))
     cards = _tastes(bought, tastes)
-    sizes = cards.groupBy("taste").agg(F.expr("count(*) AS cards"))
-    within = bought.join(cards, CARD).groupBy("taste", "ItemCode").agg(F.expr("count(*) AS buyers"))
-    overall = F.col("count") / cards.select(F.count("*")).scalar()
-    prior_cards = 10
-    ranking = (
-        bought.groupBy("ItemCode")
-        .count()
-        .select("ItemCode", overall.alias("overall"))
-        .selectExpr("*", f"explode(sequence(0, {tastes - 1})) AS taste")
-        .join(sizes, "taste")
-        .join(within, ["taste", "ItemCode"], "left")
-        .selectExpr(
-            "taste",
-            "ItemCode",
-            f"(nvl(buyers, 0) + {prior_cards} * overall) / (cards + {prior_cards}) AS score",
-        )
-        .selectExpr(
-            "*", "row_number() OVER (PARTITION BY taste ORDER BY score DESC, ItemCode) AS place"
-        )
-    )
     candidates = (
-        cards.selectExpr(CARD, "taste", f"explode(sequence(1, int(items) + {top})) AS place")
-        .join(ranking, ["taste", "place"])
+        cards.selectExpr(CARD, "taste", f"explode(sequence(1, items + {top})) AS place")
+        .join(_item_ranking(bought, cards, tastes), ["taste", "place"])
         .join(bought, [CARD, "ItemCode"], "left_anti")
     )
     best = top_per_group(candidates, [CARD], ["place"], top)
@@ -114,11 +100,31 @@ def _tastes(bought: DataFrame, tastes: int) -> DataFrame:
         F.expr(f"collect_set(pmod(hash(ItemCode), {4 * TASTE_FEATURES})) AS codes"),
         F.expr("count(*) AS items"),
     )
-    if bought.isEmpty():
+    tasks = min(MAX_TASTE_TASKS, math.ceil(bought.count() / PURCHASES_PER_TASK))
+    if tasks == 0:
         return profiles.selectExpr(CARD, "items", "0 AS taste")
+    # K-means draws its first centres by position, so positions must follow from the purchases only.
+    ordered = profiles.repartition(tasks, CARD).sortWithinPartitions(CARD)
     hashing = HashingTF(inputCol="codes", outputCol="raw", numFeatures=TASTE_FEATURES, binary=True)
     scaling = Normalizer(inputCol="raw", outputCol="features")
-    vectors = scaling.transform(hashing.transform(profiles))
+    vectors = scaling.transform(hashing.transform(ordered))
     with cached(vectors.select(CARD, "items", "features")) as points:
         model = KMeans(k=tastes, seed=1, maxIter=15, predictionCol="taste").fit(points)
         return materialize(model.transform(points).drop("features"))
+
+
+def _item_ranking(bought: DataFrame, cards: DataFrame, tastes: int) -> DataFrame:
+    """Every item's ``score`` and ``place`` in every ``taste``."""
+    sizes = cards.groupBy("taste").agg(F.expr("count(*) AS cards"))
+    within = bought.join(cards, CARD).groupBy("taste", "ItemCode").agg(F.expr("count(*) AS buyers"))
+    overall = F.sum("buyers") / cards.count()
+    score = f"(nvl(buyers, 0) + {PRIOR_CARDS} * overall) / (cards + {PRIOR_CARDS})"
+    scores = materialize(
+        within.groupBy("ItemCode")
+        .agg(overall.alias("overall"))
+        .selectExpr("*", f"explode(sequence(0, {tastes - 1})) AS taste")
+        .join(sizes, "taste")
+        .join(within, ["taste", "ItemCode"], "left")
+        .selectExpr("taste", "ItemCode", f"{score} AS score", f"-{score} AS best_first")
+    )
+    return with_place(scores, ["taste"], ["best_first", "ItemCode"])

@@ -4,13 +4,17 @@ Every step's state is written to the shared folder, so plans stay short and a lo
 at most one step.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.sequences import slice_hot_keys, with_sum_before
+from tillflow.operators.sequences import with_place
 from tillflow.storage.scratch import Scratch, cached, materialize
 
 MAX_STEPS = 200
+MAX_TASK_GROUP = 25_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -58,74 +62,98 @@ def shared_group_rank(
 ) -> DataFrame:
     """Weighted PageRank ``score`` of each ``node``, where a weight is a number of shared groups.
 
-    ``members`` has one row per ``grp`` and ``node``. The pairs inside a group are never formed:
-    what a node receives is the sum over its groups of the group's total, less its own part.
-
-    The weights W are symmetric, so with the degrees D the scores are proportional to D y, where
-    (D - damping W) y = 1. Conjugate gradients, in the form of Chronopoulos and Gear (1989), solve
-    that in far fewer passes than following the walk. Each score is right to a relative
-    ``tolerance`` once no residual is larger than that.
+    ``members`` has one row per ``grp`` and ``node``. The weights W are symmetric, so with the
+    degrees D the scores are proportional to D y, where (D - damping W) y = 1. Each score is right
+    to a relative ``tolerance`` once no residual of that equation is larger.
     """
-    scratch = Scratch(members.sparkSession)
-    with cached(members.repartition("grp").sortWithinPartitions("grp")) as members:
-
-        def from_others(values: DataFrame) -> DataFrame:
-            part = "sum(value) OVER (PARTITION BY grp) - value AS part"
-            others = members.join(values, "node").selectExpr("node", part)
-            return others.groupBy("node").agg(F.expr("sum(part) AS received"))
-
-        sizes = members.selectExpr("node", "count(*) OVER (PARTITION BY grp) AS size")
-        degrees = materialize(sizes.groupBy("node").agg(F.expr("sum(size - 1) AS degree")))
-        state = degrees.where("degree > 0").selectExpr(
-            "*", "0D AS solution", "1D AS residual", "0D AS direction", "0D AS effect"
-        )
-        norm_before = step = None
-        for _ in range(MAX_STEPS):
-            received = from_others(state.selectExpr("node", "residual / degree AS value"))
-            image = f"residual - {damping}D * received AS image"
-            state = scratch.store(state.join(received, "node").selectExpr(*state.columns, image))
-            worst, norm, curvature = state.selectExpr(
-                "nvl(max(abs(residual)), 0)",
-                "sum(residual * residual / degree)",
-                "sum(image * residual / degree)",
-            ).first()
-            if worst <= tolerance:
-                break
-            memory = norm / norm_before if step else 0.0
-            step = norm / (curvature - (memory * norm / step if step else 0.0))
-            norm_before = norm
-            direction = f"(residual / degree + {memory!r}D * direction)"
-            effect = f"(image + {memory!r}D * effect)"
-            state = state.selectExpr(
-                "node",
-                "degree",
-                f"solution + {step!r}D * {direction} AS solution",
-                f"residual - {step!r}D * {effect} AS residual",
-                f"{direction} AS direction",
-                f"{effect} AS effect",
-            )
-        else:
-            raise RuntimeError(f"the ranks did not converge in {MAX_STEPS} steps")
+    with _neighbour_sums(members) as sum_neighbours:
+        ones = materialize(members.selectExpr("node", "1D AS value").distinct())
+        degrees = materialize(sum_neighbours(ones).withColumnRenamed("received", "degree"))
+        solved = _solve(degrees.where("degree > 0"), sum_neighbours, damping, tolerance)
     alone = degrees.where("degree = 0").selectExpr("node", "1D AS weight")
-    weights = state.selectExpr("node", "degree * solution AS weight").unionByName(alone)
+    weights = solved.selectExpr("node", "degree * solution AS weight").unionByName(alone)
     score = F.col("weight") / weights.select(F.sum("weight")).scalar()
     return weights.select("node", score.alias("score"))
 
 
+@contextmanager
+def _neighbour_sums(members: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from each node's ``value`` to the weighted sum ``received`` from its neighbours.
+
+    The pairs inside a group are never formed: from each of its groups a node receives the group's
+    total, less its own part. Ordinary groups are cached whole, so totalling them shuffles nothing.
+    Groups that are too large for one task are totalled by an aggregation and a join.
+    """
+    large = materialize(members.groupBy("grp").count().where(f"count > {MAX_TASK_GROUP}"))
+    has_large = not large.isEmpty()
+    ordinary = members.join(large, "grp", "anti").repartition("grp").sortWithinPartitions("grp")
+
+    def sum_neighbours(values: DataFrame) -> DataFrame:
+        total = "sum(value) OVER (PARTITION BY grp) AS total"
+        rows = ordinary.join(values, "node").selectExpr("*", total)
+        if has_large:
+            spread = members.join(large, "grp", "semi").join(values, "node")
+            totals = spread.groupBy("grp").agg(F.expr("sum(value) AS total"))
+            rows = rows.unionByName(spread.join(totals, "grp"))
+        return rows.groupBy("node").agg(F.expr("sum(total - value) AS received"))
+
+    with cached(ordinary):
+        yield sum_neighbours
+
+
+def _solve(
+    degrees: DataFrame,
+    sum_neighbours: Callable[[DataFrame], DataFrame],
+    damping: float,
+    tolerance: float,
+) -> DataFrame:
+    """Each node's ``solution`` of (D - damping W) y = 1, by conjugate gradients.
+
+    They need far fewer passes than following the walk would. The form of Chronopoulos and Gear
+    (1989) gets by with one pass over the groups and one aggregation per step.
+    """
+    scratch = Scratch(degrees.sparkSession)
+    start = ("0D AS solution", "1D AS residual", "0D AS direction", "0D AS effect")
+    state, norm_before, step = degrees.selectExpr("*", *start), None, None
+    for _ in range(MAX_STEPS):
+        received = sum_neighbours(state.selectExpr("node", "residual / degree AS value"))
+        image = f"residual - {damping}D * received AS image"
+        state = scratch.store(state.join(received, "node").selectExpr(*state.columns, image))
+        worst, norm, curvature = state.selectExpr(
+            "nvl(max(abs(residual)), 0)",
+            "sum(residual * residual / degree)",
+            "sum(image * residual / degree)",
+        ).first()
+        if worst <= tolerance:
+            return state
+        memory = norm / norm_before if step else 0.0
+        step = norm / (curvature - (memory * norm / step if step else 0.0))
+        norm_before = norm
+        direction = f"(residual / degree + {memory!r}D * direction)"
+        effect = f"(image + {memory!r}D * effect)"
+        state = state.selectExpr(
+            "node",
+            "degree",
+            f"solution + {step!r}D * {direction} AS solution",
+            f"residual - {step!r}D * {effect} AS residual",
+            f"{direction} AS direction",
+            f"{effect} AS effect",
+        )
+    raise RuntimeError(f"the ranks did not converge in {MAX_STEPS} steps")
+
+
 def shared_group_neighbours(members: DataFrame) -> DataFrame:
     """For each ``node``, the exact number of ``neighbours`` that it shares a ``grp`` with.
 
     Nodes are numbered, frequent ones first, and each group becomes a few 64-bit masks. A node's
     neighbours are the bits set in the union of its groups' masks, so pairs are never listed.
     """
-    order = ["rarity", "node"]
     nodes = materialize(members.groupBy("node").agg(F.expr("-count(*) AS rarity")))
-    numbered = with_sum_before(slice_hot_keys(nodes, [], order), [], order, F.lit(1), "number")
-    numbers = materialize(numbered.select("node", "number"))
+    numbers = materialize(with_place(nodes, [], ["rarity", "node"]).select("node", "place"))
     masks = (
         members.join(numbers, "node")
-        .groupBy("grp", F.expr("shiftright(number, 6) AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(number & 63))) AS mask"))
+        .groupBy("grp", F.expr("shiftright(place, 6) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(place & 63))) AS mask"))
     )
     return (
         members.join(masks, "grp")

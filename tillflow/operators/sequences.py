@@ -102,6 +102,12 @@ def with_previous(
     return with_max_before(sliced, keys, order, key_of([*order, *columns]), "previous")
 
 
+def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``place``, each row's number within its key from 1. Hot keys are sliced as needed."""
+    counted = with_sum_before(slice_hot_keys(rows, keys, order), keys, order, F.lit(1), "_before")
+    return counted.selectExpr(*rows.columns, "_before + 1 AS place")
+
+
 def _scan(sliced, keys, order, aggregate, value) -> DataFrame:
     """Aggregate the earlier rows of the same slice, and apart from them those of earlier slices."""
     earlier = (Window.unboundedPreceding, -1)
