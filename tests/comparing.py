@@ -41,7 +41,8 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
 
 def assert_rows(frame: DataFrame, *expected: tuple) -> None:
     """The frame holds exactly these rows, in any order."""
-    assert_same_rows([tuple(row) for row in frame.collect()], list(expected))
+    columns = (column.to_pylist() for column in frame.toArrow().columns)
+    assert_same_rows(list(zip(*columns, strict=True)), list(expected))
 
 
 def assert_matches_sql(

@@ -51,6 +51,12 @@ def land(folder: Path | str, *lines: str) -> Path:
     return hidden.rename(hidden.with_name(f"{hidden.name[1:]}.txt"))
 
 
+def forget_commit(checkpoint: str, number: int) -> None:
+    """Leave a checkpoint as a crash would: the micro-batch is stored, but that is not recorded."""
+    for name in (str(number), f".{number}.crc"):
+        Path(checkpoint, "commits", name).unlink()
+
+
 class Feed:
     """A stream that gets whatever rows a test adds to it."""
 

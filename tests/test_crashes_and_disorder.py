@@ -76,7 +76,7 @@ def shuffled(rows: DataFrame) -> list[DataFrame]:
 
 def in_order_of(column: str, rows: DataFrame) -> list[DataFrame]:
     """Cut where the awkward rows are densest, so that neighbours end up in different batches."""
-    first, second = F.col(column) < instant("2025-03-08 12:00"), F.col(column) < instant("2025-03-13")
+    first, second = (F.col(column) < instant(at) for at in ("2025-03-08 12:00", "2025-03-13"))
     return [rows.where(first), rows.where(second & ~first), rows.where(~second)]
 
 
@@ -203,7 +203,9 @@ CASES = {
         ],
         words_sql.WORD_COUNT_CHANGES,
     ),
-    "quarantine": Case(second_table(routing.start_quarantine), files, routing_sql.QUARANTINED_LINES),
+    "quarantine": Case(
+        second_table(routing.start_quarantine), files, routing_sql.QUARANTINED_LINES
+    ),
     "dead_letters": Case(
         second_table(routing.start_dead_letters),
         topic,

@@ -29,7 +29,8 @@ def is_near(estimate: int, truth: int) -> bool:
 
 def test_store_customers(spark, data_dir):
     distinct_cards = f"""
-        SELECT StoreID, date_trunc('week', {SALE_DATE})::DATE AS week, count(DISTINCT CustomerCardNo)
+        SELECT StoreID, date_trunc('week', {SALE_DATE})::DATE AS week,
+               count(DISTINCT CustomerCardNo)
         FROM {BRONZE}
         WHERE StoreID IS NOT NULL AND {TILL_MILLIS} IS NOT NULL AND CustomerCardNo != ''
         GROUP BY CUBE (StoreID, week)
@@ -99,7 +100,8 @@ def test_vocabulary_growth(spark, data_dir):
 def test_seen_invoices(spark, data_dir):
     numbers = f"""
         SELECT InvoiceNumber, count(*),
-               InvoiceNumber IN (SELECT invoicenumber FROM bronze_invoices WHERE invoicenumber NOTNULL)
+               InvoiceNumber IN (SELECT invoicenumber FROM bronze_invoices
+                                 WHERE invoicenumber NOTNULL)
         FROM {MESSAGES} WHERE InvoiceNumber IS NOT NULL GROUP BY InvoiceNumber
     """
     truth = exact(data_dir, numbers)

@@ -93,10 +93,13 @@ def test_recommendations_beat_the_most_popular_items(spark, data_dir):
 
 
 def test_forecast_beats_last_week(spark, data_dir):
-    per_day = f"SELECT StoreID, {SALE_DATE}, count(DISTINCT InvoiceNumber) FROM {BRONZE} GROUP BY ALL"
+    per_day = f"""
+        SELECT StoreID, {SALE_DATE}, count(DISTINCT InvoiceNumber) FROM {BRONZE} GROUP BY ALL
+    """
     demand = Counter({(store, day): count for store, day, count in exact(data_dir, per_day)})
     week = [plans.LAST_WEEK + timedelta(days) for days in range(7)]
-    wanted = [(store, day) for (store,) in exact(data_dir, "SELECT storeid FROM stores") for day in week]
+    stores = exact(data_dir, "SELECT storeid FROM stores")
+    wanted = [(store, day) for (store,) in stores for day in week]
     rows = plans.store_demand_forecast(spark, data_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted((*place, demand[place]) for place in wanted)
     assert all(0 <= row.forecast < float("inf") for row in rows)

@@ -35,6 +35,7 @@ STATEMENTS = {
     "medallion_bronze_silver": invoice_files_sql.ALL_LINE_ITEMS,
     "medallion_control_totals": invoice_files_sql.CONTROL_TOTALS,
     "bronze_schema_upgrade": invoice_files_sql.INVOICES_WITH_COUPONS,
+    "bronze_rebuild_from_archive": invoice_files_sql.INVOICES_WITH_ALL_COUPONS,
     "bronze_insert_new_invoices": invoice_files_sql.NEW_INVOICES,
     "invoice_lines_keep_empty": invoice_files_sql.NUMBERED_LINE_ITEMS,
     "topic_batch_read": topics_sql.RAW_MESSAGES,
@@ -46,6 +47,7 @@ STATEMENTS = {
     "topic_replay_upsert": topics_sql.UPSERT_REPLAY_COUNTS,
     "bronze_messages_newest_first": topics_sql.NEWEST_FIRST,
     "topic_partition_health": topics_sql.PARTITION_HEALTH,
+    "topic_watermark_losses": topics_sql.WATERMARK_LOSSES,
     "upsert_action_audit": topics_sql.MERGE_ACTIONS,
     "files_topic_silver_round_trip": publishing_sql.DISTINCT_INVOICE_LINE_ITEMS,
     "secured_broker_exchange": publishing_sql.EXCHANGED_MESSAGES,
@@ -62,6 +64,7 @@ STATEMENTS = {
     "stream_customer_totals": gold_sql.CUSTOMER_TOTALS,
     "stream_store_windows": gold_sql.STORE_WINDOWS,
     "stream_payment_sliding_windows": gold_sql.PAYMENT_WINDOWS,
+    "stream_closed_hours": gold_sql.CLOSED_HOURS,
     "stream_top_items": gold_sql.TOP_ITEMS,
     "delivery_area_rollup": gold_sql.DELIVERY_AREAS,
     "stream_till_sessions": alerts_sql.TILL_SESSIONS,
@@ -72,8 +75,10 @@ STATEMENTS = {
     "stream_list_price_check": alerts_sql.PRICE_EXCEPTIONS,
     "stream_amount_anomalies": alerts_sql.UNUSUAL_AMOUNTS,
     "bronze_messages_dedup": maintenance_sql.DISTINCT_MESSAGES,
+    "bronze_card_erasure": maintenance_sql.INVOICES_WITHOUT_IDLE_CARDS,
     "silver_late_backfill": maintenance_sql.BACKFILLED_DATES,
     "invoice_rule_validation": quality_sql.BROKEN_RULES,
+    "till_clock_faults": quality_sql.CLOCK_FAULTS,
     "invoice_file_audit": quality_sql.FILE_AUDIT,
     "invoice_files_resent": quality_sql.RESENT_FILES,
     "invoice_schema_drift": quality_sql.UNKNOWN_FIELDS,

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same_rows, records
 from tests.making import Feed, frame, invoice, land, message, messages
 from tillflow.schemas import INVOICE, MESSAGE
 from tillflow.sources.files import Landing
@@ -28,6 +28,17 @@ def test_json_lines_skip_blanks_and_null_out_broken_lines(spark, tmp_path):
     assert_rows(invoices["InvoiceNumber", "TotalAmount"], ("A", 2.5), (None, None), ("C", None))
 
 
+@pytest.mark.parametrize("condition", ["StoreID = 'S1'", "StoreID IS NULL", "TotalAmount > 1"])
+def test_a_condition_for_the_parser_keeps_the_rows_that_a_filter_would(spark, tmp_path, condition):
+    # Made-up invoices, one of them cut off at every possible place.
+    whole = invoice("A", 2)
+    others = invoice("B", StoreID="S2"), invoice("C", StoreID=None), invoice("D", TotalAmount="x")
+    land(tmp_path, *(whole[:end] for end in range(len(whole) + 1)), *others)
+    landing = Landing(str(tmp_path))
+    expected = records(landing.json_lines(spark).where(condition))
+    assert_same_rows(records(landing.json_lines(spark, condition=condition)), expected)
+
+
 @pytest.mark.parametrize("ending", ["", "\n", "\r\n"])
 def test_lines_are_numbered_within_their_file(spark, tmp_path, ending):
     land(tmp_path, f"﻿one\r\n\nthree{ending}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillflow.functions.invoices import content_digest, line_count
-from tillflow.functions.times import sale_date, utc_date
+from tillflow.functions.times import MINUTE_MS, sale_date, utc_date
 from tillflow.operators.decoding import computed_once
 from tillflow.operators.invoices import decode_lines, numbered_file_invoices
 from tillflow.operators.messages import numbered_topic_invoices
@@ -23,6 +23,10 @@ from tillflow.schemas import (
 )
 
 AMOUNT_TOLERANCE = 0.015
+CLOCK_TOLERANCE_MS = 5 * MINUTE_MS
+
+# As milliseconds this is in 1973, and as seconds in the year 5138.
+LEAST_MILLISECOND_CLOCK = 10**11
 
 
 def _differ(left: str, right: str) -> str:
@@ -51,6 +55,20 @@ def broken_rules(invoices: DataFrame, keep: Sequence[str] = ("row_id",)) -> Data
     return invoices.selectExpr(*keep, rule, "InvoiceNumber")
 
 
+def clock_faults(invoices: DataFrame) -> DataFrame:
+    """Per till, how many invoices had a clock that spoils windows and sale dates, by its fault."""
+    state = f"""
+        CASE WHEN nvl(CreatedTime, 0) <= 0 THEN 'unset'
+             WHEN CreatedTime < {LEAST_MILLISECOND_CLOCK} THEN 'in_seconds'
+             WHEN CreatedTime > unix_millis(ingested_at) + {CLOCK_TOLERANCE_MS} THEN 'ahead'
+             WHEN pmod(CreatedTime, {MINUTE_MS}) = 0 THEN 'whole_minutes' END AS state
+    """
+    faults = ("unset", "in_seconds", "ahead", "whole_minutes")
+    counts = (F.expr(f"count_if(state = '{fault}') AS `{fault}`") for fault in faults)
+    tills = invoices.selectExpr("StoreID", "PosID", state).groupBy("StoreID", "PosID")
+    return tills.agg(F.expr("count(*) AS invoices"), *counts)
+
+
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per file, how many lines are blank, malformed, itemless or flattened, and their items."""
     decoded = decode_lines(lines, invoice_fields("InvoiceLineItems"))

@@ -1,12 +1,24 @@
 """Reports on topics and on the bronze message table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.invoices import content_digest
-from tillflow.operators.sequences import slice_by_offset, slice_hot_keys, with_sum_before
+from tillflow.functions.times import MINUTE_MS, till_millis, vouched_millis
+from tillflow.operators.messages import topic_invoices
+from tillflow.operators.sequences import (
+    slice_by_offset,
+    slice_hot_keys,
+    with_max_before,
+    with_sum_before,
+)
+from tillflow.schemas import invoice_fields
 from tillflow.storage.scratch import materialize
 
+WATERMARK_MINUTES = (1, 5, 30, 60, 6 * 60, 24 * 60, 7 * 24 * 60)
+
 
 def partition_health(messages: DataFrame) -> DataFrame:
     """Size, offset gaps, clock disorder and key skew of every partition of every topic.
@@ -80,6 +92,31 @@ def consumer_lag(messages: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def watermark_losses(messages: DataFrame, minutes: Sequence[int] = WATERMARK_MINUTES) -> DataFrame:
+    """For each allowed delay, the invoices and revenue that would be too late, and their share.
+
+    An invoice is as late as its till time is behind the progress of its partition. Invoices are
+    first added up by the number of delays that they exceed, so each is counted only once.
+    """
+    invoices = topic_invoices(messages, invoice_fields("CreatedTime", "TotalAmount"))
+    clocks = slice_by_offset(materialize(invoices.where(till_millis().isNotNull())))
+    timed = with_max_before(clocks, ["partition"], ["offset"], vouched_millis(), "reached")
+    delays = sorted(set(minutes))
+    exceeded = " + ".join(f"IF(reached - CreatedTime > {m * MINUTE_MS}, 1, 0)" for m in delays)
+    return (
+        timed.groupBy(F.expr(f"{exceeded} AS exceeded"))
+        .agg(F.expr("count(*) AS count"), F.expr("sum(TotalAmount) AS amount"))
+        .select("*", F.posexplode(F.lit(delays)).alias("shorter_delays", "delay_minutes"))
+        .groupBy("delay_minutes")
+        .agg(
+            F.expr("sum(count) AS invoices"),
+            F.expr("sum(IF(exceeded > shorter_delays, count, 0)) AS late_invoices"),
+            F.expr("nvl(sum(IF(exceeded > shorter_delays, amount, 0)), 0) AS late_revenue"),
+        )
+        .withColumn("late_share", F.expr("late_invoices / invoices"))
+    )
+
+
 def merge_preview(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Per key, the rows that merging decoded messages into ``stored`` would insert or update."""
 

@@ -4,11 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_blank(text: Column) -> Column:
-    """Whether a text is null, empty, or only spaces, tabs and line breaks."""
-    return text.isNull() | text.rlike(r"\A[ \t\r\n]*+\z")
-
-
 def is_json_object(text: Column) -> Column:
     """Whether a text is one well-formed JSON object."""
     return text.rlike(r"\A[ \t\r\n]*+\{") & F.try_parse_json(text).isNotNull()

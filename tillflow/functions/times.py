@@ -27,6 +27,11 @@ def till_time(column: str = "CreatedTime") -> Column:
     return F.timestamp_millis(till_millis(column))
 
 
+def vouched_millis() -> Column:
+    """The till time that a message proves was reached: its clock, but no later than it was sent."""
+    return F.when(till_millis().isNotNull(), F.least(till_millis(), F.unix_millis("timestamp")))
+
+
 def slot(number: Column, width: int) -> Column:
     """``number / width`` rounded down, in whole numbers so that large values stay exact."""
     return F.call_function("div", number - F.pmod(number, F.lit(width)), F.lit(width))

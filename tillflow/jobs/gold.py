@@ -1,4 +1,4 @@
-"""Running totals for reporting. No invoice is too late for them, so none uses a watermark.
+"""Running totals for reporting. No invoice is too late for those that go by till time.
 
 The jobs that must count something only once remember it in a second table beside the totals. That
 table is always written last, so that the retry of a micro-batch finds the same work to do.
@@ -20,7 +20,12 @@ from tillflow.storage.batch import Batch
 from tillflow.storage.keyed import INSERT_OR_REPLACE, KeyedTable, added_to_stored
 from tillflow.storage.lookup import LookupTable
 from tillflow.storage.scratch import cached
-from tillflow.streaming.sinks import for_each_batch, put_changed_groups, replace_each_batch
+from tillflow.streaming.sinks import (
+    append_to_table,
+    for_each_batch,
+    put_changed_groups,
+    replace_each_batch,
+)
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
 NUMBER = ["InvoiceNumber"]
@@ -216,6 +221,27 @@ def payment_shares(windows: DataFrame) -> DataFrame:
     return windows.withColumn("share", share)
 
 
+def start_closed_hours(
+    invoices: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: Trigger = EVERY_20_SECONDS,
+    grace: str = "10 minutes",
+) -> StreamingQuery:
+    """Append each store's intake per hour of ``ingested_at``, once that hour is over by ``grace``.
+
+    Unlike a till's clock, the time of ingest only moves forward, so a watermark can close an hour.
+    Stored rows are final, and the state holds no more than the hours that are still open.
+    """
+    hours = (
+        invoices.withWatermark("ingested_at", grace)
+        .groupBy("StoreID", F.window("ingested_at", "1 hour"))
+        .agg(F.expr("count(*) AS invoices"), total("TotalAmount").alias("revenue"))
+        .selectExpr("StoreID", "window.start AS hour_start", "invoices", "revenue")
+    )
+    return append_to_table(hours, table, checkpoint, trigger)
+
+
 def start_top_items(
     invoices: DataFrame,
     table: str,

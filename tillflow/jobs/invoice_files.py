@@ -13,7 +13,7 @@ from tillflow.sources.files import Landing
 from tillflow.storage.batch import Batch
 from tillflow.storage.catalog import read_table
 from tillflow.storage.scratch import measured
-from tillflow.storage.tables import open_table
+from tillflow.storage.tables import open_table, replace_table
 from tillflow.streaming.sinks import append_to_shared_table, append_to_table, for_each_batch
 from tillflow.streaming.trigger import EVERY_20_SECONDS, Trigger
 
@@ -69,6 +69,18 @@ def start_bronze(
     return append_to_shared_table(invoices, table, checkpoint, trigger, name)
 
 
+def rebuild_bronze(
+    spark: SparkSession, landing: Landing, table: str, schema: StructType = INVOICE
+) -> None:
+    """Replace ``table`` with the invoices of every file, archived or still in the landing folder.
+
+    With a wider ``schema`` this recovers the fields that earlier ingests dropped. Stop the
+    archiving ingest first, so that no file moves meanwhile.
+    """
+    archived = landing.archived(spark).json_lines(spark, schema=schema)
+    replace_table(table, archived.unionByName(landing.json_lines(spark, schema=schema)))
+
+
 def start_silver(
     spark: SparkSession,
     checkpoint: str,

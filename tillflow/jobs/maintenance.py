@@ -1,4 +1,4 @@
-"""Housekeeping on stored tables: repairing repeats, backfilling dates and compacting files.
+"""Housekeeping on stored tables: repairing, backfilling, compacting and erasing.
 
 The tables with date partitions rely on the catalog to remember where each partition lies.
 """
@@ -11,7 +11,7 @@ from itertools import batched
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -24,12 +24,13 @@ from tillflow.storage import catalog
 from tillflow.storage.batch import Batch
 from tillflow.storage.folder import Folder
 from tillflow.storage.lookup import TARGET_FILE_BYTES
-from tillflow.storage.scratch import write_files
+from tillflow.storage.scratch import measured, write_files
 from tillflow.storage.tables import replace_table
 from tillflow.streaming.sinks import for_each_batch
 from tillflow.streaming.trigger import EVERY_20_SECONDS, Trigger
 
 DATES_PER_REWRITE = 100
+PERSONAL_ADDRESS_FIELDS = ("AddressLine", "ContactNumber")
 
 # The branches of a union keep tasks of their own, and share their generated code.
 _ONE_BRANCH_PER_DATE = {
@@ -118,6 +119,34 @@ def compact_dates(
     return unused
 
 
+def erase_cards(cards: DataFrame, table: str) -> list[str]:
+    """Null the card number, street and contact number on the invoices of each ``CustomerCardNo``.
+
+    The sales themselves stay. Only the ``ingest_date`` partitions that hold one of the cards are
+    rewritten. The erasure is complete once the returned folders, now out of use, are removed.
+    """
+    rows = catalog.read_table(cards.sparkSession, table)
+    is_erased = F.expr("CustomerCardNo = erased")
+
+    def unless_erased(field: str) -> Column:
+        return F.expr(f"IF(erased IS NULL, {field}, NULL)")
+
+    address = F.col("DeliveryAddress")
+    for name in PERSONAL_ADDRESS_FIELDS:
+        address = address.withField(name, unless_erased(f"DeliveryAddress.{name}"))
+    nulled = {"CustomerCardNo": unless_erased("CustomerCardNo"), "DeliveryAddress": address}
+
+    with measured(cards.selectExpr("CustomerCardNo AS erased").distinct()) as erased:
+        found = rows.join(erased, is_erased, "semi").select("ingest_date").distinct().collect()
+        days = {row.ingest_date.isoformat() for row in found}
+        dates = [date for date in _dates_of(rows) if date.text in days]
+        affected = rows.where(F.col("ingest_date").isin(days)).join(erased, is_erased, "left")
+        unused = _replace_dates(table, dates, affected.withColumns(nulled).drop("erased"))
+    if len(unused) < len(dates):
+        raise RuntimeError(f"{table} grew meanwhile, so erase again; out of use so far: {unused}")
+    return unused
+
+
 class _Date(NamedTuple):
     """The folder of one date partition, and how many files were found in it."""
 

@@ -19,6 +19,7 @@ from tillflow.operators.messages import BRONZE_MESSAGE_COLUMNS
 from tillflow.operators.ranking import last_per_key
 from tillflow.schemas import INVOICE
 from tillflow.storage.batch import Batch
+from tillflow.storage.catalog import create_if_missing
 from tillflow.storage.keyed import KeyedTable
 from tillflow.storage.scratch import cached
 from tillflow.storage.tables import ParquetTable
@@ -109,13 +110,17 @@ class MessageTable:
 
 @dataclass(frozen=True)
 class MergeIntoTable:
-    """A ``MergeTarget`` for an existing catalog table whose format supports ``MERGE INTO``."""
+    """A ``MergeTarget`` for a catalog table whose format supports ``MERGE INTO``.
+
+    A missing table is created in the session's default format.
+    """
 
     name: str
 
     def merge(self, messages: DataFrame, batch: Batch) -> None:
         """Merging a batch twice gives the same table, so retries need no bookkeeping."""
         incoming = newest_copies(messages).select(*BRONZE_MESSAGE_COLUMNS)
+        create_if_missing(messages.sparkSession, self.name, incoming.schema)
         same = " AND ".join(f"{self.name}.{c} <=> incoming.{c}" for c in ("key", "value"))
         writer = incoming.alias("incoming").mergeInto(self.name, F.expr(same))
         writer.whenMatched().updateAll().whenNotMatched().insertAll().merge()

@@ -38,5 +38,5 @@ def start_file_publisher(
 ) -> StreamingQuery:
     """Publish the invoices of landed JSON-lines files, as ``start_publisher`` does."""
     landing.keep_apart(spark, checkpoint)
-    invoices = landing.json_lines(spark, streaming=True)
-    return start_publisher(invoices, broker, checkpoint, condition, key, topic, trigger)
+    invoices = landing.json_lines(spark, streaming=True, condition=condition)
+    return start_publisher(invoices, broker, checkpoint, key=key, topic=topic, trigger=trigger)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.invoices import content_digest
-from tillflow.functions.times import HOUR_MICROS, MINUTE_MS, slot, till_millis
+from tillflow.functions.times import HOUR_MICROS, MINUTE_MS, slot, till_millis, vouched_millis
 from tillflow.operators.decoding import decode_json
 from tillflow.operators.invoices import decode_lines, number_line_items
 from tillflow.operators.messages import (
@@ -155,8 +155,7 @@ def start_late_routing(
     main_table = open_table(spark, main, invoices.schema)
     late_table = open_table(spark, late, late_schema)
     progress = BatchFiles(spark, f"{checkpoint}/progress", "partition int, reached bigint")
-    created = till_millis()
-    vouched = F.when(created.isNotNull(), F.least(created, F.unix_millis("timestamp")))
+    created, vouched = till_millis(), vouched_millis()
 
     def store(rows: DataFrame, batch: Batch) -> None:
         reached = progress.read()

@@ -9,6 +9,7 @@ from tillflow.analytics.deliveries import area_rollup
 from tillflow.jobs.gold import (
     TAX_TOTALS,
     payment_shares,
+    start_closed_hours,
     start_customer_totals,
     start_daily_store_taxes,
     start_payment_windows,
@@ -47,6 +48,12 @@ def stream_payment_sliding_windows(spark: SparkSession, data_dir: str) -> DataFr
     return payment_shares(table_after(start_payment_windows, messages))
 
 
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's intake in every hour that a watermark has closed, across one restart."""
+    invoices = Recording(spark, data_dir).bronze_invoices()["ingested_at", "StoreID", "TotalAmount"]
+    return table_after(start_closed_hours, cut_at(invoices, "ingested_at", BRONZE_RESTART))
+
+
 def stream_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's ten best-selling items, from a job that was restarted once."""
     deliveries = cut_at(Recording(spark, data_dir).bronze_invoices(), "ingested_at", BRONZE_RESTART)

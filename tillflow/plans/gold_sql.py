@@ -58,6 +58,13 @@ FROM (SELECT PaymentMethod, CreatedTime // 900000 - unnest([0, 1, 2, 3]) AS quar
 GROUP BY quarter, PaymentMethod
 """
 
+CLOSED_HOURS = f"""
+SELECT StoreID, date_trunc('hour', ingested_at) AS hour_start, count(*) AS invoices,
+       coalesce(sum(TotalAmount), 0) AS revenue
+FROM {BRONZE} GROUP BY StoreID, hour_start
+HAVING hour_start + INTERVAL 70 MINUTE <= (SELECT max(ingested_at) FROM bronze_invoices)
+"""
+
 TOP_ITEMS = f"""
 SELECT StoreID,
        (row_number() OVER (PARTITION BY StoreID ORDER BY units DESC, ItemCode))::INTEGER AS rank,

@@ -13,6 +13,7 @@ from tillflow.jobs.invoice_files import (
     SILVER_QUERY,
     SILVER_TABLE,
     load_bronze_history,
+    rebuild_bronze,
     start_bronze,
     start_insert_new_invoices,
     start_invoice_lines,
@@ -41,6 +42,12 @@ from tillflow.streaming.trigger import DRAIN
 # The moments at which the scheduled runs of ``invoice_line_count_by_run`` start.
 WEEKLY_RUNS = ("2025-03-10", "2025-03-17")
 
+INVOICE_WITH_COUPON = StructType(list(INVOICE.fields)).add("CouponCode", "string")
+_COUPON_COLUMNS = ("InvoiceNumber", "CreatedTime", "StoreID", "TotalAmount", "CouponCode")
+
+# Files are moved between micro-batches instead of beside them, so none is under way at the end.
+_CLEAN_UP_IN_STEP = {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}
+
 
 def invoice_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line item table of a continuous flattening job that was restarted once."""
@@ -174,8 +181,7 @@ def invoice_files_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         landing = replay.landing(clean_up="archive", archive=archive, max_files=half)
         land_files(lines, landing)
         table = replay.table(BRONZE_TABLE)
-        # Files are moved between micro-batches instead of beside them, so none is still under way.
-        with default_settings(spark, {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}):
+        with default_settings(spark, _CLEAN_UP_IN_STEP):
             replay.finish(
                 start_bronze(spark, landing, replay.checkpoint(), table, DRAIN, record_file=True)
             )
@@ -191,14 +197,25 @@ def invoice_files_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows of an ingest whose schema gained ``CouponCode`` between two runs."""
     deliveries = cut_at(Recording(spark, data_dir).invoice_file_lines(), "landed_at", FILE_RESTART)
-    schemas = [INVOICE, StructType(list(INVOICE.fields)).add("CouponCode", "string")]
     with Replay(spark) as replay:
         landing, table = replay.landing(), replay.table(BRONZE_TABLE)
-        for delivery, schema in zip(deliveries, schemas, strict=True):
+        for delivery, schema in zip(deliveries, (INVOICE, INVOICE_WITH_COUPON), strict=True):
             land_lines(delivery, landing)
             replay.finish(start_bronze(spark, landing, replay.checkpoint(), table, DRAIN, schema))
-        shown = ("InvoiceNumber", "CreatedTime", "StoreID", "TotalAmount", "CouponCode")
-        return replay.read(BRONZE_TABLE).select(*shown)
+        return replay.read(BRONZE_TABLE).select(*_COUPON_COLUMNS)
+
+
+def bronze_rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze built anew from the archive, with the ``CouponCode`` that the ingest had dropped."""
+    lines = Recording(spark, data_dir).invoice_file_lines()
+    with Replay(spark) as replay, default_settings(spark, _CLEAN_UP_IN_STEP):
+        landing = replay.landing(clean_up="archive", archive=replay.feed_folder("archive"))
+        table = replay.table(BRONZE_TABLE)
+        for delivery in cut_at(lines, "landed_at", FILE_RESTART):
+            land_lines(delivery, landing)
+            replay.finish(start_bronze(spark, landing, replay.checkpoint(), table, DRAIN))
+        rebuild_bronze(spark, landing, replay.table("rebuilt_bronze"), INVOICE_WITH_COUPON)
+        return replay.read("rebuilt_bronze").select(*_COUPON_COLUMNS)
 
 
 def bronze_insert_new_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,12 @@ SELECT InvoiceNumber, CreatedTime, StoreID, TotalAmount,
 FROM {FILE_LINES} WHERE NOT blank
 """
 
+INVOICES_WITH_ALL_COUPONS = f"""
+SELECT InvoiceNumber, CreatedTime, StoreID, TotalAmount,
+       json_extract_string(doc, '$.CouponCode') AS CouponCode
+FROM {FILE_LINES} WHERE NOT blank
+"""
+
 NEW_INVOICES = f"""
 SELECT InvoiceNumber, file_id, line_no, CreatedTime, StoreID, TotalAmount,
        {LINE_COUNT} AS line_count

@@ -1,14 +1,18 @@
 """Housekeeping on copies of the recorded tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.analytics.customers import idle_cards
 from tillflow.functions.invoices import line_count, total
 from tillflow.functions.times import utc_date
 from tillflow.jobs.invoice_files import BRONZE_TABLE, SILVER_TABLE
 from tillflow.jobs.maintenance import (
     backfill_silver,
     compact_dates,
+    erase_cards,
     remove_repeats,
     start_dated_bronze,
 )
@@ -19,9 +23,18 @@ from tillflow.plans.replay import Replay
 from tillflow.sources.recording import Recording
 from tillflow.storage.scratch import materialize
 from tillflow.storage.tables import replace_table
+from tillflow.streaming.trigger import DRAIN
 
 APPENDS_BEFORE_COMPACTION = 4
 
+# Four weeks before the recorded bronze table ends.
+CARDS_KEPT_SINCE = date(2025, 2, 3)
+
+
+def _day_by_day(invoices: DataFrame) -> DataFrame:
+    """Bronze rows such that a task holds few ingest dates, as it does in a live feed."""
+    return invoices.withColumn("day", utc_date("ingested_at")).hint("rebalance", "day").drop("day")
+
 
 def bronze_messages_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the bronze message table after its repeats were removed."""
@@ -36,13 +49,11 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All rows are dealt out in turn to four micro-batches, so that each leaves a file in every date.
     """
-    invoices = Recording(spark, data_dir).bronze_invoices()
-    by_date = invoices.withColumn("day", utc_date("ingested_at")).hint("rebalance", "day")
     files = "count(DISTINCT _metadata.file_path)"
     with Replay(spark) as replay:
         table = replay.table(BRONZE_TABLE)
         replay.play_in_turns(
-            by_date.drop("day"),
+            _day_by_day(Recording(spark, data_dir).bronze_invoices()),
             F.pmod("row_id", F.lit(APPENDS_BEFORE_COMPACTION)),
             lambda rows, trigger: start_dated_bronze(rows, table, replay.checkpoint(), trigger),
         )
@@ -63,6 +74,20 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def bronze_card_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze rows after the personal data of all cards idle for four weeks was erased."""
+    invoices = Recording(spark, data_dir).bronze_invoices()
+    with Replay(spark) as replay:
+        table = replay.table(BRONZE_TABLE)
+        replay.play(
+            [_day_by_day(invoices)],
+            lambda rows: start_dated_bronze(rows, table, replay.checkpoint(), DRAIN),
+        )
+        erase_cards(idle_cards(invoices, CARDS_KEPT_SINCE), table)
+        shown = ("row_id", "InvoiceNumber", "TotalAmount", "CustomerCardNo", "DeliveryAddress.*")
+        return replay.read(BRONZE_TABLE).select(*shown)
+
+
 def silver_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale date, the silver rows before and after the landed files were folded in."""
     recording = Recording(spark, data_dir)

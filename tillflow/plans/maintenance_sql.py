@@ -15,6 +15,16 @@ FROM {STORED_MESSAGES}
 QUALIFY row_number() OVER (PARTITION BY key, invoice ORDER BY "timestamp" DESC, topic DESC) = 1
 """
 
+INVOICES_WITHOUT_IDLE_CARDS = f"""
+SELECT row_id, InvoiceNumber, TotalAmount, if(idle, NULL, CustomerCardNo) AS CustomerCardNo,
+       if(idle, NULL, AddressLine) AS AddressLine, City, State, PinCode,
+       if(idle, NULL, ContactNumber) AS ContactNumber
+FROM (SELECT *, DeliveryAddress.*,
+             CustomerCardNo != '' AND max(ingested_at) OVER (PARTITION BY CustomerCardNo)
+                                      < TIMESTAMPTZ '2025-02-03 00:00:00+00' AS idle
+      FROM {BRONZE})
+"""
+
 BACKFILLED_DATES = f"""
 SELECT {SALE_DATE} AS sale_date, count(*) FILTER (NOT added) AS rows_before,
        count(*) FILTER (added) AS rows_added, count(*) AS rows_after,

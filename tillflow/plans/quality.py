@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.analytics.quality import (
     broken_rules,
+    clock_faults,
     field_profile,
     file_audit,
     reconcile_routes,
@@ -18,6 +19,11 @@ def invoice_rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_rules(Recording(spark, data_dir).bronze_invoices())
 
 
+def till_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per till, how often its clock was unset, in seconds, ahead or cut to whole minutes."""
+    return clock_faults(Recording(spark, data_dir).bronze_invoices())
+
+
 def invoice_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file, which lines reach the line item table and which are dropped silently."""
     return file_audit(Recording(spark, data_dir).invoice_file_lines())

@@ -24,6 +24,17 @@ FROM (
 WHERE rule IS NOT NULL
 """
 
+CLOCK_FAULTS = f"""
+SELECT StoreID, PosID, count(*) AS invoices,
+       count(*) FILTER (CreatedTime IS NULL OR CreatedTime < 1) AS unset,
+       count(*) FILTER (CreatedTime BETWEEN 1 AND 99999999999) AS in_seconds,
+       count(*) FILTER (CreatedTime > greatest(latest, 99999999999)) AS ahead,
+       count(*) FILTER (CreatedTime BETWEEN 100000000000 AND latest
+                        AND CreatedTime % 60000 = 0) AS whole_minutes
+FROM (SELECT *, epoch_us(ingested_at) // 1000 + 300000 AS latest FROM {BRONZE})
+GROUP BY StoreID, PosID
+"""
+
 FILE_AUDIT = f"""
 SELECT file_id, count(*) AS line_count, count(*) FILTER (blank) AS blank_lines,
        count(*) FILTER (malformed) AS malformed_lines,

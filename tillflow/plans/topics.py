@@ -6,7 +6,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.analytics.topics import consumer_lag, merge_preview, newest_first, partition_health
+from tillflow.analytics.topics import (
+    consumer_lag,
+    merge_preview,
+    newest_first,
+    partition_health,
+    watermark_losses,
+)
 from tillflow.functions.invoices import content_digest
 from tillflow.jobs.message_table import MessageTable
 from tillflow.jobs.topic_ingest import (
@@ -27,6 +33,8 @@ from tillflow.streaming.trigger import DRAIN
 # When the job of ``topic_start_latest`` first joins the topic.
 JOINS_TOPIC_AT = "2025-03-08 12:00"
 
+LEAST_TASK_MESSAGES = 1500
+
 
 def _append(replay: Replay, log: MessageLog, checkpoint: str = "job", **settings) -> None:
     """Run the appending ingest until it has taken what the log holds."""
@@ -91,12 +99,12 @@ def topic_rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = Recording(spark, data_dir).read(INVOICE_TOPIC)
     waiting = messages.count()
     cap = max(MAX_MESSAGES, math.ceil(waiting / 8))
-    # Segments divide the cap evenly and every task fills several, so that few run part-empty.
-    segment = cap // math.ceil(cap / SEGMENT_MESSAGES)
-    tasks = max(1, math.ceil(waiting / (2 * SEGMENT_MESSAGES)))
+    # A batch is one segment per task. Each task writes about eight, so few of them are part-empty.
+    busy_cores = min(spark.sparkContext.defaultParallelism, cap // LEAST_TASK_MESSAGES)
+    tasks = max(busy_cores, math.ceil(cap / SEGMENT_MESSAGES))
     order = ("offset", "partition")
     with Replay(spark) as replay:
-        log = replay.broker(segment)
+        log = replay.broker(segment_messages=cap // tasks)
         ordered = messages.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         log.append(ordered, INVOICE_TOPIC)
         _append(replay, log, max_messages=cap, record_origin=True)
@@ -173,6 +181,11 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_health(Recording(spark, data_dir).all_messages())
 
 
+def topic_watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a watermark on till time would cost, for delays from a minute to a week."""
+    return watermark_losses(Recording(spark, data_dir).messages())
+
+
 def upsert_action_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, what merging the topic into the bronze message table would insert and update."""
     recording = Recording(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of ``plans.topics`` in DuckDB SQL."""
 
-from tillflow.plans.feeds_sql import MESSAGES, SHOWN_MESSAGE, STORED_MESSAGES
+from tillflow.plans.feeds_sql import MESSAGES, SHOWN_MESSAGE, STORED_MESSAGES, TILL_MILLIS
 
 _PAIRS = f"""(
     SELECT key, invoice, count(*) AS copies, max("timestamp") AS newest
@@ -76,6 +76,22 @@ FROM (SELECT *,
 GROUP BY topic, msg_partition
 """
 
+WATERMARK_LOSSES = f"""
+WITH timed AS (
+    SELECT TotalAmount,
+           max(least(CreatedTime, epoch_us("timestamp") // 1000)) OVER earlier
+           - CreatedTime AS behind_ms
+    FROM {MESSAGES} WHERE {TILL_MILLIS} IS NOT NULL
+    WINDOW earlier AS (PARTITION BY "partition" ORDER BY "offset"
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT delay_minutes, count(*) AS invoices,
+       count(*) FILTER (behind_ms > delay_minutes * 60000) AS late_invoices,
+       coalesce(sum(TotalAmount) FILTER (behind_ms > delay_minutes * 60000), 0) AS late_revenue,
+       late_invoices / invoices AS late_share
+FROM (SELECT *, unnest([1, 5, 30, 60, 360, 1440, 10080]) AS delay_minutes FROM timed)
+GROUP BY delay_minutes
+"""
+
 MERGE_ACTIONS = f"""
 WITH p AS {_PAIRS}, s AS {STORED_MESSAGES},
 actions AS (

@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams keep adding files, which a query would miss if it reused an earlier listing.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Unlike the INT96 default, these timestamps carry statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording call sites multiplies the cost of building each micro-batch's plan.

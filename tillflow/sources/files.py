@@ -1,8 +1,9 @@
 """Folders in which text and JSON-lines files land."""
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,13 @@ class Landing:
             if folder.holds(Folder(spark, other)):
                 raise ValueError(f"{other} must not lie inside the landing folder {self.path}")
 
+    def archived(self, spark: SparkSession) -> "Landing":
+        """The files that were archived. Spark keeps their whole path below the archive folder."""
+        if self.archive is None:
+            raise ValueError(f"the files of {self.path} are not archived")
+        own_path = re.sub(r"\A[^:]+:(//[^/]*)?/", "", Folder(spark, self.path).path)
+        return Landing(Folder(spark, self.archive).make(own_path))
+
     def text(
         self, spark: SparkSession, streaming: bool = False, separator: str = RECORD_SEPARATOR
     ) -> DataFrame:
@@ -51,15 +59,25 @@ class Landing:
         return self._reader(spark, streaming).option("lineSep", separator).text(self.path)
 
     def json_lines(
-        self, spark: SparkSession, streaming: bool = False, schema: StructType = INVOICE
+        self,
+        spark: SparkSession,
+        streaming: bool = False,
+        schema: StructType = INVOICE,
+        condition: Column | str | None = None,
     ) -> DataFrame:
-        """One row per line that is not blank, decoded by the rules of ``operators.decoding``."""
+        """One row per line that is not blank, decoded by the rules of ``operators.decoding``.
+
+        A ``condition`` given here, unlike a later filter, lets the parser skip the other lines.
+        """
         reader = self._reader(spark, streaming).options(**decoding.PARSER_OPTIONS)
         parsed = reader.schema(decoding.parser_schema(schema)).json(self.path)
         judged = parsed.withColumn("fault", decoding.fault_of(F.col(decoding.FAULTY_TEXT)))
-        return judged.selectExpr(
+        if condition is not None and _rejects_nulls(spark, schema, condition):
+            return judged.where("NOT fault <=> 'malformed'").select(schema.names).where(condition)
+        documents = judged.selectExpr(
             *(f"{decoding.unless_malformed(f'`{name}`')} AS `{name}`" for name in schema.names)
         )
+        return documents if condition is None else documents.where(condition)
 
     def lines(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
         """The files' lines as they are, for the jobs that have to know where a line came from.
@@ -85,3 +103,9 @@ class Landing:
             "maxFilesPerTrigger": self.max_files,
         }
         return spark.readStream.options(**{k: v for k, v in options.items() if v is not None})
+
+
+def _rejects_nulls(spark: SparkSession, schema: StructType, condition: Column | str) -> bool:
+    """Whether a document of nulls, which is what a malformed line gives, fails a condition."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.sql("VALUES (0)").select(*nulls).where(condition).isEmpty()

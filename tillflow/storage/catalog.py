@@ -1,8 +1,9 @@
-"""Questions to the session's catalog."""
+"""Finding, creating and moving tables in the session's catalog."""
 
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillflow.storage.folder import Folder
 
@@ -12,6 +13,11 @@ def uses_delta(spark: SparkSession) -> bool:
     return spark.conf.get("spark.sql.sources.default").lower() == "delta"
 
 
+def create_if_missing(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Create an empty table in the session's default format."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()})")
+
+
 def default_folder(spark: SparkSession, table: str) -> Folder:
     """The folder that a table of this name gets inside its database's folder."""
     database, _, name = table.rpartition(".")

@@ -35,7 +35,7 @@ class DeltaLakeTable:
 
     def __init__(self, spark: SparkSession, name: str, schema: StructType | str):
         self.name = name
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({as_struct(schema).toNullable().toDDL()})")
+        catalog.create_if_missing(spark, name, as_struct(schema))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         once = {"txnAppId": batch.writer, "txnVersion": batch.number}
