@@ -48,10 +48,29 @@ def test_files_through_a_topic(run, spark, invoices, tmp_path, table, capsys):
     run("topic-upsert", *log, "--table", table, "--starting", "earliest")
     assert_rows(read_table(spark, f"{table}_appended").select("key"), ("A",), ("A",))
     assert_rows(read_table(spark, table).select("key", "topic"), ("A", "sales"))
+    run("current-invoices", *log, "--table", f"{table}_current")
+    assert_rows(read_table(spark, f"{table}_current")["InvoiceNumber", "deliveries"], ("A", 2))
     run("topic-read", *log, streaming=False)
     assert capsys.readouterr().out.count("sales") == 2
 
 
+def test_gold_follows_a_correction_through_numbered_bronze(run, spark, tmp_path, table):
+    bronze = f"{table}_bronze"
+    for amounts in ((1.0, 2.0), (4.0, 3.0)):
+        folder = land(tmp_path / "in", *(invoice("A", TotalAmount=a) for a in amounts)).parent
+        run("bronze", folder, "--numbered", "--table", bronze)
+        run("daily-taxes", "--bronze", bronze, "--table", table)
+        assert_rows(read_table(spark, table)["invoices", "total_amount"], (1, amounts[-1]))
+    stored = read_table(spark, bronze)["row_id", "TotalAmount"]
+    assert_rows(stored, (1, 1.0), (2, 2.0), (3, 4.0), (4, 3.0))
+
+
+def test_a_broker_is_checked_with_a_recording(run, recording, tmp_path, capsys):
+    run("broker-check", recording, "--log", tmp_path / "log", streaming=False)
+    assert "intact" in capsys.readouterr().out
+    assert (tmp_path / "log" / "invoices_test").is_dir()
+
+
 def test_a_replay_is_saved(run, spark, recording, tmp_path):
     run("replay", "invoice_file_audit", recording, "--output", tmp_path / "out", streaming=False)
     assert "malformed_lines" in spark.read.parquet(str(tmp_path / "out")).columns

@@ -1,7 +1,6 @@
 """The ingest jobs as an operator meets them: started, fed, stopped, crashed and restarted."""
 
 import inspect
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,6 +17,7 @@ from tillflow.session import default_settings
 from tillflow.sources.files import Landing
 from tillflow.sources.message_log import MessageLog
 from tillflow.storage.batch import Batch
+from tillflow.storage.batch_files import BatchFiles
 from tillflow.storage.catalog import read_table
 from tillflow.storage.tables import ParquetTable
 from tillflow.streaming.monitoring import find_query, stop_query
@@ -191,8 +191,7 @@ def test_contents_are_forgotten_once_they_can_suppress_nothing(spark, tmp_path,
         feed.add(message(offset, invoice(number), minute=minute))
         routing.start_resend_filter(feed.stream, table, checkpoint, DRAIN).awaitTermination()
     assert numbers_in(spark, table, "value.InvoiceNumber") == "AB"
-    memory = max(Path(checkpoint, "recent").glob("generation-*")) / "base"
-    assert spark.read.parquet(str(memory)).count() == 1
+    assert BatchFiles(spark, f"{checkpoint}/recent", "seen bigint").read().count() == 1
 
 
 def test_closed_hours_leave_the_state(spark, tmp_path, checkpoint, table):

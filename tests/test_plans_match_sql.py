@@ -61,6 +61,7 @@ STATEMENTS = {
     "silver_lines_with_corrections": corrections_sql.CURRENT_LINE_ITEMS,
     "invoice_version_history": corrections_sql.INVOICE_VERSIONS,
     "gold_daily_store_taxes": gold_sql.DAILY_STORE_TAXES,
+    "medallion_files_to_gold": gold_sql.DAILY_STORE_TAXES_WITH_FILES,
     "stream_customer_totals": gold_sql.CUSTOMER_TOTALS,
     "stream_store_windows": gold_sql.STORE_WINDOWS,
     "stream_payment_sliding_windows": gold_sql.PAYMENT_WINDOWS,

@@ -4,11 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tillflow.functions.invoices import content_digest, line_count
 from tillflow.functions.times import MINUTE_MS, sale_date, utc_date
-from tillflow.operators.decoding import computed_once
 from tillflow.operators.invoices import decode_lines, numbered_file_invoices
 from tillflow.operators.messages import numbered_topic_invoices
 from tillflow.operators.ranking import first_per_key
@@ -136,23 +135,23 @@ def control_totals(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 def unknown_fields(lines: DataFrame) -> DataFrame:
     """The names that tills send but the invoice schema drops, by ``level``, and when they came."""
 
-    def names_of(variant: str) -> str:
-        return f"coalesce(map_keys(try_cast({variant} AS map<string, variant>)), array())"
-
     def unknown(level: str, names: str, known: Sequence[str]) -> str:
-        strange = f"array_except({names}, array({', '.join(map(repr, known))}))"
-        return f"transform({strange}, name -> struct('{level}' AS level, name AS field_name))"
-
-    items = "coalesce(try_cast(fields['InvoiceLineItems'] AS array<variant>), array())"
-    findings = [
-        unknown("invoice", "map_keys(fields)", INVOICE.names),
-        unknown("address", names_of("fields['DeliveryAddress']"), ADDRESS.names),
-        unknown("line_item", f"flatten(transform({items}, i -> {names_of('i')}))", LINE_ITEM.names),
+        return f"'{level}', array_except({names}, array({', '.join(map(repr, known))}))"
+
+    any_object = MapType(StringType(), StringType())
+    nested = StructType().add("DeliveryAddress", any_object)
+    nested.add("InvoiceLineItems", ArrayType(any_object))
+    item_names = "flatten(transform(invoice.InvoiceLineItems, i -> nvl(map_keys(i), array())))"
+    levels = [
+        unknown("invoice", "json_object_keys(line_text)", INVOICE.names),
+        unknown("address", "map_keys(invoice.DeliveryAddress)", ADDRESS.names),
+        unknown("line_item", item_names, LINE_ITEM.names),
     ]
-    fields = F.expr("try_cast(try_parse_json(line_text) AS map<string, variant>)")
     return (
-        lines.withColumn("fields", computed_once(fields))
-        .selectExpr("file_id", "landed_at", f"inline(concat({', '.join(findings)}))")
+        decode_lines(lines, nested)
+        .where("NOT fault <=> 'malformed'")
+        .selectExpr("file_id", "landed_at", f"stack(3, {', '.join(levels)}) AS (level, names)")
+        .selectExpr("file_id", "landed_at", "level", "explode(names) AS field_name")
         .groupBy("level", "field_name")
         .agg(
             F.expr("count(*) AS line_count"),

@@ -1,4 +1,4 @@
-"""Run the ingest jobs, or play a recording of the feeds to any job."""
+"""Run the streaming jobs, or play a recording of the feeds to any job."""
 
 import argparse
 import inspect
@@ -9,10 +9,20 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.jobs import invoice_files, topic_ingest, word_count
+from tillflow.jobs import (
+    activity,
+    corrections,
+    gold,
+    invoice_files,
+    routing,
+    topic_ingest,
+    word_count,
+)
 from tillflow.jobs.message_table import MergeIntoTable, MessageTable
 from tillflow.jobs.publishing import start_file_publisher
 from tillflow.plans import all_plans
+from tillflow.plans.publishing import secured_broker_exchange
+from tillflow.schemas import NUMBERED_INVOICE
 from tillflow.session import build_session
 from tillflow.sources.broker import INVOICE_TOPIC, Broker
 from tillflow.sources.files import CLEAN_UPS, Landing
@@ -30,6 +40,23 @@ from tillflow.streaming.trigger import (
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], Sequence[StreamingQuery]]
 
+# The jobs that keep one table current from a topic, and from a numbered bronze table.
+TOPIC_JOBS = {
+    "current-invoices": corrections.start_current_invoices,
+    "version-history": corrections.start_version_history,
+    "drop-resends": routing.start_resend_filter,
+    "store-windows": gold.start_store_windows,
+    "payment-windows": gold.start_payment_windows,
+    "store-activity": activity.start_store_activity,
+}
+BRONZE_JOBS = {
+    "daily-taxes": gold.start_daily_store_taxes,
+    "closed-hours": gold.start_closed_hours,
+    "top-items": gold.start_top_items,
+    "till-sessions": activity.start_till_sessions,
+    "card-hops": activity.start_card_hop_alerts,
+}
+
 
 def _word_count(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
     """Count the words of a folder of text files: once, or as a stream with --checkpoint."""
@@ -47,6 +74,10 @@ def _invoice_lines(spark: SparkSession, args: Arguments) -> Sequence[StreamingQu
 
 def _bronze(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
     """Append landed invoice files to the bronze table, still nested."""
+    if args.numbered:
+        _landing(args).keep_apart(spark, args.checkpoint)
+        lines = _landing(args).lines(spark, streaming=True)
+        return [invoice_files.start_numbered_bronze(lines, table=args.table, **_run(args))]
     return [invoice_files.start_bronze(spark, _landing(args), table=args.table, **_run(args))]
 
 
@@ -87,6 +118,23 @@ def _topic_upsert(spark: SparkSession, args: Arguments) -> Sequence[StreamingQue
     return [topic_ingest.start_topic_upsert(broker, target=target, **_consumption(args))]
 
 
+def _follow_topic(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
+    broker, cap = _broker(spark, args), args.max_messages or None
+    messages = broker.stream(args.topic.split(","), args.checkpoint, args.starting, cap)
+    return [TOPIC_JOBS[args.command](messages, args.table, **_run(args))]
+
+
+def _follow_bronze(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
+    invoices = invoice_files.follow_bronze(spark, args.bronze, NUMBERED_INVOICE)
+    return [BRONZE_JOBS[args.command](invoices, args.table, **_run(args))]
+
+
+def _broker_check(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
+    """Send a recording's invoice files through a test topic, and count what came back intact."""
+    secured_broker_exchange(spark, args.data_dir, _broker(spark, args), args.topic).show(args.rows)
+    return []
+
+
 def _replay(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
     """Run one of the plans over a recording, and show or save its result."""
     result = all_plans()[args.plan](spark, args.data_dir)
@@ -132,65 +180,101 @@ def _add_run(parser: argparse.ArgumentParser, usual: Trigger, required: bool = T
     parser.add_argument("--interval", default=usual.interval, help="how often to look for input")
 
 
-def _add_broker(parser: argparse.ArgumentParser) -> None:
+def _add_broker(parser: argparse.ArgumentParser, topic: str = INVOICE_TOPIC) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--kafka", metavar="SERVERS", help="the address of a Kafka cluster")
     where.add_argument("--log", metavar="FOLDER", help="a message log, where there is no broker")
     parser.add_argument(
         "--broker-options", type=Path, help="a JSON file of connection and security options"
     )
-    parser.add_argument("--topic", default=INVOICE_TOPIC)
+    parser.add_argument("--topic", default=topic, help="by default %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillflow", description=__doc__)
-    parser.add_argument("--master", help="by default the one that spark-submit has set")
-    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("plans", help="List the plans that replay can run.")
+def _add_consumer(parser: argparse.ArgumentParser, starting: str, max_messages: int) -> None:
+    _add_broker(parser)
+    _add_run(parser, EVERY_10_SECONDS)
+    parser.add_argument("--starting", default=starting, help="earliest or latest")
+    parser.add_argument("--max-messages", type=int, default=max_messages, help="0 for no cap")
+
 
-    def add(name: str, run: Command, table: str | None = None) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        if table:
-            command.add_argument("--table", default=table, help="by default %(default)s")
-        return command
-
-    words = add("word-count", _word_count, word_count.WORD_COUNT_TABLE)
-    lines = add("invoice-lines", _invoice_lines, invoice_files.LINE_ITEM_TABLE)
-    bronze = add("bronze", _bronze, invoice_files.BRONZE_TABLE)
-    silver = add("silver", _silver, invoice_files.SILVER_TABLE)
-    medallion = add("medallion", _medallion, invoice_files.SILVER_TABLE)
-    publish = add("publish", _publish)
-    read = add("topic-read", _topic_read)
-    append = add("topic-append", _topic_append, topic_ingest.MESSAGE_TABLE)
-    upsert = add("topic-upsert", _topic_upsert, topic_ingest.MESSAGE_TABLE)
-    replay = add("replay", _replay)
-
-    for command in (words, lines, bronze, medallion, publish):
+def _add_command(
+    commands, name: str, run: Command, table: str | None = None, job: Callable | None = None
+) -> argparse.ArgumentParser:
+    """A command whose help is the docstring of its ``job``, or else that of ``run``."""
+    text = inspect.getdoc(job or run).replace("``", "")
+    command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+    command.set_defaults(run=run)
+    if table:
+        command.add_argument("--table", default=table, help="by default %(default)s")
+    return command
+
+
+def _add_file_commands(commands) -> None:
+    words = _add_command(commands, "word-count", _word_count, word_count.WORD_COUNT_TABLE)
+    _add_landing(words)
+    _add_run(words, WITHOUT_PAUSE, required=False)
+
+    lines = _add_command(commands, "invoice-lines", _invoice_lines, invoice_files.LINE_ITEM_TABLE)
+    lines.add_argument("--keep-empty", action="store_true", help="keep invoices without items")
+    bronze = _add_command(commands, "bronze", _bronze, invoice_files.BRONZE_TABLE)
+    bronze.add_argument("--numbered", action="store_true", help="add row_id and ingested_at")
+    medallion = _add_command(commands, "medallion", _medallion, invoice_files.SILVER_TABLE)
+    medallion.add_argument("--bronze", default=invoice_files.BRONZE_TABLE)
+    for command in (lines, bronze, medallion):
         _add_landing(command)
-    for command in (publish, read, append, upsert):
-        _add_broker(command)
-    for command in (lines, bronze, silver, medallion):
         _add_run(command, EVERY_20_SECONDS)
-    for command in (silver, medallion):
+
+
+def _add_bronze_commands(commands) -> None:
+    followers = [_add_command(commands, "silver", _silver, invoice_files.SILVER_TABLE)]
+    for name, job in BRONZE_JOBS.items():
+        followers.append(_add_command(commands, name, _follow_bronze, name.replace("-", "_"), job))
+    for command in followers:
         command.add_argument("--bronze", default=invoice_files.BRONZE_TABLE)
-    for command, starting in ((append, "earliest"), (upsert, "latest")):
-        _add_run(command, EVERY_10_SECONDS)
-        command.add_argument("--starting", default=starting, help="earliest or latest")
-        command.add_argument(
-            "--max-messages", type=int, default=topic_ingest.MAX_MESSAGES, help="0 for no cap"
-        )
-    for command in (read, replay):
-        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    _add_run(words, WITHOUT_PAUSE, required=False)
+        _add_run(command, EVERY_20_SECONDS)
+
+
+def _add_topic_commands(commands) -> None:
+    publish = _add_command(commands, "publish", _publish)
+    _add_landing(publish)
+    _add_broker(publish)
     _add_run(publish, WITHOUT_PAUSE)
-    lines.add_argument("--keep-empty", action="store_true", help="keep invoices without items")
     publish.add_argument("--where", help="a SQL condition on the invoices")
     publish.add_argument("--key", default="StoreID", help="the column that keys the messages")
+
+    read = _add_command(commands, "topic-read", _topic_read)
+    _add_broker(read)
+    read.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+    table, cap = topic_ingest.MESSAGE_TABLE, topic_ingest.MAX_MESSAGES
+    _add_consumer(_add_command(commands, "topic-append", _topic_append, table), "earliest", cap)
+    _add_consumer(_add_command(commands, "topic-upsert", _topic_upsert, table), "latest", cap)
+    for name, job in TOPIC_JOBS.items():
+        command = _add_command(commands, name, _follow_topic, name.replace("-", "_"), job)
+        _add_consumer(command, "earliest", max_messages=0)
+
+
+def _add_recording_commands(commands) -> None:
+    commands.add_parser("plans", help="List the plans that replay can run.")
+    replay = _add_command(commands, "replay", _replay)
     replay.add_argument("plan", choices=sorted(all_plans()), metavar="plan")
-    replay.add_argument("data_dir", help="the folder of the recording")
     replay.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    check = _add_command(commands, "broker-check", _broker_check)
+    _add_broker(check, topic="invoices_test")
+    for command in (replay, check):
+        command.add_argument("data_dir", help="the folder of the recording")
+        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillflow", description=__doc__)
+    parser.add_argument("--master", help="by default the one that spark-submit has set")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    _add_file_commands(commands)
+    _add_bronze_commands(commands)
+    _add_topic_commands(commands)
+    _add_recording_commands(commands)
     return parser
 
 

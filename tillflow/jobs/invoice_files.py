@@ -1,18 +1,21 @@
 """From landed invoice files to line items, directly or through a bronze table."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillflow.operators.invoices import flatten, numbered_file_invoices
+from tillflow.operators.invoices import decode_lines, flatten, numbered_file_invoices
 from tillflow.operators.joins import matching, not_matching
 from tillflow.operators.ranking import first_per_key
-from tillflow.schemas import FILE_ARRIVAL, INVOICE
+from tillflow.operators.sequences import with_place
+from tillflow.schemas import FILE_ARRIVAL, INVOICE, NUMBERED_INVOICE
 from tillflow.sources.files import Landing
 from tillflow.storage.batch import Batch
 from tillflow.storage.catalog import read_table
-from tillflow.storage.scratch import measured
+from tillflow.storage.scratch import cached, measured
 from tillflow.storage.tables import open_table, replace_table
 from tillflow.streaming.sinks import append_to_shared_table, append_to_table, for_each_batch
 from tillflow.streaming.trigger import EVERY_20_SECONDS, Trigger
@@ -69,6 +72,36 @@ def start_bronze(
     return append_to_shared_table(invoices, table, checkpoint, trigger, name)
 
 
+def start_numbered_bronze(
+    lines: DataFrame,
+    checkpoint: str,
+    table: str = BRONZE_TABLE,
+    trigger: Trigger = EVERY_20_SECONDS,
+) -> StreamingQuery:
+    """Append the invoices of ``Landing.lines`` to bronze with an ``ingested_at`` and a ``row_id``.
+
+    Nothing but arrival order tells a correction from what it corrects, so the jobs that follow
+    corrections need these columns. Both carry on from the stored rows, and within a micro-batch
+    the ids follow the order in which the lines landed. The job must be the table's only writer.
+    """
+    spark = lines.sparkSession
+    invoices = decode_lines(lines).where("invoice IS NOT NULL").select(*FILE_ARRIVAL, "invoice")
+    target = open_table(spark, table, NUMBERED_INVOICE)
+    newest = "nvl(max(row_id), 0)", "nvl(unix_micros(max(ingested_at)), 0)"
+    last_id, micros = read_table(spark, table).selectExpr(*newest).first()
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        nonlocal last_id, micros
+        micros = max(micros, time.time_ns() // 1000)
+        stamps = f"place + {last_id}L AS row_id", f"timestamp_micros({micros}) AS ingested_at"
+        with cached(rows):
+            placed = with_place(rows, [], FILE_ARRIVAL)
+            target.append(placed.selectExpr(*stamps, "invoice.*"), batch)
+            last_id += rows.count()
+
+    return for_each_batch(invoices, store, checkpoint, trigger)
+
+
 def rebuild_bronze(
     spark: SparkSession, landing: Landing, table: str, schema: StructType = INVOICE
 ) -> None:
@@ -81,6 +114,15 @@ def rebuild_bronze(
     replace_table(table, archived.unionByName(landing.json_lines(spark, schema=schema)))
 
 
+def follow_bronze(
+    spark: SparkSession, table: str = BRONZE_TABLE, schema: StructType = INVOICE
+) -> DataFrame:
+    """The bronze table as a stream. It is created empty if its own job has not started yet."""
+    if not spark.catalog.tableExists(table):
+        open_table(spark, table, schema)
+    return spark.readStream.table(table)
+
+
 def start_silver(
     spark: SparkSession,
     checkpoint: str,
@@ -89,14 +131,8 @@ def start_silver(
     trigger: Trigger = EVERY_20_SECONDS,
     name: str = SILVER_QUERY,
 ) -> StreamingQuery:
-    """Follow the bronze table from its beginning and append its line items to the silver table.
-
-    It may start before the job that fills bronze, which it then creates empty.
-    """
-    if not spark.catalog.tableExists(bronze):
-        open_table(spark, bronze, INVOICE)
-    lines = flatten(spark.readStream.table(bronze))
-    return append_to_table(lines, table, checkpoint, trigger, name)
+    """Follow the bronze table from its beginning and append its line items to the silver table."""
+    return append_to_table(flatten(follow_bronze(spark, bronze)), table, checkpoint, trigger, name)
 
 
 def start_medallion(

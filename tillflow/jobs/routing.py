@@ -208,19 +208,28 @@ def start_resend_filter(
             {"digest": content_digest("key", "value"), "stretch": slot(micros, memory_micros)}
         )
         firsts = first_per_key(placed, ["digest", "stretch"], MESSAGE_ARRIVAL, latest=F.max(micros))
-        remembered = recent.read()
         with cached(firsts):
+            clocks = firsts.groupBy("partition").agg(F.expr("max(latest) AS reached"))
+            slowest = clocks.agg(F.min("reached")).first()[0]
+            if slowest is None:
+                return
+            known = recent.read().join(firsts, "digest", "semi")
+            last_seen = known.groupBy("digest").agg(F.expr("max(seen) AS seen"))
             passed = (
-                firsts.join(remembered, "digest", "left")
+                firsts.join(last_seen, "digest", "left")
                 .withColumn("silence", micros - F.expr(seen_before))
                 .where(f"silence IS NULL OR silence > {memory_micros}")
             )
             target.append(passed.select(*rows.columns), batch)
             # The memory is written last, so a retry sees the same one.
-            clocks = firsts.groupBy("partition").agg(F.expr("max(latest) AS reached"))
-            horizon = clocks.select(F.min("reached") - memory_micros).scalar()
-            sightings = firsts.selectExpr("digest", "latest AS seen").unionByName(remembered)
-            useful = sightings.where(F.col("seen") >= F.coalesce(horizon, "seen"))
-            recent.replace(useful.groupBy("digest").agg(F.expr("max(seen) AS seen")), batch)
+            remember(firsts.selectExpr("digest", "latest AS seen"), slowest - memory_micros, batch)
+
+    def remember(sightings: DataFrame, horizon: int, batch: Batch) -> None:
+        """Add to the memory. It is rewritten only when a fifth of its time span has expired."""
+        useful, remembered = f"seen >= {horizon}", recent.read()
+        if remembered.where(f"seen < {horizon - memory_micros // 4}").isEmpty():
+            recent.append(sightings.where(useful), batch)
+        else:
+            recent.replace(sightings.union(remembered).where(useful).hint("rebalance"), batch)
 
     return for_each_batch(decoded, store, checkpoint, trigger)

@@ -16,9 +16,11 @@ from tillflow.jobs.gold import (
     start_store_windows,
     start_top_items,
 )
-from tillflow.plans.replay import BRONZE_RESTART, TOPIC_RESTART, cut_at, table_after
+from tillflow.jobs.invoice_files import BRONZE_TABLE, load_bronze_history, start_numbered_bronze
+from tillflow.plans.replay import BRONZE_RESTART, TOPIC_RESTART, Replay, cut_at, table_after
 from tillflow.schemas import BRONZE_ARRIVAL
 from tillflow.sources.recording import Recording
+from tillflow.streaming.trigger import DRAIN
 
 
 def gold_daily_store_taxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,22 @@ def gold_daily_store_taxes(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = (*BRONZE_ARRIVAL, "InvoiceNumber", "StoreID", "CreatedTime", *TAX_TOTALS.values())
     invoices = Recording(spark, data_dir).bronze_invoices().select(*needed)
     gold = table_after(start_daily_store_taxes, cut_at(invoices, "ingested_at", BRONZE_RESTART))
-    return gold.withColumns({name: F.expr(f"double({name})") for name in TAX_TOTALS})
+    return _in_doubles(gold)
+
+
+def medallion_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily store taxes once the landed files have followed the history through bronze."""
+    history = Recording(spark, data_dir).bronze_feed()
+    lines = Recording(spark, data_dir, streaming=True).invoice_file_lines()
+    with Replay(spark) as replay:
+        bronze = replay.table(BRONZE_TABLE)
+        load_bronze_history(history, bronze)
+        replay.finish(start_numbered_bronze(lines, replay.checkpoint(), bronze, DRAIN))
+        return _in_doubles(table_after(start_daily_store_taxes, spark.readStream.table(bronze)))
+
+
+def _in_doubles(taxes: DataFrame) -> DataFrame:
+    return taxes.withColumns({name: F.expr(f"double({name})") for name in TAX_TOTALS})
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from tillflow.plans.feeds_sql import (
     BRONZE,
+    FILE_LINES,
     INVOICE_COLUMNS,
     MESSAGES,
     SALE_DATE,
@@ -9,17 +10,26 @@ from tillflow.plans.feeds_sql import (
     line_items,
 )
 
-DAILY_STORE_TAXES = f"""
-SELECT StoreID, {SALE_DATE} AS sale_date, count(*) AS invoices,
-       coalesce(sum(i.TaxableAmount), 0) AS taxable_amount, coalesce(sum(i.CGST), 0) AS cgst,
-       coalesce(sum(i.SGST), 0) AS sgst, coalesce(sum(i.CESS), 0) AS cess,
-       coalesce(sum(i.TotalAmount), 0) AS total_amount
-FROM (SELECT * FROM {BRONZE}
-      WHERE InvoiceNumber IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY InvoiceNumber
-                                 ORDER BY ingested_at DESC, row_id DESC) = 1) i
-GROUP BY ALL
-"""
+
+def _daily_store_taxes(invoices: str, newest_first: str) -> str:
+    return f"""
+    SELECT StoreID, {SALE_DATE} AS sale_date, count(*) AS invoices,
+           coalesce(sum(i.TaxableAmount), 0) AS taxable_amount, coalesce(sum(i.CGST), 0) AS cgst,
+           coalesce(sum(i.SGST), 0) AS sgst, coalesce(sum(i.CESS), 0) AS cess,
+           coalesce(sum(i.TotalAmount), 0) AS total_amount
+    FROM (SELECT * FROM {invoices}
+          WHERE InvoiceNumber IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY InvoiceNumber ORDER BY {newest_first}) = 1) i
+    GROUP BY StoreID, sale_date
+    """
+
+
+DAILY_STORE_TAXES = _daily_store_taxes(BRONZE, "ingested_at DESC, row_id DESC")
+
+DAILY_STORE_TAXES_WITH_FILES = _daily_store_taxes(
+    f"(FROM {BRONZE} UNION ALL BY NAME FROM {FILE_LINES})",
+    "landed_at DESC NULLS LAST, file_id DESC, line_no DESC, ingested_at DESC, row_id DESC",
+)
 
 CUSTOMER_TOTALS = f"""
 WITH occurrences AS (

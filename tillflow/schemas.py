@@ -53,6 +53,11 @@ INVOICE = _struct(
     InvoiceLineItems=ArrayType(LINE_ITEM),
 )
 
+# An invoice in a bronze table that records the order of arrival.
+NUMBERED_INVOICE = StructType(
+    [*_struct(row_id=LongType(), ingested_at=TimestampType()), *INVOICE.fields]
+)
+
 INVOICE_FIELDS = tuple(INVOICE.names)
 NESTED_FIELDS = ("DeliveryAddress", "InvoiceLineItems")
 SCALAR_FIELDS = tuple(name for name in INVOICE_FIELDS if name not in NESTED_FIELDS)
