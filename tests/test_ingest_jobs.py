@@ -4,11 +4,13 @@ import inspect
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.merge import MergeIntoWriter
 
 from tests.comparing import assert_rows
-from tests.making import Feed, forget_commit, invoice, land, message, messages, minutes
+from tests.making import Feed, forget_commit, frame, invoice, land, message, messages, minutes
 from tillflow.jobs import gold, invoice_files, routing, topic_ingest, word_count
+from tillflow.jobs.confirmation import start_file_confirmation
 from tillflow.jobs.message_table import MergeIntoTable, MessageTable
 from tillflow.jobs.publishing import start_file_publisher
 from tillflow.operators.messages import BRONZE_MESSAGE_COLUMNS, decode_messages
@@ -202,3 +204,16 @@ def test_closed_hours_leave_the_state(spark, tmp_path, checkpoint, table):
     job.awaitTermination()
     assert_rows(read_table(spark, table), ("S1", minutes(0), 2, 4.0))
     assert job.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+def test_floods_of_copies_that_miss_each_other_are_not_paired(spark, tmp_path, checkpoint, table):
+    copies, text = 150_000, invoice("A", items=0)
+    line_columns = "file_id bigint, line_no bigint, landed_at timestamp, line_text string"
+    topic, files = Feed(spark, tmp_path / "t", MESSAGE), Feed(spark, tmp_path / "f", line_columns)
+    many = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(copies)))
+    topic.add_frame(messages(spark, message(0, text, minute=2)).withColumn("offset", many))
+    too_early = frame(spark, line_columns, (1, 0, minutes(1), text))
+    files.add_frame(too_early.withColumn("line_no", many))
+    job = start_file_confirmation(topic.stream, files.stream, table, checkpoint, DRAIN)
+    assert job.awaitTermination(120)
+    assert_rows(read_table(spark, table).groupBy("file_id").count(), (None, copies))

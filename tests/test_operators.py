@@ -199,17 +199,13 @@ def test_null_keys_match(spark):
 
 def test_salting_changes_no_pair(spark, events):
     left = frame(spark, "k string, place int, v int", *events)
-    right = left.selectExpr("k", "place AS other")
-    near = F.expr("other - place BETWEEN 1 AND 4")
+    partners = [row for row in events if row[1] % 9 == 0]
+    right = frame(spark, "k string, other int, v int", *partners)
     others = defaultdict(list)
-    for key, place, _ in events:
-        others[key].append(place)
-    expected = [
-        (key, place, value, other)
-        for key, place, value in events
-        for other in [o for o in others[key] if 1 <= o - place <= 4] or [None]
-    ]
-    assert_rows(joins.salted_left_join(left, right, ["k"], near, rows_per_task=9), *expected)
+    for key, place, value in partners:
+        others[key, value].append(place)
+    expected = [(*row, other) for row in events for other in others[row[0], row[2]] or [None]]
+    assert_rows(joins.salted_left_join(left, right, ["k", "v"], rows_per_task=9), *expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import HOUR_MICROS, slot
 from tillflow.operators.invoices import numbered_file_invoices
-from tillflow.operators.joins import matching, not_matching, salted_left_join
+from tillflow.operators.joins import key_of, matching, salted_left_join
 from tillflow.operators.messages import numbered_topic_invoices
 from tillflow.schemas import invoice_fields
 from tillflow.storage.batch import Batch
@@ -36,8 +36,9 @@ def start_file_confirmation(
     would hold those rows back and drop a feed that lags; here the feeds may interleave in any way.
 
     Both feeds are remembered in ``<table>_sightings``, by stretches of time as long as the allowed
-    delay. A line is filed under its own stretch and the one before, so a message meets only the
-    lines filed under its number and stretch.
+    delay. A line is filed under its own stretch and the one before, so a message is compared only
+    with the distinct landing times under its number and stretch. The lines of the times that fit
+    are then fetched by equality, so floods of copies cost no more than the pairs that they yield.
     """
     spark = messages.sparkSession
     number, place = invoice_fields("InvoiceNumber"), ["stretch", "InvoiceNumber"]
@@ -49,6 +50,7 @@ def start_file_confirmation(
     from_files = numbered_file_invoices(lines, number).withColumn(
         "stretch", F.explode(F.array(landed_in - 1, landed_in))
     )
+    in_time = (key_of(place) == F.col("filed")) & (landed - sent).between(0, within_micros)
     sightings = from_topic.unionByName(from_files, allowMissingColumns=True)
     matches = KeyedTable(spark, table, _MATCH_COLUMNS, ["partition", "offset"])
     known = LookupTable(spark, f"{table}_sightings", sightings.schema, place)
@@ -60,18 +62,14 @@ def start_file_confirmation(
         return rows.where("offset IS NULL").selectExpr(*from_files.columns)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            earlier = known.lookup(rows.select(place))
-            fresh = not_matching(rows, earlier)
-            reopened = matching(messages_in(earlier), lines_in(fresh).select(place))
-            pairs = salted_left_join(
-                messages_in(fresh).unionByName(reopened),
-                lines_in(fresh.unionByName(earlier)),
-                place,
-                (landed - sent).between(0, within_micros),
-            )
-            matches.put(pairs, batch)
-            # The sightings are written last, so a retry finds the same ones to be fresh.
-            known.append(fresh, batch)
+        with cached(rows), known.around(rows, rows.select(place), rows.columns) as nearby:
+            new, earlier = nearby.where("is_new"), nearby.where("NOT is_new")
+            reopened = matching(messages_in(earlier), lines_in(new).select(place))
+            landings = lines_in(nearby).select(key_of(place).alias("filed"), "landed_at").distinct()
+            timed = messages_in(new).union(reopened).join(landings, in_time, "left").drop("filed")
+            with cached(timed):
+                matches.put(salted_left_join(timed, lines_in(nearby), [*place, "landed_at"]), batch)
+            # The sightings are written last, so a retry finds the same ones to be new.
+            known.append_new(nearby, batch)
 
     return for_each_batch(sightings, store, checkpoint, trigger)

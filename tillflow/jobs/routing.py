@@ -25,6 +25,12 @@ from tillflow.streaming.sinks import for_each_batch, route_to_tables
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
 
+def _with_reason(rows: DataFrame, reason: str, raw: str) -> DataFrame:
+    """Add the ``reason`` to reject a row. Accepted rows shed their ``raw`` text before caching."""
+    judged = rows.withColumn("reason", F.expr(reason))
+    return judged.withColumn(raw, F.expr(f"IF(reason IS NULL, NULL, {raw})"))
+
+
 def start_quarantine(
     lines: DataFrame,
     bronze: str,
@@ -37,7 +43,7 @@ def start_quarantine(
     The reason is ``malformed``, ``mistyped`` or ``no_invoice_number``. Blank lines go nowhere.
     """
     reason = "coalesce(fault, IF(invoice.InvoiceNumber IS NULL, 'no_invoice_number', NULL))"
-    checked = decode_lines(lines).where("invoice IS NOT NULL").withColumn("reason", F.expr(reason))
+    checked = _with_reason(decode_lines(lines).where("invoice IS NOT NULL"), reason, "line_text")
 
     def accepted(rows: DataFrame) -> DataFrame:
         return rows.where("reason IS NULL").select("invoice.*")
@@ -66,7 +72,7 @@ def start_dead_letters(
              WHEN string(key) != invoice.StoreID THEN 'wrong_key' END
     """
     decoded = decode_json(messages, F.expr("string(value)"), INVOICE, "invoice")
-    checked = decoded.withColumn("reason", F.expr(reason))
+    checked = _with_reason(decoded, reason, "value")
 
     def accepted(rows: DataFrame) -> DataFrame:
         sound = rows.where("reason IS NULL")

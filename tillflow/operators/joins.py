@@ -28,32 +28,28 @@ def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def salted_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    condition: Column,
-    rows_per_task: int = 10_000,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = 10_000
 ) -> DataFrame:
-    """Left-join on ``keys`` and ``condition`` where a key can be hot on both sides at once.
+    """Left-join on ``keys`` where a key can be hot on both sides at once.
 
     A key with more than ``rows_per_task`` left rows is cut into as many shares as it needs, and
     its right rows are copied to each share. Other keys are not copied.
     """
-    keys = list(keys)
+    is_hot = key_of(keys) == F.col("_hot_key")
     hot = (
-        left.groupBy(keys)
+        left.groupBy(key_of(keys).alias("_hot_key"))
         .agg(F.expr(f"int(ceil(count(*) / {rows_per_task})) AS _shares"))
         .where("_shares > 1")
     )
     shares = F.expr("coalesce(_shares, 1)")
-    spread = left.join(hot, keys, "left").select(
+    spread = left.join(hot, is_hot, "left").select(
         *left.columns, F.pmod(F.hash(*left.columns), shares).alias("_salt")
     )
     copied = (
-        right.join(hot, keys, "left")
+        right.join(hot, is_hot, "left")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
         .withColumn("_key", key_of([*keys, "_salt"]))
-        .drop(*keys, "_salt", "_shares")
+        .drop(*keys, "_salt", "_shares", "_hot_key")
     )
     same_share = key_of([*keys, "_salt"]) == F.col("_key")
-    return spread.join(copied, same_share & condition, "left").drop("_salt", "_key")
+    return spread.join(copied, same_share, "left").drop("_salt", "_key")

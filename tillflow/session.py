@@ -37,12 +37,21 @@ def build_session(
 def planning_settings(spark: SparkSession) -> dict[str, str]:
     """The settings that the jobs run under in any session, unless it has chosen otherwise."""
     cores = spark.sparkContext.defaultParallelism
-    return {
+    settings = {
         # Split a hot join key even where that costs the following aggregation another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Listing a table would otherwise start a task for each of its folders.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(16, 2 * cores)),
     }
+    if is_local(spark):
+        # Spark's default would give a stateful stream 200 state stores on one machine.
+        settings["spark.sql.shuffle.partitions"] = str(2 * cores)
+    return settings
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
