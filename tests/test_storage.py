@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -196,3 +197,9 @@ def test_scratch_lies_in_the_shared_folder_and_keeps_only_the_latest_state(spark
     assert_rows(state, ("x", 2))
     assert shared_folder(spark).path == f"file:{spark.conf.get('spark.checkpoint.dir')}"
     assert len(set(shared_folder(spark).names()) - before) == 1
+
+
+def test_a_cluster_is_never_given_a_local_temporary_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -138,7 +138,7 @@ def start_card_hop_alerts(
         return rows.selectExpr(stretches, *card)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), known.around(rows, places(rows, -1, 1), ["row_id"]) as nearby:
+        with known.around(rows, places(rows, -1, 1), ["row_id"]) as nearby:
             affected = places(rows, 0, 1)
             hops = (
                 with_previous(slice_hot_keys(nearby, card, order), card, order, ["StoreID"])

@@ -12,7 +12,7 @@ from tillflow.schemas import invoice_fields
 from tillflow.storage.batch import Batch
 from tillflow.storage.keyed import KeyedTable
 from tillflow.storage.lookup import LookupTable
-from tillflow.storage.scratch import cached
+from tillflow.storage.scratch import measured
 from tillflow.streaming.sinks import for_each_batch
 from tillflow.streaming.trigger import EVERY_20_SECONDS, Trigger
 
@@ -62,12 +62,12 @@ def start_file_confirmation(
         return rows.where("offset IS NULL").selectExpr(*from_files.columns)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), known.around(rows, rows.select(place), rows.columns) as nearby:
+        with known.around(rows, rows.select(place), rows.columns) as nearby:
             new, earlier = nearby.where("is_new"), nearby.where("NOT is_new")
             reopened = matching(messages_in(earlier), lines_in(new).select(place))
             landings = lines_in(nearby).select(key_of(place).alias("filed"), "landed_at").distinct()
             timed = messages_in(new).union(reopened).join(landings, in_time, "left").drop("filed")
-            with cached(timed):
+            with measured(timed):
                 matches.put(salted_left_join(timed, lines_in(nearby), [*place, "landed_at"]), batch)
             # The sightings are written last, so a retry finds the same ones to be new.
             known.append_new(nearby, batch)

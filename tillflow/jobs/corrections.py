@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.invoices import content_digest, line_count
 from tillflow.operators.invoices import flatten, number_line_items, numbered_file_invoices
-from tillflow.operators.joins import key_of
+from tillflow.operators.joins import key_of, not_matching
 from tillflow.operators.messages import numbered_topic_invoices
 from tillflow.operators.ranking import last_per_key
 from tillflow.operators.sequences import collapse_runs, slice_hot_keys
@@ -17,7 +17,7 @@ from tillflow.schemas import FILE_ARRIVAL, INVOICE_FIELDS, MESSAGE_ARRIVAL
 from tillflow.storage.batch import Batch
 from tillflow.storage.keyed import INSERT_OR_REPLACE, KeyedTable, added_to_stored
 from tillflow.storage.lookup import LookupTable
-from tillflow.storage.scratch import cached
+from tillflow.storage.scratch import cached, measured
 from tillflow.streaming.sinks import for_each_batch
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
@@ -26,8 +26,9 @@ IS_NEWER = "is_new OR incoming.arrival > stored.arrival"
 
 _HISTORY_COLUMNS = """
     InvoiceNumber string, version_no int, valid_from timestamp, valid_to timestamp,
-    deliveries bigint, TotalAmount double, PaymentMethod string, line_count int
+    deliveries bigint, TotalAmount double, PaymentMethod string, line_count int, _digest binary
 """
+_VERSION_CONTENT = ("_digest", "TotalAmount", "PaymentMethod", "line_count")
 
 
 def start_current_invoices(
@@ -89,26 +90,68 @@ def start_version_history(
     """Keep a row per version of each invoice, with the period in which it was the current one.
 
     A version is a run of consecutive messages with equal content. A straggler can split a run, so
-    ``<table>_deliveries`` keeps a digest of every message. The versions of each number in a
-    micro-batch are derived anew from it, and those that changed are written.
+    ``<table>_deliveries`` keeps a digest of every message, in time order. A micro-batch derives a
+    number's versions anew only from the time of its oldest new message on, however long the past
+    of that number is, and writes those that changed.
     """
     spark = messages.sparkSession
-    origin = ["partition", "offset"]
-    content = ["digest", "TotalAmount", "PaymentMethod", "line_count"]
     sightings = (
         numbered_topic_invoices(messages)
-        .withColumns({"digest": content_digest(*INVOICE_FIELDS), "line_count": line_count()})
-        .select(*NUMBER, *MESSAGE_ARRIVAL, *content)
+        .withColumns({"_digest": content_digest(*INVOICE_FIELDS), "line_count": line_count()})
+        .select(*NUMBER, *MESSAGE_ARRIVAL, *_VERSION_CONTENT)
     )
     history = KeyedTable(spark, table, _HISTORY_COLUMNS, [*NUMBER, "version_no"])
-    deliveries = LookupTable(spark, f"{table}_deliveries", sightings.schema, NUMBER)
+    deliveries = LookupTable(spark, f"{table}_deliveries", sightings.schema, ["timestamp"])
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), deliveries.around(rows, rows.select(NUMBER), origin) as nearby:
-            sliced = slice_hot_keys(nearby, NUMBER, MESSAGE_ARRIVAL)
-            runs = collapse_runs(sliced, NUMBER, MESSAGE_ARRIVAL, content)
-            versions = runs.withColumnsRenamed({"run_no": "version_no", "run_rows": "deliveries"})
-            history.revise(history.lookup(rows.select(NUMBER)), versions, batch)
-            deliveries.append_new(nearby, batch)
+        starts = rows.groupBy(NUMBER).agg(F.expr("min(timestamp) AS since"))
+        with cached(rows), cached(starts):
+            micros = starts.selectExpr("nvl(unix_micros(min(since)), 0)").first()[0]
+            oldest = f"timestamp_micros({micros})"
+            stored = deliveries.read().where(f"timestamp >= {oldest}")
+            tail = stored.join(starts, NUMBER).where("timestamp >= since").drop("since")
+            reopened = (
+                history.lookup(starts.select(NUMBER))
+                .where(f"valid_to IS NULL OR valid_to >= {oldest}")
+                .join(starts, NUMBER)
+                .where("valid_to IS NULL OR valid_to >= since")
+            )
+            with measured(tail), measured(reopened):
+                new = not_matching(rows, tail.select("partition", "offset"))
+                history.revise(reopened, _continued_versions(reopened, tail, new), batch)
+                # The deliveries are written last, so a retry finds the same ones to be new.
+                deliveries.append(new, batch)
 
     return for_each_batch(sightings, store, checkpoint, trigger)
+
+
+def _continued_versions(reopened: DataFrame, tail: DataFrame, new: DataFrame) -> DataFrame:
+    """What becomes of the ``reopened`` versions when ``new`` messages join their stored ``tail``.
+
+    The deliveries in front of the tail all belong to the first reopened version. One row with its
+    start and content stands for them.
+    """
+    first = f"min_by(struct(valid_from AS timestamp, {', '.join(_VERSION_CONTENT)}), version_no)"
+    taken_out = tail.selectExpr(*NUMBER, "-1L AS deliveries")
+    heads = (
+        reopened.unionByName(taken_out, allowMissingColumns=True)
+        .groupBy(NUMBER)
+        .agg(
+            F.expr(f"{first} AS head"),
+            F.expr("min(version_no) - 1 AS versions_before"),
+            F.expr("sum(deliveries) - 1 AS left_out"),
+        )
+        .where("left_out >= 0")
+    )
+    stand_ins = heads.select(*NUMBER, "head.*")
+    sequence = tail.unionByName(new).unionByName(stand_ins, allowMissingColumns=True)
+    sliced = slice_hot_keys(sequence, NUMBER, MESSAGE_ARRIVAL)
+    return (
+        collapse_runs(sliced, NUMBER, MESSAGE_ARRIVAL, _VERSION_CONTENT)
+        .join(heads, NUMBER, "left")
+        .selectExpr(
+            "*",
+            "run_no + nvl(versions_before, 0) AS version_no",
+            "run_rows + IF(run_no = 1, nvl(left_out, 0), 0) AS deliveries",
+        )
+    )

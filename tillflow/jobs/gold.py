@@ -19,7 +19,7 @@ from tillflow.schemas import BRONZE_ARRIVAL, INVOICE_FIELDS, invoice_fields
 from tillflow.storage.batch import Batch
 from tillflow.storage.keyed import INSERT_OR_REPLACE, KeyedTable, added_to_stored
 from tillflow.storage.lookup import LookupTable
-from tillflow.storage.scratch import cached
+from tillflow.storage.scratch import cached, measured
 from tillflow.streaming.sinks import (
     append_to_table,
     for_each_batch,
@@ -141,7 +141,7 @@ def start_store_windows(
     booked = LookupTable(spark, f"{table}_booked", invoices.select(*identity).schema, [*identity])
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.distinct()) as offered:
+        with measured(rows.distinct()) as offered:
             fresh = not_matching(offered, booked.lookup(offered.select(*identity)))
             added = fresh.groupBy(window).agg(*_sums(figures))
             totals.merge(added, batch, added_to_stored(*figures))
@@ -181,7 +181,7 @@ def start_daily_store_taxes(
     def store(rows: DataFrame, batch: Batch) -> None:
         with (
             counted.beside(last_per_key(rows, NUMBER, ["arrival"])) as pairs,
-            cached(pairs.where("is_new OR incoming.arrival > stored.arrival")) as newer,
+            measured(pairs.where("is_new OR incoming.arrival > stored.arrival")) as newer,
         ):
             gains = newer.select("incoming.*", "is_new")
             losses = newer.where("NOT is_new").selectExpr(*taken_back)

@@ -21,7 +21,7 @@ from tillflow.schemas import INVOICE
 from tillflow.storage.batch import Batch
 from tillflow.storage.catalog import create_if_missing
 from tillflow.storage.keyed import KeyedTable
-from tillflow.storage.scratch import cached
+from tillflow.storage.scratch import measured
 from tillflow.storage.tables import ParquetTable
 
 # Equal messages have the same sale date, so a merge searches only the dates of its micro-batch.
@@ -80,11 +80,11 @@ class MessageTable:
             table.put(self._as_new(incoming, merged=True), batch)
             return
         identity = key_of(_IDENTITY)
-        with cached(incoming):
+        with measured(incoming):
             found = table.lookup(incoming.select(_IDENTITY)).withColumn("held", identity)
             held = found.selectExpr("held", "timestamp AS held_at", "_added_in", "_merged")
             # Unlike one outer join, these two let Spark split a message with many stored copies.
-            with cached(held):
+            with measured(held):
                 updated = (
                     incoming.join(held, identity == F.col("held"))
                     .where("NOT _merged OR timestamp > held_at")

@@ -113,8 +113,11 @@ def _solve(
     (1989) gets by with one pass over the groups and one aggregation per step.
     """
     scratch = Scratch(degrees.sparkSession)
-    start = ("0D AS solution", "1D AS residual", "0D AS direction", "0D AS effect")
-    state, norm_before, step = degrees.selectExpr("*", *start), None, None
+    # The first guess makes the scores proportional to the degrees.
+    mean = degrees.selectExpr("nvl(avg(degree), 1)").first()[0]
+    guess = f"{1 / ((1 - damping) * mean)!r}D AS solution", f"1 - degree / {mean!r}D AS residual"
+    state = degrees.selectExpr("*", *guess, "0D AS direction", "0D AS effect")
+    norm_before = step = None
     for _ in range(MAX_STEPS):
         received = sum_neighbours(state.selectExpr("node", "residual / degree AS value"))
         image = f"residual - {damping}D * received AS image"

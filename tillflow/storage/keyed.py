@@ -17,7 +17,7 @@ from tillflow.schemas import as_struct
 from tillflow.storage.batch import Batch
 from tillflow.storage.catalog import backing_table
 from tillflow.storage.lookup import LookupTable
-from tillflow.storage.scratch import cached
+from tillflow.storage.scratch import measured
 
 # The action for the rows that come out of ``KeyedTable.beside``.
 INSERT_OR_REPLACE = "IF(is_new, 'insert', 'replace')"
@@ -81,7 +81,7 @@ class KeyedTable:
         if self._rows.is_small:
             yield paired(self.read())
         else:
-            with cached(rows):
+            with measured(rows):
                 yield paired(self.lookup(rows.select(*self.keys)))
 
     def put(self, rows: DataFrame, batch: Batch, action: str = "'replace'") -> None:

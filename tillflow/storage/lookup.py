@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 from tillflow.operators.joins import matching, not_matching
 from tillflow.storage.batch import Batch
 from tillflow.storage.catalog import sql_text
-from tillflow.storage.scratch import cached
+from tillflow.storage.scratch import measured
 from tillflow.storage.tables import ParquetTable
 
 TARGET_FILE_BYTES = 128 << 20
@@ -57,10 +57,14 @@ class LookupTable(ParquetTable):
 
         ``is_new`` marks the latter. So a feed that is played again brings nothing new.
         """
-        stored = self.lookup(wanted)
-        new = not_matching(rows, stored.select(*identity)).selectExpr("*", "true AS is_new")
-        with cached(new.unionByName(stored.selectExpr("*", "false AS is_new"))) as both:
-            yield both
+        with measured(rows):
+            marked = rows.selectExpr("*", "true AS is_new")
+            if self.version == 0:
+                yield marked
+                return
+            stored = self.lookup(wanted).selectExpr("*", "false AS is_new")
+            with measured(not_matching(marked, stored[identity]).unionByName(stored)) as both:
+                yield both
 
     def append_new(self, rows: DataFrame, batch: Batch) -> None:
         """Add the new rows among those that came out of ``around``."""

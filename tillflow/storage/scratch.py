@@ -71,9 +71,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` at once, so that joins inside the block are planned with their true size.
+    """Cache ``rows`` at once, for a block that joins them or uses them twice in one plan.
 
-    If they are few, they are broadcast from the start and the other side is never shuffled.
+    Joins are then planned with their true size: if they are few, the other side is never shuffled.
+    And the branches of a plan, which run side by side, do not each fill the cache for themselves.
     """
     with cached(rows):
         rows.count()

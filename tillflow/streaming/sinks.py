@@ -92,7 +92,7 @@ def append_to_table(
         find = catalog.table_folder if spark.catalog.tableExists(table) else catalog.default_folder
         folder = find(spark, table)
         refuse_second_run(spark, checkpoint, table, has_rows=not folder.is_empty())
-        options = {"format": "parquet", "path": folder.path}
+        options = {"format": "parquet", "path": folder.make()}
     with stream_writer(stream, checkpoint, trigger, name) as writer:
         return writer.toTable(table, outputMode="append", **options)
 
