@@ -23,6 +23,7 @@ from tillflow.storage.batch_files import BatchFiles
 from tillflow.storage.catalog import read_table
 from tillflow.storage.tables import ParquetTable
 from tillflow.streaming.monitoring import find_query, stop_query
+from tillflow.streaming.sinks import run_sql_each_batch
 from tillflow.streaming.trigger import DRAIN, WITHOUT_PAUSE, Trigger
 
 
@@ -167,6 +168,17 @@ def test_a_transactional_table_is_merged_with_one_row_per_message(spark, table,
     assert_rows(sources[0]["key", "timestamp"], (None, minutes(0)))
 
 
+def test_a_callers_sql_sees_each_micro_batch_as_a_view(spark, landing, checkpoint, table):
+    spark.sql(f"CREATE TABLE {table} (InvoiceNumber string)")
+    statement = f"INSERT INTO {table} SELECT InvoiceNumber FROM landed EXCEPT TABLE {table}"
+    for numbers in ("AA", "AB"):
+        land(landing.path, *map(invoice, numbers))
+        invoices = landing.json_lines(spark, streaming=True)
+        run_sql_each_batch(invoices, "landed", statement, checkpoint, DRAIN).awaitTermination()
+    assert numbers_in(spark, table) == "AB"
+    assert not spark.catalog.tableExists("landed")
+
+
 def test_a_failure_between_two_tables_is_made_good(spark, tmp_path, table, monkeypatch):
     feed, append = Feed(spark, tmp_path / "feed", MESSAGE), ParquetTable.append
     feed.add(message(0, invoice("A", 2, DeliveryAddress={})), message(1, invoice(None)))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tests.comparing import assert_rows, assert_same_rows, records
 from tests.making import Feed, frame, invoice, land, message, messages
+from tillflow.plans.replay import TOPIC_RESTART, TwoRuns, cut_at
 from tillflow.schemas import INVOICE, MESSAGE
 from tillflow.sources.files import Landing
 from tillflow.sources.kafka import KafkaBroker, sasl_options
@@ -137,6 +138,12 @@ def test_kafka_gets_the_callers_options(spark, tmp_path, checkpoint, monkeypatch
     assert broker.publish(outgoing, "a", checkpoint, DRAIN) == common | {"topic": "a"}
 
 
+def test_a_restart_is_given_just_the_later_rows(spark, recording, checkpoint):
+    halves = cut_at(Recording(spark, recording).messages(), "timestamp", TOPIC_RESTART)
+    for stream, half in zip(TwoRuns(spark, recording).messages(), halves, strict=True):
+        assert batches_of(stream, checkpoint) == [sorted(row.offset for row in half.collect())]
+
+
 def test_a_case_sensitive_session_reads_the_same_recording(spark, recording):
     strict = spark.newSession()
     strict.conf.set("spark.sql.caseSensitive", "true")

@@ -104,8 +104,15 @@ def start_version_history(
     deliveries = LookupTable(spark, f"{table}_deliveries", sightings.schema, ["timestamp"])
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        starts = rows.groupBy(NUMBER).agg(F.expr("min(timestamp) AS since"))
-        with cached(rows), cached(starts):
+        with cached(rows):
+            if deliveries.version == 0:
+                history.put(_versions(rows), batch)
+                deliveries.append(rows, batch)
+            else:
+                carry_on(rows, batch)
+
+    def carry_on(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows.groupBy(NUMBER).agg(F.expr("min(timestamp) AS since"))) as starts:
             micros = starts.selectExpr("nvl(unix_micros(min(since)), 0)").first()[0]
             oldest = f"timestamp_micros({micros})"
             stored = deliveries.read().where(f"timestamp >= {oldest}")
@@ -125,6 +132,12 @@ def start_version_history(
     return for_each_batch(sightings, store, checkpoint, trigger)
 
 
+def _versions(deliveries: DataFrame) -> DataFrame:
+    sliced = slice_hot_keys(deliveries, NUMBER, MESSAGE_ARRIVAL)
+    runs = collapse_runs(sliced, NUMBER, MESSAGE_ARRIVAL, _VERSION_CONTENT)
+    return runs.withColumnsRenamed({"run_no": "version_no", "run_rows": "deliveries"})
+
+
 def _continued_versions(reopened: DataFrame, tail: DataFrame, new: DataFrame) -> DataFrame:
     """What becomes of the ``reopened`` versions when ``new`` messages join their stored ``tail``.
 
@@ -145,13 +158,8 @@ def _continued_versions(reopened: DataFrame, tail: DataFrame, new: DataFrame) ->
     )
     stand_ins = heads.select(*NUMBER, "head.*")
     sequence = tail.unionByName(new).unionByName(stand_ins, allowMissingColumns=True)
-    sliced = slice_hot_keys(sequence, NUMBER, MESSAGE_ARRIVAL)
-    return (
-        collapse_runs(sliced, NUMBER, MESSAGE_ARRIVAL, _VERSION_CONTENT)
-        .join(heads, NUMBER, "left")
-        .selectExpr(
-            "*",
-            "run_no + nvl(versions_before, 0) AS version_no",
-            "run_rows + IF(run_no = 1, nvl(left_out, 0), 0) AS deliveries",
-        )
-    )
+    continued = {
+        "version_no": F.expr("version_no + nvl(versions_before, 0)"),
+        "deliveries": F.expr("deliveries + IF(version_no = 1, nvl(left_out, 0), 0)"),
+    }
+    return _versions(sequence).join(heads, NUMBER, "left").withColumns(continued)

@@ -253,8 +253,10 @@ def start_top_items(
 
     Refunds can bring any item back onto the list, so the state holds every store's every item.
     """
+    needed = ("ItemCode", "ItemQty", "TotalValue")
     sales = (
-        invoices.selectExpr("StoreID", "inline(InvoiceLineItems)")
+        invoices.select("StoreID", *(f"InvoiceLineItems.{name}" for name in needed))
+        .select("StoreID", F.inline(F.arrays_zip(*needed)))
         .where("StoreID IS NOT NULL AND ItemCode IS NOT NULL")
         .groupBy("StoreID", "ItemCode")
         .agg(total("ItemQty").alias("units"), total("TotalValue").alias("revenue"))

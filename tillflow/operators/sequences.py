@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, NullType
 
 from tillflow.operators.joins import key_of
 
@@ -36,8 +36,7 @@ def slice_hot_keys(
     places = rows.select(key.alias("key"), place.alias("place"))
     hot_keys, cuts, count = _find_cuts(places, slices)
     if not hot_keys:
-        # The optimizer then drops every step that deals with slices.
-        return rows.selectExpr("*", "int(NULL) AS _slice")
+        return rows.selectExpr("*", "NULL AS _slice")
 
     def search(passed: Column, step: Column) -> Column:
         return F.when(F.get(cuts, passed + step - 1) < place, passed + step).otherwise(passed)
@@ -69,6 +68,10 @@ def _find_cuts(places: DataFrame, slices: int) -> tuple[list[int], Column | None
     return hot_keys, F.from_json(F.lit(text), kind, _EXACT_TIMES), count
 
 
+def _has_slices(sliced: DataFrame) -> bool:
+    return not isinstance(sliced.schema["_slice"].dataType, NullType)
+
+
 def slice_by_offset(messages: DataFrame, bits: int = OFFSET_SLICE_BITS) -> DataFrame:
     """Add ``_slice`` for free: offsets are unique, so a slice has at most ``2 ** bits`` rows."""
     return messages.withColumn("_slice", F.expr(f"shiftright(offset, {bits})"))
@@ -112,6 +115,10 @@ def _scan(sliced, keys, order, aggregate, value) -> DataFrame:
     """Aggregate the earlier rows of the same slice, and apart from them those of earlier slices."""
     earlier = (Window.unboundedPreceding, -1)
     rows = sliced.withColumn("_piece", key_of([*keys, "_slice"]))
+    earlier_rows = Window.partitionBy("_piece").orderBy(*order).rowsBetween(*earlier)
+    scanned = rows.withColumn("_in_slice", aggregate(value).over(earlier_rows))
+    if not _has_slices(sliced):
+        return scanned.selectExpr("* EXCEPT (_piece)", "NULL AS _before_slice")
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
     carried = (
         sliced.where("_slice IS NOT NULL")
@@ -123,8 +130,6 @@ def _scan(sliced, keys, order, aggregate, value) -> DataFrame:
         )
         .where("_before_slice IS NOT NULL")
     )
-    earlier_rows = Window.partitionBy("_piece").orderBy(*order).rowsBetween(*earlier)
-    scanned = rows.withColumn("_in_slice", aggregate(value).over(earlier_rows))
     return scanned.join(carried, "_piece", "left").drop("_piece")
 
 
@@ -159,19 +164,16 @@ def collapse_runs(
             f"lead(_place) OVER ({along}) IS NULL AS _is_last",
         )
     )
-    joined = _join_runs_across_slices(runs.where("_slice IS NOT NULL"), keys)
-    return (
-        runs.where("_slice IS NULL")
-        .select(joined.columns)
-        .union(joined)
-        .selectExpr(
-            *keys,
-            "int(_run) AS run_no",
-            "_content.*",
-            "_from AS valid_from",
-            "_to AS valid_to",
-            "_rows AS run_rows",
-        )
+    if _has_slices(sliced):
+        joined = _join_runs_across_slices(runs.where("_slice IS NOT NULL"), keys)
+        runs = runs.where("_slice IS NULL").select(joined.columns).union(joined)
+    return runs.selectExpr(
+        *keys,
+        "int(_run) AS run_no",
+        "_content.*",
+        "_from AS valid_from",
+        "_to AS valid_to",
+        "_rows AS run_rows",
     )
 
 

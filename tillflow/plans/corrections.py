@@ -7,23 +7,19 @@ from tillflow.jobs.corrections import (
     start_current_invoices,
     start_version_history,
 )
-from tillflow.plans.replay import FILE_RESTART, TOPIC_RESTART, cut_at, table_after
-from tillflow.sources.recording import Recording
+from tillflow.plans.replay import TwoRuns, table_after
 
 
 def invoice_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice number's last message on the topic, and how often the number was delivered."""
-    deliveries = cut_at(Recording(spark, data_dir).messages(), "timestamp", TOPIC_RESTART)
-    return table_after(start_current_invoices, deliveries)
+    return table_after(start_current_invoices, TwoRuns(spark, data_dir).messages())
 
 
 def silver_lines_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line items of the newest version of every invoice in the files."""
-    lines = Recording(spark, data_dir).invoice_file_lines()
-    return table_after(start_corrected_silver, cut_at(lines, "landed_at", FILE_RESTART))
+    return table_after(start_corrected_silver, TwoRuns(spark, data_dir).invoice_file_lines())
 
 
 def invoice_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every invoice on the topic, with the period in which it was current."""
-    deliveries = cut_at(Recording(spark, data_dir).messages(), "timestamp", TOPIC_RESTART)
-    return table_after(start_version_history, deliveries)
+    return table_after(start_version_history, TwoRuns(spark, data_dir).messages())

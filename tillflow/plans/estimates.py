@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.analytics import sketches
 from tillflow.operators.messages import numbered_topic_invoices
-from tillflow.plans.replay import TEXT_RESTART, Replay, cut_at, table_after
+from tillflow.plans.replay import Replay, TwoRuns, table_after
 from tillflow.schemas import invoice_fields
 from tillflow.sources.recording import Recording
 from tillflow.storage.tables import replace_table
@@ -31,8 +31,8 @@ def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth of the text stream, found with bounded state."""
-    deliveries = cut_at(Recording(spark, data_dir).text_files(), "landed_at", TEXT_RESTART)
-    return sketches.frequent_words(table_after(sketches.start_frequent_words, deliveries))
+    runs = TwoRuns(spark, data_dir).text_files()
+    return sketches.frequent_words(table_after(sketches.start_frequent_words, runs))
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,18 +17,15 @@ from tillflow.jobs.gold import (
     start_top_items,
 )
 from tillflow.jobs.invoice_files import BRONZE_TABLE, load_bronze_history, start_numbered_bronze
-from tillflow.plans.replay import BRONZE_RESTART, TOPIC_RESTART, Replay, cut_at, table_after
-from tillflow.schemas import BRONZE_ARRIVAL
+from tillflow.plans.replay import Replay, TwoRuns, table_after
 from tillflow.sources.recording import Recording
 from tillflow.streaming.trigger import DRAIN
 
 
 def gold_daily_store_taxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's takings and taxes per day, with corrected invoices counted only once."""
-    needed = (*BRONZE_ARRIVAL, "InvoiceNumber", "StoreID", "CreatedTime", *TAX_TOTALS.values())
-    invoices = Recording(spark, data_dir).bronze_invoices().select(*needed)
-    gold = table_after(start_daily_store_taxes, cut_at(invoices, "ingested_at", BRONZE_RESTART))
-    return _in_doubles(gold)
+    runs = TwoRuns(spark, data_dir).bronze_invoices()
+    return _in_doubles(table_after(start_daily_store_taxes, runs))
 
 
 def medallion_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +45,13 @@ def _in_doubles(taxes: DataFrame) -> DataFrame:
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loyalty card's spend over the bronze history and the topic, each invoice booked once."""
-    recording = Recording(spark, data_dir)
-    job = partial(start_customer_totals, recording.bronze_invoices())
-    return table_after(job, cut_at(recording.messages(), "timestamp", TOPIC_RESTART))
+    job = partial(start_customer_totals, Recording(spark, data_dir).bronze_invoices())
+    return table_after(job, TwoRuns(spark, data_dir).messages())
 
 
 def stream_store_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's distinct invoices and revenue per quarter of an hour of till time."""
-    deliveries = cut_at(Recording(spark, data_dir).messages(), "timestamp", TOPIC_RESTART)
-    return table_after(start_store_windows, deliveries)
+    return table_after(start_store_windows, TwoRuns(spark, data_dir).messages())
 
 
 def stream_payment_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +62,12 @@ def stream_payment_sliding_windows(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's intake in every hour that a watermark has closed, across one restart."""
-    invoices = Recording(spark, data_dir).bronze_invoices()["ingested_at", "StoreID", "TotalAmount"]
-    return table_after(start_closed_hours, cut_at(invoices, "ingested_at", BRONZE_RESTART))
+    return table_after(start_closed_hours, TwoRuns(spark, data_dir).bronze_invoices())
 
 
 def stream_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's ten best-selling items, from a job that was restarted once."""
-    deliveries = cut_at(Recording(spark, data_dir).bronze_invoices(), "ingested_at", BRONZE_RESTART)
-    sales = [rows.select("StoreID", "InvoiceLineItems") for rows in deliveries]
-    return table_after(start_top_items, sales)
+    return table_after(start_top_items, TwoRuns(spark, data_dir).bronze_invoices())
 
 
 def delivery_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

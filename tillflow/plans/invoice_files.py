@@ -26,6 +26,7 @@ from tillflow.plans.replay import (
     BRONZE_RESTART,
     FILE_RESTART,
     Replay,
+    TwoRuns,
     cut_at,
     land_files,
     land_lines,
@@ -225,7 +226,7 @@ def bronze_insert_new_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
         table = replay.table(BRONZE_TABLE)
         load_bronze_history(recording.bronze_feed(), table)
         replay.play(
-            cut_at(recording.invoice_file_lines(), "landed_at", FILE_RESTART),
+            TwoRuns(spark, data_dir).invoice_file_lines(),
             lambda lines: start_insert_new_invoices(lines, replay.checkpoint(), table, DRAIN),
         )
         inserted = replay.read(BRONZE_TABLE).where("file_id IS NOT NULL")

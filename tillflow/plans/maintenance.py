@@ -76,14 +76,12 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_card_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows after the personal data of all cards idle for four weeks was erased."""
-    invoices = Recording(spark, data_dir).bronze_invoices()
+    invoices = _day_by_day(Recording(spark, data_dir, streaming=True).bronze_invoices())
+    idle = idle_cards(Recording(spark, data_dir).bronze_invoices(), CARDS_KEPT_SINCE)
     with Replay(spark) as replay:
         table = replay.table(BRONZE_TABLE)
-        replay.play(
-            [_day_by_day(invoices)],
-            lambda rows: start_dated_bronze(rows, table, replay.checkpoint(), DRAIN),
-        )
-        erase_cards(idle_cards(invoices, CARDS_KEPT_SINCE), table)
+        replay.finish(start_dated_bronze(invoices, table, replay.checkpoint(), DRAIN))
+        erase_cards(idle, table)
         shown = ("row_id", "InvoiceNumber", "TotalAmount", "CustomerCardNo", "DeliveryAddress.*")
         return replay.read(BRONZE_TABLE).select(*shown)
 

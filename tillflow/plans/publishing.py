@@ -10,7 +10,7 @@ from tillflow.jobs.publishing import start_file_publisher, start_publisher
 from tillflow.jobs.topic_ingest import MESSAGE_TABLE, start_topic_append, start_topic_upsert
 from tillflow.operators.decoding import decode_json
 from tillflow.operators.messages import encode_messages
-from tillflow.plans.replay import BRONZE_RESTART, FILE_RESTART, Replay, cut_at, land_lines
+from tillflow.plans.replay import FILE_RESTART, Replay, TwoRuns, cut_at, land_lines
 from tillflow.schemas import BRONZE_ARRIVAL, invoice_fields
 from tillflow.sources.broker import INVOICE_TOPIC, Broker
 from tillflow.sources.recording import Recording
@@ -64,11 +64,10 @@ def invoices_publish_by_condition(
     topic: str = "home_deliveries",
 ) -> DataFrame:
     """Another team's topic after it was fed the bronze invoices that meet their condition."""
-    deliveries = cut_at(Recording(spark, data_dir).bronze_feed(), "ingested_at", BRONZE_RESTART)
     with Replay(spark) as replay:
         log, checkpoint = replay.broker(keep=True), replay.checkpoint()
         replay.play(
-            [rows.drop(*BRONZE_ARRIVAL) for rows in deliveries],
+            [rows.drop(*BRONZE_ARRIVAL) for rows in TwoRuns(spark, data_dir).bronze_invoices()],
             lambda rows: start_publisher(rows, log, checkpoint, condition, key, topic, DRAIN),
         )
         city = F.col("invoice.DeliveryAddress.City")

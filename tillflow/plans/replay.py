@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import instant
 from tillflow.functions.words import RECORD_SEPARATOR
+from tillflow.schemas import MESSAGE
 from tillflow.session import default_settings, planning_settings
+from tillflow.sources.broker import INVOICE_TOPIC
 from tillflow.sources.files import Landing
 from tillflow.sources.message_log import MessageLog
+from tillflow.sources.recording import Recording
 from tillflow.storage.catalog import read_table, sql_text
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import materialize, shared_folder, write_files
@@ -29,6 +33,8 @@ BRISK = Trigger("stream", "100 milliseconds")
 
 SEGMENT_MESSAGES = 250_000
 
+_BELOW_CUT = "cut IS NULL OR offset < cut"
+
 # A job that takes a stream, the name of its table, a checkpoint and a trigger.
 Job = Callable[[DataFrame, str, str, Trigger], StreamingQuery]
 
@@ -105,14 +111,9 @@ class Replay:
         for query in queries:
             query.stop()
 
-    def play(
-        self, deliveries: list[DataFrame], start: Callable[[DataFrame], StreamingQuery]
-    ) -> None:
-        """Append each delivery to a table, and after each run ``start`` on that table's stream."""
-        folder = self.feed_folder("rows")
-        stream = self.spark.readStream.schema(deliveries[0].schema).parquet(folder)
-        for rows in deliveries:
-            write_files(rows, folder, mode="append")
+    def play(self, runs: list[DataFrame], start: Callable[[DataFrame], StreamingQuery]) -> None:
+        """Start a job on the stream of each run in turn, and wait for it to end."""
+        for stream in runs:
             self.finish(start(stream))
 
     def play_in_turns(
@@ -135,40 +136,76 @@ def _stop_if_active(query: StreamingQuery) -> None:
         query.stop()
 
 
-def table_after(job: Job, feed: DataFrame | list[DataFrame]) -> DataFrame:
-    """The table that ``job`` keeps, once it has taken a stream or all deliveries."""
-    deliveries = feed if isinstance(feed, list) else [feed]
-    with Replay(deliveries[0].sparkSession) as replay:
+class TwoRuns:
+    """Each recorded feed as the streams that a job sees before and after it is restarted.
 
-        def start(stream: DataFrame) -> StreamingQuery:
-            return job(stream, replay.table("result"), replay.checkpoint(), DRAIN)
+    Nothing is copied. A stream has one source for the earlier rows and one for the later rows, and
+    the second source is held back during the first run.
+    """
 
-        if deliveries[0].isStreaming:
-            replay.finish(start(feed))
-        else:
-            replay.play(deliveries, start)
-        return replay.read("result")
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._open = partial(Recording, spark, data_dir)
 
+    def text_files(self) -> list[DataFrame]:
+        return self._runs(Recording.text_files, _before("landed_at", TEXT_RESTART))
 
-def cut_where(rows: DataFrame, comes_first: Column) -> list[DataFrame]:
-    """Two deliveries that together hold every row."""
-    return [rows.where(comes_first), rows.where(~comes_first)]
+    def invoice_file_lines(self) -> list[DataFrame]:
+        return self._runs(Recording.invoice_file_lines, _before("landed_at", FILE_RESTART))
+
+    def bronze_invoices(self) -> list[DataFrame]:
+        return self._runs(Recording.bronze_invoices, _before("ingested_at", BRONZE_RESTART))
+
+    def messages(self) -> list[DataFrame]:
+        return self._runs(Recording.messages, _before("timestamp", TOPIC_RESTART))
+
+    def messages_in_offset_order(self) -> list[DataFrame]:
+        """The topic cut so that no partition's offsets go back with the restart."""
+        cuts = _offset_cuts(self._open().read(INVOICE_TOPIC), TOPIC_RESTART)
+
+        def marked(recording: Recording) -> DataFrame:
+            return recording.messages().join(cuts, "partition", "left")
+
+        return [stream.select(MESSAGE.names) for stream in self._runs(marked, F.expr(_BELOW_CUT))]
+
+    def _runs(self, feed: Callable[[Recording], DataFrame], comes_first: Column) -> list[DataFrame]:
+        def source(held_back: bool) -> DataFrame:
+            return feed(self._open(streaming=True, held_back=held_back))
+
+        earlier = source(held_back=False).where(comes_first)
+        return [earlier.union(source(held_back).where(~comes_first)) for held_back in (True, False)]
+
+
+def table_after(job: Job, feed: DataFrame | list[DataFrame]) -> DataFrame:
+    """The table that ``job`` keeps, once it has taken a stream or the streams of several runs."""
+    runs = feed if isinstance(feed, list) else [feed]
+    with Replay(runs[0].sparkSession) as replay:
+        table = replay.table("result")
+        replay.play(runs, lambda stream: job(stream, table, replay.checkpoint(), DRAIN))
+        return replay.read("result")
 
 
 def cut_at(rows: DataFrame, column: str, moment: str) -> list[DataFrame]:
     """The rows from before a UTC ``moment``, and the rows from then on."""
-    return cut_where(rows, F.col(column) < instant(moment))
+    comes_first = _before(column, moment)
+    return [rows.where(comes_first), rows.where(~comes_first)]
 
 
 def cut_offsets_at(messages: DataFrame, moment: str) -> list[DataFrame]:
     """Cut every partition in front of its lowest offset that is stamped ``moment`` or later."""
-    recent = messages.where(F.col("timestamp") >= instant(moment))
-    cuts = materialize(recent.groupBy("partition").agg(F.expr("min(offset) AS cut")))
-    marked = messages.join(cuts, "partition", "left")
-    halves = cut_where(marked, F.expr("cut IS NULL OR offset < cut"))
+    marked = messages.join(_offset_cuts(messages, moment), "partition", "left")
+    halves = marked.where(_BELOW_CUT), marked.where(f"NOT ({_BELOW_CUT})")
     return [half.select(messages.columns) for half in halves]
 
 
+def _before(column: str, moment: str) -> Column:
+    return F.col(column) < instant(moment)
+
+
+def _offset_cuts(messages: DataFrame, moment: str) -> DataFrame:
+    recent = messages.where(~_before("timestamp", moment))
+    return materialize(recent.groupBy("partition").agg(F.expr("min(offset) AS cut")))
+
+
 def land_texts(files: DataFrame, landing: Landing) -> None:
     """Write recorded texts into a landing folder.
 

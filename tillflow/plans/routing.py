@@ -13,7 +13,7 @@ from tillflow.jobs.routing import (
     start_resend_filter,
 )
 from tillflow.jobs.topic_ingest import MESSAGE_TABLE
-from tillflow.plans.replay import FILE_RESTART, TOPIC_RESTART, Replay, cut_at, cut_offsets_at
+from tillflow.plans.replay import Replay, TwoRuns
 from tillflow.sources.recording import Recording
 from tillflow.streaming.trigger import DRAIN
 
@@ -23,7 +23,7 @@ def invoice_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark) as replay:
         tables = replay.table(BRONZE_TABLE), replay.table("quarantine")
         replay.play(
-            cut_at(Recording(spark, data_dir).invoice_file_lines(), "landed_at", FILE_RESTART),
+            TwoRuns(spark, data_dir).invoice_file_lines(),
             lambda lines: start_quarantine(lines, *tables, replay.checkpoint(), DRAIN),
         )
         return replay.read("quarantine")
@@ -34,7 +34,7 @@ def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark) as replay:
         tables = replay.table(MESSAGE_TABLE), replay.table("dead_letters")
         replay.play(
-            cut_at(Recording(spark, data_dir).messages(), "timestamp", TOPIC_RESTART),
+            TwoRuns(spark, data_dir).messages(),
             lambda messages: start_dead_letters(messages, *tables, replay.checkpoint(), DRAIN),
         )
         return replay.read("dead_letters").drop("topic", "timestamp")
@@ -57,7 +57,7 @@ def topic_fan_out_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark) as replay:
         tables = [replay.table(name) for name in ("headers", "addresses", "lines")]
         replay.play(
-            cut_at(Recording(spark, data_dir).messages(), "timestamp", TOPIC_RESTART),
+            TwoRuns(spark, data_dir).messages(),
             lambda messages: start_fan_out(messages, *tables, replay.checkpoint(), DRAIN),
         )
         addresses = replay.read("addresses").groupBy(origin)
@@ -85,7 +85,7 @@ def stream_late_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark) as replay:
         tables = replay.table("timely_invoices"), replay.table("late_invoices")
         replay.play(
-            cut_offsets_at(Recording(spark, data_dir).messages(), TOPIC_RESTART),
+            TwoRuns(spark, data_dir).messages_in_offset_order(),
             lambda messages: start_late_routing(messages, *tables, replay.checkpoint(), DRAIN),
         )
         shown = ("partition", "offset", "InvoiceNumber", "StoreID", "CreatedTime", "behind_ms")
@@ -97,7 +97,7 @@ def stream_suppress_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark) as replay:
         table = replay.table(MESSAGE_TABLE)
         replay.play(
-            cut_at(Recording(spark, data_dir).messages(), "timestamp", TOPIC_RESTART),
+            TwoRuns(spark, data_dir).messages(),
             lambda messages: start_resend_filter(messages, table, replay.checkpoint(), DRAIN),
         )
         stored = replay.read(MESSAGE_TABLE)

@@ -53,10 +53,14 @@ class Recording:
     """Reads the recorded tables in place, as static frames or as streams.
 
     The files spell all names in lower case; the frames spell them as the invoice schema does.
+    Streams that are ``held_back`` deliver nothing, like a feed whose rows are yet to come.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, streaming: bool = False):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, streaming: bool = False, held_back: bool = False
+    ):
         self._spark, self._data_dir, self._streaming = spark, data_dir, streaming
+        self._file_names = "held-back" if held_back else "*"
 
     def text_files(self) -> DataFrame:
         return self._dealt_out(self._table("text_files"), "text_files", "file_id")
@@ -110,8 +114,8 @@ class Recording:
         return self._load(name, schema.lower()).selectExpr(*respelt)
 
     def _load(self, name: str, schema: str) -> DataFrame:
-        reader, path = self._spark.read, f"{self._data_dir}/{name}.parquet"
-        if self._streaming:
-            # A stream accepts a single file only through a glob.
-            reader, path = self._spark.readStream, f"{self._data_dir}/{name}[.]parquet"
-        return reader.schema(schema).parquet(path)
+        if not self._streaming:
+            return self._spark.read.schema(schema).parquet(f"{self._data_dir}/{name}.parquet")
+        reader = self._spark.readStream.schema(schema).option("pathGlobFilter", self._file_names)
+        # A stream accepts a single file only through a glob.
+        return reader.parquet(f"{self._data_dir}/{name}[.]parquet")

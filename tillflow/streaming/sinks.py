@@ -1,4 +1,4 @@
-"""Ways to store a stream. Each stores a micro-batch once, however often it is retried."""
+"""Ways to store a stream, such that a retried micro-batch leaves the same table."""
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -72,6 +72,21 @@ def for_each_batch(
         return writer.outputMode(output_mode).foreachBatch(store_batch).start()
 
 
+def run_sql_each_batch(
+    stream: DataFrame, view: str, statement: str, checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    """Run ``statement`` with each micro-batch as the temporary ``view``.
+
+    A retry runs it again, so it should be safe to repeat, as a ``MERGE INTO`` usually is.
+    """
+
+    def run(rows: DataFrame, _: Batch) -> None:
+        rows.createOrReplaceTempView(view)
+        rows.sparkSession.sql(statement)
+
+    return for_each_batch(stream, run, checkpoint, trigger)
+
+
 def refuse_second_run(spark: SparkSession, checkpoint: str, table: str, has_rows: bool) -> None:
     """Guard a table that would be spoilt by a query that starts again from the beginning."""
     if has_rows and not Folder(spark, checkpoint).exists("metadata"):
