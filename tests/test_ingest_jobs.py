@@ -1,6 +1,8 @@
 """The ingest jobs as an operator meets them: started, fed, stopped, crashed and restarted."""
 
 import inspect
+import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -84,6 +86,14 @@ def test_line_items_are_stored_once_after_a_crash(spark, landing, checkpoint, ta
         run(f"{checkpoint}-other")
 
 
+def test_a_file_that_lands_weeks_late_is_taken(spark, landing, checkpoint, table):
+    for number, days_old in (("A", 0), ("B", 30)):
+        written = time.time() - days_old * 86_400
+        os.utime(land(landing.path, invoice(number)), (written, written))
+        invoice_files.start_bronze(spark, landing, checkpoint, table, DRAIN).awaitTermination()
+    assert numbers_in(spark, table) == "AB"
+
+
 @pytest.mark.parametrize(
     ("clean_up", "left", "archived"), [("off", 3, 0), ("delete", 1, 0), ("archive", 1, 2)]
 )

@@ -139,6 +139,8 @@ def erase_cards(cards: DataFrame, table: str) -> list[str]:
     with measured(cards.selectExpr("CustomerCardNo AS erased").distinct()) as erased:
         found = rows.join(erased, is_erased, "semi").select("ingest_date").distinct().collect()
         days = {row.ingest_date.isoformat() for row in found}
+        if not days:
+            return []
         dates = [date for date in _dates_of(rows) if date.text in days]
         affected = rows.where(F.col("ingest_date").isin(days)).join(erased, is_erased, "left")
         unused = _replace_dates(table, dates, affected.withColumns(nulled).drop("erased"))

@@ -25,12 +25,16 @@ class Landing:
     ``clean_up`` says what Spark's file source does with a file once its rows are stored: leave it,
     move it below ``archive``, or delete it. The files of a micro-batch are cleaned when the next
     one starts. ``max_files`` caps the files per micro-batch.
+
+    A stream ignores a file that was written more than ``max_age_days`` before the newest one.
+    Spark's own limit of a week would silently lose the files of a collector that was offline.
     """
 
     path: str
     clean_up: str = "off"
     archive: str | None = None
     max_files: int | None = None
+    max_age_days: int = 366
 
     def __post_init__(self):
         if self.clean_up not in CLEAN_UPS:
@@ -101,6 +105,7 @@ class Landing:
             "cleanSource": self.clean_up,
             "sourceArchiveDir": self.archive,
             "maxFilesPerTrigger": self.max_files,
+            "maxFileAge": f"{self.max_age_days}d",
         }
         return spark.readStream.options(**{k: v for k, v in options.items() if v is not None})
 
