@@ -11,7 +11,7 @@ from pyspark.sql.merge import MergeIntoWriter
 
 from tests.comparing import assert_rows
 from tests.making import Feed, forget_commit, frame, invoice, land, message, messages, minutes
-from tillflow.jobs import gold, invoice_files, routing, topic_ingest, word_count
+from tillflow.jobs import corrections, gold, invoice_files, routing, topic_ingest, word_count
 from tillflow.jobs.confirmation import start_file_confirmation
 from tillflow.jobs.message_table import MergeIntoTable, MessageTable
 from tillflow.jobs.publishing import start_file_publisher
@@ -209,6 +209,14 @@ def test_a_failure_between_two_tables_is_made_good(spark, tmp_path, table, monke
     assert sizes_after_run() == [1, 1, 2]
 
 
+def test_deliveries_cannot_be_counted_twice_by_a_new_query(spark, tmp_path, checkpoint, table):
+    feed = Feed(spark, tmp_path / "feed", MESSAGE)
+    feed.add(message(0, invoice("A")))
+    corrections.start_current_invoices(feed.stream, table, checkpoint, DRAIN).awaitTermination()
+    with pytest.raises(ValueError, match="not written under"):
+        corrections.start_current_invoices(feed.stream, table, f"{checkpoint}-other", DRAIN)
+
+
 def test_contents_are_forgotten_once_they_can_suppress_nothing(spark, tmp_path, checkpoint, table):
     feed = Feed(spark, tmp_path / "feed", MESSAGE)
     for offset, (number, minute) in enumerate([("A", 0), ("A", 60), ("B", 121)]):

@@ -17,23 +17,48 @@ from tillflow.operators.sequences import (
 from tillflow.schemas import invoice_fields
 from tillflow.storage.scratch import materialize
 
+PARTITION = ["topic", "partition"]
 WATERMARK_MINUTES = (1, 5, 30, 60, 6 * 60, 24 * 60, 7 * 24 * 60)
 
 
 def partition_health(messages: DataFrame) -> DataFrame:
-    """Size, offset gaps, clock disorder and key skew of every partition of every topic.
+    """Size, offset gaps, clock disorder and key skew of every partition of every topic."""
+    volume = (
+        messages.groupBy(*PARTITION, "key")
+        .agg(F.expr("count(*) AS sent"), F.expr("sum(nvl(octet_length(value), 0)) AS bytes"))
+        .groupBy(PARTITION)
+        .agg(
+            F.expr("sum(sent) AS messages"),
+            F.expr("sum(bytes) AS value_bytes"),
+            F.expr("sum(IF(key IS NULL, sent, 0)) AS null_keys"),
+            F.expr("max(IF(key IS NULL, 0, sent)) AS top_key_messages"),
+        )
+    )
+    return volume.join(_offset_order(messages), PARTITION).selectExpr(
+        *PARTITION,
+        "messages",
+        "first_offset",
+        "last_offset",
+        "last_offset - first_offset - (messages - 1) AS missing_offsets",
+        "value_bytes",
+        "null_keys",
+        "out_of_order",
+        "top_key_messages",
+    )
+
+
+def _offset_order(messages: DataFrame) -> DataFrame:
+    """Each partition's first and last offset, and how often its time falls as the offset rises.
 
     Neighbouring messages are compared inside bounded slices of offsets, and then across the
     borders of the slices, so that no task sorts a whole partition.
     """
-    place = ["topic", "partition"]
     in_slice = "OVER (PARTITION BY topic, partition, _slice ORDER BY offset)"
     across = "OVER (PARTITION BY topic, partition ORDER BY _slice)"
-    order = (
+    return (
         slice_by_offset(messages)
-        .selectExpr(*place, "_slice", "offset", "timestamp")
         .selectExpr("*", f"timestamp < lag(timestamp) {in_slice} AS falls")
-        .groupBy(*place, "_slice")
+        .groupBy(*PARTITION, "_slice")
         .agg(
             F.expr("min(offset) AS first_offset"),
             F.expr("max(offset) AS last_offset"),
@@ -42,35 +67,13 @@ def partition_health(messages: DataFrame) -> DataFrame:
             F.expr("count_if(falls) AS falls"),
         )
         .selectExpr("*", f"first_time < lag(last_time) {across} AS falls_at_border")
-        .groupBy(place)
+        .groupBy(PARTITION)
         .agg(
             F.expr("min(first_offset) AS first_offset"),
             F.expr("max(last_offset) AS last_offset"),
             F.expr("sum(falls) + count_if(falls_at_border) AS out_of_order"),
         )
     )
-    volume = (
-        messages.groupBy(*place, "key")
-        .agg(F.expr("count(*) AS sent"), F.expr("sum(nvl(octet_length(value), 0)) AS bytes"))
-        .groupBy(place)
-        .agg(
-            F.expr("sum(sent) AS messages"),
-            F.expr("sum(bytes) AS value_bytes"),
-            F.expr("sum(IF(key IS NULL, sent, 0)) AS null_keys"),
-            F.expr("max(IF(key IS NULL, 0, sent)) AS top_key_messages"),
-        )
-    )
-    return volume.join(order, place).selectExpr(
-        *place,
-        "messages",
-        "first_offset",
-        "last_offset",
-        "last_offset - first_offset - (messages - 1) AS missing_offsets",
-        "value_bytes",
-        "null_keys",
-        "out_of_order",
-        "top_key_messages",
-    )
 
 
 def consumer_lag(messages: DataFrame, stored: DataFrame) -> DataFrame:

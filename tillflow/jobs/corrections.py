@@ -18,7 +18,7 @@ from tillflow.storage.batch import Batch
 from tillflow.storage.keyed import INSERT_OR_REPLACE, KeyedTable, added_to_stored
 from tillflow.storage.lookup import LookupTable
 from tillflow.storage.scratch import cached, measured
-from tillflow.streaming.sinks import for_each_batch
+from tillflow.streaming.sinks import for_each_batch, refuse_second_run
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
 NUMBER = ["InvoiceNumber"]
@@ -42,6 +42,7 @@ def start_current_invoices(
         f"struct({', '.join(MESSAGE_ARRIVAL)}) AS _arrival",
     )
     current = KeyedTable(messages.sparkSession, table, invoices.schema, NUMBER)
+    refuse_second_run(messages.sparkSession, checkpoint, table, has_rows=current.version > 0)
     later_wins = {
         name: f"IF(incoming._arrival > stored._arrival, incoming.{name}, stored.{name})"
         for name in invoices.columns

@@ -30,6 +30,7 @@ from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigg
 
 NUMBER = ["InvoiceNumber"]
 CARD = ["CustomerCardNo"]
+BOOKED_FIELDS = (*NUMBER, *CARD, "TotalAmount", "CreatedTime")
 
 TAX_TOTALS = {
     "taxable_amount": "TaxableAmount",
@@ -57,28 +58,9 @@ def start_customer_totals(
     changes. If a message turns out to precede the booked one, the cards of both are summed anew.
     """
     spark = messages.sparkSession
-    fields = (*NUMBER, *CARD, "TotalAmount", "CreatedTime")
-
-    def occurrences(invoices: DataFrame, *order: str) -> DataFrame:
-        arrival = ", ".join(f"{value} AS part_{n}" for n, value in enumerate(order))
-        numbered = invoices.where("InvoiceNumber IS NOT NULL")
-        return numbered.selectExpr(*fields, f"struct({arrival}) AS arrival")
-
-    def per_card(invoices: DataFrame) -> DataFrame:
-        return (
-            invoices.where(has_card())
-            .groupBy(CARD)
-            .agg(
-                F.expr("count(*) AS invoices"),
-                total("TotalAmount").alias("total_spend"),
-                F.expr("min(CreatedTime) AS first_created"),
-                F.expr("max(CreatedTime) AS last_created"),
-            )
-        )
-
-    past = occurrences(history, "0", "ingested_at", "0", "row_id")
-    live = topic_invoices(messages, invoice_fields(*fields))
-    totals = KeyedTable(spark, table, per_card(past).schema, CARD)
+    past = _occurrences(history, "0", "ingested_at", "0", "row_id")
+    live = topic_invoices(messages, invoice_fields(*BOOKED_FIELDS))
+    totals = KeyedTable(spark, table, _per_card(past).schema, CARD)
     booked = KeyedTable(spark, f"{table}_booked", past.schema, NUMBER)
     update = added_to_stored("invoices", "total_spend") | {
         "first_created": "least(stored.first_created, incoming.first_created)",
@@ -95,19 +77,39 @@ def start_customer_totals(
             cached(pairs.where(is_earlier).selectExpr("incoming.*", "is_new", old_card)) as firsts,
         ):
             if booked.version == 0 or firsts.where("NOT is_new").isEmpty():
-                totals.merge(per_card(firsts), batch, update)
+                totals.merge(_per_card(firsts), batch, update)
             else:
                 cards = firsts.select(CARD).union(firsts.select("old_card"))
                 others = not_matching(matching(booked.read(), cards), firsts.select(NUMBER))
-                anew = per_card(others.union(firsts.select(others.columns)))
+                anew = _per_card(others.union(firsts.select(others.columns)))
                 totals.revise(totals.lookup(cards), anew, batch)
             booked.put(firsts, batch, INSERT_OR_REPLACE)
 
     book(past, Batch("history"))
-    arrivals = occurrences(live, "1", "timestamp", "partition", "offset")
+    arrivals = _occurrences(live, "1", "timestamp", "partition", "offset")
     return for_each_batch(arrivals, book, checkpoint, trigger)
 
 
+def _occurrences(invoices: DataFrame, *order: str) -> DataFrame:
+    """Numbered invoices with an ``arrival`` that compares alike for bronze rows and messages."""
+    arrival = ", ".join(f"{value} AS part_{n}" for n, value in enumerate(order))
+    numbered = invoices.where("InvoiceNumber IS NOT NULL")
+    return numbered.selectExpr(*BOOKED_FIELDS, f"struct({arrival}) AS arrival")
+
+
+def _per_card(invoices: DataFrame) -> DataFrame:
+    return (
+        invoices.where(has_card())
+        .groupBy(CARD)
+        .agg(
+            F.expr("count(*) AS invoices"),
+            total("TotalAmount").alias("total_spend"),
+            F.expr("min(CreatedTime) AS first_created"),
+            F.expr("max(CreatedTime) AS last_created"),
+        )
+    )
+
+
 def start_store_windows(
     messages: DataFrame,
     table: str,

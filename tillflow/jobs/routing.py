@@ -228,14 +228,19 @@ def start_resend_filter(
             )
             target.append(passed.select(*rows.columns), batch)
             # The memory is written last, so a retry sees the same one.
-            remember(firsts.selectExpr("digest", "latest AS seen"), slowest - memory_micros, batch)
-
-    def remember(sightings: DataFrame, horizon: int, batch: Batch) -> None:
-        """Add to the memory. It is rewritten only when a fifth of its time span has expired."""
-        useful, remembered = f"seen >= {horizon}", recent.read()
-        if remembered.where(f"seen < {horizon - memory_micros // 4}").isEmpty():
-            recent.append(sightings.where(useful), batch)
-        else:
-            recent.replace(sightings.union(remembered).where(useful).hint("rebalance"), batch)
+            sightings = firsts.selectExpr("digest", "latest AS seen")
+            _remember(recent, sightings, slowest - memory_micros, memory_micros // 4, batch)
 
     return for_each_batch(decoded, store, checkpoint, trigger)
+
+
+def _remember(memory: BatchFiles, seen: DataFrame, horizon: int, grace: int, batch: Batch) -> None:
+    """Add what was ``seen`` since ``horizon``, and forget what was seen before it.
+
+    Forgetting rewrites the memory, so it waits until something has been expired for ``grace``.
+    """
+    useful, remembered = f"seen >= {horizon}", memory.read()
+    if remembered.where(f"seen < {horizon - grace}").isEmpty():
+        memory.append(seen.where(useful), batch)
+    else:
+        memory.replace(seen.union(remembered).where(useful).hint("rebalance"), batch)
