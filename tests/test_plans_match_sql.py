@@ -80,6 +80,7 @@ STATEMENTS = {
     "silver_late_backfill": maintenance_sql.BACKFILLED_DATES,
     "invoice_rule_validation": quality_sql.BROKEN_RULES,
     "till_clock_faults": quality_sql.CLOCK_FAULTS,
+    "invoice_corrected_fields": quality_sql.CORRECTED_FIELDS,
     "invoice_file_audit": quality_sql.FILE_AUDIT,
     "invoice_files_resent": quality_sql.RESENT_FILES,
     "invoice_schema_drift": quality_sql.UNKNOWN_FIELDS,

@@ -11,15 +11,19 @@ from tillflow.functions.times import MINUTE_MS, sale_date, utc_date
 from tillflow.operators.invoices import decode_lines, numbered_file_invoices
 from tillflow.operators.messages import numbered_topic_invoices
 from tillflow.operators.ranking import first_per_key
+from tillflow.operators.sequences import slice_hot_keys, with_previous
 from tillflow.schemas import (
     ADDRESS,
+    BRONZE_ARRIVAL,
     INVOICE,
     INVOICE_FIELDS,
     LINE_ITEM,
+    NESTED_FIELDS,
     REQUIRED_FIELDS,
     SCALAR_FIELDS,
     invoice_fields,
 )
+from tillflow.storage.scratch import materialize
 
 AMOUNT_TOLERANCE = 0.015
 CLOCK_TOLERANCE_MS = 5 * MINUTE_MS
@@ -68,6 +72,32 @@ def clock_faults(invoices: DataFrame) -> DataFrame:
     return tills.agg(F.expr("count(*) AS invoices"), *counts)
 
 
+def corrected_fields(invoices: DataFrame) -> DataFrame:
+    """The bronze rows that differ from the previous row of their number, and the fields that do.
+
+    Most numbers occur once. They are ruled out on the number column alone, and the address and
+    items of the others are compared by digest.
+    """
+    number = ["InvoiceNumber"]
+    repeated = materialize(invoices.groupBy(number).count().where("count > 1").select(number))
+    digests = {name: content_digest(name) for name in NESTED_FIELDS}
+    versions = materialize(invoices.join(repeated, number, "semi").withColumns(digests))
+    sliced = slice_hot_keys(versions, number, BRONZE_ARRIVAL)
+    changed = ", ".join(f"IF({f} <=> previous.{f}, NULL, '{f}')" for f in INVOICE_FIELDS)
+    return (
+        with_previous(sliced, number, BRONZE_ARRIVAL, INVOICE_FIELDS)
+        .where("previous IS NOT NULL")
+        .selectExpr(
+            "row_id",
+            "previous.row_id AS previous_row_id",
+            *number,
+            f"array_compact(array({changed})) AS changed_fields",
+            "TotalAmount - previous.TotalAmount AS amount_change",
+        )
+        .where("size(changed_fields) > 0")
+    )
+
+
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per file, how many lines are blank, malformed, itemless or flattened, and their items."""
     decoded = decode_lines(lines, invoice_fields("InvoiceLineItems"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.analytics.quality import (
     broken_rules,
     clock_faults,
+    corrected_fields,
     field_profile,
     file_audit,
     reconcile_routes,
@@ -24,6 +25,11 @@ def till_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return clock_faults(Recording(spark, data_dir).bronze_invoices())
 
 
+def invoice_corrected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every correction in bronze, with the fields that it changed and its effect on the amount."""
+    return corrected_fields(Recording(spark, data_dir).bronze_invoices())
+
+
 def invoice_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file, which lines reach the line item table and which are dropped silently."""
     return file_audit(Recording(spark, data_dir).invoice_file_lines())

@@ -35,6 +35,21 @@ FROM (SELECT *, epoch_us(ingested_at) // 1000 + 300000 AS latest FROM {BRONZE})
 GROUP BY StoreID, PosID
 """
 
+_CHANGES = ", ".join(
+    f"CASE WHEN {name} IS DISTINCT FROM lag({name}) OVER arrival THEN '{name}' END"
+    for name in INVOICE.names
+)
+
+CORRECTED_FIELDS = f"""
+SELECT * REPLACE (list_filter(changed_fields, lambda name: name IS NOT NULL) AS changed_fields)
+FROM (SELECT row_id, lag(row_id) OVER arrival AS previous_row_id, InvoiceNumber,
+             [{_CHANGES}] AS changed_fields,
+             TotalAmount - lag(TotalAmount) OVER arrival AS amount_change
+      FROM {BRONZE} WHERE InvoiceNumber IS NOT NULL
+      WINDOW arrival AS (PARTITION BY InvoiceNumber ORDER BY ingested_at, row_id))
+WHERE previous_row_id IS NOT NULL AND list_count(changed_fields) > 0
+"""
+
 FILE_AUDIT = f"""
 SELECT file_id, count(*) AS line_count, count(*) FILTER (blank) AS blank_lines,
        count(*) FILTER (malformed) AS malformed_lines,
