@@ -144,6 +144,15 @@ def test_a_restart_is_given_just_the_later_rows(spark, recording, checkpoint):
         assert batches_of(stream, checkpoint) == [sorted(row.offset for row in half.collect())]
 
 
+def test_a_recorded_table_may_be_a_folder_of_files(spark, recording, tmp_path, checkpoint):
+    recorded = spark.read.parquet(f"{recording}/topic_messages.parquet")
+    recorded.repartition(3).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    runs = TwoRuns(spark, str(tmp_path)).messages()
+    [early], [late] = (batches_of(stream, checkpoint) for stream in runs)
+    assert early and late
+    assert len(early + late) == Recording(spark, recording).messages().count()
+
+
 def test_a_case_sensitive_session_reads_the_same_recording(spark, recording):
     strict = spark.newSession()
     strict.conf.set("spark.sql.caseSensitive", "true")
