@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_LANE = 500
+MAX_HOT_KEYS = 20_000
+
 
 def key_of(columns: Sequence[str]) -> Column:
     """Several columns as one join key. Nulls inside a struct equal each other."""
@@ -53,3 +56,34 @@ def salted_left_join(
     )
     same_share = key_of([*keys, "_salt"]) == F.col("_key")
     return spread.join(copied, same_share, "left").drop("_salt", "_key")
+
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Look ``rows`` up in a stored ``table`` of unique ``keys``. Null keys match.
+
+    The table's column ``n_rows`` says how many of the rows have each key, which is known wherever
+    the table was aggregated from them. The rows of a frequent key are dealt into lanes, and its
+    table row is copied to each. Only the ``MAX_HOT_KEYS`` most frequent keys are broadcast for
+    that; any other key has too small a share of the rows to need it.
+    """
+    tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    lanes = F.expr(f"int(least(greatest(ceil(n_rows / {ROWS_PER_LANE}), 1), {tasks}))")
+    hot = (
+        table.where(f"n_rows > {ROWS_PER_LANE}")
+        .orderBy(F.desc("n_rows"))
+        .limit(MAX_HOT_KEYS)
+        .select(key_of(keys).alias("_hot_key"), lanes.alias("_lanes"))
+    )
+    lane = F.coalesce(F.pmod(F.hash(*rows.columns), "_lanes"), F.lit(0))
+    dealt = rows.join(F.broadcast(hot), key_of(keys) == F.col("_hot_key"), "left")
+    values = [name for name in table.columns if name not in (*keys, "n_rows")]
+    copied = table.select(
+        *(F.col(key).alias(f"_key_{key}") for key in keys),
+        F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane"),
+        *values,
+    )
+    same_key = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys]
+    joined = dealt.join(copied, [*same_key, lane == F.col("_lane")], how)
+    return joined.select(*rows.columns, *values)

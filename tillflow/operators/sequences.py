@@ -77,6 +77,14 @@ def slice_by_offset(messages: DataFrame, bits: int = OFFSET_SLICE_BITS) -> DataF
     return messages.withColumn("_slice", F.expr(f"shiftright(offset, {bits})"))
 
 
+def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_slice`` by sorting all rows into even ranges. Store the result before it is used.
+
+    The ranges are drawn anew in every execution, so only a stored copy keeps its slices.
+    """
+    return rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+
+
 def with_max_before(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:

@@ -24,6 +24,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
+    def uri_of(self, name: str) -> str:
+        """An entry's address with characters such as spaces escaped."""
+        return self._at(name).toUri().toString()
+
     @property
     def is_local(self) -> bool:
         """Whether the folder is reached through the operating system's own file system."""
@@ -81,11 +85,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, which readers see whole or not at all."""
         with self.draft() as draft:
             stream = self._fs.create(self._at(draft), False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
             self.move(draft, name)
@@ -112,7 +119,15 @@ class Folder:
 
     def discard(self, name: str) -> None:
         """Remove an entry that was made under a name from ``fresh_name``."""
+        self._fs.delete(self._own(name), True)
+        self._fs.cancelDeleteOnExit(self._at(name))
+        self._own_names.remove(name)
+
+    def discard_at_exit(self, name: str) -> None:
+        """Have such an entry removed when the application ends."""
+        self._fs.deleteOnExit(self._own(name))
+
+    def _own(self, name: str):
         if not self.owns(name):
             raise ValueError(f"{self / name} was not made by this run and is left alone")
-        self._fs.delete(self._at(name), True)
-        self._own_names.remove(name)
+        return self._at(name)

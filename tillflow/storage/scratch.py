@@ -3,14 +3,21 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.session import is_local
+from tillflow.session import default_settings, is_local
 from tillflow.storage.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+STORING_SETTINGS = {
+    # Nothing reads the shuffle files behind a stored table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
@@ -33,30 +40,60 @@ def write_files(rows: DataFrame, path: str, file_format: str = "parquet", **opti
     writer.save(path, file_format, **options)
 
 
-class Scratch:
-    """Holds the latest state of a computation as a table in the shared folder.
+class Workspace:
+    """Tables in the shared folder that hold the steps of one computation.
 
-    A written table cuts the lineage like ``checkpoint()``. It also tells the planner the state's
-    true size, so that small states are broadcast and large ones are not.
+    A written table cuts the lineage like ``checkpoint()``. It also tells the planner its true size,
+    so that small tables are broadcast and large ones are not. The tables are removed at the end of
+    a ``with`` block, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession):
         self._folder = shared_folder(spark)
-        self._held: str | None = None
+        self._held: list[str] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._discard_all_but(0)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return them as read back."""
+        spark, name = rows.sparkSession, self._folder.fresh_name("scratch-")
+        self._held.append(name)
+        with default_settings(spark, STORING_SETTINGS):
+            write_files(rows, self._folder / name)
+        self._folder.discard_at_exit(name)
+        return spark.read.schema(rows.schema).parquet(self._folder / name)
+
+    def _discard_all_but(self, newest: int) -> None:
+        while len(self._held) > newest:
+            self._folder.discard(self._held.pop(0))
+
+
+class Scratch(Workspace):
+    """A workspace for an iteration, which holds only the latest state."""
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows``, drop the state stored before them, and return them as read back."""
-        name = self._folder.fresh_name("scratch-")
-        write_files(rows, self._folder / name)
-        if self._held:
-            self._folder.discard(self._held)
-        self._held = name
-        return rows.sparkSession.read.schema(rows.schema).parquet(self._folder / name)
+        stored = super().store(rows)
+        self._discard_all_but(1)
+        return stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder."""
-    return Scratch(rows.sparkSession).store(rows)
+    """Compute ``rows`` once, into a table that lasts until the application ends."""
+    return Workspace(rows.sparkSession).store(rows)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the partitions and the order within them stay as they are."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder.path)
+    with default_settings(spark, STORING_SETTINGS):
+        return rows.select("*").checkpoint()
 
 
 @contextmanager
