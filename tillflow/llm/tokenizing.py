@@ -8,19 +8,22 @@ get the whole texts.
 
 import json
 import string
+from array import array
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillflow.llm.ragged import binary_array, bounds_of, flat_bytes, ranges
+from tillflow.llm.ragged import binary_array, bounds_of, eight_bytes, flat_bytes, ranges
+from tillflow.llm.words import FIRST_BYTES, decoded, scramble
 
-# The pieces that a worker remembers take up to about 200 MB.
-REMEMBERED_PIECES = 1_200_000
-REMEMBERED_PIECE_BYTES = 32
+# A worker remembers short pieces in a table of fixed size. With their ids it takes about 200 MB.
+SLOT_BITS = 22
+REMEMBERED_IDS = 12_000_000
+_KEY_WORDS = 3
 
 _OTHER, _LETTER, _SIGN, _SPACE, _BREAK, _NO_SPACE = range(6)
 _KIND = np.full(256, _OTHER, np.uint8)
@@ -43,7 +46,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _is_plain_byte_level(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and each text's bounds in them. Null is empty."""
@@ -52,26 +55,45 @@ class TextEncoder:
         is_cut[np.maximum(text_bounds - 1, 0)] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pc.dictionary_encode(binary_array(data, cuts))
-        encoded = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        bounds = bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded))) // 4
-        used = pieces.indices.to_numpy()
-        counts = np.diff(bounds)[used]
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(bounds[used], counts)]
+        places = self._look_up(data, cuts)
+        counts = places & 0xFFFFFFFF
+        ids = self._ids.take(ranges(places >> 32, counts))
+        if self._used > REMEMBERED_IDS:
+            self._forget()
         return ids, bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        encoded = list(map(self._known.get, pieces))
-        for numbers in batched([number for number, ids in enumerate(encoded) if ids is None], 256):
-            unknown = [pieces[number].decode(errors="replace") for number in numbers]
-            results = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            for number, result in zip(numbers, results):
-                encoded[number] = np.array(result.ids, np.uint32).tobytes()
-                if len(pieces[number]) <= REMEMBERED_PIECE_BYTES:
-                    self._known[pieces[number]] = encoded[number]
-        return encoded
+    def _forget(self) -> None:
+        """A slot has a piece's key, and ``start << 32 | count`` for its place among the ids."""
+        self._slots = np.zeros((1 << SLOT_BITS, _KEY_WORDS + 1), np.uint64)
+        self._ids, self._used = np.empty(0, np.uint32), 0
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The place of each piece's ids. Pieces that are not in their slots are encoded first."""
+        lengths = np.diff(cuts)
+        keys = _keys(data, cuts[:-1], lengths)
+        slots = (scramble(keys[0] + scramble(keys[1] + 3 * keys[2])) >> 64 - SLOT_BITS).view("i8")
+        found, fits = self._slots.take(slots, axis=0), lengths < 8 * _KEY_WORDS
+        missing = np.flatnonzero(~fits | (found.T[:-1] != keys).any(axis=0))
+        pieces = pc.dictionary_encode(binary_array(data, cuts).take(missing))
+        found[missing, :-1] = keys.T[missing]
+        found[missing, -1] = self._add(decoded(pieces.dictionary))[pieces.indices.to_numpy()]
+        new = missing[fits[missing]]
+        self._slots[slots[new]] = found[new]
+        return found[:, -1].astype(np.int64)
+
+    def _add(self, pieces: list[str]) -> np.ndarray:
+        ids, counts = array("I"), array("q")
+        for some in batched(pieces, 256):
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
+            ids.extend(chain.from_iterable(lists))
+            counts.extend(map(len, lists))
+        bounds = self._used + bounds_of(counts)
+        self._used = bounds[-1]
+        if self._used > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.empty(self._used, np.uint32)])
+        self._ids[bounds[0] : bounds[-1]] = ids
+        return bounds[:-1] << 32 | np.diff(bounds)
 
 
 @lru_cache(maxsize=1)
@@ -92,6 +114,17 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each piece's first bytes as a column of numbers. A short piece has its length in the last."""
+    loaded, keys = eight_bytes(data), np.zeros((_KEY_WORDS, len(starts)), np.uint64)
+    for skipped, key in zip(range(0, 8 * _KEY_WORDS, 8), keys):
+        long = np.flatnonzero(lengths > skipped)
+        left = np.minimum(lengths[long] - skipped, 8)
+        key[long] = loaded[starts[long] + skipped] & FIRST_BYTES[left]
+    keys[-1] |= lengths.astype(np.uint64) << 56
+    return keys
+
+
 def _certain_borders(data: np.ndarray) -> np.ndarray:
     """Before which bytes the byte-level pattern ends a pre-token, whatever stands further off.
 

@@ -16,8 +16,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Text handled in one piece. The arrays made from it then fit into the processor's cache.
 PORTION_BYTES = 1 << 19
 
+# Masks that keep the first 0 to 8 bytes of a little-endian number.
+FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,7 +98,7 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     loaded = eight_bytes(data)
 
     def hash_pieces(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        content = loaded[at] & _FIRST_BYTES[np.minimum(left, 8)]
+        content = loaded[at] & FIRST_BYTES[np.minimum(left, 8)]
         return scramble(content + left.astype(np.uint64) * _GOLDEN)
 
     hashes = hash_pieces(starts, lengths)
