@@ -8,7 +8,6 @@ next to strong paths. The blocks whose path passes a *threshold* are the content
 A page is judged by itself, so nothing is shuffled and a dominant host costs nothing.
 """
 
-import math
 import re
 from dataclasses import dataclass
 
@@ -27,6 +26,9 @@ THRESHOLD = 0.6
 # By how much a score grows in an article or main element, and again next to the page's headline.
 EMPHASIS = 8
 
+# Added to the text of every path, so that emphasis can tell even for an article of a few letters.
+PRIOR_CHARS = 10
+
 # Elements, and words in a class, id or role, that commonly mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_LABELS = frozenset(
@@ -55,11 +57,11 @@ class PathTotals:
 
         The roots keep it about proportional to the amount of text. Link text does not count.
         """
-        if not self.nodes:
+        if self.chars == self.linked_chars:
             return 0.0
-        text = self.chars - self.linked_chars
+        text = self.chars - self.linked_chars + PRIOR_CHARS
         punctuation = (1 + self.marks) * (1 + self.marks / self.nodes)
-        return math.sqrt(text * text / math.sqrt(self.nodes)) * punctuation**0.125
+        return text**0.75 * (text / self.nodes) ** 0.25 * punctuation**0.125
 
     @property
     def is_links(self) -> bool:
