@@ -155,7 +155,8 @@ class _Maker:
             for line_no in range(1, 45)
         ]
         again = [(-40, line_no, moment(3, 20), text) for n, line_no, _, text in lines if n == -2]
-        return [*lines, *again, (-50, 1, moment(3, 4), " ")]
+        marked = (-50, 2, moment(3, 4), chr(0xFEFF) + '{"InvoiceNumber":"N2","CESS":"","Mark":1}')
+        return [*lines, *again, (-50, 1, moment(3, 4), " "), marked]
 
     def topic_messages(self) -> list[tuple]:
         rows = []
@@ -187,6 +188,10 @@ class _Maker:
         changes = [(moment(1, 20), 10.0), (moment(2, 3), None), (moment(2, 17), 12.0)]
         return [(item, *change) for item in ITEMS[::2] for change in changes]
 
+    def erasure_requests(self) -> list[tuple]:
+        cards = [HOT_CARD, HOT_CARD, "CARD-1", "card-2", "CARD-3 ", "", None]
+        return [(-1 - n, card, moment(3, 9)) for n, card in enumerate(cards)]
+
 
 def _lower_case(value):
     if isinstance(value, dict):

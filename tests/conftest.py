@@ -7,6 +7,16 @@ import pytest
 
 from tests import awkward, comparing
 from tillflow.session import build_session
+from tillflow.storage.partitioned import HOURS_SETTING
+
+# Without Hadoop's native library, the defaults start several shell commands for every file.
+QUICK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +29,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.checkpoint.dir": str(root / "shared"),
+        HOURS_SETTING: "96",
+        **QUICK_CHECKPOINTS,
     }
     session = build_session("tillflow tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,7 +1,10 @@
 """Housekeeping touches only what it has to, can be repeated, and is harmless when it fails."""
 
+import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +14,8 @@ from tillflow.jobs import maintenance
 from tillflow.operators.invoices import decode_lines
 from tillflow.schemas import ADDRESS
 from tillflow.sources.recording import Recording
-from tillflow.storage.catalog import read_table
+from tillflow.storage import catalog, folder, partitioned
+from tillflow.storage.reading import read_table
 from tillflow.storage.tables import replace_table
 from tillflow.streaming.trigger import DRAIN
 
@@ -24,10 +28,10 @@ HOME = ("1 Mill Lane", "Marsh", "N", "01", "5550100")
 class DatedBronze:
     """A table partitioned by ingest date, to which a test appends one micro-batch at a time."""
 
-    def __init__(self, spark, folder, table):
+    def __init__(self, spark, root, table):
         columns = "row_id bigint, ingested_at timestamp, CustomerCardNo string, DeliveryAddress"
-        self._feed = Feed(spark, folder / "feed", f"{columns} {ADDRESS.simpleString()}")
-        self.spark, self.name, self.checkpoint, self._rows = spark, table, str(folder / "done"), 0
+        self._feed = Feed(spark, root / "feed", f"{columns} {ADDRESS.simpleString()}")
+        self.spark, self.name, self.checkpoint, self._rows = spark, table, str(root / "done"), 0
 
     def add(self, *days_and_cards: tuple[int, str | None]) -> None:
         numbered = enumerate(days_and_cards, start=self._rows)
@@ -42,8 +46,14 @@ class DatedBronze:
     def read(self):
         return read_table(self.spark, self.name)
 
+    def files_with(self, card: str) -> list[Path]:
+        """All files below the table's folder, hidden or not, that still hold a card."""
+        root = Path(catalog.default_folder(self.spark, self.name).path.removeprefix("file:"))
+        files = {path: pq.ParquetFile(path).read() for path in root.rglob("part-*.parquet")}
+        return [path for path, rows in files.items() if card in rows["CustomerCardNo"].to_pylist()]
+
     def files_per_date(self) -> list[int]:
-        found = Counter(path.split("=")[-1][:10] for path in self.read().inputFiles())
+        found = Counter(re.search("date=([^/]+)", path)[1] for path in self.read().inputFiles())
         return [found[date] for date in sorted(found)]
 
 
@@ -75,31 +85,31 @@ def test_a_failed_compaction_leaves_the_old_files(spark, bronze, monkeypatch):
         raise OSError("the disk is full")
 
     before = bronze.read().inputFiles()
-    monkeypatch.setattr(maintenance, "write_files", write_half)
+    monkeypatch.setattr(partitioned, "write_files", write_half)
     with pytest.raises(OSError, match="disk"):
         maintenance.compact_dates(spark, bronze.name)
     assert sorted(bronze.read().inputFiles()) == sorted(before)
     assert bronze.read().count() == 5
 
 
-def test_a_date_that_grows_during_compaction_is_left_alone(spark, bronze, monkeypatch):
-    write = maintenance.write_files
+def test_an_append_during_compaction_is_kept(spark, bronze, monkeypatch):
+    write = partitioned.write_files
 
     def write_while_the_ingest_runs(*arguments, **options):
+        monkeypatch.undo()
         write(*arguments, **options)
         bronze.add((1, "late"))
 
-    monkeypatch.setattr(maintenance, "write_files", write_while_the_ingest_runs)
+    monkeypatch.setattr(partitioned, "write_files", write_while_the_ingest_runs)
     maintenance.compact_dates(spark, bronze.name)
-    assert bronze.files_per_date() == [1, 3, 1]
+    assert bronze.files_per_date() == [1, 2, 1]
     assert bronze.read().count() == 6
 
 
 def test_erasure_rewrites_only_the_dates_of_the_cards(spark, bronze):
     cards = frame(spark, "CustomerCardNo string", ("gone",), ("gone",), (None,), ("unknown",))
     before = set(bronze.read().inputFiles())
-    [unused] = maintenance.erase_cards(cards, bronze.name)
-    assert unused.endswith("ingest_date=2025-03-03")
+    assert maintenance.erase_cards(cards, bronze.name) == bronze.files_with("gone") == []
     assert len(before & set(bronze.read().inputFiles())) == 3
     assert_rows(
         bronze.read().select("CustomerCardNo", "DeliveryAddress.*").distinct(),
@@ -107,7 +117,14 @@ def test_erasure_rewrites_only_the_dates_of_the_cards(spark, bronze):
         (None, *HOME),
         ("kept", *HOME),
     )
-    assert maintenance.erase_cards(cards, bronze.name) == []
+
+
+def test_erasure_names_the_files_of_earlier_runs_and_leaves_them(spark, bronze, monkeypatch):
+    monkeypatch.setattr(folder, "_own_paths", set())
+    [aside] = maintenance.erase_cards(frame(spark, "CustomerCardNo string", ("gone",)), bronze.name)
+    [holder] = bronze.files_with("gone")
+    assert holder.is_relative_to(aside.removeprefix("file:"))
+    assert bronze.read().where("CustomerCardNo = 'gone'").isEmpty()
 
 
 def test_a_backfill_adds_files_to_its_own_dates_only(spark, table):
@@ -119,8 +136,9 @@ def test_a_backfill_adds_files_to_its_own_dates_only(spark, table):
     maintenance.backfill_silver(sold_on(1, 2), table, "first")
     before = set(read_table(spark, table).inputFiles())
     for _ in range(2):
+        spark.sql(f"DROP TABLE {table}")
         maintenance.backfill_silver(sold_on(2, None), table, "late")
-    silver = read_table(spark, table)
+    silver = spark.table(table)
     assert before < set(silver.inputFiles())
     assert len(silver.inputFiles()) == 4
     assert_rows(silver.groupBy(F.unix_date("sale_date")).count(), (1, 1), (2, 2), (None, 1))

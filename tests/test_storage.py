@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.making import frame
-from tillflow.storage import batch_files, catalog, lookup
+from tillflow.storage import batch_files, catalog, folder
 from tillflow.storage.batch import Batch
-from tillflow.storage.catalog import read_table
 from tillflow.storage.folder import Folder
 from tillflow.storage.keyed import KeyedTable, added_to_stored
-from tillflow.storage.lookup import LookupTable
-from tillflow.storage.scratch import Scratch, shared_folder
-from tillflow.storage.tables import DeltaLakeTable, ParquetTable, open_table
+from tillflow.storage.partitioned import PartitionedTable, by_key_range
+from tillflow.storage.reading import read_table, stored_tables
+from tillflow.storage.scratch import Scratch, Workspace, shared_folder
+from tillflow.storage.tables import DeltaLakeTable, ParquetTable, open_table, replace_table
 
 COLUMNS = "k string, n bigint"
 
@@ -32,8 +33,12 @@ def failing(spark):
 
 
 def entries(spark, table) -> list[str]:
-    folder = Path(catalog.default_folder(spark, table).path.removeprefix("file:"))
-    return sorted(entry.name for entry in folder.iterdir())
+    root = Path(catalog.default_folder(spark, table).path.removeprefix("file:"))
+    return sorted(entry.name for entry in root.iterdir() if entry.name != "_description")
+
+
+def keyed(spark, table, columns: str = COLUMNS) -> KeyedTable:
+    return KeyedTable(spark, table, columns, ["k"], by_key_range(spark, "k"))
 
 
 def test_a_batch_is_appended_once_per_writer(spark, table):
@@ -81,13 +86,12 @@ def test_a_replacement_does_not_lose_a_concurrent_append(spark, table, monkeypat
     assert_rows(read_table(spark, table), ("late", 1))
 
 
-def test_only_generations_of_the_same_run_are_removed(spark, table, monkeypatch):
-    monkeypatch.setattr(batch_files, "KEEP_REPLACED_SECONDS", 0)
-    ParquetTable(spark, table, COLUMNS).replace(rows(spark, ("earlier run", 1)))
-    target = ParquetTable(spark, table, COLUMNS)
-    for number in range(3):
-        target.replace(rows(spark, ("this run", number)))
-    assert [int(name.split("-")[1]) for name in entries(spark, table)] == [0, 1, 4]
+def test_only_snapshots_of_the_same_run_are_removed(spark, table, monkeypatch):
+    replace_table(table, rows(spark, ("earlier run", 1)))
+    monkeypatch.setattr(folder, "_own_paths", set())
+    for number in range(4):
+        replace_table(table, rows(spark, ("this run", number)))
+    assert [int(name.split("-")[1]) for name in entries(spark, table)] == [0, 1, 4, 5]
 
 
 def test_a_folder_never_discards_what_it_did_not_make(spark, tmp_path):
@@ -119,8 +123,9 @@ def test_a_wider_schema_adds_columns_without_rewriting(spark, table):
 
 def test_a_foreign_table_is_refused(spark, table):
     rows(spark, ("theirs", 1)).write.saveAsTable(table)
-    with pytest.raises(ValueError, match="another kind of writer"):
-        ParquetTable(spark, table, COLUMNS)
+    for kind in (ParquetTable, keyed):
+        with pytest.raises(ValueError, match="another kind of writer"):
+            kind(spark, table, COLUMNS)
     assert_rows(read_table(spark, table), ("theirs", 1))
 
 
@@ -134,60 +139,90 @@ def test_a_transactional_format_is_written_through_spark(spark, table, monkeypat
     assert_rows(spark.table(table), ("y", 2))
 
 
-@pytest.mark.parametrize("pushed_values", [0, 1000])
-def test_a_large_table_is_read_only_where_the_keys_are(spark, table, monkeypatch, pushed_values):
-    monkeypatch.setattr(lookup, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(lookup, "TARGET_FILE_BYTES", 4000)
-    monkeypatch.setattr(lookup, "MAX_PUSHED_VALUES", pushed_values)
-    target = LookupTable(spark, table, COLUMNS, ["k"])
-    many = spark.range(6000).selectExpr("IF(id % 3 = 0, 'hot', nullif(string(id), '1')) AS k", "id")
-    target.append(many.toDF("k", "n"), Batch("w"))
-    target.compact()
-
-    per_file = target.read().groupBy("_metadata.file_name").count().collect()
-    assert len(per_file) > 6
-    assert max(row["count"] for row in per_file) < 2000
-    wanted = frame(spark, "k string", ("5",), (None,), ("missing",))
-    assert_rows(target.lookup(wanted), ("5", 5), (None, 1))
-    assert target._search(wanted).select("_metadata.file_name").distinct().count() == 2
-    assert_rows(target.lookup(wanted.where("k = 'missing'")))
-
-
-def test_merges_agree_with_a_dictionary_through_compactions(spark, table, monkeypatch):
-    monkeypatch.setattr(lookup, "MIN_BATCHES_TO_COMPACT", 3)
-    monkeypatch.setattr(lookup, "REWRITE_COST_IN_SCANS", 0)
-    target, model, draw = KeyedTable(spark, table, COLUMNS, ["k"]), {}, random.Random(2)
-    for number in range(8):
-        changes = {key: draw.choice([-1, 1]) for key in draw.sample([None, "", *"abcd"], 4)}
-        for _ in range(2):
-            merged = rows(spark, *changes.items()), Batch("w", number), added_to_stored("n")
-            target.merge(*merged, delete_if="stored.n + incoming.n = 0")
-        totals = model | {key: model.get(key, 0) + n for key, n in changes.items()}
-        model = {key: n for key, n in totals.items() if n}
-        assert_rows(target.read(), *model.items())
+def test_untouched_partitions_are_neither_read_nor_rewritten(spark, table):
+    def serial(start: int, end: int):
+        return spark.range(start, end).selectExpr("string(id) AS k", "1L AS n")
+
+    target = keyed(spark, table)
+    target.put(serial(100_000, 150_000), Batch("w", 0))
+    [touched] = target.partitions_of(serial(120_000, 125_000))
+    files = (Path(unquote(urlparse(uri).path)) for uri in target.read().inputFiles())
+    others = [path for path in files if f"_partition={touched}" not in path.parts]
+    assert len(others) == 4
+    for path in others:
+        path.write_text("Damaged on purpose: any attempt to read this file fails.")
+
+    target.merge(serial(120_000, 125_000), Batch("w", 1), added_to_stored("n"))
+    found = target.lookup(serial(122_000, 126_000).select("k"))
+    assert_rows(found.groupBy("n").count(), (2, 3000), (1, 1000))
+    assert all(path.read_text().startswith("Damaged") for path in others)
+
+
+def test_merges_agree_with_a_dictionary(spark, table):
+    target, model, draw = keyed(spark, table), {}, random.Random(2)
+    keys = [None, "", "a0001", "a0002", "b0001", "c0001"]
+    for number in range(4):
+        changes = {key: draw.choice([-1, 1]) for key in draw.sample(keys, 3)}
+        for batch in (Batch("w", number), Batch("w", number), Batch("w", 0)):
+            target.merge(rows(spark, *changes.items()), batch, added_to_stored("n"))
+        model |= {key: model.get(key, 0) + n for key, n in changes.items()}
         assert_rows(read_table(spark, table), *model.items())
-    assert len(entries(spark, catalog.backing_table(table))) > 2
+        assert_rows(spark.table(table), *model.items())
 
 
 def test_all_rows_of_a_key_are_replaced_together(spark, table):
-    target = KeyedTable(spark, table, f"{COLUMNS}, _own int", ["k"])
+    target = keyed(spark, table, f"{COLUMNS}, _own int")
     first = rows(spark, ("a", 1), ("a", 2), ("b", 1), ("c", 1), ("gone", None))
     second = rows(spark, ("a", 3), ("b", None))
     for number, changes in enumerate((first, second)):
-        action = "IF(n IS NULL, 'delete', 'replace')"
-        target.put(changes.withColumn("_own", F.lit(number)), Batch("w", number), action)
+        target.put(changes.withColumn("_own", F.lit(number)), Batch("w", number), "n IS NULL")
     assert_rows(spark.sql(f"SELECT * FROM {table}"), ("a", 3), ("c", 1))
     assert_rows(target.lookup(frame(spark, "k string", ("a",), ("b",))), ("a", 3, 1))
 
 
-def test_revising_writes_only_the_difference(spark, table):
-    target = KeyedTable(spark, table, COLUMNS, ["k"])
-    target.put(rows(spark, ("same", None), ("changed", 1), (None, 1)), Batch("w", 0))
-    after = ("same", None), ("changed", 2), ("new", 1)
+def test_revising_rewrites_only_the_partitions_that_differ(spark, table):
+    target = keyed(spark, table)
+    target.put(rows(spark, ("the same", None), ("changed", 1), (None, 1)), Batch("w", 0))
+    files, after = target.read().inputFiles(), [("the same", None), ("changed", 2), ("new", 1)]
     target.revise(target.read(), rows(spark, *after), Batch("w", 1))
     assert_rows(read_table(spark, table), *after)
-    written = spark.table(catalog.backing_table(table)).where("_write = 2").select("k", "_action")
-    assert_rows(written, ("changed", "replace"), ("new", "insert"), (None, "delete"))
+    assert len(set(files) & set(target.read().inputFiles())) == 1
+
+
+@pytest.mark.parametrize("moves", range(1, 7))
+def test_a_crash_among_the_moves_never_shows_half_a_batch(spark, table, monkeypatch, moves):
+    old, new = ([("a0001", n), ("b0001", n)] for n in (1, 2))
+    target, move, allowed = keyed(spark, table), Folder.move, iter(range(moves))
+    target.put(rows(spark, *old), Batch("w", 0))
+
+    def move_until_the_crash(*arguments):
+        assert next(allowed, None) is not None, "crash"
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="crash"):
+        patch.setattr(folder, "_own_paths", set())
+        patch.setattr(Folder, "move", move_until_the_crash)
+        target.merge(rows(spark, *old), Batch("w", 1), added_to_stored("n"))
+    assert_rows(read_table(spark, table), *(new if moves > 1 else old))
+    keyed(spark, table).merge(rows(spark, *old), Batch("w", 1), added_to_stored("n"))
+    assert_rows(spark.table(table), *new)
+
+
+def test_empty_tables_are_found_with_their_columns(spark, tmp_path, table):
+    spark.sql(f"CREATE DATABASE {table} LOCATION '{tmp_path}'")
+    (tmp_path / "no_table").mkdir()
+    ParquetTable(spark, f"{table}.appended", COLUMNS)
+    PartitionedTable(spark, f"{table}.merged", f"{COLUMNS}, _own int", by_key_range(spark, "k"))
+    found = stored_tables(spark, str(tmp_path))
+    assert list(found) == ["appended", "merged"]
+    assert all(one.columns == ["k", "n"] and one.isEmpty() for one in found.values())
+
+
+def test_a_workspace_is_cleared_at_the_end_of_its_block(spark):
+    before = shared_folder(spark).names()
+    with Workspace(spark) as work:
+        assert_rows(work.store(work.store(rows(spark, ("x", 1)))), ("x", 1))
+    assert shared_folder(spark).names() == before
 
 
 def test_scratch_lies_in_the_shared_folder_and_keeps_only_the_latest_state(spark):

@@ -54,12 +54,6 @@ def households(invoices: DataFrame) -> DataFrame:
     )
 
 
-def idle_cards(invoices: DataFrame, since: date) -> DataFrame:
-    """The cards that have not been seen from the day ``since`` on."""
-    seen = invoices.where(has_card()).groupBy(CARD).agg(F.expr("max(ingested_at) AS last_seen"))
-    return seen.where(F.col("last_seen") < _midnight(since))
-
-
 def segments(invoices: DataFrame, today: date, count: int = 5) -> DataFrame:
     """Group cards by how often, how much and how recently they buy, with k-means."""
     cards = materialize(

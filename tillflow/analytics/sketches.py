@@ -94,7 +94,7 @@ def start_frequent_words(
     spark = files.sparkSession
     columns = "words string, count bigint, slack bigint, total_words bigint"
     summary = ParquetTable(spark, table, columns)
-    refuse_second_run(spark, checkpoint, table, has_rows=summary.version > 0)
+    refuse_second_run(spark, checkpoint, table, has_rows=not summary.is_new)
 
     def store(words: DataFrame, batch: Batch) -> None:
         kept = summary.read()

@@ -47,6 +47,11 @@ def sale_date(column: str = "CreatedTime") -> Column:
     return utc_date(till_time(column))
 
 
+def date_micros(date: str) -> str:
+    """SQL for the epoch microseconds at which a UTC date begins."""
+    return f"unix_date({date}) * {DAY_MICROS}"
+
+
 def week_start(date: Column) -> Column:
     """The Monday of the week that holds ``date``."""
     return F.date_sub(date, F.weekday(date))

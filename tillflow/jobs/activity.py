@@ -12,8 +12,9 @@ from tillflow.operators.joins import key_of, matching
 from tillflow.operators.sequences import slice_hot_keys, with_previous
 from tillflow.operators.spells import merge_spells
 from tillflow.storage.batch import Batch
-from tillflow.storage.keyed import KeyedTable
-from tillflow.storage.lookup import LookupTable
+from tillflow.storage.description import Partitioning
+from tillflow.storage.keyed import KeyedTable, SightingTable
+from tillflow.storage.partitioned import HIDDEN_PARTITION, SUMMARY_PERIODS, by_time
 from tillflow.storage.scratch import cached, measured
 from tillflow.streaming.sinks import for_each_batch, refuse_second_run
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
@@ -28,14 +29,23 @@ def _keep_spells(
     events: DataFrame,
     keys: Sequence[str],
     gap: int,
+    unit_micros: int,
     sums: Sequence[str],
     table: str,
     checkpoint: str,
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Merge each micro-batch with the stored spells in its reach, writing those that change."""
-    spells = KeyedTable(events.sparkSession, table, events.schema, [*keys, "started"])
-    refuse_second_run(events.sparkSession, checkpoint, table, has_rows=spells.version > 0)
+    """Merge each micro-batch with the stored spells in its reach, and put those that change.
+
+    A spell's partition is named after the periods in which it starts and ends. So the names tell
+    which partitions reach to a new event, however long a spell or late the event is.
+    """
+    spark = events.sparkSession
+    ends = ("started", "ended")
+    first, last = (by_time(spark, f"{end} * {unit_micros}", SUMMARY_PERIODS).sql for end in ends)
+    by_span = Partitioning(HIDDEN_PARTITION, f"concat({first}, '_', {last})")
+    spells = KeyedTable(spark, table, events.schema, [*keys, *ends], by_span)
+    refuse_second_run(spark, checkpoint, table, has_rows=not spells.is_new)
     in_reach = (key_of(keys) == F.col("reach_key")) & F.expr("ended >= first AND started <= last")
 
     def store(rows: DataFrame, batch: Batch) -> None:
@@ -43,12 +53,24 @@ def _keep_spells(
             F.expr(f"min(started) - {gap} AS first"), F.expr(f"max(ended) + {gap} AS last")
         )
         with cached(rows), measured(reach):
-            before = spells.read().join(reach, in_reach, "semi")
+            widened = rows.selectExpr(f"started - {gap} AS started", f"ended + {gap} AS ended")
+            near = _overlapping(spells.partitions(), spells.partitions_of(widened))
+            before = spells.read_partitions(near).join(reach, in_reach, "semi")
             spells.revise(before, merge_spells(rows.unionByName(before), keys, gap, sums), batch)
 
     return for_each_batch(events, store, checkpoint, trigger)
 
 
+def _overlapping(spans: list[str], others: list[str]) -> list[str]:
+    """Those of ``spans``, each written ``first_last``, that overlap any of the ``others``."""
+
+    def overlaps(span: str, other: str) -> bool:
+        first, last, other_first, other_last = map(int, f"{span}_{other}".split("_"))
+        return first <= other_last and other_first <= last
+
+    return [span for span in spans if any(overlaps(span, other) for other in others)]
+
+
 def start_till_sessions(
     invoices: DataFrame,
     table: str,
@@ -73,7 +95,7 @@ def start_till_sessions(
         )
     )
     till, sums = ["StoreID", "PosID"], ["invoices", "revenue"]
-    return _keep_spells(sales, till, idle_ms, sums, table, checkpoint, trigger)
+    return _keep_spells(sales, till, idle_ms, 1000, sums, table, checkpoint, trigger)
 
 
 def start_store_activity(
@@ -90,7 +112,7 @@ def start_store_activity(
     signs = messages.selectExpr(
         "string(key) AS key", "unix_micros(timestamp) AS started", "unix_micros(timestamp) AS ended"
     )
-    return _keep_spells(signs, ["key"], silence_micros, [], table, checkpoint, trigger)
+    return _keep_spells(signs, ["key"], silence_micros, 1, [], table, checkpoint, trigger)
 
 
 def store_silences(spells: DataFrame, silence_micros: int = HOUR_MICROS) -> DataFrame:
@@ -130,8 +152,10 @@ def start_card_hop_alerts(
         .dropna(subset=["StoreID", "_stretch"])
         .select(*place, *order, "StoreID")
     )
-    alerts = KeyedTable(spark, table, _ALERT_COLUMNS, [*place, "row_id"])
-    known = LookupTable(spark, f"{table}_uses", uses.schema, place)
+    time = f"_stretch * {within_ms * 1000}"
+    sparse = by_time(spark, time, SUMMARY_PERIODS)
+    alerts = KeyedTable(spark, table, _ALERT_COLUMNS, [*place, "row_id"], sparse)
+    known = SightingTable(spark, f"{table}_uses", uses.schema, by_time(spark, time))
 
     def places(rows: DataFrame, first: int, last: int) -> DataFrame:
         stretches = f"explode(sequence(_stretch + {first}, _stretch + {last})) AS _stretch"

@@ -8,10 +8,10 @@ from tillflow.functions.times import HOUR_MICROS, slot
 from tillflow.operators.invoices import numbered_file_invoices
 from tillflow.operators.joins import key_of, matching, salted_left_join
 from tillflow.operators.messages import numbered_topic_invoices
-from tillflow.schemas import invoice_fields
+from tillflow.schemas import FILE_ARRIVAL, MESSAGE_ARRIVAL, invoice_fields
 from tillflow.storage.batch import Batch
-from tillflow.storage.keyed import KeyedTable
-from tillflow.storage.lookup import LookupTable
+from tillflow.storage.keyed import KeyedTable, SightingTable
+from tillflow.storage.partitioned import by_time
 from tillflow.storage.scratch import measured
 from tillflow.streaming.sinks import for_each_batch
 from tillflow.streaming.trigger import EVERY_20_SECONDS, Trigger
@@ -44,24 +44,30 @@ def start_file_confirmation(
     number, place = invoice_fields("InvoiceNumber"), ["stretch", "InvoiceNumber"]
     sent, landed = F.unix_micros("timestamp"), F.unix_micros("landed_at")
     landed_in = slot(landed, within_micros)
-    from_topic = numbered_topic_invoices(messages, number).withColumn(
-        "stretch", slot(sent, within_micros)
-    )
-    from_files = numbered_file_invoices(lines, number).withColumn(
-        "stretch", F.explode(F.array(landed_in - 1, landed_in))
-    )
     in_time = (key_of(place) == F.col("filed")) & (landed - sent).between(0, within_micros)
-    sightings = from_topic.unionByName(from_files, allowMissingColumns=True)
-    matches = KeyedTable(spark, table, _MATCH_COLUMNS, ["partition", "offset"])
-    known = LookupTable(spark, f"{table}_sightings", sightings.schema, place)
+    both = messages.unionByName(lines, allowMissingColumns=True)
+
+    def sightings_in(rows: DataFrame) -> DataFrame:
+        from_topic = numbered_topic_invoices(rows.where("offset IS NOT NULL"), number)
+        from_files = numbered_file_invoices(rows.where("offset IS NULL"), number)
+        return from_topic.withColumn("stretch", slot(sent, within_micros)).unionByName(
+            from_files.withColumn("stretch", F.explode(F.array(landed_in - 1, landed_in))),
+            allowMissingColumns=True,
+        )
+
+    by_sending = by_time(spark, "unix_micros(timestamp)")
+    matches = KeyedTable(spark, table, _MATCH_COLUMNS, MESSAGE_ARRIVAL, by_sending)
+    by_stretch = by_time(spark, f"stretch * {within_micros}")
+    known = SightingTable(spark, f"{table}_sightings", sightings_in(both).schema, by_stretch)
 
     def messages_in(rows: DataFrame) -> DataFrame:
-        return rows.where("offset IS NOT NULL").selectExpr(*from_topic.columns)
+        return rows.where("offset IS NOT NULL").selectExpr(*place, *MESSAGE_ARRIVAL)
 
     def lines_in(rows: DataFrame) -> DataFrame:
-        return rows.where("offset IS NULL").selectExpr(*from_files.columns)
+        return rows.where("offset IS NULL").selectExpr(*place, *FILE_ARRIVAL)
 
-    def store(rows: DataFrame, batch: Batch) -> None:
+    def store(arrived: DataFrame, batch: Batch) -> None:
+        rows = sightings_in(arrived)
         with known.around(rows, rows.select(place), rows.columns) as nearby:
             new, earlier = nearby.where("is_new"), nearby.where("NOT is_new")
             reopened = matching(messages_in(earlier), lines_in(new).select(place))
@@ -72,4 +78,4 @@ def start_file_confirmation(
             # The sightings are written last, so a retry finds the same ones to be new.
             known.append_new(nearby, batch)
 
-    return for_each_batch(sightings, store, checkpoint, trigger)
+    return for_each_batch(both, store, checkpoint, trigger)

@@ -15,8 +15,8 @@ from tillflow.operators.ranking import last_per_key
 from tillflow.operators.sequences import collapse_runs, slice_hot_keys
 from tillflow.schemas import FILE_ARRIVAL, INVOICE_FIELDS, MESSAGE_ARRIVAL
 from tillflow.storage.batch import Batch
-from tillflow.storage.keyed import INSERT_OR_REPLACE, KeyedTable, added_to_stored
-from tillflow.storage.lookup import LookupTable
+from tillflow.storage.keyed import KeyedTable, added_to_stored
+from tillflow.storage.partitioned import PartitionedTable, by_key_range
 from tillflow.storage.scratch import cached, measured
 from tillflow.streaming.sinks import for_each_batch, refuse_second_run
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
@@ -35,14 +35,15 @@ def start_current_invoices(
     messages: DataFrame, table: str, checkpoint: str, trigger: Trigger = EVERY_10_SECONDS
 ) -> StreamingQuery:
     """Keep one row per invoice number: its last message whole, and the number of ``deliveries``."""
+    spark = messages.sparkSession
     invoices = numbered_topic_invoices(messages).selectExpr(
         *INVOICE_FIELDS,
         "timestamp AS updated_at",
         "1L AS deliveries",
         f"struct({', '.join(MESSAGE_ARRIVAL)}) AS _arrival",
     )
-    current = KeyedTable(messages.sparkSession, table, invoices.schema, NUMBER)
-    refuse_second_run(messages.sparkSession, checkpoint, table, has_rows=current.version > 0)
+    current = KeyedTable(spark, table, invoices.schema, NUMBER, by_key_range(spark, *NUMBER))
+    refuse_second_run(spark, checkpoint, table, has_rows=not current.is_new)
     later_wins = {
         name: f"IF(incoming._arrival > stored._arrival, incoming.{name}, stored.{name})"
         for name in invoices.columns
@@ -64,25 +65,27 @@ def start_corrected_silver(
     ``<table>_arrivals`` remembers when each number's newest version came.
     """
     spark = lines.sparkSession
-    invoices = numbered_file_invoices(lines).select(
-        *INVOICE_FIELDS, key_of(FILE_ARRIVAL).alias("arrival")
-    )
-    columns = flatten(invoices).selectExpr("*", "0 AS line_pos").schema
-    silver = KeyedTable(spark, table, columns, NUMBER)
-    last_seen = invoices.select(*NUMBER, "arrival").schema
-    arrivals = KeyedTable(spark, f"{table}_arrivals", last_seen, NUMBER)
+    by_number = by_key_range(spark, *NUMBER)
+
+    def arrived(rows: DataFrame) -> DataFrame:
+        arrival = key_of(FILE_ARRIVAL).alias("arrival")
+        return numbered_file_invoices(rows).select(*INVOICE_FIELDS, arrival)
+
+    columns = flatten(arrived(lines)).selectExpr("*", "0 AS line_pos").schema
+    silver = KeyedTable(spark, table, columns, NUMBER, by_number)
+    last_seen = arrived(lines).select(*NUMBER, "arrival").schema
+    arrivals = KeyedTable(spark, f"{table}_arrivals", last_seen, NUMBER, by_number)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         with (
-            arrivals.beside(last_per_key(rows, NUMBER, ["arrival"])) as pairs,
-            cached(pairs.where(IS_NEWER).select("incoming.*", "is_new")) as newer,
+            arrivals.beside(last_per_key(arrived(rows), NUMBER, ["arrival"])) as pairs,
+            cached(pairs.where(IS_NEWER).select("incoming.*")) as newer,
         ):
-            items = number_line_items(newer, ["is_new"], keep_empty=True)
-            silver.put(items, batch, f"IF(line_pos = 0, 'delete', {INSERT_OR_REPLACE})")
+            silver.put(number_line_items(newer, keep_empty=True), batch, delete_if="line_pos = 0")
             # The arrivals are written last, so a retry finds the same invoices to be newer.
-            arrivals.put(newer, batch, INSERT_OR_REPLACE)
+            arrivals.put(newer, batch)
 
-    return for_each_batch(invoices, store, checkpoint, trigger)
+    return for_each_batch(lines, store, checkpoint, trigger)
 
 
 def start_version_history(
@@ -91,9 +94,9 @@ def start_version_history(
     """Keep a row per version of each invoice, with the period in which it was the current one.
 
     A version is a run of consecutive messages with equal content. A straggler can split a run, so
-    ``<table>_deliveries`` keeps a digest of every message, in time order. A micro-batch derives a
-    number's versions anew only from the time of its oldest new message on, however long the past
-    of that number is, and writes those that changed.
+    ``<table>_deliveries`` keeps a digest of every message. A micro-batch derives a number's
+    versions anew only from the time of its oldest new message on, however long the past of that
+    number is, and puts those that changed.
     """
     spark = messages.sparkSession
     sightings = (
@@ -101,29 +104,18 @@ def start_version_history(
         .withColumns({"_digest": content_digest(*INVOICE_FIELDS), "line_count": line_count()})
         .select(*NUMBER, *MESSAGE_ARRIVAL, *_VERSION_CONTENT)
     )
-    history = KeyedTable(spark, table, _HISTORY_COLUMNS, [*NUMBER, "version_no"])
-    deliveries = LookupTable(spark, f"{table}_deliveries", sightings.schema, ["timestamp"])
+    by_number = by_key_range(spark, *NUMBER)
+    history = KeyedTable(spark, table, _HISTORY_COLUMNS, [*NUMBER, "version_no"], by_number)
+    deliveries = PartitionedTable(spark, f"{table}_deliveries", sightings.schema, by_number)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            if deliveries.version == 0:
-                history.put(_versions(rows), batch)
-                deliveries.append(rows, batch)
-            else:
-                carry_on(rows, batch)
-
-    def carry_on(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.groupBy(NUMBER).agg(F.expr("min(timestamp) AS since"))) as starts:
-            micros = starts.selectExpr("nvl(unix_micros(min(since)), 0)").first()[0]
-            oldest = f"timestamp_micros({micros})"
-            stored = deliveries.read().where(f"timestamp >= {oldest}")
-            tail = stored.join(starts, NUMBER).where("timestamp >= since").drop("since")
-            reopened = (
-                history.lookup(starts.select(NUMBER))
-                .where(f"valid_to IS NULL OR valid_to >= {oldest}")
-                .join(starts, NUMBER)
-                .where("valid_to IS NULL OR valid_to >= since")
-            )
+        starts = rows.groupBy(NUMBER).agg(F.expr("min(timestamp) AS since"))
+        with cached(rows), cached(starts):
+            touched = history.partitions_of(starts)
+            stored = deliveries.read_partitions(touched).join(starts, NUMBER)
+            tail = stored.where("timestamp >= since").drop("since")
+            versions = history.read_partitions(touched).join(starts, NUMBER)
+            reopened = versions.where("valid_to IS NULL OR valid_to >= since")
             with measured(tail), measured(reopened):
                 new = not_matching(rows, tail.select("partition", "offset"))
                 history.revise(reopened, _continued_versions(reopened, tail, new), batch)

@@ -11,20 +11,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.invoices import content_digest, has_card, total
-from tillflow.functions.times import sale_date, till_time
+from tillflow.functions.times import date_micros, sale_date, till_time
 from tillflow.operators.joins import matching, not_matching
 from tillflow.operators.messages import topic_invoices
 from tillflow.operators.ranking import first_per_key, last_per_key, top_per_group
 from tillflow.schemas import BRONZE_ARRIVAL, INVOICE_FIELDS, invoice_fields
 from tillflow.storage.batch import Batch
-from tillflow.storage.keyed import INSERT_OR_REPLACE, KeyedTable, added_to_stored
-from tillflow.storage.lookup import LookupTable
+from tillflow.storage.description import Partitioning
+from tillflow.storage.keyed import KeyedTable, added_to_stored
+from tillflow.storage.partitioned import (
+    HIDDEN_PARTITION,
+    SUMMARY_PERIODS,
+    PartitionedTable,
+    by_key_range,
+    by_time,
+)
 from tillflow.storage.scratch import cached, measured
 from tillflow.streaming.sinks import (
     append_to_table,
     for_each_batch,
     put_changed_groups,
-    replace_each_batch,
+    refuse_second_run,
 )
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
@@ -40,8 +47,7 @@ TAX_TOTALS = {
     "total_amount": "TotalAmount",
 }
 
-# Amounts that may be taken back are added as decimals, since doubles would leave errors behind.
-MONEY = "decimal(37, 12)"
+STORE_PARTITIONS = 16
 
 
 def start_customer_totals(
@@ -54,14 +60,14 @@ def start_customer_totals(
     """Keep each loyalty card's running spend, starting from the bronze ``history``.
 
     Every invoice number is booked once, from its first occurrence, and kept in ``<table>_booked``.
-    The history is loaded on the first start only, and a micro-batch writes only the cards that it
+    The history is loaded on the first start only, and a micro-batch merges only the cards that it
     changes. If a message turns out to precede the booked one, the cards of both are summed anew.
     """
     spark = messages.sparkSession
     past = _occurrences(history, "0", "ingested_at", "0", "row_id")
     live = topic_invoices(messages, invoice_fields(*BOOKED_FIELDS))
-    totals = KeyedTable(spark, table, _per_card(past).schema, CARD)
-    booked = KeyedTable(spark, f"{table}_booked", past.schema, NUMBER)
+    totals = KeyedTable(spark, table, _per_card(past).schema, CARD, by_key_range(spark, *CARD))
+    booked = KeyedTable(spark, f"{table}_booked", past.schema, NUMBER, by_key_range(spark, *NUMBER))
     update = added_to_stored("invoices", "total_spend") | {
         "first_created": "least(stored.first_created, incoming.first_created)",
         "last_created": "greatest(stored.last_created, incoming.last_created)",
@@ -76,14 +82,14 @@ def start_customer_totals(
             booked.beside(first_per_key(rows, NUMBER, ["arrival"])) as pairs,
             cached(pairs.where(is_earlier).selectExpr("incoming.*", "is_new", old_card)) as firsts,
         ):
-            if booked.version == 0 or firsts.where("NOT is_new").isEmpty():
+            if booked.is_new or firsts.where("NOT is_new").isEmpty():
                 totals.merge(_per_card(firsts), batch, update)
             else:
                 cards = firsts.select(CARD).union(firsts.select("old_card"))
                 others = not_matching(matching(booked.read(), cards), firsts.select(NUMBER))
                 anew = _per_card(others.union(firsts.select(others.columns)))
                 totals.revise(totals.lookup(cards), anew, batch)
-            booked.put(firsts, batch, INSERT_OR_REPLACE)
+            booked.put(firsts, batch)
 
     book(past, Batch("history"))
     arrivals = _occurrences(live, "1", "timestamp", "partition", "offset")
@@ -120,7 +126,7 @@ def start_store_windows(
     """Keep each store's invoices and revenue per window of till time.
 
     A late invoice revises the window it belongs to. Redeliveries of the same content count once:
-    ``<table>_booked`` has a digest of every invoice, and is searched only on a micro-batch's dates.
+    ``<table>_booked`` has a digest of every invoice, and is read only on a micro-batch's dates.
     """
     spark = messages.sparkSession
     window, figures = ["StoreID", "window_start", "window_end"], ["invoices", "revenue"]
@@ -139,8 +145,10 @@ def start_store_windows(
             "nvl(TotalAmount, 0) AS revenue",
         )
     )
-    totals = KeyedTable(spark, table, invoices.drop(*identity).schema, window)
-    booked = LookupTable(spark, f"{table}_booked", invoices.select(*identity).schema, [*identity])
+    by_window = by_time(spark, "unix_micros(window_start)", SUMMARY_PERIODS)
+    totals = KeyedTable(spark, table, invoices.drop(*identity).schema, window, by_window)
+    by_day = by_time(spark, date_micros("sale_date"))
+    booked = PartitionedTable(spark, f"{table}_booked", invoices.select(*identity).schema, by_day)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         with measured(rows.distinct()) as offered:
@@ -157,13 +165,12 @@ def start_daily_store_taxes(
 ) -> StreamingQuery:
     """Keep each store's takings and taxes per sale date, counting only each number's newest row.
 
-    ``<table>_counted`` holds what each invoice has added. A correction takes exactly that back,
-    also from another day or store, and a group that is left without invoices disappears. The
-    totals are of type ``MONEY``; what does not fit it, such as NaN, is no amount and adds nothing.
+    ``<table>_counted`` knows each number's newest arrival and its date, and ``<table>_amounts``
+    holds its amounts under that date. A micro-batch sums anew the groups that its invoices join or
+    leave, so a correction leaves no rounding error behind, and an emptied group disappears.
     """
     spark = invoices.sparkSession
     group, figures = ["StoreID", "sale_date"], ["invoices", *TAX_TOTALS]
-    amounts = (f"nvl(try_cast({sent} AS {MONEY}), 0) AS {n}" for n, sent in TAX_TOTALS.items())
     entries = (
         invoices.where("InvoiceNumber IS NOT NULL")
         .withColumn("sale_date", sale_date())
@@ -172,24 +179,30 @@ def start_daily_store_taxes(
             f"struct({', '.join(BRONZE_ARRIVAL)}) AS arrival",
             *group,
             "1L AS invoices",
-            *amounts,
+            *(f"nvl({sent}, 0) AS {name}" for name, sent in TAX_TOTALS.items()),
         )
     )
-    gold = KeyedTable(spark, table, entries.select(*group, *figures).schema, group)
-    counted = KeyedTable(spark, f"{table}_counted", entries.schema, NUMBER)
-    taken_back = [*(f"stored.{name}" for name in group), *(f"-stored.{name}" for name in figures)]
-    emptied = "stored.invoices + incoming.invoices = 0"
+
+    def keyed(suffix: str, columns: list[str], keys: list[str], by: Partitioning) -> KeyedTable:
+        return KeyedTable(spark, table + suffix, entries.select(columns).schema, keys, by)
+
+    day = date_micros("sale_date")
+    gold = keyed("", [*group, *figures], group, by_time(spark, day, SUMMARY_PERIODS))
+    amounts = keyed("_amounts", [*NUMBER, *group, *figures], [*NUMBER, *group], by_time(spark, day))
+    counted = keyed("_counted", [*NUMBER, "arrival", *group], NUMBER, by_key_range(spark, *NUMBER))
 
     def store(rows: DataFrame, batch: Batch) -> None:
         with (
             counted.beside(last_per_key(rows, NUMBER, ["arrival"])) as pairs,
             measured(pairs.where("is_new OR incoming.arrival > stored.arrival")) as newer,
         ):
-            gains = newer.select("incoming.*", "is_new")
-            losses = newer.where("NOT is_new").selectExpr(*taken_back)
-            net = gains.select(*group, *figures).union(losses).groupBy(group).agg(*_sums(figures))
-            gold.merge(net, batch, added_to_stored(*figures), delete_if=emptied)
-            counted.put(gains, batch, INSERT_OR_REPLACE)
+            gains, losses = newer.select("incoming.*"), newer.where("NOT is_new").select("stored.*")
+            changes = gains.unionByName(losses, allowMissingColumns=True)
+            amounts.put(changes, batch, delete_if="invoices IS NULL")
+            touched = changes.select(group)
+            members = amounts.lookup(touched).unionByName(touched, allowMissingColumns=True)
+            gold.put(members.groupBy(group).agg(*_sums(figures)), batch, "invoices IS NULL")
+            counted.put(gains, batch)
 
     return for_each_batch(entries, store, checkpoint, trigger)
 
@@ -214,7 +227,10 @@ def start_payment_windows(
             "count AS invoices",
         )
     )
-    return put_changed_groups(counts, table, ["window_start", "PaymentMethod"], checkpoint, trigger)
+    spark = messages.sparkSession
+    by_window = by_time(spark, "unix_micros(window_start)", SUMMARY_PERIODS)
+    target = KeyedTable(spark, table, counts.schema, ["window_start", "PaymentMethod"], by_window)
+    return put_changed_groups(counts, target, checkpoint, trigger)
 
 
 def payment_shares(windows: DataFrame) -> DataFrame:
@@ -253,22 +269,31 @@ def start_top_items(
 ) -> StreamingQuery:
     """Keep each store's best-selling items by units in ``table``.
 
-    Refunds can bring any item back onto the list, so the state holds every store's every item.
+    Refunds can bring any item back onto the list, so ``<table>_sales`` holds every store's every
+    item. A micro-batch replaces the rankings of only those stores that it has sales for.
     """
+    spark = invoices.sparkSession
+    store_item, figures = ["StoreID", "ItemCode"], ["units", "revenue"]
     needed = ("ItemCode", "ItemQty", "TotalValue")
     sales = (
         invoices.select("StoreID", *(f"InvoiceLineItems.{name}" for name in needed))
         .select("StoreID", F.inline(F.arrays_zip(*needed)))
         .where("StoreID IS NOT NULL AND ItemCode IS NOT NULL")
-        .groupBy("StoreID", "ItemCode")
-        .agg(total("ItemQty").alias("units"), total("TotalValue").alias("revenue"))
+        .selectExpr(*store_item, "nvl(ItemQty, 0) AS units", "nvl(TotalValue, 0) AS revenue")
     )
+    by_store = Partitioning(HIDDEN_PARTITION, f"pmod(hash(StoreID), {STORE_PARTITIONS})")
+    totals = KeyedTable(spark, f"{table}_sales", sales.schema, store_item, by_store)
+    columns = sales.selectExpr("StoreID", "0 AS rank", "ItemCode", *figures).schema
+    ranking = KeyedTable(spark, table, columns, ["StoreID"], by_store)
+    refuse_second_run(spark, checkpoint, table, has_rows=not totals.is_new)
 
-    def best(rows: DataFrame) -> DataFrame:
-        ranked = top_per_group(rows, ["StoreID"], [F.desc("units"), "ItemCode"], top)
-        return ranked.select("StoreID", "rank", "ItemCode", "units", "revenue")
+    def store(rows: DataFrame, batch: Batch) -> None:
+        added = rows.groupBy(store_item).agg(*_sums(figures))
+        totals.merge(added, batch, added_to_stored(*figures))
+        changed = totals.lookup(rows.select("StoreID"))
+        ranking.put(top_per_group(changed, ["StoreID"], [F.desc("units"), "ItemCode"], top), batch)
 
-    return replace_each_batch(sales, best, table, checkpoint, trigger)
+    return for_each_batch(sales, store, checkpoint, trigger)
 
 
 def _sums(columns: Sequence[str]) -> list[Column]:

@@ -1,43 +1,24 @@
-"""Housekeeping on stored tables: repairing, backfilling, compacting and erasing.
-
-The tables with date partitions rely on the catalog to remember where each partition lies.
-"""
-
-import math
-from collections import Counter
-from collections.abc import Sequence
-from functools import reduce
-from itertools import batched
-from typing import NamedTuple
-from urllib.parse import unquote
+"""Housekeeping on stored tables: repairing, backfilling, compacting and erasing."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from tillflow.functions.invoices import has_card
 from tillflow.functions.times import sale_date, utc_date
 from tillflow.operators.invoices import flatten
 from tillflow.operators.ranking import last_per_key
-from tillflow.session import default_settings
-from tillflow.storage import catalog
 from tillflow.storage.batch import Batch
-from tillflow.storage.folder import Folder
-from tillflow.storage.lookup import TARGET_FILE_BYTES
-from tillflow.storage.scratch import measured, write_files
+from tillflow.storage.partitioned import PartitionedTable, by_column
+from tillflow.storage.reading import read_table
+from tillflow.storage.scratch import Workspace, measured
 from tillflow.storage.tables import replace_table
 from tillflow.streaming.sinks import for_each_batch
 from tillflow.streaming.trigger import EVERY_20_SECONDS, Trigger
 
-DATES_PER_REWRITE = 100
+TARGET_FILE_BYTES = 128 << 20
 PERSONAL_ADDRESS_FIELDS = ("AddressLine", "ContactNumber")
 
-# The branches of a union keep tasks of their own, and share their generated code.
-_ONE_BRANCH_PER_DATE = {
-    "spark.sql.unionOutputPartitioning": "false",
-    "spark.sql.codegen.useIdInClassName": "false",
-}
-
 
 def remove_repeats(spark: SparkSession, table: str) -> None:
     """Rewrite an appended message table to hold the newest row of each key and value.
@@ -45,7 +26,7 @@ def remove_repeats(spark: SparkSession, table: str) -> None:
     ``copies`` tells how many rows each one stands for, also over several repairs. The old content
     stays readable until the rewrite has succeeded.
     """
-    rows = catalog.read_table(spark, table)
+    rows = read_table(spark, table)
     copies = F.expr("sum(nvl(copies, 1))" if "copies" in rows.columns else "count(*)")
     repaired = last_per_key(rows, ["key", "value"], ["timestamp", "topic"], copies=copies)
     replace_table(table, repaired)
@@ -54,25 +35,12 @@ def remove_repeats(spark: SparkSession, table: str) -> None:
 def backfill_silver(invoices: DataFrame, table: str, load: str) -> None:
     """Add the line items of ``invoices`` to a silver table that is partitioned by ``sale_date``.
 
-    ``load`` names this delivery and is a partition column too. Only the dates of the new rows get
-    files, no stored file is touched, and running a load again under its name changes nothing.
+    ``load`` names this delivery, also in a column. Only the dates of the new rows get files, no
+    stored file is touched, and running a load again under its name changes nothing.
     """
-    if not load.replace("-", "").replace("_", "").isalnum():
-        raise ValueError(f"a load is named with letters, digits, - and _, unlike {load!r}")
-    spark = invoices.sparkSession
-    lines = flatten(invoices).withColumn("sale_date", sale_date())
-    columns = lines.selectExpr("*", "'' AS load").schema
-    folder = _partitioned_table(spark, table, columns, "load, sale_date")
-    if not folder.exists(f"load={load}"):
-        # Rebalancing gathers a small date into one file and splits a large one over many tasks.
-        by_date = lines.hint("rebalance", "sale_date")
-        with folder.draft() as draft:
-            write_files(by_date, folder / draft, partitionBy="sale_date")
-            folder.move(draft, f"load={load}")
-    dates = (name.removeprefix("sale_date=") for name in folder.names(f"load={load}"))
-    partitions = " ".join(f"PARTITION (load = '{load}', sale_date = '{date}')" for date in dates)
-    if partitions:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+    lines = flatten(invoices).withColumns({"load": F.lit(load), "sale_date": sale_date()})
+    silver = PartitionedTable(invoices.sparkSession, table, lines.schema, by_column("sale_date"))
+    silver.append(lines, Batch(load))
 
 
 def start_dated_bronze(
@@ -80,24 +48,11 @@ def start_dated_bronze(
 ) -> StreamingQuery:
     """Append bronze rows to a table partitioned by ``ingest_date``, the date of ``ingested_at``.
 
-    Every micro-batch leaves files of its own, which ``compact_dates`` joins. Only the first
-    micro-batch after a start can be a retry, so only its rows are looked up by ``row_id``.
+    Every micro-batch leaves files of its own, which ``compact_dates`` joins.
     """
-    spark = invoices.sparkSession
     dated = invoices.withColumn("ingest_date", utc_date("ingested_at"))
-    _partitioned_table(spark, table, dated.schema, "ingest_date")
-    may_be_retry = True
-
-    def store(rows: DataFrame, _: Batch) -> None:
-        nonlocal may_be_retry
-        if may_be_retry:
-            dates = [row.ingest_date for row in rows.select("ingest_date").distinct().collect()]
-            stored = catalog.read_table(spark, table).where(F.col("ingest_date").isin(dates))
-            rows = rows.join(stored.select("row_id"), "row_id", "anti").select(rows.columns)
-        rows.write.insertInto(table)
-        may_be_retry = False
-
-    return for_each_batch(dated, store, checkpoint, trigger)
+    bronze = PartitionedTable(invoices.sparkSession, table, dated.schema, by_column("ingest_date"))
+    return for_each_batch(dated, bronze.append, checkpoint, trigger)
 
 
 def compact_dates(
@@ -105,27 +60,39 @@ def compact_dates(
 ) -> list[str]:
     """Rewrite the ``ingest_date`` partitions that have more files than their size calls for.
 
-    Every task joins small files of one date into a large one, so nothing is shuffled. The folders
-    that fell out of use are returned, to be removed once no reader needs them.
+    One scan and one write serve all of these dates, which are returned. The ingest may go on
+    meanwhile: only the files that were read are replaced.
     """
-    rows = catalog.read_table(spark, table)
-    needed = {date: math.ceil(date.folder.size() / file_bytes) for date in _dates_of(rows)}
-    fragmented = [date for date, files in needed.items() if files < date.files]
-    unused = []
-    for dates in batched(fragmented, DATES_PER_REWRITE):
-        joined = (rows.where(date.condition).coalesce(needed[date]) for date in dates)
-        with default_settings(spark, _ONE_BRANCH_PER_DATE):
-            unused += _replace_dates(table, dates, reduce(DataFrame.union, joined))
-    return unused
+    bronze = PartitionedTable.existing(spark, table)
+    files = bronze.read().select("ingest_date", "_metadata.file_path", "_metadata.file_size")
+    fragmented = (
+        files.distinct()
+        .groupBy("ingest_date")
+        .agg(F.expr(f"ceil(sum(file_size) / {file_bytes}) AS needed"), F.expr("count(*) AS files"))
+        .where("needed < files")
+    )
+
+    def one_task_per_file(rows: DataFrame) -> DataFrame:
+        needs = dates.selectExpr("ingest_date AS day", "needed")
+        sized = rows.join(needs, F.expr("ingest_date <=> day"))
+        return sized.repartition("ingest_date", F.expr("pmod(hash(row_id), needed)"))
+
+    with Workspace(spark) as work:
+        dates = work.store(fragmented)
+        if chosen := bronze.partitions_of(dates):
+            bronze.rewrite(chosen, one_task_per_file, rebalance=False)
+    return chosen
 
 
 def erase_cards(cards: DataFrame, table: str) -> list[str]:
     """Null the card number, street and contact number on the invoices of each ``CustomerCardNo``.
 
-    The sales themselves stay. Only the ``ingest_date`` partitions that hold one of the cards are
-    rewritten. The erasure is complete once the returned folders, now out of use, are removed.
+    The sales themselves stay, and null or empty cards match nothing. Only the ``ingest_date``
+    partitions that hold one of the cards are rewritten. Their old files are removed if this process
+    wrote them. Those of earlier runs are set aside in the returned folders, and the erasure is
+    complete only once the caller has removed these.
     """
-    rows = catalog.read_table(cards.sparkSession, table)
+    bronze = PartitionedTable.existing(cards.sparkSession, table)
     is_erased = F.expr("CustomerCardNo = erased")
 
     def unless_erased(field: str) -> Column:
@@ -136,65 +103,12 @@ def erase_cards(cards: DataFrame, table: str) -> list[str]:
         address = address.withField(name, unless_erased(f"DeliveryAddress.{name}"))
     nulled = {"CustomerCardNo": unless_erased("CustomerCardNo"), "DeliveryAddress": address}
 
-    with measured(cards.selectExpr("CustomerCardNo AS erased").distinct()) as erased:
-        found = rows.join(erased, is_erased, "semi").select("ingest_date").distinct().collect()
-        days = {row.ingest_date.isoformat() for row in found}
-        if not days:
-            return []
-        dates = [date for date in _dates_of(rows) if date.text in days]
-        affected = rows.where(F.col("ingest_date").isin(days)).join(erased, is_erased, "left")
-        unused = _replace_dates(table, dates, affected.withColumns(nulled).drop("erased"))
-    if len(unused) < len(dates):
-        raise RuntimeError(f"{table} grew meanwhile, so erase again; out of use so far: {unused}")
-    return unused
-
-
-class _Date(NamedTuple):
-    """The folder of one date partition, and how many files were found in it."""
+    wanted = cards.where(has_card()).selectExpr("CustomerCardNo AS erased").distinct()
 
-    folder: Folder
-    files: int
+    def erased(rows: DataFrame) -> DataFrame:
+        return rows.join(wanted, is_erased, "left").withColumns(nulled)
 
-    @property
-    def text(self) -> str:
-        return self.folder.path.rpartition("=")[2]
-
-    @property
-    def condition(self) -> str:
-        return f"ingest_date = '{self.text}'"
-
-
-def _dates_of(rows: DataFrame) -> list[_Date]:
-    found = Counter(unquote(path).rpartition("/")[0] for path in rows.inputFiles())
-    return [_Date(Folder(rows.sparkSession, path), files) for path, files in sorted(found.items())]
-
-
-def _replace_dates(table: str, dates: Sequence[_Date], rows: DataFrame) -> list[str]:
-    """Make ``rows`` the content of these dates, and return the folders that they had before.
-
-    The rows go to new folders, and only then is the catalog pointed at them, so a failure leaves
-    every date readable. A date that got new files meanwhile is left as it is, for the next run.
-    """
-    spark = rows.sparkSession
-    root = catalog.table_folder(spark, table)
-    output = root / root.fresh_name("rewritten-")
-    write_files(rows, output, partitionBy="ingest_date")
-    replaced = []
-    for date in dates:
-        if len(date.folder.names()) == date.files:
-            catalog.set_location(spark, table, f"{output}/ingest_date={date.text}", date.condition)
-            replaced.append(date.folder.path)
-    return replaced
-
-
-def _partitioned_table(spark: SparkSession, table: str, schema: StructType, by: str) -> Folder:
-    """Create a Parquet table with partitions if it is missing, and return its folder."""
-    if not spark.catalog.tableExists(table):
-        folder = catalog.default_folder(spark, table)
-        if not folder.is_empty():
-            raise ValueError(f"{folder.path} holds files, but the catalog has lost table {table}")
-        spark.sql(
-            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet"
-            f" PARTITIONED BY ({by}) LOCATION {catalog.sql_text(folder.make())}"
-        )
-    return catalog.table_folder(spark, table)
+    with measured(wanted):
+        if dates := bronze.partitions_of(bronze.read().join(wanted, is_erased, "semi")):
+            bronze.rewrite(dates, erased)
+    return bronze.set_aside()

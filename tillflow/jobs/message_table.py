@@ -4,6 +4,7 @@ Two messages are the same when their keys and decoded values are equal field by
 nulls there, so a message without a key is not stored anew on every delivery.
 """
 
+import time
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -12,26 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.invoices import content_digest
-from tillflow.functions.times import sale_date
+from tillflow.functions.times import date_micros, sale_date
 from tillflow.operators.invoices import flatten
-from tillflow.operators.joins import key_of, not_matching
+from tillflow.operators.joins import not_matching
 from tillflow.operators.messages import BRONZE_MESSAGE_COLUMNS
 from tillflow.operators.ranking import last_per_key
 from tillflow.schemas import INVOICE
 from tillflow.storage.batch import Batch
 from tillflow.storage.catalog import create_if_missing
-from tillflow.storage.keyed import KeyedTable
-from tillflow.storage.scratch import measured
+from tillflow.storage.partitioned import PartitionedTable, by_time
+from tillflow.storage.scratch import cached
 from tillflow.storage.tables import ParquetTable
 
-# Equal messages have the same sale date, so a merge searches only the dates of its micro-batch.
+# Equal messages have the same sale date, so a merge touches only the dates of its micro-batch.
 _IDENTITY = ["_sale_date", "_digest"]
 
-# Beside the message and its identity: the table version that added the row, and whether its time
-# comes from a merge.
+# Beside the message and its identity: when the row was added, and whether its time is a merge's.
 _STORED_COLUMNS = f"""
     key string, value {INVOICE.simpleString()}, topic string, timestamp timestamp,
-    _sale_date date, _digest binary, _added_in bigint, _merged boolean
+    _sale_date date, _digest binary, _added_at bigint, _merged boolean
 """
 
 
@@ -57,55 +57,51 @@ class MessageTable:
         self._spark, self.name = spark, name
 
     @cached_property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self._spark, self.name, _STORED_COLUMNS, _IDENTITY)
+    def _table(self) -> PartitionedTable:
+        by_day = by_time(self._spark, date_micros("_sale_date"))
+        return PartitionedTable(self._spark, self.name, _STORED_COLUMNS, by_day)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*BRONZE_MESSAGE_COLUMNS)
 
     def load_history(self, messages: DataFrame) -> None:
         """Take over the rows of an appended table, repeats included. A second call adds nothing."""
-        rows = self._as_new(_identified(messages), merged=False)
-        self._table.put(rows, Batch("history"), "'insert'")
+        self._table.append(_as_new(_identified(messages), merged=False), Batch("history"))
 
     def merge(self, messages: DataFrame, batch: Batch) -> None:
         """Insert unseen messages, and give all stored copies of the others their topic and time.
 
         The first merge to match a row sets its time, even to an earlier one. From then on the time
-        only rises, so the outcome does not depend on how messages are split into batches, and a
-        replay writes nothing. Stored values are never read: they equal those of the messages.
+        only rises, so the outcome does not depend on how messages are split into batches.
         """
-        table, incoming = self._table, newest_copies(messages)
-        if table.has(batch) or table.version == 0:
-            table.put(self._as_new(incoming, merged=True), batch)
+        if self._table.has(batch):
             return
-        identity = key_of(_IDENTITY)
-        with measured(incoming):
-            found = table.lookup(incoming.select(_IDENTITY)).withColumn("held", identity)
-            held = found.selectExpr("held", "timestamp AS held_at", "_added_in", "_merged")
-            # Unlike one outer join, these two let Spark split a message with many stored copies.
-            with measured(held):
-                updated = (
-                    incoming.join(held, identity == F.col("held"))
-                    .where("NOT _merged OR timestamp > held_at")
-                    .selectExpr(*incoming.columns, "_added_in", "true AS _merged")
-                    .withColumn("action", F.lit("replace"))
-                )
-                unseen = not_matching(incoming, held.select("held.*"))
-                inserted = self._as_new(unseen, merged=True).withColumn("action", F.lit("insert"))
-                table.put(updated.unionByName(inserted), batch, "action")
+        incoming = newest_copies(messages)
+        sent = incoming.selectExpr("_digest", "struct(topic, timestamp) AS sent")
+        wins = "sent IS NOT NULL AND (NOT _merged OR sent.timestamp > timestamp)"
+        updates = {c: F.expr(f"IF({wins}, sent.{c}, {c})") for c in ("topic", "timestamp")}
+        updates["_merged"] = F.expr("_merged OR sent IS NOT NULL")
+
+        def merged(stored: DataFrame) -> DataFrame:
+            updated = stored.join(sent, "_digest", "left").withColumns(updates).drop("sent")
+            unseen = not_matching(incoming, stored.select("_digest"))
+            return updated.unionByName(_as_new(unseen, merged=True))
+
+        with cached(incoming):
+            self._table.rewrite(self._table.partitions_of(incoming), merged, batch)
 
     def refresh_silver(self, silver_table: str) -> None:
         """Append the line items of the rows added since the last refresh to a silver table."""
-        version, rows = self._table.version, self._table.read()
+        rows = self._table.read()
         silver = ParquetTable(self._spark, silver_table, flatten(rows.select("value.*")).schema)
         done = silver.last_batches().get(self.name, Batch(self.name)).number
-        added = rows.where(f"_added_in > {done} AND _added_in <= {version}")
-        silver.append(flatten(added.select("value.*")), Batch(self.name, version))
+        added = rows.where(f"_added_at > {done}")
+        if newest := added.select(F.max("_added_at")).first()[0]:
+            silver.append(flatten(added.select("value.*")), Batch(self.name, newest))
+
 
-    def _as_new(self, rows: DataFrame, merged: bool) -> DataFrame:
-        version = self._table.version + 1
-        return rows.selectExpr("*", f"{version}L AS _added_in", f"{merged} AS _merged")
+def _as_new(rows: DataFrame, merged: bool) -> DataFrame:
+    return rows.selectExpr("*", f"{time.time_ns()}L AS _added_at", f"{merged} AS _merged")
 
 
 @dataclass(frozen=True)

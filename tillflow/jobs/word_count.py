@@ -1,22 +1,24 @@
 """Word counts over text files: in one batch, as a stream, and by increments."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.times import utc_date
 from tillflow.operators.words import count_words, count_words_by_date, rank_words, rising_words
 from tillflow.sources.files import Landing
 from tillflow.storage.batch import Batch
+from tillflow.storage.description import Partitioning
 from tillflow.storage.keyed import KeyedTable, added_to_stored
-from tillflow.storage.scratch import cached
+from tillflow.storage.partitioned import HIDDEN_PARTITION, PartitionedTable, by_column
+from tillflow.storage.scratch import cached, measured
 from tillflow.storage.tables import open_table, replace_table
 from tillflow.streaming.sinks import for_each_batch, refuse_second_run, replace_each_batch
 from tillflow.streaming.trigger import WITHOUT_PAUSE, Trigger
 
 WORD_COUNT_TABLE = "word_count_table"
 
+_BY_INITIAL = Partitioning(HIDDEN_PARTITION, "ascii(words)")
+
 _CHANGE_COLUMNS = "landed_date date, words string, added bigint, count bigint"
 _DAILY_COLUMNS = "landed_date date, words string, count bigint"
 _RANKING_COLUMNS = "landed_date date, rank int, words string, count bigint, previous_count bigint"
@@ -50,16 +52,15 @@ def start_incremental_word_count(
     checkpoint: str,
     trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:
-    """Keep a word count table current by writing only the words of each micro-batch.
+    """Keep a word count table current by merging only the words of each micro-batch.
 
-    This suits a vocabulary too large to rewrite every time. ``files`` has ``landed_at`` and
-    ``file_text``. ``log_table`` gets a row per date and word of each micro-batch, with the
-    occurrences ``added`` and the ``count`` reached.
+    ``files`` has ``landed_at`` and ``file_text``. ``log_table`` gets a row per date and word of
+    each micro-batch, with the occurrences ``added`` and the ``count`` reached.
     """
     spark = files.sparkSession
-    counts = KeyedTable(spark, table, "words string, count bigint", ["words"])
+    counts = KeyedTable(spark, table, "words string, count bigint", ["words"], _BY_INITIAL)
     log = open_table(spark, log_table, _CHANGE_COLUMNS)
-    refuse_second_run(spark, checkpoint, table, has_rows=counts.version > 0)
+    refuse_second_run(spark, checkpoint, table, has_rows=not counts.is_new)
     by_date = "OVER (PARTITION BY incoming.words ORDER BY landed_date)"
 
     def store(rows: DataFrame, batch: Batch) -> None:
@@ -88,19 +89,19 @@ def start_trending_words(
     dates that it has words for, and the days after them.
     """
     spark = files.sparkSession
-    daily = KeyedTable(spark, f"{table}_daily", _DAILY_COLUMNS, ["landed_date", "words"])
-    ranking = KeyedTable(spark, table, _RANKING_COLUMNS, ["landed_date", "rank"])
-    refuse_second_run(spark, checkpoint, table, has_rows=daily.version > 0)
+    by_date = by_column("landed_date")
+    daily = KeyedTable(spark, f"{table}_daily", _DAILY_COLUMNS, ["landed_date", "words"], by_date)
+    ranking = PartitionedTable(spark, table, _RANKING_COLUMNS, by_date)
+    refuse_second_run(spark, checkpoint, table, has_rows=not daily.is_new)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(count_words_by_date(rows)) as added:
-            dates = [row.landed_date for row in added.select("landed_date").distinct().collect()]
-            daily.merge(added, batch, added_to_stored("count"))
-        affected, needed = (
-            F.col("landed_date").isin({date + timedelta(days) for date in dates for days in shifts})
-            for shifts in ((0, 1), (-1, 0, 1))
-        )
-        ranked = rising_words(daily.read().where(needed), top).where(affected)
-        ranking.revise(ranking.read().where(affected), ranked, batch)
+        daily.merge(count_words_by_date(rows), batch, added_to_stored("count"))
+        with measured(rows.select(utc_date("landed_at").alias("day")).distinct()) as days:
+            affected, needed = (
+                days.selectExpr(f"explode(array({dates})) AS landed_date")
+                for dates in ("day, day + 1", "day - 1, day, day + 1")
+            )
+            ranked = rising_words(daily.lookup(needed), top).join(affected, "landed_date", "semi")
+            ranking.rewrite(ranking.partitions_of(affected), lambda _: ranked, batch)
 
     return for_each_batch(files.select("landed_at", "file_text"), store, checkpoint, trigger)

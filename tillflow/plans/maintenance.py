@@ -1,13 +1,9 @@
 """Housekeeping on copies of the recorded tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.analytics.customers import idle_cards
 from tillflow.functions.invoices import line_count, total
-from tillflow.functions.times import utc_date
 from tillflow.jobs.invoice_files import BRONZE_TABLE, SILVER_TABLE
 from tillflow.jobs.maintenance import (
     backfill_silver,
@@ -27,14 +23,6 @@ from tillflow.streaming.trigger import DRAIN
 
 APPENDS_BEFORE_COMPACTION = 4
 
-# Four weeks before the recorded bronze table ends.
-CARDS_KEPT_SINCE = date(2025, 2, 3)
-
-
-def _day_by_day(invoices: DataFrame) -> DataFrame:
-    """Bronze rows such that a task holds few ingest dates, as it does in a live feed."""
-    return invoices.withColumn("day", utc_date("ingested_at")).hint("rebalance", "day").drop("day")
-
 
 def bronze_messages_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the bronze message table after its repeats were removed."""
@@ -53,7 +41,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark) as replay:
         table = replay.table(BRONZE_TABLE)
         replay.play_in_turns(
-            _day_by_day(Recording(spark, data_dir).bronze_invoices()),
+            Recording(spark, data_dir).bronze_invoices(),
             F.pmod("row_id", F.lit(APPENDS_BEFORE_COMPACTION)),
             lambda rows, trigger: start_dated_bronze(rows, table, replay.checkpoint(), trigger),
         )
@@ -75,13 +63,12 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_card_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze rows after the personal data of all cards idle for four weeks was erased."""
-    invoices = _day_by_day(Recording(spark, data_dir, streaming=True).bronze_invoices())
-    idle = idle_cards(Recording(spark, data_dir).bronze_invoices(), CARDS_KEPT_SINCE)
+    """The bronze rows after the personal data of all customers who asked for it was erased."""
+    invoices = Recording(spark, data_dir, streaming=True).bronze_invoices()
     with Replay(spark) as replay:
         table = replay.table(BRONZE_TABLE)
         replay.finish(start_dated_bronze(invoices, table, replay.checkpoint(), DRAIN))
-        erase_cards(idle, table)
+        erase_cards(Recording(spark, data_dir).erasure_requests(), table)
         shown = ("row_id", "InvoiceNumber", "TotalAmount", "CustomerCardNo", "DeliveryAddress.*")
         return replay.read(BRONZE_TABLE).select(*shown)
 

@@ -15,13 +15,13 @@ FROM {STORED_MESSAGES}
 QUALIFY row_number() OVER (PARTITION BY key, invoice ORDER BY "timestamp" DESC, topic DESC) = 1
 """
 
-INVOICES_WITHOUT_IDLE_CARDS = f"""
-SELECT row_id, InvoiceNumber, TotalAmount, if(idle, NULL, CustomerCardNo) AS CustomerCardNo,
-       if(idle, NULL, AddressLine) AS AddressLine, City, State, PinCode,
-       if(idle, NULL, ContactNumber) AS ContactNumber
+INVOICES_AFTER_ERASURE = f"""
+SELECT row_id, InvoiceNumber, TotalAmount, if(asked, NULL, CustomerCardNo) AS CustomerCardNo,
+       if(asked, NULL, AddressLine) AS AddressLine, City, State, PinCode,
+       if(asked, NULL, ContactNumber) AS ContactNumber
 FROM (SELECT *, DeliveryAddress.*,
-             CustomerCardNo != '' AND max(ingested_at) OVER (PARTITION BY CustomerCardNo)
-                                      < TIMESTAMPTZ '2025-02-03 00:00:00+00' AS idle
+             CustomerCardNo != ''
+             AND CustomerCardNo IN (SELECT r.customercardno FROM erasure_requests r) AS asked
       FROM {BRONZE})
 """
 

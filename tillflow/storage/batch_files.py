@@ -1,8 +1,5 @@
 """A folder of Parquet files that takes a whole batch or nothing, and the same batch only once."""
 
-import time
-from collections import deque
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,49 +8,48 @@ from tillflow.storage.batch import Batch
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import write_files
 
-# How long replaced files stay for the readers that are still at work on them.
-KEEP_REPLACED_SECONDS = 900
-
-GENERATION = "generation-"
-_BASE = "base"
+SNAPSHOT = "snapshot-"
+_BASE, _EARLIER = "base", "_earlier"
 
 
 class BatchFiles:
     """Ordinary Spark outputs, each written out of sight and then published by one rename.
 
-        generation-000000000002/base/                       what ``replace`` wrote
-        generation-000000000002/batch-<writer>-<number>/    what one ``append`` wrote
+        snapshot-000000000002/base/                       what ``replace`` wrote
+        snapshot-000000000002/batch-<writer>-<number>/    what one ``append`` wrote
 
-    Only the newest generation counts.
+    Only the newest snapshot counts. Of those that this process wrote, the one before it is kept for
+    the readers that are still at work.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark, self.schema = spark, as_struct(schema).toNullable()
         self._folder = Folder(spark, path)
-        self._replaced: deque[tuple[float, str]] = deque()
+
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing was written yet."""
+        return self._folder.is_empty(self._snapshot())
 
     def read(self) -> DataFrame:
-        """The rows stored so far. Later writes do not change the returned frame."""
-        generation = self._generation()
+        """The rows stored so far. The next write does not change the returned frame."""
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        rows = reader.parquet(self._folder.make(generation))
+        rows = reader.parquet(self._folder.make(self._snapshot()))
         # A frame that is known to be empty lets the optimizer drop the joins with it.
-        return rows.limit(0) if self._folder.is_empty(generation) else rows
+        return rows.limit(0) if self.is_new else rows
 
     def has(self, batch: Batch) -> bool:
         """Whether ``batch`` was stored."""
-        return self._folder.exists(f"{self._generation()}/{batch.label}")
+        snapshot = self._snapshot()
+        earlier = map(Batch.from_label, self._folder.names(f"{snapshot}/{_EARLIER}"))
+        was_replaced = any(last.writer == batch.writer and last >= batch for last in earlier)
+        return was_replaced or self._folder.exists(f"{snapshot}/{batch.label}")
 
     def last_batches(self) -> dict[str, Batch]:
         """The newest stored batch of every writer."""
-        batches = sorted(map(Batch.from_label, self._batch_folders()))
-        return {batch.writer: batch for batch in batches}
-
-    @property
-    def version(self) -> int:
-        """A number that rises with every write, and is 0 before the first."""
-        generation = self._generation()
-        return (_number(generation) << 32) + len(self._folder.names(generation))
+        snapshot = self._snapshot()
+        labels = {*self._folder.names(snapshot), *self._folder.names(f"{snapshot}/{_EARLIER}")}
+        return {batch.writer: batch for batch in sorted(map(Batch.from_label, labels - {_BASE}))}
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add ``rows``, unless ``batch`` was stored before."""
@@ -61,9 +57,9 @@ class BatchFiles:
             return
         with self._folder.draft() as draft:
             write_files(rows, self._folder / draft)
-            generation = self._generation()
-            self._folder.make(generation)
-            self._folder.move(draft, f"{generation}/{batch.label}")
+            snapshot = self._snapshot()
+            self._folder.make(snapshot)
+            self._folder.move(draft, f"{snapshot}/{batch.label}")
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Swap the whole content for ``rows``, unless ``batch`` was stored before.
@@ -72,40 +68,23 @@ class BatchFiles:
         """
         if batch and self.has(batch):
             return
-        old, version = self._generation(), self.version
-        new = f"{GENERATION}{_number(old) + 1:012d}"
+        new, outdated, stored = self._snapshot(+1), self._snapshot(-1), self.last_batches()
         with self._folder.draft() as draft:
             write_files(rows, self._folder / f"{draft}/{_BASE}")
             # Each writer's last batch lives on as an empty folder, so that a retry is recognised.
-            for last in (self.last_batches() | ({batch.writer: batch} if batch else {})).values():
-                self._folder.make(f"{draft}/{last.label}")
-            if self.version != version:
+            for last in (stored | ({batch.writer: batch} if batch else {})).values():
+                self._folder.make(f"{draft}/{_EARLIER}/{last.label}")
+            if self.last_batches() != stored:
                 raise RuntimeError(f"{self._folder.path} was written to during its replacement")
             self._folder.move(draft, new)
         self._announce(self._folder / new)
-        self._retire(old)
+        if self._folder.owns(outdated):
+            self._folder.discard(outdated)
 
     def _announce(self, path: str) -> None:
-        """Tell readers about a new generation. Those of a plain folder find it by themselves."""
-
-    def _generation(self) -> str:
-        found = [name for name in self._folder.names() if name.startswith(GENERATION)]
-        return max(found, default=f"{GENERATION}{0:012d}")
-
-    def _batch_folders(self) -> list[str]:
-        return [name for name in self._folder.names(self._generation()) if name != _BASE]
-
-    def _bytes(self, only_base: bool = False) -> int:
-        return self._folder.size(f"{self._generation()}/{_BASE if only_base else ''}")
-
-    def _retire(self, generation: str) -> None:
-        """Remove the generations that this object wrote, some time after it replaced them."""
-        now = time.monotonic()
-        if self._folder.owns(generation):
-            self._replaced.append((now, generation))
-        while self._replaced and now - self._replaced[0][0] >= KEEP_REPLACED_SECONDS:
-            self._folder.discard(self._replaced.popleft()[1])
-
+        """Tell readers about a new snapshot. Those of a plain folder find it by themselves."""
 
-def _number(generation: str) -> int:
-    return int(generation.removeprefix(GENERATION))
+    def _snapshot(self, ahead: int = 0) -> str:
+        found = [name for name in self._folder.names() if name.startswith(SNAPSHOT)]
+        newest = int(found[-1].removeprefix(SNAPSHOT)) if found else 0
+        return f"{SNAPSHOT}{newest + ahead:012d}"

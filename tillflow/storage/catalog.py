@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillflow.storage.folder import Folder
@@ -31,24 +31,11 @@ def table_folder(spark: SparkSession, table: str) -> Folder:
     return Folder(spark, {row[0]: row[1] for row in details}["Location"])
 
 
-def set_location(spark: SparkSession, table: str, path: str, partition: str = "") -> None:
-    """Point a table, or a ``partition`` such as ``day = '2025-01-06'``, at another folder."""
-    target = f"{table} PARTITION ({partition})" if partition else table
-    spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_text(path)}")
+def set_location(spark: SparkSession, table: str, path: str) -> None:
+    """Point a table at another folder."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(path)}")
 
 
 def sql_text(text: str) -> str:
     """A SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def backing_table(view: str) -> str:
-    """The name of the table behind the view of a ``KeyedTable``."""
-    return f"{view}_rows"
-
-
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """A table with everything committed so far. Spark alone would reuse its last file listing."""
-    backing = backing_table(table)
-    spark.catalog.refreshTable(backing if spark.catalog.tableExists(backing) else table)
-    return spark.table(table)

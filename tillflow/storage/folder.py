@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The paths that this process made. Nothing else is ever removed.
+_own_paths: set[str] = set()
+
 
 class Folder:
     """A folder whose entries are addressed by names relative to it."""
@@ -15,7 +18,6 @@ class Folder:
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._own_names: set[str] = set()
         self.path: str = self._fs.makeQualified(root).toString()
 
     def __truediv__(self, name: str) -> str:
@@ -28,11 +30,6 @@ class Folder:
         """An entry's address with characters such as spaces escaped."""
         return self._at(name).toUri().toString()
 
-    @property
-    def is_local(self) -> bool:
-        """Whether the folder is reached through the operating system's own file system."""
-        return self.path.startswith("file:")
-
     def holds(self, other: "Folder") -> bool:
         """Whether ``other`` is this folder or lies below it."""
         return f"{other.path}/".startswith(f"{self.path}/")
@@ -50,23 +47,12 @@ class Folder:
         if not self.exists(name):
             return []
         found = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
-        return sorted(entry for entry in found if not entry.startswith(("_", ".")))
+        return sorted(entry for entry in found if not _is_hidden(entry))
 
     def is_empty(self, name: str = "") -> bool:
         """Whether a folder is missing or has no entry at all."""
         return not self.exists(name) or not self._fs.listStatusIterator(self._at(name)).hasNext()
 
-    def size(self, name: str = "") -> int:
-        """The bytes of all files below a folder, 0 if it is missing."""
-        return self._fs.getContentSummary(self._at(name)).getLength() if self.exists(name) else 0
-
-    def modified(self, name: str) -> int:
-        """When a file was last modified, in epoch milliseconds."""
-        return self._fs.getFileStatus(self._at(name)).getModificationTime()
-
-    def set_modified(self, name: str, millis: int) -> None:
-        self._fs.setTimes(self._at(name), millis, -1)
-
     def move(self, source: str, target: str) -> None:
         """Rename an entry. An existing target means that another writer got there first."""
         if self.exists(target):
@@ -74,8 +60,8 @@ class Folder:
         if not self._fs.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {self / source} to {self / target}")
         if self.owns(source):
-            self._own_names.remove(source)
-            self._own_names.add(target)
+            _own_paths.discard(self / source)
+            _own_paths.add(self / target)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -110,18 +96,18 @@ class Folder:
     def fresh_name(self, prefix: str) -> str:
         """A name that nobody else uses. Only such names can be given to ``discard``."""
         name = f"{prefix}{uuid.uuid4().hex}"
-        self._own_names.add(name)
+        _own_paths.add(self / name)
         return name
 
     def owns(self, name: str) -> bool:
-        """Whether an entry was made under a name from this object's ``fresh_name``."""
-        return name in self._own_names
+        """Whether this process made an entry, or the folder that holds it, under a fresh name."""
+        return not _own_paths.isdisjoint((self / name, (self / name).rpartition("/")[0]))
 
     def discard(self, name: str) -> None:
         """Remove an entry that was made under a name from ``fresh_name``."""
         self._fs.delete(self._own(name), True)
         self._fs.cancelDeleteOnExit(self._at(name))
-        self._own_names.remove(name)
+        _own_paths.discard(self / name)
 
     def discard_at_exit(self, name: str) -> None:
         """Have such an entry removed when the application ends."""
@@ -131,3 +117,7 @@ class Folder:
         if not self.owns(name):
             raise ValueError(f"{self / name} was not made by this run and is left alone")
         return self._at(name)
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or name.startswith("_") and "=" not in name

@@ -1,8 +1,7 @@
 """Upserts and deletes on plain Parquet, where Spark has no ``MERGE INTO``.
 
-A micro-batch appends only the rows that it inserts, replaces or deletes, so what it writes follows
-its own size and not the table's. The table's name is a view that hides outdated rows with an
-anti-join, and compaction drops them for good. A table has one writer at a time.
+A key tells its partition. A micro-batch reads the partitions of its keys, joins them with its rows
+and writes them back; all other partitions stay as they are. A table has one writer at a time.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -10,144 +9,107 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillflow.operators.joins import key_of
-from tillflow.schemas import as_struct
+from tillflow.operators.joins import key_of, not_matching
 from tillflow.storage.batch import Batch
-from tillflow.storage.catalog import backing_table
-from tillflow.storage.lookup import LookupTable
-from tillflow.storage.scratch import measured
-
-# The action for the rows that come out of ``KeyedTable.beside``.
-INSERT_OR_REPLACE = "IF(is_new, 'insert', 'replace')"
-
-_CURRENT_ROWS = """
-    CREATE OR REPLACE VIEW {view} AS
-    SELECT {columns}
-    FROM {rows} LEFT ANTI JOIN (
-        SELECT struct({keys}) AS _key, max(_write) AS _last_write
-        FROM {rows} WHERE _action != 'insert' GROUP BY {keys})
-      ON struct({keys}) = _key AND _write < _last_write
-    WHERE _action != 'delete'
-"""
-
+from tillflow.storage.description import Partitioning
+from tillflow.storage.partitioned import PartitionedTable
+from tillflow.storage.scratch import cached, measured
 
-class KeyedTable:
-    """A table whose rows are changed by ``keys``, in which nulls equal nulls.
 
-    Columns that start with an underscore are the writer's own; the view leaves them out.
-    """
+class KeyedTable(PartitionedTable):
+    """A table whose rows are changed by ``keys``, in which nulls equal nulls."""
 
     def __init__(
-        self, spark: SparkSession, name: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        partitioning: Partitioning,
     ):
-        fields = as_struct(schema).fields
-        self.name, self.keys, self.columns = name, list(keys), [field.name for field in fields]
-        self._typed = [_as_declared(field) for field in fields]
-        stored = StructType(list(fields)).add("_write", "long").add("_action", "string")
-        self._rows = LookupTable(spark, backing_table(name), stored, keys, self._settled)
-        shown = ", ".join(f"`{column}`" for column in self.columns if not column.startswith("_"))
-        names = {"view": name, "rows": self._rows.name, "keys": ", ".join(f"`{k}`" for k in keys)}
-        spark.sql(_CURRENT_ROWS.format(columns=shown, **names))
-
-    @property
-    def version(self) -> int:
-        """A number that rises with every write. It is 0 for a table that was never written."""
-        return self._rows.version
-
-    def has(self, batch: Batch) -> bool:
-        """Whether ``batch`` was stored."""
-        return self._rows.has(batch)
-
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
-        return self._current(self._rows.read()).drop("_write", "_action")
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, which has some of the keys."""
-        return self._current(self._rows.lookup(wanted)).drop("_write", "_action")
+        super().__init__(spark, name, schema, partitioning)
+        self.keys, self.columns = list(keys), self.schema.names
 
     @contextmanager
     def beside(self, rows: DataFrame) -> Iterator[DataFrame]:
         """``rows`` as ``incoming``, each with the ``stored`` row of its key unless ``is_new``."""
+        with cached(rows):
+            yield self._paired(rows, self.lookup(rows.select(self.keys)))
 
-        def paired(stored: DataFrame) -> DataFrame:
-            same_key = F.expr(" AND ".join(f"incoming.`{k}` <=> stored.`{k}`" for k in self.keys))
-            marked = stored.selectExpr("*", "true AS _found").alias("stored")
-            pairs = rows.alias("incoming").join(marked, same_key, "left")
-            return pairs.selectExpr("*", "_found IS NULL AS is_new")
+    def put(self, rows: DataFrame, batch: Batch, delete_if: str = "false") -> None:
+        """Replace all stored rows of the keys of ``rows``, unless ``batch`` was stored before.
 
-        if self._rows.is_small:
-            yield paired(self.read())
-        else:
-            with measured(rows):
-                yield paired(self.lookup(rows.select(*self.keys)))
+        A key may have several rows. One that meets the SQL ``delete_if`` is not stored itself.
+        """
+        if self.has(batch):
+            return
+        with cached(rows.select(*self.columns, F.expr(delete_if).alias("_deleted"))) as changes:
+            keys, new = changes.select(self.keys), changes.where("NOT _deleted").drop("_deleted")
+            touched = self.partitions_of(changes)
+            self.rewrite(touched, lambda stored: not_matching(stored, keys).union(new), batch)
 
-    def put(self, rows: DataFrame, batch: Batch, action: str = "'replace'") -> None:
-        """Store ``rows``, unless ``batch`` was stored before. A key may have several rows.
+    def merge(self, rows: DataFrame, batch: Batch, update: Mapping[str, str]) -> None:
+        """Insert the rows whose key is new, and update the stored row of the others.
 
-        ``action`` is SQL that says per row what happens to the stored rows of its key: they make
-        way for it (``replace``), they are removed (``delete``), or there are none (``insert``).
-        """
-        version = self.version
-        if version == 0:
-            action = f"IF({action} = 'delete', 'delete', 'insert')"
-        changes = rows.selectExpr(*self._typed, f"{version + 1}L AS _write", f"{action} AS _action")
-        self._rows.append(changes, batch)
-
-    def merge(
-        self, rows: DataFrame, batch: Batch, update: Mapping[str, str], delete_if: str = "false"
-    ) -> None:
-        """Insert the rows whose key is new, and update or delete the stored row of the others.
-
-        ``update`` gives columns, and ``delete_if`` a condition, as SQL over the rows ``stored`` and
-        ``incoming``. Other columns are taken from ``incoming``. Each side has one row per key.
+        ``update`` gives columns as SQL over the rows ``stored`` and ``incoming``. Other columns are
+        taken from ``incoming``. Each side has one row per key.
         """
         if self.has(batch):
             return
         columns = [
-            f"IF(is_new, incoming.`{name}`, {update[name]}) AS `{name}`"
+            f"IF(is_new, incoming.`{name}`, {update[name]})"
             if name in update
             else f"incoming.`{name}`"
             for name in self.columns
         ]
-        action = f"CASE WHEN is_new THEN 'insert' WHEN {delete_if} THEN 'delete' ELSE 'replace' END"
-        with self.beside(rows) as pairs:
-            self.put(pairs.selectExpr(*columns, f"{action} AS _outcome"), batch, "_outcome")
+
+        def merged(stored: DataFrame) -> DataFrame:
+            others = not_matching(stored, rows.select(self.keys))
+            return others.union(self._paired(rows, stored).selectExpr(*columns))
+
+        with cached(rows):
+            self.rewrite(self.partitions_of(rows), merged, batch)
 
     def revise(self, before: DataFrame, after: DataFrame, batch: Batch) -> None:
-        """Turn the stored rows ``before`` into ``after``, writing only the keys that differ."""
+        """Turn the stored rows ``before`` into ``after``, touching only the keys that differ."""
         key, row = key_of(self.keys).alias("_key"), key_of(self.columns)
         changed = (
             after.select(key, row.alias("_after"))
             .join(before.select(key, row.alias("_before")), "_key", "full")
             .where("NOT _after <=> _before")
-            .selectExpr("coalesce(_after, _before) AS _row", "_before", "_after")
+            .selectExpr("coalesce(_after, _before) AS _row", "_after IS NULL AS _gone")
         )
-        action = "IF(_before IS NULL, 'insert', IF(_after IS NULL, 'delete', 'replace'))"
-        self.put(changed.selectExpr("_row.*", "_before", "_after"), batch, action)
+        self.put(changed.select("_row.*", "_gone"), batch, delete_if="_gone")
 
-    def compact(self) -> None:
-        """Drop outdated rows now, so that reading needs no anti-join. Writes do so when it pays."""
-        self._rows.compact()
+    def _paired(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        same_key = F.expr(" AND ".join(f"incoming.`{k}` <=> stored.`{k}`" for k in self.keys))
+        marked = stored.selectExpr("*", "true AS _found").alias("stored")
+        pairs = rows.alias("incoming").join(marked, same_key, "left")
+        return pairs.selectExpr("*", "_found IS NULL AS is_new")
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        if self.version > 1:
-            changed = rows.where("_action != 'insert'").groupBy(key_of(self.keys).alias("_key"))
-            outdated = (key_of(self.keys) == F.col("_key")) & F.expr("_write < _last_write")
-            rows = rows.join(changed.agg(F.expr("max(_write) AS _last_write")), outdated, "anti")
-        return rows.where("_action != 'delete'")
 
-    def _settled(self, rows: DataFrame) -> DataFrame:
-        return self._current(rows).withColumn("_action", F.lit("insert"))
+class SightingTable(PartitionedTable):
+    """The events that a job has seen, for the jobs in which a late event revises its neighbours."""
 
+    @contextmanager
+    def around(
+        self, rows: DataFrame, wanted: DataFrame, identity: Sequence[str]
+    ) -> Iterator[DataFrame]:
+        """The stored rows that ``lookup`` finds, and ``rows`` unless their ``identity`` is there.
 
-def _as_declared(field: StructField) -> str:
-    """SQL for a column in its declared type, which arithmetic on numbers may have widened."""
-    name = f"`{field.name}`"
-    is_number = isinstance(field.dataType, NumericType)
-    return f"CAST({name} AS {field.dataType.simpleString()}) AS {name}" if is_number else name
+        ``is_new`` marks the latter. So a feed that is played again brings nothing new.
+        """
+        with measured(rows):
+            marked = rows.selectExpr("*", "true AS is_new")
+            stored = self.lookup(wanted).selectExpr("*", "false AS is_new")
+            with measured(not_matching(marked, stored[identity]).unionByName(stored)) as both:
+                yield both
+
+    def append_new(self, rows: DataFrame, batch: Batch) -> None:
+        """Add the new rows among those that came out of ``around``."""
+        self.append(rows.where("is_new"), batch)
 
 
 def added_to_stored(*columns: str) -> dict[str, str]:

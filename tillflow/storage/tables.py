@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 from tillflow.schemas import as_struct
 from tillflow.storage import catalog
 from tillflow.storage.batch import Batch
-from tillflow.storage.batch_files import GENERATION, BatchFiles
+from tillflow.storage.batch_files import SNAPSHOT, BatchFiles
+from tillflow.storage.description import Description, describe, description_of
 
 
 class Table(Protocol):
@@ -46,7 +47,7 @@ class DeltaLakeTable:
 
 
 class ParquetTable(BatchFiles):
-    """A ``Table`` of ``BatchFiles``, for which the catalog points at the newest generation.
+    """A ``Table`` of ``BatchFiles``, for which the catalog points at the newest snapshot.
 
     Unlike the table of Spark's streaming file sink, it can hold earlier history, take rows from
     several queries and be replayed into. Opening it with a wider schema adds the new columns; old
@@ -58,10 +59,12 @@ class ParquetTable(BatchFiles):
         self.name = name
         if spark.catalog.tableExists(name):
             self._check_location()
-            self._add_new_columns()
         else:
-            path, options = self._folder.make(self._generation()), {"recursiveFileLookup": "true"}
-            spark.catalog.createTable(name, path, "parquet", self.schema, **options)
+            known = description_of(self._folder) or Description(self.schema)
+            path, options = self._folder.make(self._snapshot()), {"recursiveFileLookup": "true"}
+            spark.catalog.createTable(name, path, "parquet", known.schema, **options)
+        self._add_new_columns()
+        describe(self._folder, Description(self.schema))
 
     def _announce(self, path: str) -> None:
         catalog.set_location(self.spark, self.name, path)
@@ -69,10 +72,10 @@ class ParquetTable(BatchFiles):
     def _check_location(self) -> None:
         """Refuse a foreign table, and finish a replacement that failed at its very last step."""
         known = catalog.table_folder(self.spark, self.name).path
-        if not known.startswith(self._folder / GENERATION):
+        if not known.startswith(self._folder / SNAPSHOT):
             raise ValueError(f"{self.name} was made by another kind of writer; choose another name")
-        if known != self._folder / self._generation():
-            self._announce(self._folder / self._generation())
+        if known != self._folder / self._snapshot():
+            self._announce(self._folder / self._snapshot())
 
     def _add_new_columns(self) -> None:
         known = self.spark.table(self.name).schema

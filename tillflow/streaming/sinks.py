@@ -1,7 +1,7 @@
 """Ways to store a stream, such that a retried micro-batch leaves the same table."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillflow.session import default_settings, planning_settings
 from tillflow.storage import catalog
 from tillflow.storage.batch import Batch
+from tillflow.storage.description import Description, describe
 from tillflow.storage.folder import Folder
 from tillflow.storage.keyed import KeyedTable
 from tillflow.storage.scratch import cached
@@ -29,15 +30,6 @@ STREAM_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-# A local file system renames atomically and keeps checksums by itself. Spark's defaults would
-# repeat both by starting several shell commands for every checkpoint file.
-LOCAL_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 @contextmanager
 def stream_writer(
@@ -46,8 +38,7 @@ def stream_writer(
     """A writer to be started inside the block; the query keeps the settings in force there."""
     spark = stream.sparkSession
     writer = trigger.apply(stream.writeStream.option("checkpointLocation", str(checkpoint)))
-    local = LOCAL_CHECKPOINT_SETTINGS if Folder(spark, checkpoint).is_local else {}
-    with default_settings(spark, STREAM_SETTINGS | local | planning_settings(spark)):
+    with default_settings(spark, STREAM_SETTINGS | planning_settings(spark)):
         yield writer.queryName(name) if name else writer
 
 
@@ -106,7 +97,9 @@ def append_to_table(
     if not catalog.uses_delta(spark):
         find = catalog.table_folder if spark.catalog.tableExists(table) else catalog.default_folder
         folder = find(spark, table)
-        refuse_second_run(spark, checkpoint, table, has_rows=not folder.is_empty())
+        has_rows = folder.exists("_spark_metadata") or bool(folder.names())
+        refuse_second_run(spark, checkpoint, table, has_rows)
+        describe(folder, Description(stream.schema))
         options = {"format": "parquet", "path": folder.make()}
     with stream_writer(stream, checkpoint, trigger, name) as writer:
         return writer.toTable(table, outputMode="append", **options)
@@ -121,21 +114,25 @@ def append_to_shared_table(
 
 
 def route_to_tables(
-    stream: DataFrame, routes: Mapping[str, Transform], checkpoint: str, trigger: Trigger
+    stream: DataFrame,
+    prepare: Transform,
+    routes: Mapping[str, Transform],
+    checkpoint: str,
+    trigger: Trigger,
 ) -> StreamingQuery:
-    """Read a stream once and append ``route(rows)`` to each named table, in the order given.
+    """Prepare each micro-batch once and append ``route(rows)`` to each table, in the order given.
 
     After a failure between two writes, the retry fills only the tables that were missed.
     """
     targets = [
-        (open_table(stream.sparkSession, table, route(stream).schema), route)
+        (open_table(stream.sparkSession, table, route(prepare(stream)).schema), route)
         for table, route in routes.items()
     ]
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
+        with cached(prepare(rows)) as prepared:
             for target, route in targets:
-                target.append(route(rows), batch)
+                target.append(route(prepared), batch)
 
     return for_each_batch(stream, store, checkpoint, trigger)
 
@@ -155,10 +152,9 @@ def replace_each_batch(
 
 
 def put_changed_groups(
-    aggregate: DataFrame, table: str, keys: Sequence[str], checkpoint: str, trigger: Trigger
+    aggregate: DataFrame, target: KeyedTable, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Keep a keyed table equal to a streaming aggregate, writing only the groups that change."""
-    target = KeyedTable(aggregate.sparkSession, table, aggregate.schema, keys)
+    """Keep a keyed table equal to a streaming aggregate, putting only the groups that change."""
 
     def store(rows: DataFrame, batch: Batch) -> None:
         if target.has(batch):
