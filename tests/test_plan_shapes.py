@@ -14,6 +14,7 @@ from tillflow.operators.ranking import last_per_key, top_per_group
 from tillflow.operators.words import count_words
 from tillflow.sources import recording as recorded
 from tillflow.sources.files import Landing
+from tillflow.sources.message_log import within
 
 
 @pytest.fixture
@@ -87,8 +88,11 @@ def test_a_price_list_too_large_to_broadcast_is_joined_by_key(spark, recording):
     assert "Broadcast" not in plan
 
 
-def test_a_feed_is_dealt_out_only_while_cores_would_idle(spark, feeds, monkeypatch):
-    monkeypatch.setattr(recorded, "PARSING_TASK_BYTES", 1)
-    assert shuffles(feeds.messages()) == (spark.sparkContext.defaultParallelism > 1)
-    monkeypatch.setattr(recorded, "LEAST_SPLIT_BYTES", 10)
-    assert shuffles(feeds.messages()) == 0
+def test_feeds_are_read_without_a_shuffle(feeds):
+    for feed in (feeds.messages(), feeds.invoice_file_lines(), feeds.text_files()):
+        assert shuffles(feed) == 0
+
+
+def test_a_range_of_offsets_is_chosen_in_the_scan(feeds):
+    pushed = scan_detail(feeds.messages().where(within([(3, 10, 19)])), "PushedFilters")
+    assert "GreaterThanOrEqual(msg_offset,10), LessThanOrEqual(msg_offset,19)" in pushed

@@ -4,8 +4,6 @@ import json
 import math
 from collections import Counter, defaultdict
 
-import pytest
-
 from tests.comparing import assert_same_rows, connect, records, sql_records
 from tillflow.plans import invoice_files, maintenance, publishing, topics
 from tillflow.plans.feeds_sql import BRONZE, FILE_LINES, INVOICE_COLUMNS, LINE_COUNT, MESSAGES
@@ -90,9 +88,7 @@ def test_archived_files_are_whole(spark, recording, database):
     assert set(folders) <= {"archive", "landing"}
 
 
-@pytest.mark.parametrize("segment_messages", [250_000, 40])
-def test_backlog_is_worked_off_within_the_cap(spark, data_root, monkeypatch, segment_messages):
-    monkeypatch.setattr(topics, "SEGMENT_MESSAGES", segment_messages)
+def test_backlog_is_worked_off_within_the_cap(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     waiting = f'SELECT "partition", "offset", key, InvoiceNumber FROM {MESSAGES}'
     expected = sql_records(connect(data_dir), waiting)

@@ -5,7 +5,9 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tests.comparing import assert_rows, assert_same_rows, records
-from tests.making import Feed, frame, invoice, land, message, messages
+from tests.making import Feed, forget_commit, frame, invoice, land, message, messages
+from tillflow.operators.invoices import decode_lines
+from tillflow.operators.lines import with_line_numbers
 from tillflow.plans.replay import TOPIC_RESTART, TwoRuns, cut_at
 from tillflow.schemas import INVOICE, MESSAGE
 from tillflow.sources.files import Landing
@@ -50,6 +52,38 @@ def test_lines_are_numbered_within_their_file(spark, tmp_path, ending):
     assert dict(lines.dtypes) == RECORDED_COLUMNS["invoice_file_lines"]
 
 
+def test_a_file_of_many_splits_is_numbered_in_order(spark, tmp_path, checkpoint):
+    session, landing = spark.newSession(), Landing(str(tmp_path / "in"))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    texts = ["x" * (number % 7) ** 3 for number in range(40)]
+    land(landing.path, *texts)
+    numbered = [landing.lines(session).collect()]
+
+    def note(rows, _):
+        assert rows.select("split_start").distinct().count() > 5
+        numbered.append(with_line_numbers(rows).collect())
+
+    lines = landing.lines(session, streaming=True)
+    for_each_batch(lines, note, checkpoint, DRAIN).awaitTermination()
+    found = [sorted((row.line_no, row.line_text) for row in rows) for rows in numbered]
+    assert found == [list(enumerate(texts, 1))] * 2
+
+
+def test_both_decoders_skip_a_byte_order_mark(spark, tmp_path):
+    marked = (f"\ufeff{line}" for line in (invoice("A"), invoice("B"), invoice("C", CESS="x")))
+    landing = Landing(str(land(tmp_path, *marked).parent))
+    from_lines = decode_lines(landing.lines(spark)).select("invoice.*")
+    for invoices in (landing.json_lines(spark), from_lines):
+        assert_rows(invoices.select("InvoiceNumber"), ("A",), ("B",), ("C",))
+
+
+def test_a_micro_batch_is_bounded_by_bytes(spark, tmp_path, checkpoint):
+    for _ in range(3):
+        land(tmp_path / "in", "x" * 100)
+    texts = Landing(str(tmp_path / "in"), max_bytes=250).text(spark, streaming=True)
+    assert batches_of(texts.selectExpr("0 AS offset"), checkpoint) == [[0, 0], [0]]
+
+
 @pytest.mark.parametrize(
     "settings",
     [{"clean_up": "shred"}, {"clean_up": "archive"}, {"clean_up": "delete", "archive": "old"}],
@@ -86,7 +120,7 @@ def numbered(spark, offsets):
 
 
 def test_the_log_keeps_topics_apart_and_gives_offsets(spark, tmp_path):
-    log = MessageLog(spark, str(tmp_path), segment_messages=2, partitions=3)
+    log = MessageLog(spark, str(tmp_path), partitions=3)
     sent = frame(spark, "key string, value string", *[("a", "1")] * 3, (None, None))
     for topic in ("invoices", "invoices", "Invoices"):
         log.send(sent, topic)
@@ -99,22 +133,33 @@ def test_the_log_keeps_topics_apart_and_gives_offsets(spark, tmp_path):
         log.read("../elsewhere")
 
 
-def test_the_log_caps_batches_and_keeps_the_order(spark, tmp_path, checkpoint):
-    log = MessageLog(spark, str(tmp_path / "log"), segment_messages=2)
-    log.append(numbered(spark, range(6)), "t")
-    log.append(numbered(spark, range(6, 9)), "t")
-    stream = log.stream("t", checkpoint, max_messages=5)
-    assert batches_of(stream, checkpoint) == [[0, 1, 2, 3], [4, 5, 6, 7], [8]]
-    with pytest.raises(ValueError, match="cannot cap"):
-        log.stream("t", checkpoint, max_messages=1)
+def test_the_log_caps_batches_and_repeats_them_after_a_crash(spark, tmp_path, checkpoint):
+    log = MessageLog(spark, str(tmp_path / "log"))
+
+    def consume(cap: int) -> dict[int, list[int]]:
+        found = {}
+
+        def note(rows, batch):
+            found[batch.number] = sorted(row.offset for row in rows.collect())
+
+        log.consume("t", note, checkpoint, DRAIN, max_messages=cap).awaitTermination()
+        return found
+
+    log.append(numbered(spark, [2**31, 5, 0, 1]), "t")
+    log.append(messages(spark, message(3, "text", partition=1)), "t")
+    assert consume(3) == {0: [0, 1, 5], 1: [3, 2**31]}
+    forget_commit(checkpoint, 0)
+    log.append(numbered(spark, [2**32, 2**33]), "t")
+    assert consume(1) | consume(1) == {0: [0, 1, 5], 1: [3, 2**31], 2: [2**32], 3: [2**33]}
 
 
 def test_latest_skips_the_backlog_only_on_the_first_start(spark, tmp_path, checkpoint):
-    log = MessageLog(spark, str(tmp_path / "log"), segment_messages=1)
+    log = MessageLog(spark, str(tmp_path / "log"))
     log.append(numbered(spark, range(9)), "t")
-    assert batches_of(log.stream("t", checkpoint, "latest"), checkpoint) == []
+    assert batches_of(log.stream("t", checkpoint, "latest"), checkpoint) == [[]]
     log.append(numbered(spark, range(9, 12)), "t")
-    assert batches_of(log.stream("t", checkpoint, "latest"), checkpoint) == [[9, 10, 11]]
+    log.append(messages(spark, message(0, "text", partition=1)), "t")
+    assert batches_of(log.stream("t", checkpoint, "latest"), checkpoint) == [[0, 9, 10, 11]]
 
 
 def test_kafka_gets_the_callers_options(spark, tmp_path, checkpoint, monkeypatch):

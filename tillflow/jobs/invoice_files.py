@@ -9,12 +9,14 @@ from pyspark.sql.types import StructType
 
 from tillflow.operators.invoices import decode_lines, flatten, numbered_file_invoices
 from tillflow.operators.joins import matching, not_matching
+from tillflow.operators.lines import with_line_numbers
 from tillflow.operators.ranking import first_per_key
 from tillflow.operators.sequences import with_place
 from tillflow.schemas import FILE_ARRIVAL, INVOICE, NUMBERED_INVOICE
 from tillflow.sources.files import Landing
+from tillflow.sources.tables import follow_table
 from tillflow.storage.batch import Batch
-from tillflow.storage.catalog import read_table
+from tillflow.storage.reading import read_table
 from tillflow.storage.scratch import cached, measured
 from tillflow.storage.tables import open_table, replace_table
 from tillflow.streaming.sinks import append_to_shared_table, append_to_table, for_each_batch
@@ -85,7 +87,6 @@ def start_numbered_bronze(
     the ids follow the order in which the lines landed. The job must be the table's only writer.
     """
     spark = lines.sparkSession
-    invoices = decode_lines(lines).where("invoice IS NOT NULL").select(*FILE_ARRIVAL, "invoice")
     target = open_table(spark, table, NUMBERED_INVOICE)
     newest = "nvl(max(row_id), 0)", "nvl(unix_micros(max(ingested_at)), 0)"
     last_id, micros = read_table(spark, table).selectExpr(*newest).first()
@@ -94,12 +95,13 @@ def start_numbered_bronze(
         nonlocal last_id, micros
         micros = max(micros, time.time_ns() // 1000)
         stamps = f"place + {last_id}L AS row_id", f"timestamp_micros({micros}) AS ingested_at"
-        with cached(rows):
-            placed = with_place(rows, [], FILE_ARRIVAL)
+        decoded = decode_lines(with_line_numbers(rows)).where("invoice IS NOT NULL")
+        with cached(decoded.select(*FILE_ARRIVAL, "invoice")) as invoices:
+            placed = with_place(invoices, [], FILE_ARRIVAL)
             target.append(placed.selectExpr(*stamps, "invoice.*"), batch)
-            last_id += rows.count()
+            last_id += invoices.count()
 
-    return for_each_batch(invoices, store, checkpoint, trigger)
+    return for_each_batch(lines, store, checkpoint, trigger)
 
 
 def rebuild_bronze(
@@ -108,19 +110,20 @@ def rebuild_bronze(
     """Replace ``table`` with the invoices of every file, archived or still in the landing folder.
 
     With a wider ``schema`` this recovers the fields that earlier ingests dropped. Stop the
-    archiving ingest first, so that no file moves meanwhile.
+    archiving ingest first, so that no file moves meanwhile. The jobs that follow the table refuse
+    to resume afterwards, and have to build their own tables anew.
     """
     archived = landing.archived(spark).json_lines(spark, schema=schema)
     replace_table(table, archived.unionByName(landing.json_lines(spark, schema=schema)))
 
 
 def follow_bronze(
-    spark: SparkSession, table: str = BRONZE_TABLE, schema: StructType = INVOICE
+    spark: SparkSession, checkpoint: str, table: str = BRONZE_TABLE, schema: StructType = INVOICE
 ) -> DataFrame:
     """The bronze table as a stream. It is created empty if its own job has not started yet."""
     if not spark.catalog.tableExists(table):
         open_table(spark, table, schema)
-    return spark.readStream.table(table)
+    return follow_table(spark, table, checkpoint)
 
 
 def start_silver(
@@ -132,7 +135,8 @@ def start_silver(
     name: str = SILVER_QUERY,
 ) -> StreamingQuery:
     """Follow the bronze table from its beginning and append its line items to the silver table."""
-    return append_to_table(flatten(follow_bronze(spark, bronze)), table, checkpoint, trigger, name)
+    lines = flatten(follow_bronze(spark, checkpoint, bronze))
+    return append_to_table(lines, table, checkpoint, trigger, name)
 
 
 def start_medallion(
@@ -169,13 +173,13 @@ def start_insert_new_invoices(
     ``file_id`` and ``line_no`` that it came from. Only the table's number column is read.
     """
     spark = lines.sparkSession
-    invoices = numbered_file_invoices(lines)
-    target = open_table(spark, table, invoices.schema)
+    target = open_table(spark, table, numbered_file_invoices(lines).schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with measured(first_per_key(rows, ["InvoiceNumber"], FILE_ARRIVAL)) as offered:
+        invoices = numbered_file_invoices(rows)
+        with measured(first_per_key(invoices, ["InvoiceNumber"], FILE_ARRIVAL)) as offered:
             stored = read_table(spark, table).select("InvoiceNumber")
             held = matching(stored, offered.select("InvoiceNumber"))
             target.append(not_matching(offered, held), batch)
 
-    return for_each_batch(invoices, store, checkpoint, trigger)
+    return for_each_batch(lines, store, checkpoint, trigger)

@@ -3,19 +3,20 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.jobs.message_table import MergeTarget
 from tillflow.operators.messages import BRONZE_MESSAGE_COLUMNS, decode_messages
+from tillflow.schemas import BRONZE_MESSAGE
 from tillflow.sources.broker import INVOICE_TOPIC, Broker
 from tillflow.storage.batch import Batch
 from tillflow.storage.tables import open_table
-from tillflow.streaming.sinks import append_to_shared_table, for_each_batch
+from tillflow.streaming.sinks import run_sql_each_batch
 from tillflow.streaming.trigger import EVERY_10_SECONDS, Trigger
 
 MESSAGE_TABLE = "kafka_invoices_bronze"
 MAX_MESSAGES = 100
+BATCH_VIEW = "new_invoices"
 
 
 def start_topic_append(
@@ -33,21 +34,14 @@ def start_topic_append(
     Each offset is taken once per checkpoint, so a replay under a new checkpoint stores it again.
     With ``record_origin`` rows also carry their ``partition``, ``offset`` and ``batch_no``.
     """
-    messages = decode_messages(broker.stream(topic, checkpoint, starting, max_messages))
-    if not record_origin:
-        plain = messages.select(*BRONZE_MESSAGE_COLUMNS)
-        return append_to_shared_table(plain, table, checkpoint, trigger)
+    origin = ", partition int, offset bigint, batch_no bigint" if record_origin else ""
+    target = open_table(broker.spark, table, BRONZE_MESSAGE.toDDL() + origin)
 
-    def with_origin(rows: DataFrame, number: int) -> DataFrame:
-        batch_no = F.lit(number).cast("bigint").alias("batch_no")
-        return rows.select(*BRONZE_MESSAGE_COLUMNS, "partition", "offset", batch_no)
+    def store(messages: DataFrame, batch: Batch) -> None:
+        place = ("partition", "offset", f"{batch.number}L AS batch_no") if record_origin else ()
+        target.append(decode_messages(messages).selectExpr(*BRONZE_MESSAGE_COLUMNS, *place), batch)
 
-    target = open_table(messages.sparkSession, table, with_origin(messages, 0).schema)
-
-    def store(rows: DataFrame, batch: Batch) -> None:
-        target.append(with_origin(rows, batch.number), batch)
-
-    return for_each_batch(messages, store, checkpoint, trigger)
+    return broker.consume(topic, store, checkpoint, trigger, starting, max_messages)
 
 
 def start_topic_upsert(
@@ -64,11 +58,22 @@ def start_topic_upsert(
 
     ``after_batch`` is called when a micro-batch is stored, before its progress is recorded.
     """
-    messages = decode_messages(broker.stream(topic, checkpoint, starting, max_messages))
 
-    def store(rows: DataFrame, batch: Batch) -> None:
-        target.merge(rows, batch)
+    def store(messages: DataFrame, batch: Batch) -> None:
+        target.merge(decode_messages(messages).select(*BRONZE_MESSAGE_COLUMNS), batch)
         if after_batch:
             after_batch(batch)
 
-    return for_each_batch(messages.select(*BRONZE_MESSAGE_COLUMNS), store, checkpoint, trigger)
+    return broker.consume(topic, store, checkpoint, trigger, starting, max_messages)
+
+
+def start_topic_sql(
+    messages: DataFrame,
+    statement: str,
+    checkpoint: str,
+    trigger: Trigger = EVERY_10_SECONDS,
+    view: str = BATCH_VIEW,
+) -> StreamingQuery:
+    """Run the caller's SQL for each micro-batch, whose decoded messages it finds in ``view``."""
+    decoded = decode_messages(messages).select(*BRONZE_MESSAGE_COLUMNS)
+    return run_sql_each_batch(decoded, view, statement, checkpoint, trigger)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators.decoding import decode_json
+from tillflow.operators.lines import with_line_numbers
 from tillflow.schemas import INVOICE, SCALAR_FIELDS
 
 
@@ -17,8 +18,9 @@ def decode_lines(lines: DataFrame, schema: StructType = INVOICE) -> DataFrame:
 
 def numbered_file_invoices(lines: DataFrame, schema: StructType = INVOICE) -> DataFrame:
     """The invoices with a number among the lines of files, each beside the place it came from."""
-    decoded = decode_lines(lines, schema).where("invoice.InvoiceNumber IS NOT NULL")
-    return decoded.selectExpr("invoice.*", "landed_at", "file_id", "line_no")
+    decoded = decode_lines(with_line_numbers(lines), schema)
+    numbered = decoded.where("invoice.InvoiceNumber IS NOT NULL")
+    return numbered.selectExpr("invoice.*", "landed_at", "file_id", "line_no")
 
 
 def number_line_items(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators.decoding import decode_json
-from tillflow.schemas import INVOICE
+from tillflow.schemas import BRONZE_MESSAGE, INVOICE
 
-BRONZE_MESSAGE_COLUMNS = ("key", "value", "topic", "timestamp")
+BRONZE_MESSAGE_COLUMNS = tuple(BRONZE_MESSAGE.names)
 
 
 def encode_messages(rows: DataFrame, key: str = "StoreID") -> DataFrame:

@@ -1,7 +1,5 @@
 """Sessions, alerts and checks on the recorded feeds, which are streamed where they lie."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs.activity import (
@@ -17,7 +15,7 @@ from tillflow.jobs.lookups import (
     start_price_check,
     start_store_enrichment,
 )
-from tillflow.plans.replay import Replay, table_after
+from tillflow.plans.replay import Replay, TwoRuns, table_after, table_after_both
 from tillflow.sources.broker import HEARTBEAT_TOPIC, INVOICE_TOPIC
 from tillflow.sources.recording import Recording
 from tillflow.streaming.trigger import DRAIN
@@ -25,28 +23,24 @@ from tillflow.streaming.trigger import DRAIN
 
 def stream_till_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each till's busy spells, which end after more than 15 idle minutes."""
-    invoices = Recording(spark, data_dir, streaming=True).bronze_invoices()
-    sessions = table_after(start_till_sessions, invoices)
+    sessions = table_after(start_till_sessions, TwoRuns(spark, data_dir).bronze_invoices())
     return sessions.withColumnsRenamed({"started": "first_created", "ended": "last_created"})
 
 
 def stream_store_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a store sent neither invoice nor heartbeat for more than an hour."""
-    messages = Recording(spark, data_dir, streaming=True).read([INVOICE_TOPIC, HEARTBEAT_TOPIC])
+    messages = TwoRuns(spark, data_dir).messages([INVOICE_TOPIC, HEARTBEAT_TOPIC])
     return store_silences(table_after(start_store_activity, messages))
 
 
 def stream_card_store_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uses of a loyalty card that came within ten minutes of a use in another store."""
-    invoices = Recording(spark, data_dir, streaming=True).bronze_invoices()
-    return table_after(start_card_hop_alerts, invoices)
+    return table_after(start_card_hop_alerts, TwoRuns(spark, data_dir).bronze_invoices())
 
 
 def stream_topic_file_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice message with the file lines that confirm it within twelve hours, if any."""
-    feeds = Recording(spark, data_dir, streaming=True)
-    job = partial(start_file_confirmation, feeds.messages())
-    return table_after(job, feeds.invoice_file_lines())
+    return table_after_both(start_file_confirmation, TwoRuns(spark, data_dir))
 
 
 def stream_store_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

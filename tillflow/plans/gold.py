@@ -3,11 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.analytics.deliveries import area_rollup
 from tillflow.jobs.gold import (
-    TAX_TOTALS,
     payment_shares,
     start_closed_hours,
     start_customer_totals,
@@ -16,7 +14,12 @@ from tillflow.jobs.gold import (
     start_store_windows,
     start_top_items,
 )
-from tillflow.jobs.invoice_files import BRONZE_TABLE, load_bronze_history, start_numbered_bronze
+from tillflow.jobs.invoice_files import (
+    BRONZE_TABLE,
+    follow_bronze,
+    load_bronze_history,
+    start_numbered_bronze,
+)
 from tillflow.plans.replay import Replay, TwoRuns, table_after
 from tillflow.sources.recording import Recording
 from tillflow.streaming.trigger import DRAIN
@@ -24,23 +27,21 @@ from tillflow.streaming.trigger import DRAIN
 
 def gold_daily_store_taxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's takings and taxes per day, with corrected invoices counted only once."""
-    runs = TwoRuns(spark, data_dir).bronze_invoices()
-    return _in_doubles(table_after(start_daily_store_taxes, runs))
+    return table_after(start_daily_store_taxes, TwoRuns(spark, data_dir).bronze_invoices())
 
 
 def medallion_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily store taxes once the landed files have followed the history through bronze."""
-    history = Recording(spark, data_dir).bronze_feed()
-    lines = Recording(spark, data_dir, streaming=True).invoice_file_lines()
+    history = Recording(spark, data_dir).bronze_invoices()
+    lines = Recording(spark, data_dir, streaming=True, max_bytes=None).invoice_file_lines()
     with Replay(spark) as replay:
         bronze = replay.table(BRONZE_TABLE)
         load_bronze_history(history, bronze)
         replay.finish(start_numbered_bronze(lines, replay.checkpoint(), bronze, DRAIN))
-        return _in_doubles(table_after(start_daily_store_taxes, spark.readStream.table(bronze)))
-
-
-def _in_doubles(taxes: DataFrame) -> DataFrame:
-    return taxes.withColumns({name: F.expr(f"double({name})") for name in TAX_TOTALS})
+        checkpoint = replay.checkpoint("gold")
+        invoices = follow_bronze(spark, checkpoint, bronze)
+        replay.finish(start_daily_store_taxes(invoices, replay.table("taxes"), checkpoint, DRAIN))
+        return replay.read("taxes")
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +57,7 @@ def stream_store_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payment_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's invoices and share over a sliding hour of till time."""
-    messages = Recording(spark, data_dir, streaming=True).messages()
-    return payment_shares(table_after(start_payment_windows, messages))
+    return payment_shares(table_after(start_payment_windows, TwoRuns(spark, data_dir).messages()))
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def invoice_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_silver_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of a job that follows a growing bronze table and restarts once."""
-    rows = Recording(spark, data_dir).bronze_feed()
+    rows = Recording(spark, data_dir).bronze_invoices()
     with Replay(spark) as replay:
         bronze, silver = replay.table(BRONZE_TABLE), replay.table(SILVER_TABLE)
         growing = open_table(spark, bronze, INVOICE)
@@ -121,7 +121,7 @@ def medallion_bronze_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark) as replay:
         landing = replay.landing(clean_up="delete")
         bronze, silver = replay.table(BRONZE_TABLE), replay.table(SILVER_TABLE)
-        load_bronze_history(recording.bronze_feed().drop(*BRONZE_ARRIVAL), bronze)
+        load_bronze_history(recording.bronze_invoices().drop(*BRONZE_ARRIVAL), bronze)
         land_lines(recording.invoice_file_lines(), landing)
         hops = start_medallion(spark, landing, replay.checkpoint(), bronze, silver, BRISK)
         replay.catch_up(*hops)
@@ -134,7 +134,7 @@ def medallion_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark) as replay:
         landing = replay.landing()
         bronze, silver = replay.table(BRONZE_TABLE), replay.table(SILVER_TABLE)
-        load_bronze_history(recording.bronze_feed().drop(*BRONZE_ARRIVAL), bronze)
+        load_bronze_history(recording.bronze_invoices().drop(*BRONZE_ARRIVAL), bronze)
         replay.finish(start_silver(spark, replay.checkpoint("silver"), bronze, silver, DRAIN))
         land_lines(recording.invoice_file_lines(), landing)
         replay.finish(start_bronze(spark, landing, replay.checkpoint("bronze"), bronze, DRAIN))
@@ -215,8 +215,8 @@ def bronze_rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame
         for delivery in cut_at(lines, "landed_at", FILE_RESTART):
             land_lines(delivery, landing)
             replay.finish(start_bronze(spark, landing, replay.checkpoint(), table, DRAIN))
-        rebuild_bronze(spark, landing, replay.table("rebuilt_bronze"), INVOICE_WITH_COUPON)
-        return replay.read("rebuilt_bronze").select(*_COUPON_COLUMNS)
+        rebuild_bronze(spark, landing, table, INVOICE_WITH_COUPON)
+        return replay.read(BRONZE_TABLE).select(*_COUPON_COLUMNS)
 
 
 def bronze_insert_new_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,9 +224,9 @@ def bronze_insert_new_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     recording = Recording(spark, data_dir)
     with Replay(spark) as replay:
         table = replay.table(BRONZE_TABLE)
-        load_bronze_history(recording.bronze_feed(), table)
+        load_bronze_history(recording.bronze_invoices(), table)
         replay.play(
-            TwoRuns(spark, data_dir).invoice_file_lines(),
+            TwoRuns(spark, data_dir, in_order=True).invoice_file_lines(),
             lambda lines: start_insert_new_invoices(lines, replay.checkpoint(), table, DRAIN),
         )
         inserted = replay.read(BRONZE_TABLE).where("file_id IS NOT NULL")

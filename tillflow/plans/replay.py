@@ -11,15 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import instant
 from tillflow.functions.words import RECORD_SEPARATOR
-from tillflow.schemas import MESSAGE
 from tillflow.session import default_settings, planning_settings
-from tillflow.sources.broker import INVOICE_TOPIC
-from tillflow.sources.files import Landing
-from tillflow.sources.message_log import MessageLog
+from tillflow.sources.broker import INVOICE_TOPIC, Topics
+from tillflow.sources.files import MAX_BATCH_BYTES, Landing, file_stream
+from tillflow.sources.message_log import MessageLog, ParquetTopics, within
 from tillflow.sources.recording import Recording
-from tillflow.storage.catalog import read_table, sql_text
+from tillflow.storage.catalog import sql_text
 from tillflow.storage.folder import Folder
-from tillflow.storage.scratch import materialize, shared_folder, write_files
+from tillflow.storage.reading import read_table
+from tillflow.storage.scratch import shared_folder, write_files
 from tillflow.streaming.trigger import DRAIN, Trigger
 
 # Where each recorded feed is cut in two when a job is to be stopped and restarted.
@@ -31,9 +31,9 @@ BRONZE_RESTART = "2025-02-03"
 # A recording has nothing to wait for, so continuous jobs look for input more often than usual.
 BRISK = Trigger("stream", "100 milliseconds")
 
-SEGMENT_MESSAGES = 250_000
+MESSAGES_PER_CORE = 250_000
 
-_BELOW_CUT = "cut IS NULL OR offset < cut"
+_LAST_OFFSET = (1 << 63) - 1
 
 # A job that takes a stream, the name of its table, a checkpoint and a trigger.
 Job = Callable[[DataFrame, str, str, Trigger], StreamingQuery]
@@ -62,11 +62,15 @@ class Replay:
     def __exit__(self, *_) -> None:
         self._endings.close()
 
+    @property
+    def location(self) -> str:
+        """The folder that holds this replay's tables."""
+        return self._folder / self._name
+
     def table(self, name: str) -> str:
         """The full name of a catalog table of this replay."""
         if not self._has_database:
-            location = sql_text(self._folder / self._name)
-            self.spark.sql(f"CREATE DATABASE {self._name} LOCATION {location}")
+            self.spark.sql(f"CREATE DATABASE {self._name} LOCATION {sql_text(self.location)}")
             self._has_database = True
         return f"{self._name}.{name}"
 
@@ -83,15 +87,15 @@ class Replay:
         """This replay's landing folder, empty at first."""
         return Landing(self.feed_folder("landing"), **settings)
 
-    def broker(self, segment_messages: int = SEGMENT_MESSAGES, keep: bool = False) -> MessageLog:
+    def broker(self, keep: bool = False) -> MessageLog:
         """This replay's message log, empty at first. With ``keep`` it stays like a table."""
         folder = self._folder / f"{self._name if keep else self._work}/log"
-        return MessageLog(self.spark, folder, segment_messages)
+        return MessageLog(self.spark, folder)
 
     @property
     def full_batch(self) -> int:
-        """A cap on messages per micro-batch that gives every core one segment."""
-        return SEGMENT_MESSAGES * self.spark.sparkContext.defaultParallelism
+        """A cap on messages per micro-batch that keeps every core busy."""
+        return MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
 
     def watch(self, *queries: StreamingQuery) -> None:
         """Make sure that these queries do not outlive the replay."""
@@ -122,7 +126,7 @@ class Replay:
         """Give one running query the rows of each value of ``turn`` as a micro-batch, in order."""
         feed = Folder(self.spark, self.feed_folder("turns"))
         write_files(rows.withColumn("turn", turn), feed / "waiting", partitionBy="turn")
-        reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+        reader = file_stream(self.spark).schema(rows.schema).option("recursiveFileLookup", "true")
         query = start(reader.parquet(feed.make("landed")), BRISK)
         self.watch(query)
         for name in feed.names("waiting"):
@@ -136,15 +140,35 @@ def _stop_if_active(query: StreamingQuery) -> None:
         query.stop()
 
 
+class RecordedTopics(ParquetTopics):
+    """The recorded messages as a broker, read where they lie.
+
+    ``arrived`` are those that it holds, and ``arriving`` is the stream that brings them.
+    """
+
+    def __init__(self, arrived: DataFrame, arriving: DataFrame):
+        self.spark, self._arrived, self._arriving = arrived.sparkSession, arrived, arriving
+
+    @classmethod
+    def whole(cls, spark: SparkSession, data_dir: str) -> "RecordedTopics":
+        stream = Recording(spark, data_dir, streaming=True, max_bytes=None).all_messages()
+        return cls(Recording(spark, data_dir).all_messages(), stream)
+
+    def _messages(self, topic: str, streaming: bool) -> DataFrame:
+        return (self._arriving if streaming else self._arrived).where(F.col("topic") == topic)
+
+
 class TwoRuns:
     """Each recorded feed as the streams that a job sees before and after it is restarted.
 
     Nothing is copied. A stream has one source for the earlier rows and one for the later rows, and
-    the second source is held back during the first run.
+    the second source is held back during the first run. For a job that needs its rows
+    ``in_order``, a run is one micro-batch.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._open = partial(Recording, spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, in_order: bool = False):
+        max_bytes = None if in_order else MAX_BATCH_BYTES
+        self._open = partial(Recording, spark, data_dir, max_bytes=max_bytes)
 
     def text_files(self) -> list[DataFrame]:
         return self._runs(Recording.text_files, _before("landed_at", TEXT_RESTART))
@@ -155,17 +179,21 @@ class TwoRuns:
     def bronze_invoices(self) -> list[DataFrame]:
         return self._runs(Recording.bronze_invoices, _before("ingested_at", BRONZE_RESTART))
 
-    def messages(self) -> list[DataFrame]:
-        return self._runs(Recording.messages, _before("timestamp", TOPIC_RESTART))
+    def messages(self, topics: Topics = INVOICE_TOPIC) -> list[DataFrame]:
+        return self._runs(lambda feeds: feeds.messages(topics), _before("timestamp", TOPIC_RESTART))
 
     def messages_in_offset_order(self) -> list[DataFrame]:
         """The topic cut so that no partition's offsets go back with the restart."""
-        cuts = _offset_cuts(self._open().read(INVOICE_TOPIC), TOPIC_RESTART)
-
-        def marked(recording: Recording) -> DataFrame:
-            return recording.messages().join(cuts, "partition", "left")
+        comes_first = _below_offsets_at(self._open().messages(), TOPIC_RESTART)
+        return self._runs(Recording.messages, comes_first)
 
-        return [stream.select(MESSAGE.names) for stream in self._runs(marked, F.expr(_BELOW_CUT))]
+    def brokers(self, moment: str | None = TOPIC_RESTART) -> list[RecordedTopics]:
+        """The invoice topic as a broker holds it at ``moment``, or at first, and in the end."""
+        messages = self._open().messages()
+        comes_first = _below_offsets_at(messages, moment) if moment else F.lit(False)
+        first, second = self._runs(Recording.messages, comes_first)
+        earlier = messages.where(comes_first)
+        return [RecordedTopics(earlier, first), RecordedTopics(messages, second)]
 
     def _runs(self, feed: Callable[[Recording], DataFrame], comes_first: Column) -> list[DataFrame]:
         def source(held_back: bool) -> DataFrame:
@@ -184,6 +212,15 @@ def table_after(job: Job, feed: DataFrame | list[DataFrame]) -> DataFrame:
         return replay.read("result")
 
 
+def table_after_both(job: Callable[..., StreamingQuery], runs: TwoRuns) -> DataFrame:
+    """Like ``table_after``, for a job that takes the messages and the file lines."""
+    feeds = list(zip(runs.messages(), runs.invoice_file_lines(), strict=True))
+    with Replay(feeds[0][0].sparkSession) as replay:
+        for streams in feeds:
+            replay.finish(job(*streams, replay.table("result"), replay.checkpoint(), DRAIN))
+        return replay.read("result")
+
+
 def cut_at(rows: DataFrame, column: str, moment: str) -> list[DataFrame]:
     """The rows from before a UTC ``moment``, and the rows from then on."""
     comes_first = _before(column, moment)
@@ -192,18 +229,17 @@ def cut_at(rows: DataFrame, column: str, moment: str) -> list[DataFrame]:
 
 def cut_offsets_at(messages: DataFrame, moment: str) -> list[DataFrame]:
     """Cut every partition in front of its lowest offset that is stamped ``moment`` or later."""
-    marked = messages.join(_offset_cuts(messages, moment), "partition", "left")
-    halves = marked.where(_BELOW_CUT), marked.where(f"NOT ({_BELOW_CUT})")
-    return [half.select(messages.columns) for half in halves]
+    comes_first = _below_offsets_at(messages, moment)
+    return [messages.where(comes_first), messages.where(~comes_first)]
 
 
 def _before(column: str, moment: str) -> Column:
     return F.col(column) < instant(moment)
 
 
-def _offset_cuts(messages: DataFrame, moment: str) -> DataFrame:
-    recent = messages.where(~_before("timestamp", moment))
-    return materialize(recent.groupBy("partition").agg(F.expr("min(offset) AS cut")))
+def _below_offsets_at(messages: DataFrame, moment: str) -> Column:
+    cuts = messages.where(~_before("timestamp", moment)).groupBy("partition").min("offset")
+    return ~F.expr(within([(*cut, _LAST_OFFSET) for cut in cuts.collect()]))
 
 
 def land_texts(files: DataFrame, landing: Landing) -> None:

@@ -19,12 +19,13 @@ from tillflow.jobs.topic_ingest import (
     MAX_MESSAGES,
     MESSAGE_TABLE,
     start_topic_append,
+    start_topic_sql,
     start_topic_upsert,
 )
 from tillflow.operators.messages import decode_messages, spread_value
-from tillflow.plans.replay import SEGMENT_MESSAGES, TOPIC_RESTART, Replay, cut_at, cut_offsets_at
+from tillflow.plans.replay import RecordedTopics, Replay, TwoRuns
+from tillflow.schemas import INVOICE
 from tillflow.sources.broker import INVOICE_TOPIC, Broker
-from tillflow.sources.message_log import MessageLog
 from tillflow.sources.recording import Recording
 from tillflow.storage.batch import Batch
 from tillflow.storage.scratch import materialize
@@ -33,10 +34,15 @@ from tillflow.streaming.trigger import DRAIN
 # When the job of ``topic_start_latest`` first joins the topic.
 JOINS_TOPIC_AT = "2025-03-08 12:00"
 
-LEAST_TASK_MESSAGES = 1500
+# A set difference takes nulls for equal and leaves no repeats, so a retry adds nothing.
+ADD_NEW_REFUNDS = """
+    INSERT INTO {table}
+    SELECT key, value FROM new_invoices WHERE value.TotalAmount < 0
+    EXCEPT SELECT key, value FROM {table}
+"""
 
 
-def _append(replay: Replay, log: MessageLog, checkpoint: str = "job", **settings) -> None:
+def _append(replay: Replay, log: Broker, checkpoint: str = "job", **settings) -> None:
     """Run the appending ingest until it has taken what the log holds."""
     settings = {"max_messages": replay.full_batch, "trigger": DRAIN, **settings}
     table = replay.table(MESSAGE_TABLE)
@@ -44,7 +50,7 @@ def _append(replay: Replay, log: MessageLog, checkpoint: str = "job", **settings
 
 
 def _upsert(
-    replay: Replay, log: MessageLog, target: MessageTable, checkpoint: str = "job", **settings
+    replay: Replay, log: Broker, target: MessageTable, checkpoint: str = "job", **settings
 ) -> None:
     """Run the merging ingest until it has taken what the log holds."""
     settings = {"max_messages": replay.full_batch, "trigger": DRAIN, **settings}
@@ -58,37 +64,34 @@ def topic_batch_read(
 
     Pass a ``KafkaBroker`` with its address and security options to read that instead.
     """
-    return (broker or Recording(spark, data_dir)).read(topic)
+    return broker.read(topic) if broker else Recording(spark, data_dir).messages(topic)
 
 
 def topic_to_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze message table of an appending ingest that was restarted once."""
     with Replay(spark) as replay:
-        log = replay.broker()
-        for delivery in cut_at(Recording(spark, data_dir).messages(), "timestamp", TOPIC_RESTART):
-            log.append(delivery, INVOICE_TOPIC)
+        for log in TwoRuns(spark, data_dir, in_order=True).brokers():
             _append(replay, log)
         return spread_value(replay.read(MESSAGE_TABLE))
 
 
-def topic_to_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_to_bronze_upsert(
+    spark: SparkSession, data_dir: str, max_messages: int | None = None
+) -> DataFrame:
     """The recorded bronze message table after a job joined the topic and merged all that came."""
-    recording = Recording(spark, data_dir)
     with Replay(spark) as replay:
-        log, target = replay.broker(), MessageTable(spark, replay.table(MESSAGE_TABLE))
-        target.load_history(recording.bronze_messages())
-        _upsert(replay, log, target, starting="latest")
-        log.append(recording.messages(), INVOICE_TOPIC)
-        _upsert(replay, log, target, starting="latest")
+        target = MessageTable(spark, replay.table(MESSAGE_TABLE))
+        target.load_history(Recording(spark, data_dir).bronze_messages())
+        cap = max_messages or replay.full_batch
+        for log in TwoRuns(spark, data_dir, in_order=True).brokers(moment=None):
+            _upsert(replay, log, target, starting="latest", max_messages=cap)
         return spread_value(target.read())
 
 
 def topic_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a job stores that joins at the latest position and is down while more messages come."""
     with Replay(spark) as replay:
-        log = replay.broker()
-        for delivery in cut_offsets_at(Recording(spark, data_dir).messages(), JOINS_TOPIC_AT):
-            log.append(delivery, INVOICE_TOPIC)
+        for log in TwoRuns(spark, data_dir, in_order=True).brokers(JOINS_TOPIC_AT):
             _append(replay, log, starting="latest", record_origin=True)
         stored = replay.read(MESSAGE_TABLE)
         return stored.select("partition", "offset", "key", "timestamp", "value.InvoiceNumber")
@@ -96,17 +99,9 @@ def topic_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The micro-batch that stored each message, when a batch may hold an eighth of the backlog."""
-    messages = Recording(spark, data_dir).read(INVOICE_TOPIC)
-    waiting = messages.count()
-    cap = max(MAX_MESSAGES, math.ceil(waiting / 8))
-    # A batch is one segment per task. Each task writes about eight, so few of them are part-empty.
-    busy_cores = min(spark.sparkContext.defaultParallelism, cap // LEAST_TASK_MESSAGES)
-    tasks = max(busy_cores, math.ceil(cap / SEGMENT_MESSAGES))
-    order = ("offset", "partition")
+    log = RecordedTopics.whole(spark, data_dir)
+    cap = max(MAX_MESSAGES, math.ceil(log.read(INVOICE_TOPIC).count() / 8))
     with Replay(spark) as replay:
-        log = replay.broker(segment_messages=cap // tasks)
-        ordered = messages.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        log.append(ordered, INVOICE_TOPIC)
         _append(replay, log, max_messages=cap, record_origin=True)
         stored = replay.read(MESSAGE_TABLE)
         return stored.select("partition", "offset", "key", "value.InvoiceNumber", "batch_no")
@@ -114,20 +109,16 @@ def topic_rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, the messages that have piled up since the appending ingest was stopped."""
-    taken, arrived = cut_offsets_at(Recording(spark, data_dir).messages(), TOPIC_RESTART)
+    earlier, later = TwoRuns(spark, data_dir, in_order=True).brokers()
     with Replay(spark) as replay:
-        log = replay.broker()
-        log.append(taken, INVOICE_TOPIC)
-        _append(replay, log, record_origin=True)
-        log.append(arrived, INVOICE_TOPIC)
-        return materialize(consumer_lag(log.read(INVOICE_TOPIC), replay.read(MESSAGE_TABLE)))
+        _append(replay, earlier, record_origin=True)
+        return consumer_lag(later.read(INVOICE_TOPIC), replay.read(MESSAGE_TABLE))
 
 
 def topic_replay_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, the rows of an append-only table before and after the topic is replayed into it."""
+    log = RecordedTopics.whole(spark, data_dir)
     with Replay(spark) as replay:
-        log = replay.broker()
-        log.append(Recording(spark, data_dir).messages(), INVOICE_TOPIC)
         _append(replay, log)
         before = _rows_per_key(replay.read(MESSAGE_TABLE))
         _append(replay, log, checkpoint="again")
@@ -145,9 +136,9 @@ def _fail(batch: Batch) -> None:
 
 def topic_replay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, the rows of a merged table after a crash and recovery, and after a full replay."""
+    log = RecordedTopics.whole(spark, data_dir)
     with Replay(spark) as replay:
-        log, target = replay.broker(), MessageTable(spark, replay.table(MESSAGE_TABLE))
-        log.append(Recording(spark, data_dir).messages(), INVOICE_TOPIC)
+        target = MessageTable(spark, replay.table(MESSAGE_TABLE))
         try:
             _upsert(replay, log, target, starting="earliest", after_batch=_fail)
         except StreamingQueryException as failure:
@@ -171,6 +162,19 @@ def _before_and_after(before: DataFrame, table: DataFrame, *figures) -> DataFram
     return both.selectExpr("key", "nvl(rows_before, 0) AS rows_before", *after.columns[1:])
 
 
+def stream_sql_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct refunds that a SQL statement has gathered from the topic's micro-batches."""
+    with Replay(spark) as replay:
+        table = replay.table("refunds")
+        spark.sql(f"CREATE TABLE {table} (key string, value {INVOICE.simpleString()})")
+        statement = ADD_NEW_REFUNDS.format(table=table)
+        replay.play(
+            TwoRuns(spark, data_dir).messages(),
+            lambda messages: start_topic_sql(messages, statement, replay.checkpoint(), DRAIN),
+        )
+        return replay.read("refunds").select("key", "value.*")
+
+
 def bronze_messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole bronze message table from newest to oldest, with each row's position."""
     return spread_value(newest_first(Recording(spark, data_dir).bronze_messages()))

@@ -11,7 +11,7 @@ from tillflow.jobs.word_count import (
     start_word_count,
 )
 from tillflow.operators.words import rank_words, word_totals
-from tillflow.plans.replay import TEXT_RESTART, Replay, cut_at, land_texts, table_after
+from tillflow.plans.replay import TEXT_RESTART, Replay, TwoRuns, cut_at, land_texts, table_after
 from tillflow.sources.recording import Recording
 from tillflow.streaming.trigger import DRAIN
 
@@ -65,5 +65,4 @@ def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's 20 words whose use rose most since the day before."""
-    files = Recording(spark, data_dir, streaming=True).text_files()
-    return table_after(start_trending_words, files)
+    return table_after(start_trending_words, TwoRuns(spark, data_dir).text_files())

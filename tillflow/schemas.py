@@ -74,6 +74,11 @@ MESSAGE = _struct(
     timestampType=IntegerType(),
 )
 
+# A decoded message in a bronze table.
+BRONZE_MESSAGE = _struct(
+    key=StringType(), value=INVOICE, topic=StringType(), timestamp=TimestampType()
+)
+
 # The columns that put each feed's rows in arrival order.
 MESSAGE_ARRIVAL = ("timestamp", "partition", "offset")
 FILE_ARRIVAL = ("landed_at", "file_id", "line_no")

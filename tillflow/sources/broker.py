@@ -1,14 +1,16 @@
 """What the jobs need from a message broker."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.storage.batch import Batch
 from tillflow.streaming.trigger import Trigger
 
 Topics = str | Sequence[str]
+Store = Callable[[DataFrame, Batch], None]
 
 INVOICE_TOPIC = "invoices"
 HEARTBEAT_TOPIC = "till_heartbeats"
@@ -21,22 +23,28 @@ def topic_names(topics: Topics) -> list[str]:
 class Broker(Protocol):
     """Named topics whose messages have the columns of ``schemas.MESSAGE``."""
 
+    spark: SparkSession
+
     def read(self, topics: Topics) -> DataFrame:
         """Everything that the topics hold now. Reading records no progress."""
 
-    def stream(
-        self,
-        topics: Topics,
-        checkpoint: str,
-        starting: str = "earliest",
-        max_messages: int | None = None,
-    ) -> DataFrame:
+    def stream(self, topics: Topics, checkpoint: str, starting: str = "earliest") -> DataFrame:
         """The topics as a stream for the query that uses ``checkpoint``.
 
         ``starting`` is ``earliest`` or ``latest``, and counts only while the checkpoint is new.
-        No micro-batch holds more than ``max_messages``.
         """
 
+    def consume(
+        self,
+        topic: str,
+        store: Store,
+        checkpoint: str,
+        trigger: Trigger,
+        starting: str = "earliest",
+        max_messages: int | None = None,
+    ) -> StreamingQuery:
+        """Give ``store`` a topic's stream in micro-batches of at most ``max_messages``."""
+
     def publish(
         self, messages: DataFrame, topic: str, checkpoint: str, trigger: Trigger
     ) -> StreamingQuery:

@@ -5,17 +5,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillflow.functions.words import RECORD_SEPARATOR
 from tillflow.operators import decoding
+from tillflow.operators.lines import with_line_numbers
 from tillflow.schemas import INVOICE
 from tillflow.storage.folder import Folder
 
 CLEAN_UPS = ("off", "archive", "delete")
 
-# A line and its ending. A byte order mark is no part of the first, and no line follows the last.
-_LINE = r"(?!\z)(?:\A\uFEFF)?([^\r\n]*+)(?:\r\n?|\n|\z)"
+MAX_BATCH_BYTES = 16 << 30
+
+# Spark would skip a file that is a week older than the newest one, as after an outage or next to
+# a file from a wrong clock. No file time is this far from another.
+_ANY_AGE = "100000000d"
+
+
+def file_stream(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes every file whatever its age, about ``max_bytes`` in each micro-batch."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
 
 
 @dataclass(frozen=True)
@@ -24,17 +35,14 @@ class Landing:
 
     ``clean_up`` says what Spark's file source does with a file once its rows are stored: leave it,
     move it below ``archive``, or delete it. The files of a micro-batch are cleaned when the next
-    one starts. ``max_files`` caps the files per micro-batch.
-
-    A stream ignores a file that was written more than ``max_age_days`` before the newest one.
-    Spark's own limit of a week would silently lose the files of a collector that was offline.
+    one starts. A micro-batch takes ``max_files`` files if that is given, and else ``max_bytes``.
     """
 
     path: str
     clean_up: str = "off"
     archive: str | None = None
     max_files: int | None = None
-    max_age_days: int = 366
+    max_bytes: int = MAX_BATCH_BYTES
 
     def __post_init__(self):
         if self.clean_up not in CLEAN_UPS:
@@ -86,17 +94,18 @@ class Landing:
     def lines(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
         """The files' lines as they are, for the jobs that have to know where a line came from.
 
-        The columns are ``file_id``, a hash of the file's path, ``line_no`` from 1, ``landed_at``
-        and ``line_text``. Only a task that reads a whole file can number its lines, so each file
-        has to fit into one task's memory; ``json_lines`` has no such limit.
+        The columns are ``file_id``, a hash of the file's path, ``landed_at``, ``line_text`` and
+        ``line_no`` from 1. Large files are read in splits. So a stream has ``split_start`` in place
+        of the number, and its jobs apply ``with_line_numbers`` to each micro-batch.
         """
-        files = self._reader(spark, streaming).text(self.path, wholetext=True)
-        texts = F.regexp_extract_all("value", F.lit(_LINE))
-        return files.select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.posexplode(texts).alias("index", "line_text"),
-        ).selectExpr("file_id", "index + 1L AS line_no", "landed_at", "line_text")
+        files = self._reader(spark, streaming).text(self.path)
+        lines = files.selectExpr(
+            "xxhash64(_metadata.file_path) AS file_id",
+            "_metadata.file_modification_time AS landed_at",
+            "value AS line_text",
+            "_metadata.file_block_start AS split_start",
+        )
+        return lines if streaming else with_line_numbers(lines)
 
     def _reader(self, spark: SparkSession, streaming: bool):
         if not streaming:
@@ -105,9 +114,9 @@ class Landing:
             "cleanSource": self.clean_up,
             "sourceArchiveDir": self.archive,
             "maxFilesPerTrigger": self.max_files,
-            "maxFileAge": f"{self.max_age_days}d",
         }
-        return spark.readStream.options(**{k: v for k, v in options.items() if v is not None})
+        reader = file_stream(spark, None if self.max_files else self.max_bytes)
+        return reader.options(**{k: v for k, v in options.items() if v is not None})
 
 
 def _rejects_nulls(spark: SparkSession, schema: StructType, condition: Column | str) -> bool:

@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.sources.broker import Topics, topic_names
-from tillflow.streaming.sinks import stream_writer
+from tillflow.sources.broker import Store, Topics, topic_names
+from tillflow.streaming.sinks import for_each_batch, stream_writer
 from tillflow.streaming.trigger import Trigger
 
 # Kafka's login module for each SASL mechanism that takes a user name and a password.
@@ -60,6 +60,18 @@ class KafkaBroker:
         options = self._subscription(topics, starting) | cap
         return self.spark.readStream.load(format="kafka", **options)
 
+    def consume(
+        self,
+        topic: str,
+        store: Store,
+        checkpoint: str,
+        trigger: Trigger,
+        starting: str = "earliest",
+        max_messages: int | None = None,
+    ) -> StreamingQuery:
+        messages = self.stream(topic, checkpoint, starting, max_messages)
+        return for_each_batch(messages, store, checkpoint, trigger)
+
     def publish(
         self, messages: DataFrame, topic: str, checkpoint: str, trigger: Trigger
     ) -> StreamingQuery:

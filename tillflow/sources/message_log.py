@@ -1,76 +1,140 @@
-"""Topics kept as Parquet files, for running the message jobs where there is no broker.
+"""Topics kept as plain Parquet tables, for running the message jobs where there is no broker.
 
-A topic is a folder of numbered segment files, which Spark's own file source reads. Because a
-segment holds a bounded number of messages, a cap on files per micro-batch is a cap on messages.
+Spark's file source notices new messages. A start position and a cap on messages per micro-batch
+are ranges of offsets, which reach the scan as filters.
 """
 
 import json
 import re
-import time
-from collections.abc import Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.operators.sequences import slice_by_offset, with_sum_before
 from tillflow.schemas import MESSAGE
-from tillflow.sources.broker import Topics, topic_names
+from tillflow.sources.broker import Store, Topics, topic_names
+from tillflow.sources.files import file_stream
+from tillflow.storage.batch import Batch
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import write_files
 from tillflow.streaming.sinks import for_each_batch
 from tillflow.streaming.trigger import Trigger
 
-_DIGITS = 12
-_LAYOUT_FILE = "_layout.json"
+# A partition with a first and a last offset.
+OffsetRange = Sequence[int]
 
+_SENDING_TASK_BITS = 12
 
-class MessageLog:
-    """A ``Broker`` in a folder.
 
-    ``segment_messages`` and ``partitions`` are fixed when the log is first opened. ``options`` go
-    to Spark's file readers and writers.
+def within(ranges: Sequence[OffsetRange]) -> str:
+    """The SQL condition that a message lies in one of the ranges."""
+    tests = (f"partition = {p} AND offset >= {low} AND offset <= {high}" for p, low, high in ranges)
+    return f"({' OR '.join(tests) or 'false'})"
+
+
+class ParquetTopics(ABC):
+    """The reading side of a ``Broker``. Within a partition, later files have higher offsets."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def _messages(self, topic: str, streaming: bool) -> DataFrame:
+        """One topic, as a static table or as a stream."""
+
+    def read(self, topics: Topics) -> DataFrame:
+        return reduce(DataFrame.union, (self._messages(t, False) for t in topic_names(topics)))
+
+    def stream(self, topics: Topics, checkpoint: str, starting: str = "earliest") -> DataFrame:
+        if starting not in ("earliest", "latest"):
+            raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
+        folder = Folder(self.spark, checkpoint)
+
+        def follow(topic: str) -> DataFrame:
+            messages, record = self._messages(topic, True), f"backlog-{topic}.json"
+            if not folder.exists(record):
+                backlog = _offset_ranges(self.read(topic)) if starting == "latest" else {}
+                folder.write_text(record, json.dumps(list(backlog)))
+            return messages.where(f"NOT {within(json.loads(folder.read_text(record)))}")
+
+        return reduce(DataFrame.union, map(follow, topic_names(topics)))
+
+    def consume(
+        self,
+        topic: str,
+        store: Store,
+        checkpoint: str,
+        trigger: Trigger,
+        starting: str = "earliest",
+        max_messages: int | None = None,
+    ) -> StreamingQuery:
+        """The stream itself reads only the offsets of new messages, and cuts them into ranges.
+
+        The ranges are noted in the checkpoint first, so a retry gets the same numbered batches.
+        """
+        arrivals = self.stream(topic, checkpoint, starting).select("partition", "offset")
+        notes = Folder(self.spark, f"{checkpoint}/ranges")
+
+        def take(arrived: DataFrame, turn: Batch) -> None:
+            note, previous = str(turn.number), str(turn.number - 1)
+            if not notes.exists(note):
+                first, batches = json.loads(notes.read_text(previous)) if turn.number else (0, [])
+                cut = _cut_into_batches(arrived, max_messages)
+                notes.write_text(note, json.dumps([first + len(batches), cut]))
+                if notes.owns(previous):
+                    notes.discard(previous)
+            first, batches = json.loads(notes.read_text(note))
+            messages = self.read(topic)
+            for number, ranges in enumerate(batches, first):
+                store(messages.where(within(ranges)), Batch(turn.writer, number))
+
+        return for_each_batch(arrivals, take, checkpoint, trigger)
+
+
+def _offset_ranges(messages: DataFrame) -> dict[OffsetRange, int]:
+    """Each partition's range, with the number of messages in it."""
+    found = messages.groupBy("partition").agg(F.min("offset"), F.max("offset"), F.count("*"))
+    return {row[:3]: row[3] for row in sorted(found.collect())}
+
+
+def _cut_into_batches(arrived: DataFrame, max_messages: int | None) -> list[list[OffsetRange]]:
+    """The ranges of consecutive full batches. Offsets have gaps, so the messages are counted."""
+    waiting = _offset_ranges(arrived)
+    if max_messages is None or sum(waiting.values()) <= max_messages:
+        return [list(waiting)] if waiting else []
+    in_front, total = [], 0
+    for (partition, *_), count in waiting.items():
+        in_front.append(f"{partition}, {total}L")
+        total += count
+    batch = F.expr(f"(map({', '.join(in_front)})[partition] + before) div {max_messages} AS batch")
+    sliced = slice_by_offset(arrived)
+    counted = with_sum_before(sliced, ["partition"], ["offset"], F.lit(1), "before")
+    spans = counted.groupBy(batch, "partition").agg(F.min("offset"), F.max("offset"))
+    batches = [[] for _ in range(0, total, max_messages)]
+    for number, *span in spans.collect():
+        batches[number].append(span)
+    return batches
+
+
+class MessageLog(ParquetTopics):
+    """A ``Broker`` in a folder. ``options`` go to Spark's file readers and writers.
+
+    Each topic is a folder, to which one publisher at a time adds a numbered subfolder.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        segment_messages: int = 100,
         partitions: int = 8,
         options: Mapping[str, str] | None = None,
     ):
-        self.spark = spark
+        self.spark, self._partitions = spark, partitions
         self._options = dict(options or {})
         self._folder = Folder(spark, path)
-        if not self._folder.exists(_LAYOUT_FILE):
-            self._folder.write_text(_LAYOUT_FILE, json.dumps([segment_messages, partitions]))
-        self.segment_messages, self.partitions = json.loads(self._folder.read_text(_LAYOUT_FILE))
-
-    def read(self, topics: Topics) -> DataFrame:
-        frames = (self._load(self.spark.read, topic) for topic in topic_names(topics))
-        return reduce(DataFrame.unionByName, frames)
-
-    def stream(
-        self,
-        topics: Topics,
-        checkpoint: str,
-        starting: str = "earliest",
-        max_messages: int | None = None,
-    ) -> DataFrame:
-        names = topic_names(topics)
-        cap = {}
-        if max_messages is not None:
-            least = self.segment_messages * len(names)
-            if max_messages < least:
-                raise ValueError(f"this log cannot cap a micro-batch below {least} messages")
-            cap["maxFilesPerTrigger"] = max_messages // least
-        first = self._first_segments(names, checkpoint, starting)
-
-        def follow(topic: str) -> DataFrame:
-            segments = _names_from(first[topic])
-            return self._load(self.spark.readStream.options(pathGlobFilter=segments, **cap), topic)
-
-        return reduce(DataFrame.unionByName, map(follow, names))
 
     def publish(
         self, messages: DataFrame, topic: str, checkpoint: str, trigger: Trigger
@@ -78,75 +142,47 @@ class MessageLog:
         return for_each_batch(messages, lambda rows, _: self.send(rows, topic), checkpoint, trigger)
 
     def send(self, messages: DataFrame, topic: str) -> None:
-        """Add new messages of ``key`` and ``value``. Nothing is shuffled, so no key is too hot."""
-        partition = f"pmod(IF(key IS NULL, hash(value), hash(key)), {self.partitions})"
-        stamped = messages.selectExpr(
+        """Add new messages of ``key`` and ``value``.
+
+        The tasks take turns at the free offsets, so nothing is shuffled and no key is too hot.
+        """
+        row_in_task = "(monotonically_increasing_id() & 8589934591)"
+        turn = f"shiftleft({row_in_task}, {_SENDING_TASK_BITS}) + spark_partition_id()"
+        stamped = messages.coalesce(1 << _SENDING_TASK_BITS).selectExpr(
             "binary(key) AS key",
             "binary(value) AS value",
-            f"{partition} AS partition",
+            f"pmod(IF(key IS NULL, hash(value), hash(key)), {self._partitions}) AS partition",
+            f"{self._free_offset(topic)}L + {turn} AS offset",
             "current_timestamp() AS timestamp",
             "0 AS timestampType",
         )
         self.append(stamped, topic)
 
     def append(self, messages: DataFrame, topic: str) -> None:
-        """Add messages that already have their partition and time, and perhaps their offset.
-
-        Consumers get them in the order of the frame's rows. The file source goes by modification
-        time, so every segment is given a later one than the segment before it.
-        """
+        """Add messages that have their partition, offset and time already, all at once."""
         self._topic_path(topic)
-        options = {**self._options, "maxRecordsPerFile": self.segment_messages}
+        number = len(self._folder.names(topic))
         with self._folder.draft() as draft:
-            write_files(messages.drop("topic"), self._folder / draft, **options)
-            number = self._next_segment(topic)
-            moment = int(time.time() * 1000)
-            if number:
-                moment = max(moment, self._folder.modified(_segment(topic, number - 1)) + 1)
-            for place, name in enumerate(sorted(self._folder.names(draft), key=_writing_order)):
-                self._folder.set_modified(f"{draft}/{name}", moment + place)
-                self._folder.move(f"{draft}/{name}", _segment(topic, number + place))
-
-    def _load(self, reader, topic: str) -> DataFrame:
-        """A message that was sent without an offset has its place in the topic as its offset."""
-        rows = reader.options(**self._options).schema(MESSAGE).parquet(self._topic_path(topic))
-        segment = f"bigint(left(_metadata.file_name, {_DIGITS}))"
-        place = f"{segment} * {self.segment_messages} + _metadata.row_index"
-        derived = {"topic": f"'{topic}'", "offset": f"coalesce(offset, {place})"}
-        return rows.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in MESSAGE.names))
+            write_files(messages.drop("topic"), self._folder / draft, **self._options)
+            self._folder.move(draft, f"{topic}/{number:012d}")
+
+    def _messages(self, topic: str, streaming: bool) -> DataFrame:
+        rows = self._load(self._topic_path(topic), streaming)
+        return rows.withColumn("topic", F.lit(topic))
+
+    def _load(self, path: str, streaming: bool = False) -> DataFrame:
+        reader = file_stream(self.spark) if streaming else self.spark.read
+        return reader.load(path, "parquet", MESSAGE, recursiveFileLookup=True, **self._options)
+
+    def _free_offset(self, topic: str) -> int:
+        path = self._topic_path(topic)
+        for name in reversed(self._folder.names(topic)):
+            last = self._load(f"{path}/{name}").select(F.max("offset")).first()[0]
+            if last is not None:
+                return last + 1
+        return 0
 
     def _topic_path(self, topic: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", topic):
             raise ValueError(f"{topic!r} is not a valid topic name")
         return self._folder.make(topic)
-
-    def _next_segment(self, topic: str) -> int:
-        segments = self._folder.names(topic)
-        return int(segments[-1][:_DIGITS]) + 1 if segments else 0
-
-    def _first_segments(self, topics: list[str], checkpoint: str, starting: str) -> dict[str, int]:
-        """Where a query starts. The answer is kept in its checkpoint, which wins from then on."""
-        if starting not in ("earliest", "latest"):
-            raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
-        folder, record = Folder(self.spark, checkpoint), f"start-{'+'.join(topics)}.json"
-        if not folder.exists(record):
-            first = {t: self._next_segment(t) if starting == "latest" else 0 for t in topics}
-            folder.write_text(record, json.dumps(first))
-        return json.loads(folder.read_text(record))
-
-
-def _segment(topic: str, number: int) -> str:
-    return f"{topic}/{number:0{_DIGITS}d}.parquet"
-
-
-def _writing_order(file_name: str) -> tuple[int, int]:
-    """The task that wrote one of Spark's output files, and the file's place within that task."""
-    task, place = re.match(r"part-(\d+)-.*c(\d+)\.", file_name).groups()
-    return int(task), int(place)
-
-
-def _names_from(first: int) -> str:
-    """A glob for the segments numbered ``first`` or higher, so that a backlog is never opened."""
-    digits = f"{first:0{_DIGITS}d}"
-    higher = [f"{digits[:i]}[{int(d) + 1}-9]" for i, d in enumerate(digits) if d != "9"]
-    return "{" + ",".join([*higher, digits]) + "}*"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.schemas import INVOICE, MESSAGE
 from tillflow.sources.broker import INVOICE_TOPIC, Topics, topic_names
-from tillflow.storage.folder import Folder
+from tillflow.sources.files import MAX_BATCH_BYTES, file_stream
 
 RECORDED_COLUMNS = {
     "text_files": {"file_id": "bigint", "landed_at": "timestamp", "file_text": "string"},
@@ -42,40 +42,44 @@ RECORDED_COLUMNS = {
         "store_format": "string",
     },
     "item_prices": {"ItemCode": "string", "valid_from": "timestamp", "list_price": "double"},
+    "erasure_requests": {
+        "request_id": "bigint",
+        "CustomerCardNo": "string",
+        "requested_at": "timestamp",
+    },
 }
 
-# Spark gives a task at least 4 MB of a file. That much compressed JSON takes seconds to parse.
-LEAST_SPLIT_BYTES = 4 << 20
-PARSING_TASK_BYTES = 384 << 10
-
 
 class Recording:
     """Reads the recorded tables in place, as static frames or as streams.
 
     The files spell all names in lower case; the frames spell them as the invoice schema does.
     Streams that are ``held_back`` deliver nothing, like a feed whose rows are yet to come.
+
+    A stream takes a table's files in micro-batches of ``max_bytes``. The files are in no order, so
+    a job that needs its rows as they arrived has to take them at once, with no such bound.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, streaming: bool = False, held_back: bool = False
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        streaming: bool = False,
+        held_back: bool = False,
+        max_bytes: int | None = MAX_BATCH_BYTES,
     ):
         self._spark, self._data_dir, self._streaming = spark, data_dir, streaming
-        self._file_names = "held-back" if held_back else "*"
+        self._file_names, self._max_bytes = "held-back" if held_back else "*", max_bytes
 
     def text_files(self) -> DataFrame:
-        return self._dealt_out(self._table("text_files"), "text_files", "file_id")
+        return self._table("text_files")
 
     def invoice_file_lines(self) -> DataFrame:
-        lines = self._table("invoice_file_lines")
-        return self._dealt_out(lines, "invoice_file_lines", "file_id", "line_no")
+        return self._table("invoice_file_lines")
 
     def bronze_invoices(self) -> DataFrame:
         return self._table("bronze_invoices")
 
-    def bronze_feed(self) -> DataFrame:
-        """The bronze rows for playing back to a job, which gets one file from each task."""
-        return self._dealt_out(self.bronze_invoices(), "bronze_invoices", "row_id")
-
     def bronze_messages(self) -> DataFrame:
         return self._table("bronze_messages").toDF("key", "value", "topic", "timestamp")
 
@@ -85,25 +89,16 @@ class Recording:
     def item_prices(self) -> DataFrame:
         return self._table("item_prices")
 
+    def erasure_requests(self) -> DataFrame:
+        return self._table("erasure_requests")
+
     def all_messages(self) -> DataFrame:
         """The messages of every topic, with the columns that a broker gives them."""
         return self._table("topic_messages").toDF(*MESSAGE.names)
 
-    def read(self, topics: Topics) -> DataFrame:
-        """The messages of the topics with exactly these names, as ``Broker.read`` gives them."""
-        return self.all_messages().where(F.col("topic").isin(topic_names(topics)))
-
     def messages(self, topics: Topics = INVOICE_TOPIC) -> DataFrame:
-        """Like ``read``, for the jobs that go on to decode the messages."""
-        return self._dealt_out(self.read(topics), "topic_messages", "partition", "offset")
-
-    def _dealt_out(self, rows: DataFrame, name: str, *identity: str) -> DataFrame:
-        """Spread a table too small to occupy the cores. A larger one is not shuffled."""
-        cores = self._spark.sparkContext.defaultParallelism
-        size = Folder(self._spark, self._data_dir).size(f"{name}.parquet")
-        tasks = min(cores, size // PARSING_TASK_BYTES)
-        worth_it = tasks >= 2 * max(1, size / LEAST_SPLIT_BYTES)
-        return rows.repartition(tasks, *identity) if worth_it else rows
+        """The messages of the topics with exactly these names."""
+        return self.all_messages().where(F.col("topic").isin(topic_names(topics)))
 
     def _table(self, name: str) -> DataFrame:
         columns = RECORDED_COLUMNS[name]
@@ -116,6 +111,6 @@ class Recording:
     def _load(self, name: str, schema: str) -> DataFrame:
         if not self._streaming:
             return self._spark.read.schema(schema).parquet(f"{self._data_dir}/{name}.parquet")
-        reader = self._spark.readStream.schema(schema).option("pathGlobFilter", self._file_names)
+        reader = file_stream(self._spark, self._max_bytes).schema(schema)
         # A stream accepts a single file only through a glob.
-        return reader.parquet(f"{self._data_dir}/{name}[.]parquet")
+        return reader.parquet(f"{self._data_dir}/{name}[.]parquet", pathGlobFilter=self._file_names)
