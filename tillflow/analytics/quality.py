@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from tillflow.functions.documents import without_mark
 from tillflow.functions.invoices import content_digest, line_count
 from tillflow.functions.times import MINUTE_MS, sale_date, utc_date
 from tillflow.operators.invoices import decode_lines, numbered_file_invoices
@@ -180,6 +181,7 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
     return (
         decode_lines(lines, nested)
         .where("NOT fault <=> 'malformed'")
+        .withColumn("line_text", without_mark(F.col("line_text")))
         .selectExpr("file_id", "landed_at", f"stack(3, {', '.join(levels)}) AS (level, names)")
         .selectExpr("file_id", "landed_at", "level", "explode(names) AS field_name")
         .groupBy("level", "field_name")

@@ -3,7 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def without_mark(text: Column) -> Column:
+    """A text without a leading byte order mark, which Spark's JSON file reader skips as well."""
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
 
 def is_json_object(text: Column) -> Column:
     """Whether a text is one well-formed JSON object."""
+    text = without_mark(text)
     return text.rlike(r"\A[ \t\r\n]*+\{") & F.try_parse_json(text).isNotNull()

@@ -2,14 +2,14 @@
 
 Names match exactly and unknown names are ignored. A missing or mistyped field is null while its
 neighbours survive. Text that is not a JSON object gives a document of nulls, and blank text gives
-no document at all.
+no document at all. A byte order mark in front of the text is ignored.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.documents import is_json_object
+from tillflow.functions.documents import is_json_object, without_mark
 
 FAULTY_TEXT = "_faulty_text"
 PARSER_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": FAULTY_TEXT}
@@ -38,7 +38,7 @@ def unless_malformed(field: str) -> str:
 
 def decode_json(rows: DataFrame, text: Column, schema: StructType, into: str) -> DataFrame:
     """Decode ``text`` into the struct column ``into``, and say what was wrong in ``fault``."""
-    parsed = F.from_json(text, parser_schema(schema), PARSER_OPTIONS)
+    parsed = F.from_json(without_mark(text), parser_schema(schema), PARSER_OPTIONS)
     fields = ", ".join(f"{unless_malformed(f'_parsed.`{n}`')} AS `{n}`" for n in schema.names)
     return (
         rows.withColumn("_parsed", computed_once(parsed))

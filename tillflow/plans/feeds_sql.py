@@ -69,7 +69,8 @@ def _with_invoice(texts: str) -> str:
                     SELECT *,
                            regexp_full_match(text, '[ \t\r\n]*') AS blank,
                            NOT blank AND try(json_type(text)) IS DISTINCT FROM 'OBJECT' AS malformed
-                    FROM ({texts})))))"""
+                    FROM (SELECT * REPLACE (regexp_replace(text, '^\x{{FEFF}}', '') AS text)
+                          FROM ({texts}))))))"""
 
 
 MISTYPED = _mistyped("doc", INVOICE)
