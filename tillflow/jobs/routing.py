@@ -1,6 +1,6 @@
 """Jobs that sort one stream into several tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,6 +8,7 @@ from tillflow.functions.invoices import content_digest
 from tillflow.functions.times import HOUR_MICROS, MINUTE_MS, slot, till_millis, vouched_millis
 from tillflow.operators.decoding import decode_json
 from tillflow.operators.invoices import decode_lines, number_line_items
+from tillflow.operators.lines import with_line_numbers
 from tillflow.operators.messages import (
     BRONZE_MESSAGE_COLUMNS,
     decode_messages,
@@ -17,6 +18,7 @@ from tillflow.operators.messages import (
 from tillflow.operators.ranking import first_per_key
 from tillflow.operators.sequences import slice_by_offset, with_max_before
 from tillflow.schemas import INVOICE, LINE_ITEM, MESSAGE_ARRIVAL, REQUIRED_FIELDS, SCALAR_FIELDS
+from tillflow.sources.tables import follow_table
 from tillflow.storage.batch import Batch
 from tillflow.storage.batch_files import BatchFiles
 from tillflow.storage.scratch import cached, measured
@@ -24,6 +26,8 @@ from tillflow.storage.tables import open_table
 from tillflow.streaming.sinks import for_each_batch, route_to_tables
 from tillflow.streaming.trigger import EVERY_10_SECONDS, EVERY_20_SECONDS, Trigger
 
+_PROGRESS_COLUMNS = "partition int, reached bigint"
+
 
 def _with_reason(rows: DataFrame, reason: str, raw: str) -> DataFrame:
     """Add the ``reason`` to reject a row. Accepted rows shed their ``raw`` text before caching."""
@@ -43,7 +47,10 @@ def start_quarantine(
     The reason is ``malformed``, ``mistyped`` or ``no_invoice_number``. Blank lines go nowhere.
     """
     reason = "coalesce(fault, IF(invoice.InvoiceNumber IS NULL, 'no_invoice_number', NULL))"
-    checked = _with_reason(decode_lines(lines).where("invoice IS NOT NULL"), reason, "line_text")
+
+    def checked(rows: DataFrame) -> DataFrame:
+        decoded = decode_lines(with_line_numbers(rows)).where("invoice IS NOT NULL")
+        return _with_reason(decoded, reason, "line_text")
 
     def accepted(rows: DataFrame) -> DataFrame:
         return rows.where("reason IS NULL").select("invoice.*")
@@ -51,7 +58,8 @@ def start_quarantine(
     def rejected(rows: DataFrame) -> DataFrame:
         return rows.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
 
-    return route_to_tables(checked, {bronze: accepted, quarantine: rejected}, checkpoint, trigger)
+    routes = {bronze: accepted, quarantine: rejected}
+    return route_to_tables(lines, checked, routes, checkpoint, trigger)
 
 
 def start_dead_letters(
@@ -71,8 +79,10 @@ def start_dead_letters(
              WHEN fault IS NOT NULL THEN fault
              WHEN string(key) != invoice.StoreID THEN 'wrong_key' END
     """
-    decoded = decode_json(messages, F.expr("string(value)"), INVOICE, "invoice")
-    checked = _with_reason(decoded, reason, "value")
+
+    def checked(rows: DataFrame) -> DataFrame:
+        decoded = decode_json(rows, F.expr("string(value)"), INVOICE, "invoice")
+        return _with_reason(decoded, reason, "value")
 
     def accepted(rows: DataFrame) -> DataFrame:
         sound = rows.where("reason IS NULL")
@@ -82,7 +92,8 @@ def start_dead_letters(
         faulty = rows.where("reason IS NOT NULL")
         return faulty.select("partition", "offset", "reason", "key", "value", "topic", "timestamp")
 
-    return route_to_tables(checked, {bronze: accepted, dead_letters: rejected}, checkpoint, trigger)
+    routes = {bronze: accepted, dead_letters: rejected}
+    return route_to_tables(messages, checked, routes, checkpoint, trigger)
 
 
 def start_dead_letter_retry(
@@ -99,10 +110,12 @@ def start_dead_letter_retry(
     differs from a key at most by case and surrounding spaces. The StoreID then takes the key's
     spelling, and mistyped fields are stored as null.
     """
-    letters = decode_messages(spark.readStream.table(dead_letters))
+    letters = follow_table(spark, dead_letters, checkpoint)
     readable = " AND ".join(f"value.{name} IS NOT NULL" for name in REQUIRED_FIELDS)
     same_store = "key IS NULL OR lower(trim(key)) = lower(trim(value.StoreID))"
-    judged = letters.withColumn("saved", F.expr(f"{readable} AND ({same_store})"))
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return decode_messages(rows).withColumn("saved", F.expr(f"{readable} AND ({same_store})"))
 
     def saved(rows: DataFrame) -> DataFrame:
         respelt = F.col("value").withField("StoreID", F.coalesce("key", "value.StoreID"))
@@ -111,7 +124,7 @@ def start_dead_letter_retry(
     def noted(rows: DataFrame) -> DataFrame:
         return rows.select("partition", "offset", "reason", "saved", "value.InvoiceNumber")
 
-    return route_to_tables(judged, {bronze: saved, outcomes: noted}, checkpoint, trigger)
+    return route_to_tables(letters, judged, {bronze: saved, outcomes: noted}, checkpoint, trigger)
 
 
 def start_fan_out(
@@ -138,7 +151,7 @@ def start_fan_out(
         return number_line_items(rows, origin).selectExpr(*origin, "line_pos", *LINE_ITEM.names)
 
     routes = {headers: header_rows, addresses: address_rows, lines: line_rows}
-    return route_to_tables(numbered_topic_invoices(messages), routes, checkpoint, trigger)
+    return route_to_tables(messages, numbered_topic_invoices, routes, checkpoint, trigger)
 
 
 def start_late_routing(
@@ -160,7 +173,7 @@ def start_late_routing(
     late_schema = invoices.selectExpr("*", "0L AS behind_ms").schema
     main_table = open_table(spark, main, invoices.schema)
     late_table = open_table(spark, late, late_schema)
-    progress = BatchFiles(spark, f"{checkpoint}/progress", "partition int, reached bigint")
+    progress = BatchFiles(spark, f"{checkpoint}/progress", _PROGRESS_COLUMNS)
     created, vouched = till_millis(), vouched_millis()
 
     def store(rows: DataFrame, batch: Batch) -> None:
@@ -178,13 +191,17 @@ def start_late_routing(
                 late_table.append(rows.join(behind, ["partition", "offset"]), batch)
                 main_table.append(rows.join(behind, ["partition", "offset"], "left_anti"), batch)
             # Progress is written last, so a retry measures against the same values.
-            times = rows.select("partition", vouched.alias("reached")).unionByName(reached)
-            latest = times.groupBy("partition").agg(F.expr("max(reached) AS reached"))
-            progress.replace(latest, batch)
+            _advance(progress, rows, vouched, batch)
 
     return for_each_batch(invoices, store, checkpoint, trigger)
 
 
+def _advance(progress: BatchFiles, rows: DataFrame, time: Column, batch: Batch) -> None:
+    """Raise what each partition has ``reached`` to the greatest ``time`` of its rows."""
+    times = rows.select("partition", time.alias("reached")).unionByName(progress.read())
+    progress.replace(times.groupBy("partition").agg(F.expr("max(reached) AS reached")), batch)
+
+
 def start_resend_filter(
     messages: DataFrame,
     table: str,
@@ -194,31 +211,31 @@ def start_resend_filter(
 ) -> StreamingQuery:
     """Append messages to ``table``, except those whose content was seen within ``memory_micros``.
 
-    Every sighting, dropped or not, restarts that time. A content is forgotten once the slowest
-    partition of a micro-batch has passed the time in which it can suppress anything, so one fast
-    clock does not wipe the memory. A copy that comes a micro-batch after a newer one, which is
-    stored already, is dropped while that one is remembered.
+    Every sighting, dropped or not, restarts that time. A content is forgotten once every partition
+    that has ever sent a message has passed the time in which it can suppress anything. So neither a
+    lagging partition nor a fast clock lets a resend through, but a silent one holds the memory.
 
     Time is cut into stretches as long as the memory. Only a content's first message in a stretch
     can pass, so a flood of copies shrinks to one row per stretch before it is shuffled.
     """
     spark = messages.sparkSession
-    decoded = decode_messages(messages).select(*BRONZE_MESSAGE_COLUMNS, "partition", "offset")
-    target = open_table(spark, table, decoded.schema)
+    columns = [*BRONZE_MESSAGE_COLUMNS, "partition", "offset"]
+    target = open_table(spark, table, decode_messages(messages).select(columns).schema)
     recent = BatchFiles(spark, f"{checkpoint}/recent", "digest binary, seen bigint")
+    progress = BatchFiles(spark, f"{checkpoint}/progress", _PROGRESS_COLUMNS)
     micros = F.unix_micros("timestamp")
     seen_before = "greatest(seen, lag(latest) OVER (PARTITION BY digest ORDER BY stretch))"
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        placed = rows.withColumns(
+        placed = decode_messages(rows).withColumns(
             {"digest": content_digest("key", "value"), "stretch": slot(micros, memory_micros)}
         )
         firsts = first_per_key(placed, ["digest", "stretch"], MESSAGE_ARRIVAL, latest=F.max(micros))
+        _advance(progress, rows, micros, batch)
+        slowest = progress.read().select(F.min("reached")).first()[0]
+        if slowest is None:
+            return
         with cached(firsts):
-            clocks = firsts.groupBy("partition").agg(F.expr("max(latest) AS reached"))
-            slowest = clocks.agg(F.min("reached")).first()[0]
-            if slowest is None:
-                return
             known = recent.read().join(firsts, "digest", "semi")
             last_seen = known.groupBy("digest").agg(F.expr("max(seen) AS seen"))
             passed = (
@@ -226,12 +243,12 @@ def start_resend_filter(
                 .withColumn("silence", micros - F.expr(seen_before))
                 .where(f"silence IS NULL OR silence > {memory_micros}")
             )
-            target.append(passed.select(*rows.columns), batch)
+            target.append(passed.select(columns), batch)
             # The memory is written last, so a retry sees the same one.
             sightings = firsts.selectExpr("digest", "latest AS seen")
             _remember(recent, sightings, slowest - memory_micros, memory_micros // 4, batch)
 
-    return for_each_batch(decoded, store, checkpoint, trigger)
+    return for_each_batch(messages, store, checkpoint, trigger)
 
 
 def _remember(memory: BatchFiles, seen: DataFrame, horizon: int, grace: int, batch: Batch) -> None:
