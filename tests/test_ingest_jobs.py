@@ -3,6 +3,7 @@
 import inspect
 import os
 import time
+from itertools import batched, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,21 +12,24 @@ from pyspark.sql.merge import MergeIntoWriter
 
 from tests.comparing import assert_rows
 from tests.making import Feed, forget_commit, frame, invoice, land, message, messages, minutes
+from tillflow.analytics.topics import watermark_losses
+from tillflow.functions.times import till_time
 from tillflow.jobs import corrections, gold, invoice_files, routing, topic_ingest, word_count
 from tillflow.jobs.confirmation import start_file_confirmation
 from tillflow.jobs.message_table import MergeIntoTable, MessageTable
 from tillflow.jobs.publishing import start_file_publisher
-from tillflow.operators.messages import BRONZE_MESSAGE_COLUMNS, decode_messages
+from tillflow.operators.invoices import decode_lines
+from tillflow.operators.messages import BRONZE_MESSAGE_COLUMNS, decode_messages, topic_invoices
 from tillflow.schemas import MESSAGE
 from tillflow.session import default_settings
 from tillflow.sources.files import Landing
 from tillflow.sources.message_log import MessageLog
 from tillflow.storage.batch import Batch
 from tillflow.storage.batch_files import BatchFiles
-from tillflow.storage.catalog import read_table
+from tillflow.storage.reading import read_table
 from tillflow.storage.tables import ParquetTable
 from tillflow.streaming.monitoring import find_query, stop_query
-from tillflow.streaming.sinks import run_sql_each_batch
+from tillflow.streaming.sinks import for_each_batch, run_sql_each_batch
 from tillflow.streaming.trigger import DRAIN, WITHOUT_PAUSE, Trigger
 
 
@@ -86,12 +90,12 @@ def test_line_items_are_stored_once_after_a_crash(spark, landing, checkpoint, ta
         run(f"{checkpoint}-other")
 
 
-def test_a_file_that_lands_weeks_late_is_taken(spark, landing, checkpoint, table):
-    for number, days_old in (("A", 0), ("B", 30)):
+def test_a_file_is_taken_whatever_its_age(spark, landing, checkpoint, table):
+    for number, days_old in (("A", -400), ("B", 0), ("C", 9000)):
         written = time.time() - days_old * 86_400
         os.utime(land(landing.path, invoice(number)), (written, written))
         invoice_files.start_bronze(spark, landing, checkpoint, table, DRAIN).awaitTermination()
-    assert numbers_in(spark, table) == "AB"
+    assert numbers_in(spark, table) == "ABC"
 
 
 @pytest.mark.parametrize(
@@ -112,6 +116,19 @@ def test_consumed_files_are_cleaned_up(spark, tmp_path, table, clean_up, left, a
         assert numbers_in(spark, f"{table}_again") == "ABC"
 
 
+def test_silver_does_not_take_a_rebuilt_bronze_table_again(spark, tmp_path, checkpoint, table):
+    landing = Landing(str(tmp_path / "in"), "archive", str(tmp_path / "archive"))
+    bronze, progress = f"{table}_bronze", f"{checkpoint}/silver"
+    land(landing.path, invoice("A"), invoice("B"))
+    _, silver = invoice_files.start_medallion(spark, landing, checkpoint, bronze, table, DRAIN)
+    silver.awaitTermination()
+    invoice_files.rebuild_bronze(spark, landing, bronze)
+    with pytest.raises(ValueError, match="was replaced"):
+        invoice_files.start_silver(spark, progress, bronze, table, DRAIN)
+    invoice_files.start_silver(spark, f"{progress}2", bronze, f"{table}2", DRAIN).awaitTermination()
+    assert numbers_in(spark, table) == numbers_in(spark, f"{table}2") == "AB"
+
+
 def test_each_hop_stops_and_restarts_alone(spark, landing, checkpoint, table):
     bronze = f"{table}_bronze"
     invoice_files.start_medallion(spark, landing, checkpoint, bronze, table, WITHOUT_PAUSE)
@@ -141,11 +158,14 @@ def test_a_publisher_repeats_messages_only_after_a_crash(spark, landing, log, ch
     assert publish() == [b"S1", b"S1"]
 
 
-def test_a_micro_batch_holds_a_hundred_messages_by_default(spark, log, checkpoint, table):
+@pytest.mark.parametrize(
+    ("cap", "sizes"), [({}, [100, 100, 30]), ({"max_messages": 50}, [50, 50, 50, 50, 30])]
+)
+def test_micro_batches_keep_to_the_cap(spark, log, checkpoint, table, cap, sizes):
     log.append(messages(spark, *(message(n, invoice("A")) for n in range(230))), "invoices")
-    job = topic_ingest.start_topic_append(log, checkpoint, table, trigger=DRAIN, record_origin=True)
-    job.awaitTermination()
-    assert_rows(read_table(spark, table).groupBy("batch_no").count(), (0, 100), (1, 100), (2, 30))
+    settings = {"trigger": DRAIN, "record_origin": True, **cap}
+    topic_ingest.start_topic_append(log, checkpoint, table, **settings).awaitTermination()
+    assert_rows(read_table(spark, table).groupBy("batch_no").count(), *enumerate(sizes))
 
 
 def decoded(spark, *rows: tuple):
@@ -226,6 +246,48 @@ def test_contents_are_forgotten_once_they_can_suppress_nothing(spark, tmp_path,
     assert BatchFiles(spark, f"{checkpoint}/recent", "seen bigint").read().count() == 1
 
 
+@pytest.mark.parametrize("cuts", [(), (1,), (2,), (1, 2)])
+def test_a_lagging_partition_lets_no_resend_through(spark, tmp_path, checkpoint, table, cuts):
+    feed = Feed(spark, tmp_path / "feed", MESSAGE)
+    sent = [
+        message(0, invoice("A")),
+        message(0, invoice("B"), minute=180, partition=1),
+        message(1, invoice("A"), minute=30),
+    ]
+    for start, end in pairwise([0, *cuts, 3]):
+        feed.add(*sent[start:end])
+        routing.start_resend_filter(feed.stream, table, checkpoint, DRAIN).awaitTermination()
+    assert numbers_in(spark, table, "value.InvoiceNumber") == "AB"
+
+
+def test_extreme_amounts_are_summed_and_taken_back_exactly(spark, tmp_path, checkpoint, table):
+    feed = Feed(spark, tmp_path / "feed", "row_id bigint, ingested_at timestamp, line_text string")
+    invoices = decode_lines(feed.stream).select("row_id", "ingested_at", "invoice.*")
+    totals = []
+    for row_id, (number, amount) in enumerate([("A", 1e-13), ("B", 1e25), ("B", 0.0)]):
+        feed.add((row_id, minutes(0), invoice(number, TotalAmount=amount)))
+        gold.start_daily_store_taxes(invoices, table, checkpoint, DRAIN).awaitTermination()
+        totals += [row.total_amount for row in read_table(spark, table).collect()]
+    assert totals == [1e-13, 1e25, 1e-13]
+
+
+def test_reported_losses_are_those_of_a_real_watermark(spark, tmp_path, checkpoint):
+    clocks = [0, 1, -40, 2, 300, 3, 4, 270, 271, 5]
+    sold = (invoice("A", CreatedTime=int(minutes(clock).timestamp()) * 1000) for clock in clocks)
+    sent = [message(n, text, minute=n, partition=n % 2) for n, text in enumerate(sold)]
+    feed, passed = Feed(spark, tmp_path / "feed", MESSAGE), []
+    timed = topic_invoices(feed.stream).withColumn("sold_at", till_time())
+    timely = timed.withWatermark("sold_at", "30 minutes").dropDuplicates(["offset", "sold_at"])
+    job = for_each_batch(
+        timely, lambda rows, _: passed.extend(rows.collect()), checkpoint, WITHOUT_PAUSE
+    )
+    for batch in batched(sent, 2):
+        feed.add(*batch)
+        job.processAllAvailable()
+    [report] = watermark_losses(messages(spark, *sent), [30], batch_messages=2).collect()
+    assert report.late_invoices == len(sent) - len(passed) == 4
+
+
 def test_closed_hours_leave_the_state(spark, tmp_path, checkpoint, table):
     columns = "ingested_at timestamp, StoreID string, TotalAmount double"
     feed = Feed(spark, tmp_path / "feed", columns)

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.invoices import content_digest
-from tillflow.functions.times import MINUTE_MS, till_millis, vouched_millis
+from tillflow.functions.times import MINUTE_MS, till_millis
 from tillflow.operators.messages import topic_invoices
 from tillflow.operators.sequences import (
+    OFFSET_SLICE_BITS,
     slice_by_offset,
     slice_hot_keys,
     with_max_before,
+    with_place,
     with_sum_before,
 )
-from tillflow.schemas import invoice_fields
+from tillflow.schemas import MESSAGE_ARRIVAL, invoice_fields
 from tillflow.storage.scratch import materialize
 
 PARTITION = ["topic", "partition"]
@@ -95,17 +97,28 @@ def consumer_lag(messages: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def watermark_losses(messages: DataFrame, minutes: Sequence[int] = WATERMARK_MINUTES) -> DataFrame:
-    """For each allowed delay, the invoices and revenue that would be too late, and their share.
+def watermark_losses(
+    messages: DataFrame, minutes: Sequence[int] = WATERMARK_MINUTES, batch_messages: int = 100
+) -> DataFrame:
+    """For each allowed delay, the invoices and revenue that a watermark drops, and their share.
 
-    An invoice is as late as its till time is behind the progress of its partition. Invoices are
-    first added up by the number of delays that they exceed, so each is counted only once.
+    The stream takes the messages in arrival order, ``batch_messages`` at a time. Its one watermark
+    is the greatest till time of all earlier micro-batches less the delay, so a single fast clock
+    pushes it forward. An invoice is dropped unless it is later than that.
     """
-    invoices = topic_invoices(messages, invoice_fields("CreatedTime", "TotalAmount"))
-    clocks = slice_by_offset(materialize(invoices.where(till_millis().isNotNull())))
-    timed = with_max_before(clocks, ["partition"], ["offset"], vouched_millis(), "reached")
+    invoices = materialize(topic_invoices(messages, invoice_fields("CreatedTime", "TotalAmount")))
+    batched = materialize(
+        with_place(invoices, [], MESSAGE_ARRIVAL)
+        .where(till_millis().isNotNull())
+        .selectExpr("CreatedTime", "TotalAmount", f"(place - 1) div {batch_messages} AS batch")
+    )
+    clocks = batched.groupBy("batch").agg(F.expr("max(CreatedTime) AS newest"))
+    sliced = clocks.withColumn("_slice", F.shiftright("batch", OFFSET_SLICE_BITS))
+    reached = with_max_before(sliced, [], ["batch"], F.col("newest"), "reached")
+    timed = batched.join(reached, "batch")
     delays = sorted(set(minutes))
-    exceeded = " + ".join(f"IF(reached - CreatedTime > {m * MINUTE_MS}, 1, 0)" for m in delays)
+    marks = (f"greatest(reached - {delay * MINUTE_MS}, 0)" for delay in delays)
+    exceeded = " + ".join(f"int(CreatedTime <= {mark})" for mark in marks)
     return (
         timed.groupBy(F.expr(f"{exceeded} AS exceeded"))
         .agg(F.expr("count(*) AS count"), F.expr("sum(TotalAmount) AS amount"))

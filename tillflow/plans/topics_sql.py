@@ -77,19 +77,24 @@ GROUP BY topic, msg_partition
 """
 
 WATERMARK_LOSSES = f"""
-WITH timed AS (
-    SELECT TotalAmount,
-           max(least(CreatedTime, epoch_us("timestamp") // 1000)) OVER earlier
-           - CreatedTime AS behind_ms
-    FROM {MESSAGES} WHERE {TILL_MILLIS} IS NOT NULL
-    WINDOW earlier AS (PARTITION BY "partition" ORDER BY "offset"
-                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
-SELECT delay_minutes, count(*) AS invoices,
-       count(*) FILTER (behind_ms > delay_minutes * 60000) AS late_invoices,
-       coalesce(sum(TotalAmount) FILTER (behind_ms > delay_minutes * 60000), 0) AS late_revenue,
+WITH batched AS (
+    SELECT TotalAmount, {TILL_MILLIS} AS clock,
+           (row_number() OVER (ORDER BY "timestamp", "partition", "offset") - 1) // 100 AS batch
+    FROM {MESSAGES}),
+timed AS (
+    SELECT *, max(clock) OVER earlier AS reached FROM batched WHERE clock IS NOT NULL
+    WINDOW earlier AS (ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+judged AS (
+    SELECT *, clock <= greatest(reached - delay_minutes * 60000, 0) AS late
+    FROM (SELECT *, unnest([1, 5, 30, 60, 360, 1440, 10080]) AS delay_minutes FROM timed))
+SELECT delay_minutes, count(*) AS invoices, count(*) FILTER (late) AS late_invoices,
+       coalesce(sum(TotalAmount) FILTER (late), 0) AS late_revenue,
        late_invoices / invoices AS late_share
-FROM (SELECT *, unnest([1, 5, 30, 60, 360, 1440, 10080]) AS delay_minutes FROM timed)
-GROUP BY delay_minutes
+FROM judged GROUP BY delay_minutes
+"""
+
+DISTINCT_REFUNDS = f"""
+SELECT key, invoice.* FROM (SELECT DISTINCT key, invoice FROM {MESSAGES} WHERE TotalAmount < 0)
 """
 
 MERGE_ACTIONS = f"""
