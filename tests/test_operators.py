@@ -3,7 +3,7 @@
 import json
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations, groupby, pairwise
+from itertools import accumulate, combinations, groupby, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -219,16 +219,13 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert_rows(graphs.connected_components(frame(spark, "a int, b int", *links)), *expected)
 
 
-@pytest.mark.parametrize("families_per_pass", [3, 2000])
-def test_frequent_sets_are_those_of_brute_force(spark, monkeypatch, families_per_pass):
-    monkeypatch.setattr(item_sets, "FAMILIES_PER_PASS", families_per_pass)
+def test_frequent_sets_are_those_of_brute_force(spark):
     draw, codes = random.Random(4), ["", "007", "7", "A", "é"]
     baskets = [draw.sample(codes, draw.randint(0, 5)) for _ in range(150)]
     held = Counter(s for b in baskets for n in range(2, 6) for s in combinations(sorted(b), n))
     needed = held[tuple(sorted(codes))] + 4
     found = item_sets.frequent_item_sets(
         frame(spark, "items array<string>", *((basket,) for basket in baskets)).repartition(2),
-        frame(spark, "item string", *((code,) for code in codes)),
         needed,
     )
     assert_rows(found, *((list(items), n) for items, n in held.items() if n >= needed))
@@ -237,13 +234,25 @@ def test_frequent_sets_are_those_of_brute_force(spark, monkeypatch, families_per
 def test_a_basket_with_thousands_of_items_counts_like_any_other(spark):
     codes = [f"I{n:04d}" for n in range(2000)]
     baskets = frame(spark, "items array<string>", (codes,), *[(codes[:3],)] * 2, (codes[1:3],))
-    items = frame(spark, "item string", *((code,) for code in codes[:900]))
-    assert_rows(item_sets.frequent_item_sets(baskets.coalesce(1), items, 4), (codes[1:3], 4))
+    assert_rows(item_sets.frequent_item_sets(baskets.coalesce(1), 4), (codes[1:3], 4))
 
 
-def test_groups_too_large_for_a_task_give_the_same_ranks(spark, monkeypatch):
-    groups = {"all": "abcd", "pair": "ab", "alone": "e"}
+def test_groups_that_are_cut_into_tiles_give_every_edge_once(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "TILE_NODES", 2)
+    groups = {"all": "abcdefg", "pair": "ab", "alone": "h"}
     members = frame(spark, "grp string, node string", *((g, n) for g in groups for n in groups[g]))
-    expected = graphs.shared_group_rank(members).collect()
-    monkeypatch.setattr(graphs, "MAX_TASK_GROUP", 2)
-    assert_rows(graphs.shared_group_rank(members), *map(tuple, expected))
+    weights = Counter(pair for nodes in groups.values() for pair in permutations(nodes, 2))
+    assert_rows(graphs.shared_group_edges(members), *((*p, n) for p, n in weights.items()))
+
+
+def test_a_hot_key_is_spread_over_the_tasks_of_a_lookup(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    rows = session.range(9000).selectExpr("IF(id < 8000, NULL, id) AS k", "id")
+    table = rows.where("id != 8999").groupBy("k").agg(F.min("id"), F.expr("count(*) AS n_rows"))
+    joined = joins.spread_join(rows, table.toDF("k", "least", "n_rows"), ["k"], "left")
+    found = joined.selectExpr("id", "least", "spark_partition_id()").collect()
+    assert [least for _, least, _ in sorted(found)] == [*[0] * 8000, *range(8000, 8999), None]
+    assert max(Counter(task for *_, task in found).values()) < 3000

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.invoices import has_card
-from tillflow.operators.graphs import shared_group_neighbours, shared_group_rank
+from tillflow.operators.graphs import shared_group_edges, weighted_rank
 from tillflow.operators.item_sets import frequent_item_sets
 from tillflow.operators.ranking import top_per_group
 from tillflow.operators.sequences import with_place
@@ -38,7 +38,7 @@ def items_bought(invoices: DataFrame, by: str) -> DataFrame:
 def copurchase_rank(invoices: DataFrame) -> DataFrame:
     """Each item's ``neighbours`` and PageRank ``score`` in the network of shared baskets."""
     members = materialize(items_bought(invoices, "InvoiceNumber").toDF("grp", "node"))
-    ranked = shared_group_neighbours(members).join(shared_group_rank(members), "node")
+    ranked = weighted_rank(members.select("node").distinct(), shared_group_edges(members))
     return ranked.withColumnRenamed("node", "ItemCode")
 
 
@@ -61,7 +61,7 @@ def frequent_sets(invoices: DataFrame, one_in: int = 1000, least_baskets: int =
         .select("items")
     )
     return (
-        frequent_item_sets(baskets, common.selectExpr("ItemCode AS item"), needed)
+        frequent_item_sets(baskets, needed)
         .selectExpr("items AS item_codes", "count AS baskets", "explode(items) AS ItemCode")
         .join(common, "ItemCode")
         .groupBy("item_codes", "baskets")

@@ -4,17 +4,14 @@ Every step's state is written to the shared folder, so plans stay short and a lo
 at most one step.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.sequences import with_place
-from tillflow.storage.scratch import Scratch, cached, materialize
+from tillflow.operators.joins import spread_join
+from tillflow.storage.scratch import Scratch, Workspace, materialize
 
 MAX_STEPS = 200
-MAX_TASK_GROUP = 25_000
+TILE_NODES = 128
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -57,60 +54,52 @@ def _are_stars(edges: DataFrame) -> bool:
     return unsettled.where("unsettled").isEmpty()
 
 
-def shared_group_rank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
-) -> DataFrame:
-    """Weighted PageRank ``score`` of each ``node``, where a weight is a number of shared groups.
+def shared_group_edges(members: DataFrame) -> DataFrame:
+    """A stored table of each ``node`` and ``neighbour``, with the groups they share as ``weight``.
 
-    ``members`` has one row per ``grp`` and ``node``. The weights W are symmetric, so with the
-    degrees D the scores are proportional to D y, where (D - damping W) y = 1. Each score is right
-    to a relative ``tolerance`` once no residual of that equation is larger.
+    ``members`` has one row per ``grp`` and ``node``. A large group is cut into parts, and each two
+    parts form a tile that any task can take. Pairs are counted in the task that forms them.
     """
-    with _neighbour_sums(members) as sum_neighbours:
-        ones = materialize(members.selectExpr("node", "1D AS value").distinct())
-        degrees = materialize(sum_neighbours(ones).withColumnRenamed("received", "degree"))
-        solved = _solve(degrees.where("degree > 0"), sum_neighbours, damping, tolerance)
-    alone = degrees.where("degree = 0").selectExpr("node", "1D AS weight")
-    weights = solved.selectExpr("node", "degree * solution AS weight").unionByName(alone)
-    score = F.col("weight") / weights.select(F.sum("weight")).scalar()
-    return weights.select("node", score.alias("score"))
+    with Workspace(members.sparkSession) as work:
+        sizes = members.groupBy("grp").agg(F.expr("count(*) AS n_rows")).where("n_rows > 1")
+        sizes = work.store(sizes.selectExpr("*", f"ceil(n_rows / {TILE_NODES}) AS parts"))
+        parts = work.store(
+            spread_join(members, sizes, ["grp"])
+            .groupBy("grp", "parts", F.expr("pmod(hash(node), parts) AS part"))
+            .agg(F.expr("collect_list(node) AS nodes"))
+        ).selectExpr("grp", "part", "explode(sequence(0L, parts - 1)) AS other_part", "nodes")
+        tile = ["grp", "part", "other_part"]
+        return materialize(
+            parts.join(parts.toDF("grp", "other_part", "part", "others"), tile)
+            .selectExpr("explode(nodes) AS node", "others")
+            .selectExpr("node", "explode(others) AS neighbour")
+            .where("node != neighbour")
+            .groupBy("node", "neighbour")
+            .agg(F.expr("count(*) AS weight"))
+        )
 
 
-@contextmanager
-def _neighbour_sums(members: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function from each node's ``value`` to the weighted sum ``received`` from its neighbours.
+def weighted_rank(nodes: DataFrame, edges: DataFrame, damping=0.85, tolerance=1e-9) -> DataFrame:
+    """Each ``node`` with its number of ``neighbours`` and its weighted PageRank ``score``.
 
-    The pairs inside a group are never formed: from each of its groups a node receives the group's
-    total, less its own part. Ordinary groups are cached whole, so totalling them shuffles nothing.
-    Groups that are too large for one task are totalled by an aggregation and a join.
+    The weights W of ``edges`` are symmetric, so with the degrees D the scores are proportional to
+    D y, where (D - damping W) y = 1. Each score is right to a relative ``tolerance`` once no
+    residual of that equation is larger.
     """
-    large = materialize(members.groupBy("grp").count().where(f"count > {MAX_TASK_GROUP}"))
-    has_large = not large.isEmpty()
-    ordinary = members.join(large, "grp", "anti").repartition("grp").sortWithinPartitions("grp")
-
-    def sum_neighbours(values: DataFrame) -> DataFrame:
-        total = "sum(value) OVER (PARTITION BY grp) AS total"
-        rows = ordinary.join(values, "node").selectExpr("*", total)
-        if has_large:
-            spread = members.join(large, "grp", "semi").join(values, "node")
-            totals = spread.groupBy("grp").agg(F.expr("sum(value) AS total"))
-            rows = rows.unionByName(spread.join(totals, "grp"))
-        return rows.groupBy("node").agg(F.expr("sum(total - value) AS received"))
-
-    with cached(ordinary):
-        yield sum_neighbours
-
-
-def _solve(
-    degrees: DataFrame,
-    sum_neighbours: Callable[[DataFrame], DataFrame],
-    damping: float,
-    tolerance: float,
-) -> DataFrame:
+    totals = F.expr("count(*) AS neighbours"), F.expr("double(sum(weight)) AS degree")
+    degrees = materialize(edges.groupBy("node").agg(*totals))
+    weights = nodes.join(_solve(degrees, edges, damping, tolerance), "node", "left").selectExpr(
+        "node", "nvl(neighbours, 0) AS neighbours", "nvl(degree * solution, 1) AS weight"
+    )
+    score = F.col("weight") / weights.select(F.sum("weight")).scalar()
+    return weights.select("node", "neighbours", score.alias("score"))
+
+
+def _solve(degrees: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Each node's ``solution`` of (D - damping W) y = 1, by conjugate gradients.
 
     They need far fewer passes than following the walk would. The form of Chronopoulos and Gear
-    (1989) gets by with one pass over the groups and one aggregation per step.
+    (1989) gets by with one pass over the edges and one aggregation per step.
     """
     scratch = Scratch(degrees.sparkSession)
     # The first guess makes the scores proportional to the degrees.
@@ -119,7 +108,9 @@ def _solve(
     state = degrees.selectExpr("*", *guess, "0D AS direction", "0D AS effect")
     norm_before = step = None
     for _ in range(MAX_STEPS):
-        received = sum_neighbours(state.selectExpr("node", "residual / degree AS value"))
+        values = state.selectExpr("node AS neighbour", "residual / degree AS value")
+        sent = edges.join(values, "neighbour")
+        received = sent.groupBy("node").agg(F.expr("sum(weight * value) AS received"))
         image = f"residual - {damping}D * received AS image"
         state = scratch.store(state.join(received, "node").selectExpr(*state.columns, image))
         worst, norm, curvature = state.selectExpr(
@@ -136,6 +127,7 @@ def _solve(
         effect = f"(image + {memory!r}D * effect)"
         state = state.selectExpr(
             "node",
+            "neighbours",
             "degree",
             f"solution + {step!r}D * {direction} AS solution",
             f"residual - {step!r}D * {effect} AS residual",
@@ -143,25 +135,3 @@ def _solve(
             f"{effect} AS effect",
         )
     raise RuntimeError(f"the ranks did not converge in {MAX_STEPS} steps")
-
-
-def shared_group_neighbours(members: DataFrame) -> DataFrame:
-    """For each ``node``, the exact number of ``neighbours`` that it shares a ``grp`` with.
-
-    Nodes are numbered, frequent ones first, and each group becomes a few 64-bit masks. A node's
-    neighbours are the bits set in the union of its groups' masks, so pairs are never listed.
-    """
-    nodes = materialize(members.groupBy("node").agg(F.expr("-count(*) AS rarity")))
-    numbers = materialize(with_place(nodes, [], ["rarity", "node"]).select("node", "place"))
-    masks = (
-        members.join(numbers, "node")
-        .groupBy("grp", F.expr("shiftright(place, 6) AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(place & 63))) AS mask"))
-    )
-    return (
-        members.join(masks, "grp")
-        .groupBy("node", "word")
-        .agg(F.expr("bit_count(bit_or(mask)) AS bits"))
-        .groupBy("node")
-        .agg(F.expr("sum(bits) - 1 AS neighbours"))
-    )

@@ -1,90 +1,58 @@
 """Finding the sets of items that many baskets hold, one set size at a time.
 
-This is the count distribution method of Agrawal and Shafer (1996): the baskets stay where they
-are, every task counts the same candidates in its own baskets, and only counts are shuffled. Tasks
-count by intersecting one bit vector per item, so the subsets of a basket are never listed, and a
-basket with a thousand items costs no more than its thousand bits.
+Each row of the work is a frequent set within one basket, with the later items of that basket that
+may still extend it. A step counts the extensions and joins the frequent ones back. An item stays in
+a row only while it extends the set frequently, so a basket's subsets are never all listed.
 """
 
-from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.storage.scratch import materialize
+from tillflow.operators.joins import spread_join
+from tillflow.storage.scratch import Scratch, materialize
 
-FAMILIES_PER_PASS = 2000
-BATCHES_PER_BLOCK = 16
 
-# Frequent sets that differ only in their last item: the items they share, and those last items.
-Family = tuple[list[str], list[str]]
+def frequent_item_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """The sorted ``items`` and the ``count`` of each set of two or more in ``needed`` baskets.
 
-
-def frequent_item_sets(baskets: DataFrame, items: DataFrame, needed: int) -> DataFrame:
-    """The sorted ``items`` and the ``count`` of each larger set that ``needed`` baskets hold.
-
-    ``baskets`` has a list of different ``items`` in each row, and is read once or more per set
-    size. ``items`` has a row for each ``item`` that is frequent by itself.
-
-    A set can only be frequent if it is the union of two frequent sets of one family. Tasks are sent
-    a bounded number of families at a time; if there are more, they take further passes.
+    ``baskets`` has a list of different ``items`` in each row. Equal baskets are handled once.
     """
-    sets = items.selectExpr("array(item) AS items", "0L AS count")
-    found = [sets.limit(0)]
-    while True:
-        families = (
-            sets.groupBy(F.expr("slice(items, 1, size(items) - 1) AS shared"))
-            .agg(F.expr("sort_array(collect_list(element_at(items, -1))) AS ends"))
-            .where("size(ends) > 1")
+    rows = (
+        baskets.groupBy(F.expr("sort_array(items) AS later"))
+        .agg(F.expr("count(*) AS weight"))
+        .selectExpr("*", "monotonically_increasing_id() AS basket", "slice(later, 1, 0) AS held")
+    )
+    found = []
+    with Scratch(baskets.sparkSession) as scratch:
+        while not found or not found[-1].isEmpty():
+            extensions = _extensions(scratch.store(rows.where("size(later) > 1")))
+            counted = extensions.groupBy("held", "item").agg(
+                F.expr("sum(weight) AS count"), F.expr("count(*) AS n_rows")
+            )
+            found.append(materialize(counted.where(f"count >= {needed}")))
+            rows = (
+                spread_join(extensions, found[-1], ["held", "item"])
+                .groupBy("basket", "weight", "held")
+                .agg(F.expr("sort_array(collect_list(item)) AS later"))
+            )
+    return reduce(DataFrame.union, found).selectExpr("array_append(held, item) AS items", "count")
+
+
+def _extensions(rows: DataFrame) -> DataFrame:
+    """Each set ``held`` together with one of its later items, beside each ``item`` after that one.
+
+    The rows are dealt out between the two steps, so that many tasks share a long basket.
+    """
+    return (
+        rows.selectExpr("*", "posexplode(slice(later, 1, size(later) - 1)) AS (place, next)")
+        .selectExpr(
+            "basket",
+            "weight",
+            "array_append(held, next) AS held",
+            "slice(later, place + 2, size(later)) AS later",
         )
-        pages = batched(map(tuple, families.toLocalIterator()), FAMILIES_PER_PASS)
-        larger = [materialize(_count(baskets, page).where(f"count >= {needed}")) for page in pages]
-        if not larger:
-            return reduce(DataFrame.union, found)
-        sets = reduce(DataFrame.union, larger)
-        found.append(sets)
-
-
-def _count(baskets: DataFrame, families: tuple[Family, ...]) -> DataFrame:
-    """How many baskets hold a family's shared items together with any two of its last items."""
-    names = sorted({item for shared, ends in families for item in (*shared, *ends)})
-    row_of = {item: row for row, item in enumerate(names)}
-    numbered = [[np.array([row_of[item] for item in part], int) for part in f] for f in families]
-    size = len(families[0][0]) + 2
-
-    def bit_vectors(lists: pa.ListArray) -> np.ndarray:
-        """A row per item, with one bit for each of the baskets."""
-        rows = pc.index_in(lists.flatten(), pa.array(names)).fill_null(len(names)).to_numpy()
-        places = lists.value_parent_indices().to_numpy().astype(np.uint64)
-        bits = np.zeros((len(names) + 1, len(lists) // 64 + 1), np.uint64)
-        np.bitwise_or.at(bits, (rows, places >> 6), np.uint64(1) << (places & 63))
-        return bits
-
-    def counted_sets(bits: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of item numbers and a count, for the candidates that occur at all."""
-        for shared, ends in numbered:
-            with_shared = np.bitwise_and.reduce(bits[shared])
-            for place, end in enumerate(ends[:-1]):
-                holders, later = with_shared & bits[end], ends[place + 1 :]
-                used = holders.nonzero()[0]
-                counts = np.bitwise_count(bits[np.ix_(later, used)] & holders[used]).sum(1, int)
-                seen = counts > 0
-                start = np.tile([*shared, end], (seen.sum(), 1))
-                yield np.column_stack([start, later[seen], counts[seen]])
-
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in batched(batches, BATCHES_PER_BLOCK):
-            bits = bit_vectors(pa.concat_arrays([batch["items"] for batch in block]))
-            for rows in map(np.concatenate, batched(counted_sets(bits), 256)):
-                offsets = pa.array(np.arange(len(rows) + 1) * size, pa.int32())
-                items = pa.array(names).take(rows[:, :-1].ravel())
-                sets = pa.ListArray.from_arrays(offsets, items)
-                yield pa.record_batch({"items": sets, "count": rows[:, -1]})
-
-    counts = baskets.select("items").mapInArrow(count_blocks, "items array<string>, count bigint")
-    return counts.groupBy("items").agg(F.expr("sum(count) AS count"))
+        .repartition("basket", "held")
+        .selectExpr("basket", "weight", "held", "explode(later) AS item")
+    )
