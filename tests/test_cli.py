@@ -6,7 +6,7 @@ from tests.comparing import assert_rows
 from tests.making import invoice, land
 from tillflow import cli
 from tillflow.plans import all_plans
-from tillflow.storage.catalog import read_table
+from tillflow.storage.reading import read_table
 
 
 @pytest.fixture
@@ -65,6 +65,30 @@ def test_gold_follows_a_correction_through_numbered_bronze(run, spark, tmp_path,
     assert_rows(stored, (1, 1.0), (2, 2.0), (3, 4.0), (4, 3.0))
 
 
+def test_a_query_finds_the_tables_without_the_catalog(run, spark, invoices, tmp_path, table):
+    spark.sql(f"CREATE DATABASE {table} LOCATION '{tmp_path}/tables'")
+    log = ("--log", tmp_path / "log")
+    run("invoice-lines", invoices, "--table", f"{table}.lines")
+    run("publish", invoices, *log)
+    run("fan-in", invoices, *log, "--table", f"{table}.invoices")
+    for name in ("lines", "invoices"):
+        spark.sql(f"DROP TABLE {table}.{name}")
+    sql = """
+        SELECT InvoiceNumber, in_files, in_topic FROM invoices ANTI JOIN lines USING (InvoiceNumber)
+    """
+    places = "--location", tmp_path / "tables", "--output", tmp_path / "answer"
+    run("query", sql, *places, streaming=False)
+    assert_rows(spark.read.parquet(str(tmp_path / "answer")), ("B", True, True))
+
+
+def test_a_statement_runs_on_a_topic(run, spark, invoices, tmp_path, table):
+    spark.sql(f"CREATE TABLE {table} (key string, messages bigint)")
+    run("publish", invoices, "--log", tmp_path / "log")
+    statement = f"INSERT INTO {table} SELECT key, count(*) FROM sent GROUP BY key"
+    run("topic-sql", statement, "--view", "sent", "--log", tmp_path / "log")
+    assert_rows(read_table(spark, table), ("S1", 3))
+
+
 def test_a_broker_is_checked_with_a_recording(run, recording, tmp_path, capsys):
     run("broker-check", recording, "--log", tmp_path / "log", streaming=False)
     assert "intact" in capsys.readouterr().out

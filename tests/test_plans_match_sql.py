@@ -15,6 +15,7 @@ from tillflow.plans import (
     publishing_sql,
     quality_sql,
     routing_sql,
+    stored_tables_sql,
     topics_sql,
     words_sql,
 )
@@ -49,12 +50,15 @@ STATEMENTS = {
     "topic_partition_health": topics_sql.PARTITION_HEALTH,
     "topic_watermark_losses": topics_sql.WATERMARK_LOSSES,
     "upsert_action_audit": topics_sql.MERGE_ACTIONS,
+    "stream_sql_each_batch": topics_sql.DISTINCT_REFUNDS,
+    "stored_tables_query": stored_tables_sql.TABLE_SUMMARIES,
     "files_topic_silver_round_trip": publishing_sql.DISTINCT_INVOICE_LINE_ITEMS,
     "secured_broker_exchange": publishing_sql.EXCHANGED_MESSAGES,
     "invoice_file_quarantine": routing_sql.QUARANTINED_LINES,
     "topic_dead_letters": routing_sql.DEAD_LETTERS,
     "topic_dead_letter_retry": routing_sql.RETRIED_LETTERS,
     "topic_fan_out_tables": routing_sql.HEADER_SUMMARIES,
+    "files_topic_fan_in": routing_sql.INVOICES_OF_BOTH_ROUTES,
     "stream_late_invoices": routing_sql.LATE_INVOICES,
     "stream_suppress_resends": routing_sql.UNSUPPRESSED_MESSAGES,
     "invoice_current_upsert": corrections_sql.CURRENT_INVOICES,
@@ -76,7 +80,7 @@ STATEMENTS = {
     "stream_list_price_check": alerts_sql.PRICE_EXCEPTIONS,
     "stream_amount_anomalies": alerts_sql.UNUSUAL_AMOUNTS,
     "bronze_messages_dedup": maintenance_sql.DISTINCT_MESSAGES,
-    "bronze_card_erasure": maintenance_sql.INVOICES_WITHOUT_IDLE_CARDS,
+    "bronze_card_erasure": maintenance_sql.INVOICES_AFTER_ERASURE,
     "silver_late_backfill": maintenance_sql.BACKFILLED_DATES,
     "invoice_rule_validation": quality_sql.BROKEN_RULES,
     "till_clock_faults": quality_sql.CLOCK_FAULTS,

@@ -6,7 +6,7 @@ import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.jobs import (
@@ -18,6 +18,7 @@ from tillflow.jobs import (
     topic_ingest,
     word_count,
 )
+from tillflow.jobs.fan_in import start_fan_in
 from tillflow.jobs.message_table import MergeIntoTable, MessageTable
 from tillflow.jobs.publishing import start_file_publisher
 from tillflow.plans import all_plans
@@ -29,6 +30,7 @@ from tillflow.sources.files import CLEAN_UPS, Landing
 from tillflow.sources.kafka import KafkaBroker
 from tillflow.sources.message_log import MessageLog
 from tillflow.storage.catalog import uses_delta
+from tillflow.storage.reading import query_stored_tables
 from tillflow.streaming.trigger import (
     EVERY_10_SECONDS,
     EVERY_20_SECONDS,
@@ -118,17 +120,34 @@ def _topic_upsert(spark: SparkSession, args: Arguments) -> Sequence[StreamingQue
     return [topic_ingest.start_topic_upsert(broker, target=target, **_consumption(args))]
 
 
+def _topic_sql(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
+    """Run a SQL statement on each micro-batch of a topic, which it sees decoded in a view."""
+    messages = _messages(spark, args)
+    return [topic_ingest.start_topic_sql(messages, args.statement, view=args.view, **_run(args))]
+
+
+def _fan_in(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
+    """Keep one table of the distinct invoices that landed files and a topic bring."""
+    _landing(args).keep_apart(spark, args.checkpoint)
+    lines = _landing(args).lines(spark, streaming=True)
+    return [start_fan_in(_messages(spark, args), lines, args.table, **_run(args))]
+
+
 def _follow_topic(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
-    broker, cap = _broker(spark, args), args.max_messages or None
-    messages = broker.stream(args.topic.split(","), args.checkpoint, args.starting, cap)
-    return [TOPIC_JOBS[args.command](messages, args.table, **_run(args))]
+    return [TOPIC_JOBS[args.command](_messages(spark, args), args.table, **_run(args))]
 
 
 def _follow_bronze(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
-    invoices = invoice_files.follow_bronze(spark, args.bronze, NUMBERED_INVOICE)
+    invoices = invoice_files.follow_bronze(spark, args.checkpoint, args.bronze, NUMBERED_INVOICE)
     return [BRONZE_JOBS[args.command](invoices, args.table, **_run(args))]
 
 
+def _query(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
+    """Answer SQL over the tables that earlier commands have stored, found by their folders."""
+    location = args.location or spark.conf.get("spark.sql.warehouse.dir")
+    return _deliver(query_stored_tables(spark, location, args.sql), args)
+
+
 def _broker_check(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
     """Send a recording's invoice files through a test topic, and count what came back intact."""
     secured_broker_exchange(spark, args.data_dir, _broker(spark, args), args.topic).show(args.rows)
@@ -137,7 +156,10 @@ def _broker_check(spark: SparkSession, args: Arguments) -> Sequence[StreamingQue
 
 def _replay(spark: SparkSession, args: Arguments) -> Sequence[StreamingQuery]:
     """Run one of the plans over a recording, and show or save its result."""
-    result = all_plans()[args.plan](spark, args.data_dir)
+    return _deliver(all_plans()[args.plan](spark, args.data_dir), args)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> Sequence[StreamingQuery]:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -158,6 +180,10 @@ def _consumption(args: Arguments) -> dict:
     return {"topic": args.topic, "starting": args.starting, "max_messages": cap, **_run(args)}
 
 
+def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
+    return _broker(spark, args).stream(args.topic.split(","), args.checkpoint, args.starting)
+
+
 def _broker(spark: SparkSession, args: Arguments) -> Broker:
     options = json.loads(args.broker_options.read_text()) if args.broker_options else {}
     if args.kafka:
@@ -190,11 +216,10 @@ def _add_broker(parser: argparse.ArgumentParser, topic: str = INVOICE_TOPIC) ->
     parser.add_argument("--topic", default=topic, help="by default %(default)s")
 
 
-def _add_consumer(parser: argparse.ArgumentParser, starting: str, max_messages: int) -> None:
+def _add_consumer(parser: argparse.ArgumentParser, starting: str = "earliest") -> None:
     _add_broker(parser)
     _add_run(parser, EVERY_10_SECONDS)
     parser.add_argument("--starting", default=starting, help="earliest or latest")
-    parser.add_argument("--max-messages", type=int, default=max_messages, help="0 for no cap")
 
 
 def _add_command(
@@ -247,11 +272,30 @@ def _add_topic_commands(commands) -> None:
     read.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     table, cap = topic_ingest.MESSAGE_TABLE, topic_ingest.MAX_MESSAGES
-    _add_consumer(_add_command(commands, "topic-append", _topic_append, table), "earliest", cap)
-    _add_consumer(_add_command(commands, "topic-upsert", _topic_upsert, table), "latest", cap)
+    append = _add_command(commands, "topic-append", _topic_append, table)
+    upsert = _add_command(commands, "topic-upsert", _topic_upsert, table)
+    for command, starting in ((append, "earliest"), (upsert, "latest")):
+        _add_consumer(command, starting)
+        command.add_argument("--max-messages", type=int, default=cap, help="0 for no cap")
     for name, job in TOPIC_JOBS.items():
-        command = _add_command(commands, name, _follow_topic, name.replace("-", "_"), job)
-        _add_consumer(command, "earliest", max_messages=0)
+        _add_consumer(_add_command(commands, name, _follow_topic, name.replace("-", "_"), job))
+
+    sql = _add_command(commands, "topic-sql", _topic_sql)
+    sql.add_argument("statement", help="it should be safe to repeat")
+    sql.add_argument("--view", default=topic_ingest.BATCH_VIEW, help="by default %(default)s")
+    _add_consumer(sql)
+
+    fan_in = _add_command(commands, "fan-in", _fan_in, "all_invoices")
+    _add_landing(fan_in)
+    _add_consumer(fan_in)
+
+
+def _add_query_command(commands) -> None:
+    query = _add_command(commands, "query", _query)
+    query.add_argument("sql", help="a query, or SHOW TABLES")
+    query.add_argument("--location", help="the folder of the tables; by default the warehouse")
+    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
 
 def _add_recording_commands(commands) -> None:
@@ -274,6 +318,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_file_commands(commands)
     _add_bronze_commands(commands)
     _add_topic_commands(commands)
+    _add_query_command(commands)
     _add_recording_commands(commands)
     return parser
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.jobs.fan_in import start_fan_in
 from tillflow.jobs.invoice_files import BRONZE_TABLE
 from tillflow.jobs.routing import (
     start_dead_letter_retry,
@@ -13,7 +14,7 @@ from tillflow.jobs.routing import (
     start_resend_filter,
 )
 from tillflow.jobs.topic_ingest import MESSAGE_TABLE
-from tillflow.plans.replay import Replay, TwoRuns
+from tillflow.plans.replay import Replay, TwoRuns, table_after_both
 from tillflow.sources.recording import Recording
 from tillflow.streaming.trigger import DRAIN
 
@@ -80,12 +81,17 @@ def topic_fan_out_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def files_topic_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct invoice of the files and the topic, with its routes and first arrival."""
+    return table_after_both(start_fan_in, TwoRuns(spark, data_dir))
+
+
 def stream_late_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices that arrived over 30 minutes behind their partition's progress in till time."""
     with Replay(spark) as replay:
         tables = replay.table("timely_invoices"), replay.table("late_invoices")
         replay.play(
-            TwoRuns(spark, data_dir).messages_in_offset_order(),
+            TwoRuns(spark, data_dir, in_order=True).messages_in_offset_order(),
             lambda messages: start_late_routing(messages, *tables, replay.checkpoint(), DRAIN),
         )
         shown = ("partition", "offset", "InvoiceNumber", "StoreID", "CreatedTime", "behind_ms")
@@ -97,7 +103,7 @@ def stream_suppress_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark) as replay:
         table = replay.table(MESSAGE_TABLE)
         replay.play(
-            TwoRuns(spark, data_dir).messages(),
+            TwoRuns(spark, data_dir, in_order=True).messages(),
             lambda messages: start_resend_filter(messages, table, replay.checkpoint(), DRAIN),
         )
         stored = replay.read(MESSAGE_TABLE)

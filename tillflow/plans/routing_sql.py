@@ -1,6 +1,13 @@
 """The results of ``plans.routing`` in DuckDB SQL."""
 
-from tillflow.plans.feeds_sql import FILE_LINES, LINE_COUNT, MESSAGES, MISTYPED, TILL_MILLIS
+from tillflow.plans.feeds_sql import (
+    FILE_LINES,
+    INVOICE_COLUMNS,
+    LINE_COUNT,
+    MESSAGES,
+    MISTYPED,
+    TILL_MILLIS,
+)
 
 QUARANTINED_LINES = f"""
 SELECT *
@@ -42,6 +49,16 @@ SELECT "partition", "offset", InvoiceNumber, StoreID,
 FROM {MESSAGES} WHERE InvoiceNumber IS NOT NULL
 """
 
+INVOICES_OF_BOTH_ROUTES = f"""
+SELECT {INVOICE_COLUMNS}, bool_or(by_file) AS in_files, bool_or(NOT by_file) AS in_topic,
+       min(seen) AS first_seen
+FROM (SELECT {INVOICE_COLUMNS}, true AS by_file, landed_at AS seen FROM {FILE_LINES}
+      UNION ALL
+      SELECT {INVOICE_COLUMNS}, false, "timestamp" FROM {MESSAGES})
+WHERE InvoiceNumber IS NOT NULL
+GROUP BY ALL
+"""
+
 LATE_INVOICES = f"""
 SELECT "partition", "offset", InvoiceNumber, StoreID, CreatedTime,
        max(least(CreatedTime, epoch_us("timestamp") // 1000)) OVER earlier
