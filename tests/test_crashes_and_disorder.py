@@ -1,8 +1,7 @@
 """The streaming jobs reach the same tables however their input is cut, ordered and retried.
 
 Each job gets its feed in three deliveries, and crashes after every write of the first and the last.
-Tables are treated as large, so they are searched file by file and compacted at every chance, and
-frequent keys are treated as hot.
+Frequent keys are treated as hot.
 """
 
 from collections.abc import Callable
@@ -17,11 +16,17 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
 from tests.making import Feed
+from tillflow.analytics import sketches
 from tillflow.functions.invoices import line_count
 from tillflow.functions.times import instant
 from tillflow.jobs import activity, corrections, gold, routing, word_count
 from tillflow.jobs.confirmation import start_file_confirmation
-from tillflow.jobs.invoice_files import load_bronze_history, start_insert_new_invoices
+from tillflow.jobs.fan_in import start_fan_in
+from tillflow.jobs.invoice_files import (
+    load_bronze_history,
+    start_insert_new_invoices,
+    start_numbered_bronze,
+)
 from tillflow.jobs.message_table import MessageTable
 from tillflow.jobs.topic_ingest import start_topic_upsert
 from tillflow.operators import sequences
@@ -35,11 +40,14 @@ from tillflow.plans import (
     topics_sql,
     words_sql,
 )
+from tillflow.plans.feeds_sql import FILE_LINES, INVOICE_COLUMNS, MESSAGES
 from tillflow.plans.replay import cut_offsets_at
 from tillflow.sources.recording import Recording
-from tillflow.storage import lookup
+from tillflow.storage.batch import Batch
 from tillflow.storage.batch_files import BatchFiles
-from tillflow.storage.catalog import read_table
+from tillflow.storage.partitioned import KEY_DIGITS_SETTING, PartitionedTable
+from tillflow.storage.reading import read_table
+from tillflow.streaming.sinks import for_each_batch
 from tillflow.streaming.trigger import DRAIN
 
 TURNS = 3
@@ -52,9 +60,10 @@ class Crash(Exception):
 @pytest.fixture(scope="module", autouse=True)
 def crash_after_every_write():
     def crashing(write):
-        def write_and_crash(files, rows, batch=None):
-            is_new = batch is not None and batch.writer != "history" and not files.has(batch)
-            write(files, rows, batch)
+        def write_and_crash(table, *arguments):
+            batch = arguments[-1]
+            is_new = isinstance(batch, Batch) and batch.writer != "history" and not table.has(batch)
+            write(table, *arguments)
             if is_new and batch.number % 2 == 0:
                 raise Crash
 
@@ -63,8 +72,7 @@ def crash_after_every_write():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchFiles, "append", crashing(BatchFiles.append))
         patch.setattr(BatchFiles, "replace", crashing(BatchFiles.replace))
-        patch.setattr(lookup, "SMALL_TABLE_BYTES", 0)
-        patch.setattr(lookup, "MIN_BATCHES_TO_COMPACT", 2)
+        patch.setattr(PartitionedTable, "rewrite", crashing(PartitionedTable.rewrite))
         patch.setattr(sequences, "LEAST_SLICE_ROWS", 1)
         yield
 
@@ -88,8 +96,8 @@ def in_offset_order(messages: DataFrame) -> list[DataFrame]:
 class StreamAsBroker(NamedTuple):
     messages: DataFrame
 
-    def stream(self, *_) -> DataFrame:
-        return self.messages
+    def consume(self, topic, store, checkpoint, trigger, *_):
+        return for_each_batch(self.messages, store, checkpoint, trigger)
 
 
 def upsert(feeds: Recording, messages, table, checkpoint, trigger):
@@ -107,9 +115,22 @@ def customer_totals(feeds: Recording, *arguments):
     return gold.start_customer_totals(feeds.bronze_invoices(), *arguments)
 
 
-def confirmation(_, both, *arguments):
-    messages, lines = both.where("offset IS NOT NULL"), both.where("offset IS NULL")
-    return start_file_confirmation(messages, lines, *arguments)
+def numbered_bronze(_, lines, table, checkpoint, trigger):
+    return start_numbered_bronze(lines, checkpoint, table, trigger)
+
+
+def retried_letters(_, messages, table, checkpoint, trigger):
+    bronze, letters = f"{table}_other", f"{table}_letters"
+    routing.start_dead_letters(messages, bronze, letters, checkpoint, trigger).awaitTermination()
+    retry = letters, bronze, table, f"{checkpoint}-retry", trigger
+    return routing.start_dead_letter_retry(messages.sparkSession, *retry)
+
+
+def of_both_feeds(job: Callable) -> Callable:
+    def start(_, both, *arguments):
+        return job(both.where("offset IS NOT NULL"), both.where("offset IS NULL"), *arguments)
+
+    return start
 
 
 def alone(job: Callable) -> Callable:
@@ -117,7 +138,7 @@ def alone(job: Callable) -> Callable:
 
 
 def second_table(job: Callable) -> Callable:
-    """For a job with two tables, of which the second is checked."""
+    """For a job with two tables, of which the first is checked against ``other_sql``."""
     return lambda _, stream, table, *rest: job(stream, f"{table}_other", table, *rest)
 
 
@@ -134,8 +155,25 @@ def inserted(rows: DataFrame) -> DataFrame:
     return rows.where("file_id IS NOT NULL").select(*columns, line_count().alias("line_count"))
 
 
-def as_doubles(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.col(name).cast("double") for name in gold.TAX_TOTALS})
+ACCEPTED_LINES = f"""
+SELECT {INVOICE_COLUMNS}
+FROM {FILE_LINES} ANTI JOIN ({routing_sql.QUARANTINED_LINES}) USING (file_id, line_no)
+WHERE NOT blank
+"""
+NUMBERED_LINES = f"""
+SELECT row_number() OVER (ORDER BY landed_at, file_id, line_no) AS row_id, {INVOICE_COLUMNS}
+FROM {FILE_LINES} WHERE NOT blank
+"""
+BRONZE_MESSAGE = 'key, invoice AS value, topic, "timestamp"'
+SPELT_LIKE_THE_KEY = "struct_update(invoice, StoreID := if(key != StoreID, key, StoreID))"
+WORDS_WITH_TOTAL = f"""
+SELECT words, count AS estimated_count, (sum(count) OVER ())::BIGINT AS total_words
+FROM ({words_sql.WORD_COUNTS}) QUALIFY count * 1000 >= total_words
+"""
+
+
+def messages_except(rejected: str, columns: str = BRONZE_MESSAGE) -> str:
+    return f'SELECT {columns} FROM {MESSAGES} ANTI JOIN ({rejected}) USING ("partition", "offset")'
 
 
 class Case(NamedTuple):
@@ -143,6 +181,7 @@ class Case(NamedTuple):
     deliveries: Callable[[Recording], list[DataFrame]]
     sql: str
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    other_sql: str | None = None
 
 
 def topic(feeds):
@@ -162,7 +201,10 @@ CASES = {
     "version_history": Case(
         alone(corrections.start_version_history), topic, corrections_sql.INVOICE_VERSIONS
     ),
-    "file_confirmation": Case(confirmation, both_feeds, alerts_sql.FILE_CONFIRMATIONS),
+    "file_confirmation": Case(
+        of_both_feeds(start_file_confirmation), both_feeds, alerts_sql.FILE_CONFIRMATIONS
+    ),
+    "fan_in": Case(of_both_feeds(start_fan_in), both_feeds, routing_sql.INVOICES_OF_BOTH_ROUTES),
     "card_hops": Case(alone(activity.start_card_hop_alerts), bronze, alerts_sql.CARD_STORE_HOPS),
     "customer_totals": Case(customer_totals, topic, gold_sql.CUSTOMER_TOTALS),
     "current_invoices": Case(
@@ -172,9 +214,8 @@ CASES = {
         alone(corrections.start_corrected_silver), files, corrections_sql.CURRENT_LINE_ITEMS
     ),
     "store_windows": Case(alone(gold.start_store_windows), topic, gold_sql.STORE_WINDOWS),
-    "daily_taxes": Case(
-        alone(gold.start_daily_store_taxes), bronze, gold_sql.DAILY_STORE_TAXES, as_doubles
-    ),
+    "daily_taxes": Case(alone(gold.start_daily_store_taxes), bronze, gold_sql.DAILY_STORE_TAXES),
+    "top_items": Case(alone(gold.start_top_items), bronze, gold_sql.TOP_ITEMS),
     "payment_windows": Case(
         alone(gold.start_payment_windows), topic, gold_sql.PAYMENT_WINDOWS, gold.payment_shares
     ),
@@ -195,6 +236,12 @@ CASES = {
         lambda feeds: shuffled(feeds.text_files()),
         words_sql.TRENDING_WORDS,
     ),
+    "frequent_words": Case(
+        alone(sketches.start_frequent_words),
+        lambda feeds: shuffled(feeds.text_files()),
+        WORDS_WITH_TOTAL,
+        sketches.frequent_words,
+    ),
     "word_count_log": Case(
         second_table(word_count.start_incremental_word_count),
         lambda feeds: [
@@ -204,19 +251,35 @@ CASES = {
         words_sql.WORD_COUNT_CHANGES,
     ),
     "quarantine": Case(
-        second_table(routing.start_quarantine), files, routing_sql.QUARANTINED_LINES
+        second_table(routing.start_quarantine),
+        files,
+        routing_sql.QUARANTINED_LINES,
+        other_sql=ACCEPTED_LINES,
     ),
     "dead_letters": Case(
         second_table(routing.start_dead_letters),
         topic,
         routing_sql.DEAD_LETTERS,
         shown("* EXCEPT (topic, timestamp)"),
+        messages_except(routing_sql.DEAD_LETTERS),
+    ),
+    "retried_letters": Case(
+        retried_letters,
+        topic,
+        routing_sql.RETRIED_LETTERS,
+        other_sql=messages_except(
+            f"SELECT * FROM ({routing_sql.RETRIED_LETTERS}) WHERE NOT saved",
+            BRONZE_MESSAGE.replace("invoice", SPELT_LIKE_THE_KEY),
+        ),
     ),
     "late_routing": Case(
         second_table(routing.start_late_routing),
         lambda feeds: in_offset_order(feeds.messages()),
         routing_sql.LATE_INVOICES,
         shown("partition", "offset", "InvoiceNumber", "StoreID", "CreatedTime", "behind_ms"),
+        messages_except(
+            routing_sql.LATE_INVOICES, f'"partition", "offset", "timestamp", {INVOICE_COLUMNS}'
+        ),
     ),
     "resend_filter": Case(
         alone(routing.start_resend_filter),
@@ -224,6 +287,12 @@ CASES = {
         routing_sql.UNSUPPRESSED_MESSAGES,
         shown("partition", "offset", "key", "timestamp", "value.InvoiceNumber"),
     ),
+    "numbered_bronze": Case(
+        numbered_bronze,
+        lambda feeds: in_order_of("landed_at", feeds.invoice_file_lines()),
+        NUMBERED_LINES,
+        shown("* EXCEPT (ingested_at)"),
+    ),
     "insert_new": Case(
         insert_new,
         lambda feeds: in_order_of("landed_at", feeds.invoice_file_lines()),
@@ -250,6 +319,7 @@ def test_same_table(name, recording, database, outcome, tmp_path_factory):
     root = tmp_path_factory.mktemp("crashes")
 
     def run(spark, name):
+        spark.conf.set(KEY_DIGITS_SETTING, "2")
         case, feeds, table = CASES[name], Recording(spark, recording), f"t_{uuid4().hex}"
         deliveries = case.deliveries(feeds)
         feed = Feed(spark, root / name / "feed", deliveries[0].schema)
@@ -258,8 +328,11 @@ def test_same_table(name, recording, database, outcome, tmp_path_factory):
         for rows in deliveries:
             feed.add_frame(rows)
             crashes += finish_despite_crashes(start)
-        return crashes, case.present(read_table(spark, table)).toArrow()
+        other = case.other_sql and read_table(spark, f"{table}_other").toArrow()
+        return crashes, case.present(read_table(spark, table)).toArrow(), other
 
-    crashes, result = outcome(run)
+    crashes, result, other = outcome(run)
     assert crashes >= 2
     assert_matches_sql(result, database, CASES[name].sql)
+    if CASES[name].other_sql:
+        assert_matches_sql(other, database, CASES[name].other_sql)
