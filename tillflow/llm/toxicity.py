@@ -16,7 +16,7 @@ SCORED_BYTES = 4 << 20
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 3000, max_bytes: int = 6 << 20
+    docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_bytes: int = 3 << 20
 ) -> CompressionModel:
     """Train on the ``docs`` for whose ``doc_id`` the ``labels`` say ``toxic`` (1) or not (0).
 
