@@ -62,8 +62,9 @@ def test_broken_and_unusual_markup(html, text):
 
 def test_every_row_gets_a_text(spark):
     long = f"<p>{FIRST}" * 3000
-    htmls = [(1, LAYOUTS["bare"]), (1, LAYOUTS["bare"]), (None, "\U0001f600"), (2, None), (3, ""), (4, long)]
+    htmls = [(1, LAYOUTS["bare"])] * 2 + [(None, "\U0001f600"), (2, None), (3, ""), (4, long)]
     pages = frame(spark, "page_id int, html string", *htmls).selectExpr("*", "1 AS TEXT")
     texts = [ARTICLE, ARTICLE, "\U0001f600", "", "", " ".join([FIRST] * 3000)]
     extracted = extract_main_text(with_clashing_columns(pages)).select("page_id", "text", "n_chars")
-    assert_rows(extracted, *((n, text, len(text)) for (n, _), text in zip(htmls, texts, strict=True)))
+    expected = ((n, text, len(text)) for (n, _), text in zip(htmls, texts, strict=True))
+    assert_rows(extracted, *expected)

@@ -26,7 +26,8 @@ def rows() -> list[tuple]:
     draw = random.Random(11)
     sources = draw.choices(["Z", "a", "b", "é", None], [60, 20, 1, 15, 8], k=600)
     texts = ["word " * draw.randint(1, 80) for _ in sources]
-    odd = [(1000, None, "blank"), (1001, "", "a"), (None, "x y", "a"), *[(1002, "x " * 9000, "Z")] * 2]
+    odd = [(1000, None, "blank"), (1001, "", "a"), (None, "x y", "a")]
+    odd += [(1002, "x " * 9000, "Z")] * 2
     return [(n, text, "en", source) for n, text, source in [*zip(range(600), texts, sources), *odd]]
 
 
@@ -40,7 +41,8 @@ def test_the_mix_keeps_to_targets_caps_and_blocks(spark, rows, monkeypatch):
     summary = mix.summary().collect()
     assert len(summary) == len(rows)
     for row in summary:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken <= 3 * row["size"]
         taken[row.source] += row.taken
     assert targets["b"] == 3 * sizes["b"]
@@ -54,7 +56,7 @@ def test_the_mix_keeps_to_targets_caps_and_blocks(spark, rows, monkeypatch):
         slots[piece.slot].append(piece)
     assert sum(sum(piece.n_words for piece in own) != 16 for own in slots.values()) <= len(sizes)
     for start in range(0, len(slots) - 250, 97):
-        stretch = Counter(slots[slot][0].source for slot in range(start, start + 200) if slots[slot])
+        stretch = Counter(slots[n][0].source for n in range(start, start + 200) if slots[n])
         assert all(abs(stretch[s] - 200 * targets[s] / sizes.total()) < 4 for s in targets)
 
 
@@ -66,5 +68,5 @@ def test_the_documents_of_a_mix_do_not_depend_on_the_layout(spark, rows):
     assert first.columns == docs.columns
     copies = Counter(first.select("doc_id", "source").collect())
     assert copies == Counter(second.select("doc_id", "source").collect())
-    assert {(source, n) for (_, source), n in copies.items()} <= {("a", 1), (None, 1), (None, 2), (None, 3)}
-    assert max(copies.values()) > 1
+    assert {source for _, source in copies} == {"a", None}
+    assert 1 < max(copies.values()) <= 3

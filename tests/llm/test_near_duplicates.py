@@ -21,7 +21,8 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
     sets = [(doc_id, shingles(text, size)) for doc_id, text in rows]
     groups = {doc_id: {doc_id} for doc_id, _ in rows}
     for (one, first), (other, second) in combinations(sets, 2):
-        if None not in (one, other) and first and 5 * len(first & second) >= 4 * len(first | second):
+        shared = len(first & second)
+        if None not in (one, other) and 5 * shared >= 4 * (len(first) + len(second) - shared) > 0:
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return [(one, len(own), min(groups[one]), one == min(groups[one])) for one, own in sets]
@@ -38,7 +39,8 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch):
         *[prose(draw, 30)] * 80,
         *chain,
         *(long, edited(draw, long, 500)),
-        *("a b c d e f", "A  B\tC\nD E", "a b c d x y z", "É", "é", "one", "ONE", None, None, "", " "),
+        *("a b c d e f", "A  B\tC\nD E", "a b c d x y z", "É", "é", "one", "ONE"),
+        *(None, None, "", " "),
     ]
     draw.shuffle(texts)
     rows = [*enumerate(texts, -5), (900, "p q"), (900, "p q"), (900, "r s"), (901, "r s")]
@@ -49,7 +51,7 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch):
 
 
 def test_sets_do_not_depend_on_their_neighbours_in_a_batch():
-    texts = ["", "a", None, "a b c d e f", "x" * 100 + " y", "a b", "\0 \0\0", "a b c d e a b c d e"]
+    texts = ["", "a", None, "a b c d e f", "x" * 100 + " y", "a b", "\0 \0\0", "a b c d e " * 2]
     together = MinHash().shingle_sets(pa.array(texts))
     assert list(map(len, together)) == [len(shingles(text, 5)) for text in texts]
     for text, expected in zip(texts, together, strict=True):

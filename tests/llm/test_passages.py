@@ -16,7 +16,7 @@ from tillflow.llm.words import HashedWords
 @pytest.mark.parametrize("seed", range(5))
 def test_chain_scores_are_those_of_trying_every_predecessor(seed):
     draw = random.Random(seed)
-    matches = [Match(draw.randrange(300), draw.randrange(300), draw.randint(1, 9)) for _ in range(80)]
+    matches = [Match(*draw.choices(range(300), k=2), draw.randint(1, 9)) for _ in range(80)]
 
     @cache
     def best(match: Match) -> float:

@@ -43,7 +43,7 @@ def test_a_third_of_outliers_does_not_move_the_estimate(spark):
     covariance = np.array([[1.0, 0.9], [0.9, 1.0]])
     clean = draw.multivariate_normal([0, 0], covariance, 2000)
     points = np.vstack([clean, draw.normal([3, -3], 0.8, (1000, 2))])
-    rows = [(key, *point) for key, shift in ((None, 0), ("b", 5)) for point in (points + shift).tolist()]
+    rows = [(key, x + by, y + by) for key, by in ((None, 0), ("b", 5)) for x, y in points.tolist()]
     vectors = frame(spark, "k string, x double, y double", *rows, ("alone", 1.0, 1.0))
     estimator = RobustCovariance(["k"], {"x": 0.01, "y": 0.01})
     estimates = estimator.fit(vectors)

@@ -66,7 +66,8 @@ def test_duplicate_groups_are_those_of_the_sql(spark, data_root):
 
 def test_held_out_toxic_documents_are_found(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scored = queries.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    labels = read_table(spark, folder, "labels")
+    scored = queries.toxicity_scores(spark, folder).join(labels, "doc_id")
     rates = dict(scored.where("held_out").groupBy("toxic").avg("predicted").collect())
     assert rates[1] > 0.9 and rates[0] < 0.01
 

@@ -17,7 +17,8 @@ def quoted(text: str) -> str:
 
 
 def test_levels_are_told_apart(spark):
-    text = "Kim wrote:\r\n\r\n> Lee schrieb am Montag:\r\n> > old\r\n >>>older\r\n>new\r\nI said:\r\na > b"
+    text = "Kim wrote:\r\n\r\n> Lee schrieb am Montag:\r\n"
+    text += "> > old\r\n >>>older\r\n>new\r\nI said:\r\na > b"
     levels = quote_levels(frame(spark, "text string", (text,))).selectExpr("inline(levels)")
     trimmed = levels.selectExpr("level", r"btrim(text, ' \n')")
     assert_rows(trimmed, (0, "I said:\na > b"), (1, "new"), (2, "old"), (3, "older"))

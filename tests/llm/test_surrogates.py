@@ -54,7 +54,8 @@ def surrogates(row) -> dict[str, str]:
 
 
 def shape(text: str) -> str:
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text)
+    letters = "".join("A" if c.isupper() else "a" if c.islower() else c for c in text)
+    return re.sub(r"\d", "9", letters)
 
 
 def digits(text: str) -> str:
@@ -66,8 +67,10 @@ def test_identifiers_keep_their_format_and_get_valid_check_digits(replaced):
     new = surrogates(row)
     assert list(new) == [*IDENTIFIERS, "secret"]
     assert shape(row.text) == shape(TEXTS[0])
-    assert all(row.text[one.start : one.end] == one.surrogate not in TEXTS[0] for one in row.entities)
-    doubled = (int(digit) * (1 + place % 2) for place, digit in enumerate(digits(new["card"])[::-1]))
+    for entity in row.entities:
+        assert row.text[entity.start : entity.end] == entity.surrogate
+        assert entity.surrogate not in TEXTS[0]
+    doubled = (int(digit) * (1 + at % 2) for at, digit in enumerate(digits(new["card"])[::-1]))
     assert sum(sum(divmod(value, 10)) for value in doubled) % 10 == 0
     assert int(digits(new["iban"])[2:] + "1314" + digits(new["iban"])[:2]) % 97 == 1
     assert max(map(int, new["ip"].split("."))) < 256

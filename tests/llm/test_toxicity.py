@@ -24,7 +24,8 @@ def test_unseen_documents_are_told_apart(spark):
     draw = random.Random(5)
     texts = [(abusive if n % 5 == 0 else prose)(draw, draw.randint(80, 300)) for n in range(400)]
     long = prose(draw, 40_000)
-    texts += [f"{long} {abusive(draw, 200)}", long, None, "", "\U0001f600" * 500, "GROBNIK! Twonkle."]
+    texts += [f"{long} {abusive(draw, 200)}", long, None, "", "\U0001f600" * 500]
+    texts.append("GROBNIK! Twonkle.")
     docs = documents(spark, *enumerate(texts), (0, texts[0]), (None, texts[1]))
     labels = [*((n, int(n % 5 == 0)) for n in range(250)), (0, 1), (300, None), (None, 1), (402, 1)]
     model = fit_toxicity(docs, frame(spark, "doc_id bigint, toxic int", *labels))

@@ -94,7 +94,7 @@ class Dictionaries:
 
     @classmethod
     def train(cls, windows: Windows, toxic: np.ndarray, used: np.ndarray) -> "Dictionaries":
-        """Train on the ``used`` texts: on all of the ordinary ones, and on what marks the others."""
+        """Train on the ``used`` texts: on the ordinary ones whole, and on what marks the others."""
         texts = np.split(windows.numbers, windows.bounds[1:-1])
         ordinary = [texts[number] for number in np.flatnonzero(used & ~toxic)]
         marks = _telling_windows(windows, toxic, used)
@@ -107,7 +107,8 @@ class Dictionaries:
         """
         costs = _compressed_lengths(self.toxic, windows)
         cheap, gains = np.flatnonzero(costs <= most_cost), np.zeros_like(costs)
-        gains[cheap] = _compressed_lengths(self.ordinary, [windows[i] for i in cheap]) - costs[cheap]
+        ordinary_costs = _compressed_lengths(self.ordinary, [windows[i] for i in cheap])
+        gains[cheap] = ordinary_costs - costs[cheap]
         return costs, gains
 
 

@@ -3,9 +3,9 @@
 # Common given names for each script and gender. A surrogate comes from the same list.
 GIVEN_NAMES = {
     ("Latin", "female"): """Alice Amanda Angela Anna Barbara Camille Carmen Charlotte Claire Claudia
-        Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura
-        Linda Lisa Lucía Margaret Maria Marie Mary María Monika Nancy Nathalie Olivia Patricia Petra
-        Priya Rachel Sabine Sandra Sarah Sofia Sophie Susan Ursula""".split(),
+        Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen
+        Laura Linda Lisa Lucía Margaret Maria Marie Mary María Monika Nancy Nathalie Olivia Patricia
+        Petra Priya Rachel Sabine Sandra Sarah Sofia Sophie Susan Ursula""".split(),
     ("Latin", "male"): """Ahmed Alejandro Andreas Andrew Anthony Antonio Bob Carlos Charles
         Christopher Daniel David Edward François George Hans Henry Jacques James Javier John Joseph
         José Juan Jürgen Kevin Klaus Louis Lukas Manuel Matthew Michael Miguel Mohammed Nicolas Paul
@@ -46,15 +46,16 @@ ALPHABETS = (
 
 WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
-CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
+CAPITALISED = r"\p{Lu}(?:[\x27’]\p{Lu})?\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_MAILBOX = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+"
 _DOMAIN_LABEL = r"[\p{L}\p{N}-]{1,63}+"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\x22\x27]? ?[=:] ?[\x22\x27]?"
 
 # The kinds that have a fixed form. Where several fit, the first counts.
 FORMS = {
-    "email": rf"[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}._%+-]{{0,63}}+@(?:{_DOMAIN_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
+    "email": rf"{_MAILBOX}@(?:{_DOMAIN_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "national_id": r"\d{3}-\d\d-\d{4}",

@@ -18,9 +18,9 @@ UNSEEN = _names(
 )
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 BLOCKS = HEADINGS | _names(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption"
-    " figure footer form header hgroup legend li main menu nav ol p pre section summary table tbody"
-    " td tfoot th thead tr ul"
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset"
+    " figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary"
+    " table tbody td tfoot th thead tr ul"
 )
 
 # Open elements that a start tag ends, besides a paragraph, which every block ends.

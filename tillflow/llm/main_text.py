@@ -35,8 +35,8 @@ FURNITURE_LABELS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer
     gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    popup promo recommended related replies reply respond share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 # Elements that only structure the text of the element around them.
@@ -115,7 +115,7 @@ def path_totals(page: Page) -> list[PathTotals]:
 
 
 def _weights(page: Page, totals: list[PathTotals]) -> list[int]:
-    """What the markup says about each path: 0 for furniture, and more where it points to content."""
+    """What the markup says about each path: 0 for furniture, more where it points to content."""
     paths = page.paths
     chars = _sum_upwards(paths, [total.chars - total.linked_chars for total in totals])
     headlines = _sum_upwards(paths, [path.tag == "h1" for path in paths])

@@ -36,7 +36,7 @@ def given_weights(weights: Mapping[str | None, float], others: float = 0.0) -> W
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weighing:
-    """The weights of ``cycle``, again and again, for the sources in order of name with null last."""
+    """The weights of ``cycle``, again and again, for the sources by name with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
         ordered = sources.selectExpr("*", "source IS NULL AS unnamed")
@@ -146,7 +146,8 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
         sliced = with_sum_before(sliced, [], ["full", "source"], F.col(column), f"{column}_before")
     size, weight = sources.selectExpr("sum(source_size)", "sum(greatest(weight, 0))").first()
     left = F.lit(size) * share - F.col("cap_before")
-    level = sliced.select(F.max(F.try_divide(left, F.lit(weight) - F.col("weight_before")))).first()[0]
+    levels = F.try_divide(left, F.lit(weight) - F.col("weight_before"))
+    level = sliced.select(F.max(levels)).first()[0]
     target = F.when(F.col("weight") > 0, F.least("cap", F.col("weight") * level)).otherwise(0)
     return capped.select("source", "source_size", target.cast("double").alias("target"), "n_rows")
 

@@ -105,5 +105,5 @@ def judge_quality(docs: DataFrame, quantile: float = 0.9995, least_group: int =
         measured = estimator.with_distance(vectors, estimator.fit(vectors))
         limit = math.sqrt(chi_square_quantile(quantile, len(FEATURES)))
         judged = measured.unionByName(counted.where("base_failed"), allowMissingColumns=True)
-        kept = f"nvl(distance <= {limit}, false) AS kept"
-        return materialize(judged.selectExpr("doc_id", *STATISTICS, "base_failed", "distance", kept))
+        verdict = "base_failed", "distance", f"nvl(distance <= {limit}, false) AS kept"
+        return materialize(judged.selectExpr("doc_id", *STATISTICS, *verdict))

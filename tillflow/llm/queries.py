@@ -24,7 +24,7 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SOURCE_WEIGHTS = cyclic_weights([1, 2, 3])
 
-# The session setting with the key for surrogates. The default is public, and so only fit for trials.
+# The session setting with the key for surrogates. The default is public, so only for trials.
 SURROGATE_KEY_SETTING = "spark.tillflow.surrogates.secret"
 TRIAL_KEY = "trial"
 
@@ -81,7 +81,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document by a mix of the corpus's size, with three epochs at most."""
+    """The words taken from each document by a mix of the corpus's size, in up to three epochs."""
     mix = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     return mix.summary().select("doc_id", "size", "source_size", "target", "taken", "source")
 

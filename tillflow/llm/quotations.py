@@ -74,7 +74,8 @@ def quote_levels(messages: DataFrame) -> DataFrame:
                   struct(0 AS level, line AS body))"""
     following = "get(lines, i + IF(trim(get(lines, i + 1).body) = '', 2, 1)).level"
     introduces = f"{following} > line.level AND line.body RLIKE r'{ATTRIBUTION}'"
-    bodies = f"transform(lines, (line, i) -> IF(line.level != level OR {introduces}, '', line.body))"
+    left_out = f"line.level != level OR {introduces}"
+    bodies = f"transform(lines, (line, i) -> IF({left_out}, '', line.body))"
     used = "sort_array(array_union(array(0), lines.level))"
     return messages.selectExpr(
         "* EXCEPT (text)", rf"transform(split(text, r'\r\n?|\n'), line -> {line}) AS lines"
@@ -89,10 +90,11 @@ def _passages(parsed: DataFrame) -> DataFrame:
     sentences = (
         parsed.selectExpr("message", "board", "inline(levels)")
         .selectExpr("* EXCEPT (text)", f"explode(split(text, r'{SENTENCE_BREAK}')) AS sentence")
+        .where(r"sentence RLIKE r'[\p{L}\p{N}]'")
         .selectExpr("*", f"lower(regexp_replace(sentence, r'{NOT_WORDS}', '')) AS plain")
     )
     hashed = "xxhash64(plain, board) AS passage", "length(plain) AS chars"
-    return sentences.where(r"sentence RLIKE r'[\p{L}\p{N}]'").selectExpr("message", "level", *hashed)
+    return sentences.selectExpr("message", "level", *hashed)
 
 
 def _parents(work: Workspace, passages: DataFrame, least_share: float) -> DataFrame:

@@ -75,7 +75,7 @@ class RobustCovariance:
             return materialize(self._reweight(rounded, best))
 
     def with_distance(self, vectors: DataFrame, estimates: DataFrame) -> DataFrame:
-        """``vectors`` with the Mahalanobis ``distance`` from their group's estimate, if it has one."""
+        """``vectors`` with the Mahalanobis ``distance`` from their group's estimate, or null."""
         joined = spread_join(self._on_grid(vectors), estimates, self._keys, "left")
         return self._measured(joined).select(*vectors.columns, F.expr("sqrt(squared) AS distance"))
 
@@ -87,16 +87,12 @@ class RobustCovariance:
         """Two starts for each group: the classical estimate, and the medians with the floors."""
         medians = (F.expr(f"median(x_{i}) AS median_{i}") for i in self._axes)
         groups = vectors.groupBy(*self._keys).agg(*self._sums(), *medians, row_count())
-        starts = self._with_covariance(groups).selectExpr(
-            *self._keys,
-            "n_rows",
-            "inline(array(struct('mean' AS start, "
-            + ", ".join([f"mean_{i}" for i in self._axes] + [f"cov_{i}_{j}" for i, j in self._pairs])
-            + "), struct('median' AS start, "
-            + ", ".join(f"median_{i} AS mean_{i}" for i in self._axes)
-            + "".join(f", 0D AS cov_{i}_{j}" for i, j in self._pairs)
-            + ")))",
-        )
+        covariances = [f"cov_{i}_{j}" for i, j in self._pairs]
+        classical = ["'mean' AS start", *(f"mean_{i}" for i in self._axes), *covariances]
+        central = ["'median' AS start", *(f"median_{i} AS mean_{i}" for i in self._axes)]
+        central += [f"0D AS {name}" for name in covariances]
+        both = f"inline(array(struct({', '.join(classical)}), struct({', '.join(central)})))"
+        starts = self._with_covariance(groups).selectExpr(*self._keys, "n_rows", both)
         return self._factorised(starts).withColumn("log_det", F.lit(math.inf))
 
     def _concentrate(self, vectors: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -128,7 +124,8 @@ class RobustCovariance:
         plausible = f"squared <= {chi_square_quantile(REWEIGHTING_QUANTILE, len(self._axes))}"
         measured = self._measured(spread_join(vectors, raw, self._keys))
         sums = measured.groupBy(*self._keys).agg(*self._sums(plausible), row_count())
-        return self._factorised(self._with_covariance(sums), self._consistency(REWEIGHTING_QUANTILE))
+        scale = self._consistency(REWEIGHTING_QUANTILE)
+        return self._factorised(self._with_covariance(sums), scale)
 
     def _consistency(self, share: float) -> float:
         """By how much the innermost ``share`` of a normal sample understates its covariance."""
@@ -165,4 +162,5 @@ class RobustCovariance:
         for i in self._axes:
             known = "".join(f" - factor_{i}_{k} * z_{k}" for k in range(i))
             joined = joined.selectExpr("*", f"(x_{i} - mean_{i}{known}) / factor_{i}_{i} AS z_{i}")
-        return joined.selectExpr("*", " + ".join(f"z_{i} * z_{i}" for i in self._axes) + " AS squared")
+        squares = " + ".join(f"z_{i} * z_{i}" for i in self._axes)
+        return joined.selectExpr("*", f"{squares} AS squared")

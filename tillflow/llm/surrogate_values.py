@@ -11,7 +11,14 @@ import hmac
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillflow.llm.entities import ALPHABETS, CAPITALISED, FORMS, GIVEN_NAME, GIVEN_NAMES, NAME_ENDINGS
+from tillflow.llm.entities import (
+    ALPHABETS,
+    CAPITALISED,
+    FORMS,
+    GIVEN_NAME,
+    GIVEN_NAMES,
+    NAME_ENDINGS,
+)
 
 # After so many collisions a surrogate grows by a character, since its form may have no room left.
 ATTEMPTS_PER_LENGTH = 8
@@ -22,7 +29,7 @@ _ENDING = rf"(?<=..)(?:{'|'.join(NAME_ENDINGS)})$"
 
 def kind_of(mention: str) -> Column:
     forms = {**FORMS, "given_name": GIVEN_NAME, "name": CAPITALISED}
-    cases = (f"WHEN {mention} RLIKE r\"^(?:{form})$\" THEN '{kind}'" for kind, form in forms.items())
+    cases = (f"WHEN {mention} RLIKE r'^(?:{form})$' THEN '{kind}'" for kind, form in forms.items())
     return F.expr(f"CASE {' '.join(cases)} ELSE 'secret' END")
 
 
@@ -130,7 +137,8 @@ def _let(value: str, body: str) -> str:
 def _with_luhn_digit(number: str) -> str:
     body = "left(it, length(it) - 1)"
     worth = "IF(i % 2 = 0, 2 * int(c) % 10 + int(c) div 5, int(c))"
-    total = f"aggregate(transform(split(reverse({body}), ''), (c, i) -> {worth}), 0L, (a, b) -> a + b)"
+    worths = f"transform(split(reverse({body}), ''), (c, i) -> {worth})"
+    total = f"aggregate({worths}, 0L, (so_far, worth) -> so_far + worth)"
     return _let(number, f"{body} || string(pmod(-{total}, 10))")
 
 

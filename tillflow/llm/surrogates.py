@@ -32,7 +32,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("surrogates need a key")
-    texts = ids_and_texts(docs).selectExpr("struct(doc_id, xxhash64(text) AS hash) AS document", "text")
+    identity = "struct(doc_id, xxhash64(text) AS hash) AS document"
+    texts = ids_and_texts(docs).selectExpr(identity, "text")
     with Workspace(docs.sparkSession) as work:
         mentions = work.store(find_mentions(texts))
         found = work.store(mentions.groupBy("kind", "core").agg(row_count()))
@@ -50,7 +51,8 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     people = F.regexp_extract_all("text", F.lit(f"{start}{entities.PERSON}{end}"), 0)
     parts = F.regexp_extract_all(F.concat_ws(" ", people), F.lit(entities.CAPITALISED), 0)
     names = F.array_except(parts, F.lit(entities.TITLES))
-    pattern = F.concat(F.concat_ws("|", F.lit(f"{start}(?:{entities.IDENTIFIER}"), names), F.lit(f"){end}"))
+    choices = F.concat_ws("|", F.lit(entities.IDENTIFIER), names)
+    pattern = F.concat(F.lit(f"{start}(?:"), choices, F.lit(f"){end}"))
     so_far = "OVER (PARTITION BY document ORDER BY number)"
     return (
         texts.where(F.col("text").rlike(f"{start}(?:{entities.IDENTIFIER}|{entities.PERSON}){end}"))
@@ -110,8 +112,9 @@ def _edits(mentions: DataFrame) -> DataFrame:
     moved = f"start + sum({growth}) OVER (PARTITION BY document ORDER BY start) - ({growth})"
     entity = "struct(kind, moved AS start, moved + length(surrogate) AS end, surrogate)"
     edit = f"struct(first_byte, first_byte + octet_length(mention) AS end_byte, {entity} AS entity)"
+    written = values.in_layout_of("kind", "mention", "core", "surrogate")
     return (
-        mentions.withColumn("surrogate", values.in_layout_of("kind", "mention", "core", "surrogate"))
+        mentions.withColumn("surrogate", written)
         .selectExpr("*", f"{moved} AS moved")
         .groupBy("document")
         .agg(F.expr(f"sort_array(collect_list({edit})) AS edits"))

@@ -24,7 +24,9 @@ from tillflow.storage.scratch import Workspace, checkpointed
 
 BLOCK_TEXT_BYTES = 2 << 20
 
-_BLOCKS = "doc_ids array<long>, lengths array<long>, packed binary, id array<long>, uses array<long>"
+_BLOCKS = """
+    doc_ids array<long>, lengths array<long>, packed binary, id array<long>, uses array<long>
+"""
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,8 +40,8 @@ def write_token_files(
     """Encode every ``text``, followed by ``end_id``, into the empty folder ``path``.
 
     The documents are sorted by ``doc_id`` into ranges, each of which becomes a shard; Spark chooses
-    their number unless ``shards`` is given. They are tokenised once, and ranked by the counts of the
-    whole corpus. ``token_shards`` describes the files. The manifest is returned.
+    their number unless ``shards`` is given. They are tokenised once, and ranked by the counts of
+    the whole corpus. ``token_shards`` describes the files. The manifest is returned.
 
     A null text is empty and leaves only the end id. Rows without an id come first, and rows that
     share one are all written, in the order of a hash of their texts. Other columns are ignored.

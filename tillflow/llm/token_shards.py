@@ -7,9 +7,9 @@ A dataset is a folder with these entries, all numbers being little-endian:
     256 most frequent tokens take one byte.
 ``shard-NNNNNN.svb``
     The documents in ascending id order, in blocks. A block is the header ``SVB1``, documents
-    (uint32), tokens (uint64) and data bytes (uint64); then for each document its id (int64), whether
-    it has one (uint8) and its tokens (uint32); then the ranks as Stream VByte control bytes, and
-    last their data bytes.
+    (uint32), tokens (uint64) and data bytes (uint64); then for each document its id (int64),
+    whether it has one (uint8) and its tokens (uint32); then the ranks as Stream VByte control
+    bytes, and last their data bytes.
 ``manifest``
     A Parquet table with a row for each shard. It is written last, and so marks a whole dataset.
 """
