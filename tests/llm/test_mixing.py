@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import documents
-from tillflow.llm import mixing
 from tillflow.llm.mixing import cyclic_weights, given_weights, plan_mix
 
 
@@ -27,17 +26,16 @@ def rows() -> list[tuple]:
     sources = draw.choices(["Z", "a", "b", "é", None], [60, 20, 1, 15, 8], k=600)
     texts = ["word " * draw.randint(1, 80) for _ in sources]
     odd = [(1000, None, "blank"), (1001, "", "a"), (None, "x y", "a")]
-    odd += [(1002, "x " * 9000, "Z")] * 2
+    odd += [(1002, "x " * 9000, "Z")] * 2 + [(1003, "x", "c")]
     return [(n, text, "en", source) for n, text, source in [*zip(range(600), texts, sources), *odd]]
 
 
-def test_the_mix_keeps_to_targets_caps_and_blocks(spark, rows, monkeypatch):
-    monkeypatch.setattr(mixing, "LEAST_SLOTS", 2048)
+def test_the_mix_keeps_to_targets_caps_and_blocks(spark, rows):
     mix = plan_mix(documents(spark, *rows), cyclic_weights([1, 2, 3]), block_words=16)
     sizes, taken = Counter(), Counter()
     for _, text, _, source in rows:
         sizes[source] += len((text or "").split())
-    targets = water_filled(sizes, {"Z": 1, "a": 2, "b": 3, "blank": 1, "é": 2, None: 3})
+    targets = water_filled(sizes, {"Z": 1, "a": 2, "b": 3, "blank": 1, "c": 2, "é": 3, None: 1})
     summary = mix.summary().collect()
     assert len(summary) == len(rows)
     for row in summary:
@@ -46,7 +44,7 @@ def test_the_mix_keeps_to_targets_caps_and_blocks(spark, rows, monkeypatch):
         assert row.taken <= 3 * row["size"]
         taken[row.source] += row.taken
     assert targets["b"] == 3 * sizes["b"]
-    assert all(abs(taken[source] - target) <= 4 * 16 for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
     slots, read_up_to = defaultdict(list), Counter()
     for piece in mix.pieces.orderBy("slot", "position").collect():

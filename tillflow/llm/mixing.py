@@ -3,7 +3,8 @@
 The mix is a sequence of *slots*. Slot i takes the source in whose share of the cumulative targets
 the point i / golden ratio (mod 1) falls. These points fill every interval evenly, so each stretch
 of the mix has the target proportions, and not only the whole. A source's documents are shuffled
-anew for each epoch and cut into *blocks* of equally many words. Its n-th slot gets its n-th block.
+anew for each epoch and cut into *blocks* of equally many words. Its n-th slot gets its n-th block,
+until its target is met to the word.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,8 +21,11 @@ from tillflow.storage.scratch import Workspace, materialize
 
 INVERSE_GOLDEN_RATIO = "0.618033988749894848BD"
 
-# A source's slots are off by a few at most. Blocks shrink until that is negligible.
-LEAST_SLOTS = 1 << 16
+# No gap among n golden-ratio points is as wide as 2 / n. So twice as many slots as blocks serve
+# even the smallest source, though all but a few blocks are placed in the first half.
+SLOTS_PER_BLOCK = 2
+
+_TARGET_WORDS = "bigint(round(target))"
 
 # Adds ``weight`` to a table that has a row for each ``source`` with its ``source_size``.
 Weighing = Callable[[DataFrame], DataFrame]
@@ -58,7 +62,6 @@ class Mix:
 
     members: DataFrame
     pieces: DataFrame
-    block_words: int
 
     def summary(self) -> DataFrame:
         """``members`` with the words ``taken`` of each, and how many whole ``copies`` that is."""
@@ -120,12 +123,10 @@ def plan_mix(
         sources = work.store(_with_targets(sources, share, max_epochs))
         members = materialize(spread_join(sized, sources, ["source"]))
 
-        quotas = sources.selectExpr("source", "bigint(round(target)) AS quota").where("quota > 0")
-        words, count = quotas.selectExpr("nvl(sum(quota), 0)", "count(*)").first()
-        block_words = max(1, min(block_words, words // LEAST_SLOTS))
-        slots = _schedule(quotas, words, -(-words // block_words), cells=count + LEAST_SLOTS // 16)
-        blocks = _blocks(members, block_words, max_epochs, seed)
-        return Mix(members, materialize(blocks.join(slots, "block").drop("block")), block_words)
+        needed = f"({_TARGET_WORDS} + {block_words - 1}) div {block_words} AS quota"
+        slots = _schedule(sources.selectExpr("source", needed).where("quota > 0"))
+        blocks = _blocks(members, block_words, seed)
+        return Mix(members, materialize(blocks.join(slots, "block").drop("block")))
 
 
 def _with_total_before(rows: DataFrame, order: list[str], value: Column, name: str) -> DataFrame:
@@ -152,49 +153,57 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     return capped.select("source", "source_size", target.cast("double").alias("target"), "n_rows")
 
 
-def _schedule(quotas: DataFrame, words: int, slots: int, cells: int) -> DataFrame:
+def _schedule(quotas: DataFrame) -> DataFrame:
     """For each ``slot``, the ``block`` that it takes: a source, and the slot's rank in it.
 
-    The cumulative quotas are cut into equal cells, which turns the search for a point's interval
-    into an even equi-join.
+    The cumulative quotas of blocks are cut into equal cells, which turns the search for a point's
+    interval into an even equi-join.
     """
-    width = words // cells + 1
+    blocks, sources = quotas.selectExpr("nvl(sum(quota), 0)", "count(*)").first()
+    slots, slices = SLOTS_PER_BLOCK * blocks, 1 << _slice_bits(quotas)
+    width = blocks // (sources + 16 * slices) + 1
     intervals = _with_total_before(quotas, ["source"], F.col("quota"), "low").selectExpr(
         "*", f"explode(sequence(low div {width}, (low + quota - 1) div {width})) AS cell"
     )
     turn = f"double(CAST(id + 1 AS decimal(18, 0)) * {INVERSE_GOLDEN_RATIO} % 1)"
     points = (
         quotas.sparkSession.range(slots)
-        .selectExpr("id AS slot", f"least(floor({turn} * {words}), {words - 1}) AS point")
+        .selectExpr("id AS slot", f"least(floor({turn} * {blocks}), {blocks - 1}) AS point")
         .selectExpr("*", f"point div {width} AS cell")
     )
     assigned = (
         points.join(intervals, "cell")
         .where("point BETWEEN low AND low + quota - 1")
-        .selectExpr("slot", "source", f"slot div {max(slots >> 12, 1 << 12)} AS _slice")
+        .selectExpr("slot", "source", f"slot div {slots // slices + 1} AS _slice")
     )
     ranked = with_sum_before(assigned, ["source"], ["slot"], F.lit(1), "number")
     return ranked.select("slot", key_of(["source", "number"]).alias("block"))
 
 
-def _blocks(members: DataFrame, block_words: int, max_epochs: int, seed: int) -> DataFrame:
+def _slice_bits(rows: DataFrame) -> int:
+    """Enough bits to cut one source into a slice for every task."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+
+
+def _blocks(members: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The pieces of documents that fill each ``block`` of the shuffled sources.
 
     The shuffle is an order by hash. Its leading bits slice a source evenly, however large it is.
     """
-    epochs = f"least(ceil((target + {16 * block_words}) / source_size), {max_epochs})"
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shuffled = (
-        members.where("size > 0 AND target > 0")
-        .selectExpr("*", f"explode(sequence(0, int({epochs}) - 1)) AS epoch")
+        members.selectExpr("*", f"{_TARGET_WORDS} AS wanted")
+        .where("size > 0 AND wanted > 0")
+        .selectExpr("*", "explode(sequence(0, int((wanted - 1) div source_size))) AS epoch")
         .selectExpr("*", f"xxhash64({seed}L, epoch, text_hash, doc_id) AS draw")
-        .selectExpr("*", f"shiftright(draw, {64 - tasks.bit_length()}) AS _slice")
+        .selectExpr("*", f"shiftright(draw, {64 - _slice_bits(members)}) AS _slice")
     )
     order = ["draw", "doc_id", "row_no"]
     placed = with_sum_before(shuffled, ["source", "epoch"], order, F.col("size"), "before")
-    numbers = f"sequence(start div {block_words}, (start + size - 1) div {block_words})"
+    numbers = f"sequence(start div {block_words}, (stop - 1) div {block_words})"
     return (
         placed.selectExpr("*", "epoch * source_size + before AS start")
+        .where("start < wanted")
+        .selectExpr("*", "least(start + size, wanted) AS stop")
         .selectExpr("*", f"explode({numbers}) AS number")
         .selectExpr("*", f"greatest(start, number * {block_words}) AS first")
         .selectExpr(
@@ -205,6 +214,6 @@ def _blocks(members: DataFrame, block_words: int, max_epochs: int, seed: int) ->
             "source",
             "epoch",
             "first - start AS first_word",
-            f"least(start + size, (number + 1) * {block_words}) - first AS n_words",
+            f"least(stop, (number + 1) * {block_words}) - first AS n_words",
         )
     )
