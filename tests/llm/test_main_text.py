@@ -31,6 +31,13 @@ LAYOUTS = {
     "table": f"""
         <table><tr><td class="l">{MENU}<td class="m"><h1>Title</h1>{BODY}<td class="r">{NOTICE}
         </table>""",
+    "no labels": f"""
+        <div><div>{MENU}</div><div><h1>Title</h1>{BODY}</div><div><p>{REMARK}<p>{REMARK}</div>
+        <div><p>{NOTICE}</div></div>""",
+    "divisions as paragraphs": f"""
+        <div class="a"><h1>Title</h1><div class="b">{FIRST}</div><div class="c">{NOTICE}</div>
+        <h2>Part</h2><ol><li>one<li>two</ol><div class="b">So.</div><div class="c">{NOTICE}</div>
+        <div class="b">{SECOND}</div><div class="d"><h3>Readers</h3><p>{REMARK}</div></div>""",
     "bare": f"<div>{MENU}</div><h1>Title</h1>{BODY}<div>{NOTICE}</div>",
     "wrapped in a form": f"""
         <form><div class="has-sidebar"><div id="story"><h1><a href="#">Title</a></h1>{BODY}

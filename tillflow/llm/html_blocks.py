@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from html.parser import HTMLParser
+from itertools import pairwise
 
 
 def _names(text: str) -> frozenset[str]:
@@ -41,12 +42,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class TagPath:
     """A path of block elements: the number of its parent path, and its last element.
 
-    ``labels`` are the words of that element's class, id and role. Path 0 is the page itself.
+    ``labels`` are the words of that element's class, id and role. One without any is told from its
+    siblings if it ``has_headline``. Path 0 is the page itself.
     """
 
     parent: int
     tag: str
     labels: frozenset[str] = frozenset()
+    has_headline: bool = False
 
 
 @dataclass
@@ -63,14 +66,16 @@ class _OpenElement:
     unseen: bool = False
     linked: bool = False
     block_depth: int = 0
+    has_headline: bool = False
 
 
 @dataclass
 class Page:
-    """The paths, parents first, and the blocks in page order."""
+    """The paths, parents first, the blocks in page order, and the elements on each path."""
 
     paths: list[TagPath] = field(default_factory=lambda: [TagPath(0, "body")])
     blocks: list[TextBlock] = field(default_factory=list)
+    elements: Counter[int] = field(default_factory=Counter)
 
 
 def parse_page(html: str) -> Page:
@@ -109,7 +114,10 @@ class _BlockParser(HTMLParser):
             element.block_depth = len(self._open)
         if tag in BLOCKS and not element.unseen:
             self.end_block()
+            if tag == "h1":
+                self._note_headline()
             element.path = self._number(TagPath(outer.path, tag, _labels(attributes)))
+            self.page.elements[element.path] += 1
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -135,6 +143,18 @@ class _BlockParser(HTMLParser):
         while (block := self._open[self._open[-1].block_depth].tag) == "p" or block in ended:
             self.handle_endtag(block)
 
+    def _note_headline(self) -> None:
+        """Move the open divisions and cells that have no labels onto paths of their own."""
+        first = len(self._open)
+        while first > 1 and not self._open[first - 1].has_headline:
+            first -= 1
+        for outer, element in pairwise(self._open[first - 1 :]):
+            old = self.page.paths[element.path]
+            is_plain = element.tag in ("div", "td") and not old.labels
+            new = replace(old, parent=outer.path, has_headline=is_plain)
+            element.path = self._number(new) if element.tag in BLOCKS else outer.path
+            element.has_headline = True
+
     def _pop(self) -> str:
         if self._open[-1].tag in BLOCKS and not self._open[-1].unseen:
             self.end_block()

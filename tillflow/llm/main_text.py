@@ -39,6 +39,12 @@ FURNITURE_LABELS = frozenset(
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# Words that commonly mark a part of the article, and elements that furniture rarely has.
+CONTENT_LABELS = frozenset(
+    "article body caption content entry intro lead paragraph post quote section story text".split()
+)
+CONTENT_TAGS = frozenset("blockquote figure h1 pre table".split())
+
 # Elements that only structure the text of the element around them.
 _INNER_TAGS = frozenset("blockquote dd dl figure hgroup li ol p table tbody thead ul".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？،؛؟।]")
@@ -91,7 +97,7 @@ def main_text(html: str) -> str:
     page = parse_page(html)
     totals = path_totals(page)
     weights = _weights(page, totals)
-    smoothed = _smooth(page.paths, [weight * path.fused for weight, path in zip(weights, totals)])
+    smoothed = _smooth(page, [weight * path.fused for weight, path in zip(weights, totals)])
     least = THRESHOLD * max(smoothed)
     texts, precedes_content = [], False
     for block in reversed(page.blocks):
@@ -157,26 +163,43 @@ def _sum_upwards(paths: list[TagPath], values: list[int]) -> list[int]:
     return sums
 
 
-def _smooth(paths: list[TagPath], scores: list[float]) -> list[float]:
+def _smooth(page: Page, scores: list[float]) -> list[float]:
     """Pool the scores of paths in the element that holds them, and hand that down to all in it.
 
-    An article element holds all that is in it. The page itself pools only paragraphs and the like,
-    since the divisions directly in it have nothing to do with each other.
+    It is not handed into a box: a division with labels that shows no sign of being content.
     """
-    holders, articles = [0], [0]
-    for number, path in enumerate(paths[1:], 1):
-        outer = paths[path.parent]
-        articles.append(number if path.tag == "article" else articles[path.parent])
-        if articles[number]:
-            holders.append(articles[number])
-        elif outer.tag in _INNER_TAGS and path.tag != "td":
-            holders.append(holders[path.parent])
-        else:
-            holders.append(number if path.tag in ("div", "main", "section", "td") else path.parent)
-    pooled = [0.0] * len(paths)
+    paths, best = page.paths, max(scores)
+    signs = [score == best or path.tag in CONTENT_TAGS for path, score in zip(paths, scores)]
+    is_box = [
+        path.tag == "div" and bool(path.labels) and not (path.labels & CONTENT_LABELS or inside)
+        for path, inside in zip(paths, _sum_upwards(paths, signs))
+    ]
+    holders, pooled = _holders(page, is_box), [0.0] * len(paths)
     for holder, score in zip(holders, scores):
         pooled[holder] += score
     handed_down = [0.0]
     for number, path in enumerate(paths[1:], 1):
-        handed_down.append(max(pooled[number], handed_down[path.parent]))
+        handed_down.append(max(pooled[number], 0 if is_box[number] else handed_down[path.parent]))
     return [max(above, pooled[holder]) for above, holder in zip(handed_down, holders)]
+
+
+def _holders(page: Page, is_box: list[bool]) -> list[int]:
+    """For each path, the path of its article element, or else of the nearest container.
+
+    Divisions that repeat and have nothing but text serve as paragraphs. Directly in the page they
+    do not, since its divisions have nothing to do with each other.
+    """
+    holders, articles, parents = [0], [0], {path.parent for path in page.paths}
+    for number, path in enumerate(page.paths[1:], 1):
+        outer_article = 0 if is_box[number] else articles[path.parent]
+        articles.append(number if path.tag == "article" else outer_article)
+        is_paragraph = page.elements[number] > 1 and number not in parents and path.parent
+        if articles[number]:
+            holders.append(articles[number])
+        elif path.tag in ("main", "section", "td") or path.tag == "div" and not is_paragraph:
+            holders.append(number)
+        elif page.paths[path.parent].tag in _INNER_TAGS:
+            holders.append(holders[path.parent])
+        else:
+            holders.append(number if is_box[number] else path.parent)
+    return holders
