@@ -36,14 +36,14 @@ def build_session(
 
 def planning_settings(spark: SparkSession) -> dict[str, str]:
     """The settings that the jobs run under in any session, unless it has chosen otherwise."""
-    cores = spark.sparkContext.defaultParallelism
+    tasks = str(max(16, 2 * spark.sparkContext.defaultParallelism))
     return {
         # Split a hot join key even where that costs the following aggregation another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Listing a table would otherwise start a task for each of its folders.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(16, 2 * cores)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         # Spark's fixed 200 are too many state stores for one machine and too few for a cluster.
-        "spark.sql.shuffle.partitions": str(2 * cores),
+        "spark.sql.shuffle.partitions": tasks,
     }
 
 
