@@ -71,6 +71,7 @@ def test_junk_is_what_is_unusual_for_its_own_source(spark):
         *((table(), "en", "tables") for _ in range(40)),
         *((prose(draw, 200), None, source) for source in (None, *"abcdefghijklmnop")),
         (prose(draw, 30_000), "en", "web"),
+        (f"{prose(draw, 13)}\n" * 2 + prose(draw, 70), "en", "web"),
     ]
     junk = [
         table(),

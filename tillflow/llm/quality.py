@@ -28,13 +28,14 @@ STATISTICS = (
 )
 
 # Each feature's formula, and the least standard deviation that it is allowed in any group. Roots
-# even out the variance of shares. Length is no feature, because a long text is not a bad one.
+# even out the variance of shares. Those of repeats are shrunk, since one repeated line is a large
+# share of a short text. Length is no feature, because a long text is not a bad one.
 FEATURES = {
     "word_length": ("ln(word_chars / n_words)", 0.10),
     "symbols": ("sqrt(n_symbols / word_chars)", 0.04),
     "capitals": ("sqrt(n_capitals / word_chars)", 0.07),
-    "repeated_lines": ("sqrt(n_dup_lines / n_lines)", 0.13),
-    "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.13),
+    "repeated_lines": ("sqrt(n_dup_lines / (n_lines + 10))", 0.13),
+    "repeated_words": ("sqrt(n_repeat_words / (n_words + 100))", 0.13),
 }
 
 
