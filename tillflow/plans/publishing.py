@@ -13,6 +13,7 @@ from tillflow.operators.messages import encode_messages
 from tillflow.plans.replay import FILE_RESTART, Replay, TwoRuns, cut_at, land_lines
 from tillflow.schemas import BRONZE_ARRIVAL, invoice_fields
 from tillflow.sources.broker import INVOICE_TOPIC, Broker
+from tillflow.sources.files import Landing
 from tillflow.sources.recording import Recording
 from tillflow.storage.scratch import materialize
 from tillflow.streaming.trigger import DRAIN
@@ -37,9 +38,9 @@ def _published(broker: Broker, topic: str) -> DataFrame:
 def invoice_messages_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice of a folder of JSON-lines files as a message keyed by its store."""
     with Replay(spark) as replay:
-        landing = replay.landing()
+        landing = Landing(f"{replay.location}/landing")
         land_lines(Recording(spark, data_dir).invoice_file_lines(), landing)
-        return materialize(_with_line_count(encode_messages(landing.json_lines(spark))))
+        return _with_line_count(encode_messages(landing.json_lines(spark)))
 
 
 def store_invoices_publish(spark: SparkSession, data_dir: str, store: str = "STR6162") -> DataFrame:

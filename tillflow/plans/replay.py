@@ -1,6 +1,5 @@
 """A place in which recorded feeds are played back to the real jobs."""
 
-import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial
@@ -43,13 +42,13 @@ class Replay:
     """A database and folders of its own below the session's shared folder.
 
     Leaving the ``with`` block stops the queries started in it and removes the copies of the feeds
-    that it made. The tables stay, because the results are read from them.
+    that it made. The tables stay until the application ends, because results are read from them.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._name = f"replay_{uuid.uuid4().hex}"
         self._folder = shared_folder(spark)
+        self._name = self._folder.fresh_name("replay_")
         self._work = self._folder.fresh_name("feeds-")
         self._has_database = False
         self._endings = ExitStack()
@@ -57,6 +56,7 @@ class Replay:
     def __enter__(self) -> "Replay":
         self._endings.enter_context(default_settings(self.spark, planning_settings(self.spark)))
         self._endings.callback(self._folder.discard, self._work)
+        self._endings.callback(self._folder.discard_at_exit, self._name)
         return self
 
     def __exit__(self, *_) -> None:
