@@ -1,4 +1,4 @@
-"""Finding approximate copies of reference texts with the q-gram lemma.
+"""Finding approximate copies of wanted texts, the *items*, with the q-gram lemma.
 
 If a window of n characters matches with at most k edits, n + 1 - q (k + 1) of its q-grams survive,
 and they lie on k + 1 adjacent diagonals (Jokinen and Ukkonen, 1991). So shared q-grams are counted
@@ -26,9 +26,9 @@ _ALIGNMENTS_AT_ONCE = 1 << 12
 
 @dataclass(frozen=True)
 class MatchRule:
-    """A match is ``window`` characters of a reference with at most ``error_rate`` of them edited.
+    """A match is ``window`` characters of an item with at most ``error_rate`` of them edited.
 
-    Windows start every ``stride`` characters. A shorter reference is one window, and one below
+    Windows start every ``stride`` characters. A shorter item is one window, and one below
     ``least_chars`` is too unspecific to match. All lengths are those of normalised text.
     """
 
@@ -102,12 +102,12 @@ class NormalisedTexts:
 
 
 class QGramIndex:
-    """The q-grams and windows of a list of reference texts."""
+    """The q-grams and windows of a list of items."""
 
-    def __init__(self, references: Sequence[str], rule: MatchRule = MatchRule()):
+    def __init__(self, items: Sequence[str], rule: MatchRule = MatchRule()):
         self.rule = rule
         self._border = 1 << rule.band_bits
-        texts = NormalisedTexts(references, self._border)
+        texts = NormalisedTexts(items, self._border)
         self._codes, self.lengths = texts.codes, texts.lengths
         usable = np.flatnonzero(texts.lengths >= rule.least_chars)
         starts, lengths = texts.starts[usable], texts.lengths[usable]
@@ -115,7 +115,7 @@ class QGramIndex:
 
         windows = -((sizes - lengths) // rule.stride) + 1
         steps = ranges(np.zeros_like(windows), windows) * rule.stride
-        self._window_reference = np.repeat(usable, windows)
+        self._window_item = np.repeat(usable, windows)
         self._window_offset = np.minimum(steps, np.repeat(lengths - sizes, windows))
         self._window_start = np.repeat(starts, windows) + self._window_offset
         self._window_end = self._window_start + np.repeat(sizes, windows)
@@ -132,8 +132,8 @@ class QGramIndex:
     def search(self, texts: Sequence[str]) -> np.ndarray:
         """The matching windows, as sorted rows of these seven numbers.
 
-        The text, the reference, the match's start and end in the text's code points, the window's
-        start and end in the normalised reference, and the edits.
+        The text, the item, the match's start and end in the text's code points, the window's
+        start and end in the normalised item, and the edits.
         """
         scanned = NormalisedTexts(texts, self._border)
         found = [np.empty((0, 7), np.int64)]
@@ -183,7 +183,7 @@ class QGramIndex:
         return np.column_stack(
             [
                 texts,
-                self._window_reference[windows],
+                self._window_item[windows],
                 scanned.original_offsets(texts, match_ends - sizes),
                 scanned.original_offsets(texts, match_ends - 1) + 1,
                 self._window_offset[windows],
