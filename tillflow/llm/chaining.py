@@ -2,6 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text. A matched word earns 1.
@@ -97,24 +98,43 @@ def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def align_chain(chain: Sequence[Match], words: list, source: list, margin: int) -> Iterator[Passage]:
+def align_chain(
+    chain: Sequence[Match], words: list, source: list, margin: int
+) -> Iterator[Passage]:
     """Align the gaps of a chain and ``margin`` words beyond its ends; give the good stretches.
 
     The chain's own matches are not taken on trust, since they come from hashes.
     """
-    at, source_at = max(chain[0].at - margin, 0), max(chain[0].source_at - margin, 0)
-    lead, source_lead = words[at : chain[0].at], source[source_at : chain[0].source_at]
-    pairs = [(at + i, source_at + j) for i, j in common_subsequence(lead, source_lead)]
     at, source_at = chain[0].at, chain[0].source_at
+    lead = words[max(at - margin, 0) : at], source[max(source_at - margin, 0) : source_at]
+    backwards = _extension(lead[0][::-1], lead[1][::-1])[::-1]
+    runs = [Match(at - run.end, source_at - run.source_end, run.length) for run in backwards]
     for match in [*chain, Match(chain[-1].end + margin, chain[-1].source_end + margin, 0)]:
-        gap, source_gap = words[at : match.at], source[source_at : match.source_at]
-        last, source_last = at + len(gap) - 1, source_at + len(source_gap) - 1
-        mirrored = common_subsequence(gap[::-1], source_gap[::-1])
-        pairs += [(last - i, source_last - j) for i, j in reversed(mirrored)]
+        gap = words[at : match.at], source[source_at : match.source_at]
+        found = _extension(*gap, is_anchored=match.length > 0)
+        runs += [Match(at + run.at, source_at + run.source_at, run.length) for run in found]
         at, source_at = match.end, match.source_end
         if words[match.at : at] == source[match.source_at : source_at]:
-            pairs += zip(range(match.at, at), range(match.source_at, source_at))
-    return _good_stretches(pairs)
+            runs.append(match)
+    return _good_stretches([run for run in runs if run.length])
+
+
+def _extension(words: list, source: list, is_anchored: bool = False) -> list[Match]:
+    """The matches of an alignment from the start of both lists.
+
+    Most passages simply end. So unless a match follows, what comes after the common prefix is
+    aligned only if it has two adjacent words in common.
+    """
+    same = 0
+    for word, source_word in zip(words, source):
+        if word != source_word:
+            break
+        same += 1
+    rest, source_rest = words[same:][::-1], source[same:][::-1]
+    goes_on = is_anchored or not set(pairwise(rest)).isdisjoint(pairwise(source_rest))
+    mirrored = common_subsequence(rest, source_rest) if goes_on else []
+    singles = (Match(len(words) - 1 - i, len(source) - 1 - j, 1) for i, j in reversed(mirrored))
+    return [Match(0, 0, same), *singles]
 
 
 def common_subsequence(first: Sequence, second: Sequence) -> list[tuple[int, int]]:
@@ -147,22 +167,21 @@ def _as_long_above(rows: list[int], i: int, j: int) -> bool:
     return i > 0 and (rows[i - 1] & columns).bit_count() == (rows[i] & columns).bit_count()
 
 
-def _good_stretches(pairs: list[tuple[int, int]]) -> Iterator[Passage]:
+def _good_stretches(runs: list[Match]) -> Iterator[Passage]:
     """Each stretch runs to the peak of its score, and is over once that has fallen too far."""
     first = 0
-    while first < len(pairs):
-        score = peak = 1
-        last, edits, edits_at_peak = first, 0, 0
-        for number in range(first + 1, len(pairs)):
-            (i, j), (next_i, next_j) = pairs[number - 1], pairs[number]
-            skipped = max(next_i - i, next_j - j) - 1
+    while first < len(runs):
+        matched = score = peak = runs[first].length
+        last, edits, identity = first, 0, 1.0
+        for number in range(first + 1, len(runs)):
+            before, run = runs[number - 1], runs[number]
+            skipped = max(run.at - before.end, run.source_at - before.source_end)
             score -= EDIT_COST * skipped
             if score <= 0 or score < peak - MAX_DROP:
                 break
-            score, edits = score + 1, edits + skipped
+            score, matched, edits = score + run.length, matched + run.length, edits + skipped
             if score > peak:
-                peak, last, edits_at_peak = score, number, edits
-        matched = last - first + 1
-        (i, j), (last_i, last_j) = pairs[first], pairs[last]
-        yield Passage(i, last_i + 1, j, last_j + 1, matched / (matched + edits_at_peak))
+                peak, last, identity = score, number, matched / (matched + edits)
+        opening, closing = runs[first], runs[last]
+        yield Passage(opening.at, closing.end, opening.source_at, closing.source_end, identity)
         first = last + 1

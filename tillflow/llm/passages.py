@@ -9,7 +9,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillflow.llm.chaining import Match, align_chain, chains
+from tillflow.llm.chaining import Match, Passage, align_chain, chains
 from tillflow.llm.frames import ids_and_texts, row_count
-from tillflow.llm.ragged import flat_bytes, run_bounds, whole_groups
-from tillflow.llm.words import HashedWords, text_portions, words_of
+from tillflow.llm.ragged import flat_bytes, whole_groups
+from tillflow.llm.words import HashedWords, in_portions, text_portions, words_of
 from tillflow.operators.joins import spread_join
 from tillflow.shipping import ship_library
 from tillflow.storage.scratch import Workspace, materialize
 
+# Repeated seeds are recognised before the shuffle within so much text.
+SOWN_BYTES = 4 << 20
+
 _MATCHES = pa.list_(pa.struct(dict.fromkeys(Match._fields, pa.int32())))
 _PAIR = {
     "doc_id": pa.int64(),
@@ -76,6 +79,10 @@ class PassageRule:
         """The words that a chain must span to be aligned."""
         return self.least_words // 3
 
+    def accepts(self, passage: Passage) -> bool:
+        is_long = passage.end - passage.start >= self.least_words
+        return is_long and passage.identity >= self.least_identity
+
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """For each row: ``doc_id``, ``n_words``, ``removed_words``, ``passages`` and the new ``text``.
@@ -95,8 +102,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
         tasks = materialize(_with_excerpts(work, chained, texts, rule.least_words))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_align_and_cut(batch[part], rule) for part in text_portions(batch["text"]))
+        return (_align_and_cut(rows, rule) for rows in in_portions(batches))
 
     joined = texts.join(tasks, ["doc_id", "version"], "left")
     result = joined.mapInArrow(cut, from_arrow_schema(_RESULT))
@@ -125,14 +131,15 @@ def _slide(combine: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
 def _shared_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The seed occurrences without the great majority that are unique, after one shuffle.
 
-    A seed that repeats within a batch is known to be shared. Only one of its occurrences goes to
+    A seed that repeats within a portion is known to be shared. Only one of its occurrences goes to
     the seed's own task; the others take any ``lane``. So no task gets all of a frequent seed.
+    The rows are sorted first, so that a repeated task chooses the same lanes.
     """
 
     def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            parts = text_portions(batch["text"])
-            seeds = pa.concat_batches([kind for p in parts for kind in _seeds(batch[p], rule)])
+        for rows in in_portions(batches, SOWN_BYTES):
+            kinds = (kind for part in in_portions([rows]) for kind in _seeds(part, rule))
+            seeds = pa.concat_batches(kinds)
             order = np.argsort(seeds["seed"].to_numpy())
             repeats = np.flatnonzero(np.diff(seeds["seed"].to_numpy()[order]) == 0)
             lane, repeated = np.zeros(len(seeds), np.int32), np.zeros(len(seeds), bool)
@@ -142,7 +149,8 @@ def _shared_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     columns = "seed long, doc_id long, version int, at int, length int, lane int, repeated boolean"
     return (
-        texts.mapInArrow(sow, columns)
+        texts.sortWithinPartitions("doc_id", "version")
+        .mapInArrow(sow, columns)
         .selectExpr("*", "count(*) OVER (PARTITION BY seed, lane) AS meeting")
         .where("repeated OR meeting > 1")
         .drop("lane", "repeated", "meeting")
@@ -173,7 +181,8 @@ def _matches(work: Workspace, seeds: DataFrame) -> DataFrame:
         .where("first.source_id < last")
         .select("seed", "first.*", "n_rows")
     )
-    return spread_join(seeds, work.store(origins), ["seed"]).where("source_id < doc_id").drop("seed")
+    matched = spread_join(seeds, work.store(origins), ["seed"])
+    return matched.where("source_id < doc_id").drop("seed")
 
 
 def _chains(matches: DataFrame, rule: PassageRule) -> DataFrame:
@@ -245,18 +254,26 @@ def _align_and_cut(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
 
 
 def _verified_passages(tasks: pa.Array, words: HashedWords, rule: PassageRule) -> list[list[tuple]]:
-    flat = tasks.flatten()
-    excerpts = HashedWords.of(flat.field("excerpt"))
-    details = list(zip(*(flat.field(n).to_pylist() for n in ("source_id", "skipped", "matches"))))
-    task_bounds = np.cumsum([0, *tasks.value_lengths().fill_null(0).to_pylist()])
-    passages = []
-    for row, (first, last) in enumerate(pairwise(task_bounds)):
-        found, own = set(), words.hashes[words.of_text(row)].tolist() if first < last else []
-        for number, (source_id, skipped, matches) in enumerate(details[first:last], first):
-            chain = [Match(one["at"], one["source_at"] - skipped, one["length"]) for one in matches]
-            source = excerpts.hashes[excerpts.of_text(number)].tolist()
-            for start, end, *in_source, identity in align_chain(chain, own, source, rule.least_words):
-                if end - start >= rule.least_words and identity >= rule.least_identity:
-                    found.add((start, end, source_id, *(at + skipped for at in in_source), identity))
+    waiting, passages = _unpacked(tasks.flatten()), []
+    for row, count in enumerate(tasks.value_lengths().fill_null(0).to_pylist()):
+        found, own = set(), words.hashes[words.of_text(row)].tolist() if count else []
+        for source_id, skipped, chain, source in islice(waiting, count):
+            for passage in filter(rule.accepts, align_chain(chain, own, source, rule.least_words)):
+                start, end, first, last, identity = passage
+                found.add((start, end, source_id, first + skipped, last + skipped, identity))
         passages.append(sorted(found))
     return passages
+
+
+def _unpacked(tasks: pa.StructArray) -> Iterator[tuple[int, int, list[Match], list[int]]]:
+    """Each chain's source and the words skipped of it, its matches in the excerpt, and that."""
+    for some in (tasks[part] for part in text_portions(tasks.field("excerpt"))):
+        excerpts, skipped = HashedWords.of(some.field("excerpt")), some.field("skipped").to_numpy()
+        counts = some.field("matches").value_lengths().to_numpy()
+        matches = np.column_stack(some.field("matches").flatten().flatten())
+        matches[:, 1] -= np.repeat(skipped, counts)
+        remaining = map(Match._make, matches.tolist())
+        details = zip(some.field("source_id").to_pylist(), skipped.tolist(), counts.tolist())
+        for number, (source_id, left_out, count) in enumerate(details):
+            source = excerpts.hashes[excerpts.of_text(number)].tolist()
+            yield source_id, left_out, list(islice(remaining, count)), source

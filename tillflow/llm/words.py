@@ -1,6 +1,6 @@
 """The words of a text: as a column expression, and as hashes of a whole Arrow batch at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,13 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 
 
+def in_portions(
+    batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, with about ``limit`` bytes of ``text`` at a time."""
+    return (batch[part] for batch in batches for part in text_portions(batch["text"], limit))
+
+
 def decoded(texts: pa.Array) -> list[str]:
     """Python strings: empty for a null, and with U+FFFD for bytes that are not UTF-8."""
     contents = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
