@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.llm.chaining import Match, Passage, align_chain, chains
 from tillflow.llm.frames import ids_and_texts, row_count
-from tillflow.llm.ragged import flat_bytes, whole_groups
+from tillflow.llm.ragged import flat_bytes, run_bounds, whole_groups
 from tillflow.llm.words import HashedWords, in_portions, text_portions, words_of
 from tillflow.operators.joins import spread_join
 from tillflow.shipping import ship_library
@@ -110,11 +110,16 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def minimizers(words: HashedWords, size: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of the k-mers that are the least of some ``window`` in their text."""
-    grams = words.grams(size)
+    """The places and hashes of the k-mers that are the least of some ``window`` in their text.
+
+    In periodic text nearly all tie for that, so equal neighbours are thinned to one per window.
+    """
+    grams, remaining = words.grams(size), words.remaining()
     least = _slide(np.minimum, grams, window)
-    least[words.remaining() < size + window - 1] = 0
+    least[remaining < size + window - 1] = 0
     places = np.flatnonzero(_slide(np.maximum, least[::-1], window)[::-1] == grams)
+    text_end, stretch = places + remaining[places], remaining[places] // window
+    places = places[run_bounds(grams[places], text_end, stretch)[:-1]]
     return places, grams[places]
 
 
