@@ -60,8 +60,10 @@ def test_only_the_article_is_kept(layout):
         ("<article><table><tr><td>1<td>2</table></div>3</article>", "1 2 3"),
         ("<div>" * 20_000 + "deep.", "deep."),
         (f"<nav>{MENU}</nav><style>p {{}}</style>", ""),
+        ('<P title="a > b">1 < 2<SCRIPT>"<p>"</Script >&#' + "9" * 5000, "1 < 2\ufffd"),
+        *(("so" + unfinished * 100_000, "so") for unfinished in ("<a ", "<!--", '<a b="')),
     ],
-    ids=range(6),
+    ids=range(10),
 )
 def test_broken_and_unusual_markup(html, text):
     assert main_text(html) == text

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field, replace
-from html.parser import HTMLParser
+from html import unescape
 from itertools import pairwise
 
 
@@ -17,6 +17,7 @@ UNSEEN = _names(
     "audio button canvas datalist iframe noscript object script select style svg template textarea"
     " title video"
 )
+RAW_TEXT = _names("script style textarea title")
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 BLOCKS = HEADINGS | _names(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset"
@@ -34,6 +35,16 @@ ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
+# A comment, a tag or a declaration. Each may run to the end of the page, so none is scanned twice.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)
+      | <[!?/][^>]*+(?:>|\Z)""",
+    re.DOTALL | re.VERBOSE,
+)
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NO_CHARACTER = re.compile(r"&#\d{20,};?")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -81,16 +92,26 @@ class Page:
 def parse_page(html: str) -> Page:
     """Parse any HTML, however broken. References are decoded and white space is collapsed."""
     parser = _BlockParser()
-    # The standard parser raises on a marked section that it does not know.
-    parser.feed(html.replace("<![", "<!_["))
-    parser.close()
+    at = 0
+    while markup := _MARKUP.search(html, at):
+        parser.add_text(html[at : markup.start()])
+        (closes, tag, attributes), at = markup.groups(""), markup.end()
+        tag = tag.lower()
+        if closes:
+            parser.end_tag(tag)
+        elif tag in RAW_TEXT:
+            at = _RAW_TEXT_END[tag].search(html, at).end()
+        elif tag:
+            parser.start_tag(tag, attributes)
+            if attributes.endswith("/") and tag != "a":
+                parser.end_tag(tag)
+    parser.add_text(html[at:])
     parser.end_block()
     return parser.page
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser:
     def __init__(self):
-        super().__init__()
         self.page = Page()
         self._numbers: dict[TagPath, int] = {}
         self._open = [_OpenElement("body", 0)]
@@ -98,15 +119,15 @@ class _BlockParser(HTMLParser):
         self._pieces: list[str] = []
         self._linked_chars = 0
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attribute_text: str) -> None:
         if tag in VOID:
-            self.handle_data(" " if tag in ("br", "hr") else "")
+            self.add_text(" " if tag in ("br", "hr") else "")
             return
         if tag in ("html", "head", "body"):
             return
         if tag in BLOCKS:
             self._end_implied(ENDED_BY.get(tag, ()))
-        outer, attributes = self._open[-1], dict(attrs)
+        outer, attributes = self._open[-1], _attributes(attribute_text)
         element = _OpenElement(tag, outer.path, block_depth=outer.block_depth)
         element.unseen = outer.unseen or tag in UNSEEN or _is_hidden(attributes)
         element.linked = outer.linked or tag == "a" and "href" in attributes
@@ -121,15 +142,16 @@ class _BlockParser(HTMLParser):
         self._open.append(element)
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
         elif tag in ("p", "br"):
-            self.handle_data(" ")
+            self.add_text(" ")
 
-    def handle_data(self, data):
-        if not self._open[-1].unseen:
+    def add_text(self, data: str) -> None:
+        if data and not self._open[-1].unseen:
+            data = unescape(_NO_CHARACTER.sub("\ufffd", data))
             self._pieces.append(data)
             self._linked_chars += len(data.strip()) if self._open[-1].linked else 0
 
@@ -141,7 +163,7 @@ class _BlockParser(HTMLParser):
 
     def _end_implied(self, ended: frozenset[str]) -> None:
         while (block := self._open[self._open[-1].block_depth].tag) == "p" or block in ended:
-            self.handle_endtag(block)
+            self.end_tag(block)
 
     def _note_headline(self) -> None:
         """Move the open divisions and cells that have no labels onto paths of their own."""
@@ -169,14 +191,18 @@ class _BlockParser(HTMLParser):
         return self._numbers[path]
 
 
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(text)}
+
+
 def _is_hidden(attributes: dict) -> bool:
     return bool(attributes) and (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     )
 
 
 def _labels(attributes: dict) -> frozenset[str]:
-    text = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    text = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     return frozenset(word.lower() for word in _LABEL_WORD.findall(text))
