@@ -4,7 +4,8 @@
 2. Representatives that agree in a band of their signatures share a bucket.
 3. Each is compared with the least member of its buckets, which links most copies in linear time.
 4. In a bucket that still spans several components, the members outside its largest component are
-   compared with all others. So no candidate is left out, and no pairs of members are listed.
+   compared with all others, so no candidate is left out. Pairs are not listed for that: a document
+   notes the *blocks* of similar documents in which it has a close signature, and visits those.
 
 A comparison tests the signatures first, and the sets only if those are close. Components come from
 alternating large-star and small-star steps.
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.frames import ids_and_texts, row_count
-from tillflow.llm.ragged import binary_array, bounds_of, flat_bytes, ranges, run_bounds, whole_groups
+from tillflow.llm.ragged import bounds_of, flat_bytes, ranges, run_bounds, whole_groups
 from tillflow.llm.words import HashedWords, scramble, text_portions
 from tillflow.operators.graphs import connected_components
 from tillflow.operators.joins import spread_join
@@ -31,9 +32,12 @@ from tillflow.shipping import ship_library
 from tillflow.storage.scratch import Workspace, materialize
 
 # One task compares at most about so many documents, or bytes, with as many others at a time.
-TILE_DOCUMENTS = 512
+TILE_DOCUMENTS = 400
 TILE_BYTES = 4 << 20
 
+# The sizes of so many of the largest crowds are broadcast, for cutting them into parts.
+MAX_CROWDS = 500_000
+
 # The rank of hosts whom every visitor meets. Any other host's rank is its component.
 FIRST_RANK = -(1 << 63)
 
@@ -89,29 +93,21 @@ class MinHash:
             row[filled] = np.minimum.reduceat(hashed, starts)
         return (minima.T >> 16).astype("<u2", order="C")
 
-    def sign(self, text: str) -> Column:
-        """A struct of a text's ``n_shingles``, the ``digest`` of its set and its ``signature``."""
+    def sign(self, text: str, with_set: bool = False) -> Column:
+        """A text's ``n_shingles`` and ``signature``, and as ``content`` its set or its digest."""
+        fields = {"n_shingles": pa.int64(), "signature": pa.binary(), "content": pa.binary()}
+        condense = bytes if with_set else xxhash.xxh3_128_digest
 
-        @F.arrow_udf("n_shingles long, digest binary, signature binary")
+        @F.arrow_udf("n_shingles long, signature binary, content binary")
         def signed(texts: pa.Array) -> pa.Array:
             rows = []
             for part in text_portions(texts):
                 sets = self.shingle_sets(texts[part])
                 for shingles, signature in zip(sets, self.signatures(sets)):
-                    digest = xxhash.xxh3_128_digest(shingles.tobytes())
-                    rows.append((len(shingles), digest, signature.tobytes()))
-            fields = {"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()}
+                    rows.append((len(shingles), signature.tobytes(), condense(shingles.tobytes())))
             return pa.array(rows, pa.struct(fields))
 
-        return signed(text)
-
-    def shingles(self, text: str) -> Column:
-        @F.arrow_udf("binary")
-        def shingled(texts: pa.Array) -> pa.Array:
-            sets = self.shingle_sets(texts)
-            return binary_array(np.concatenate(sets), bounds_of([len(one) for one in sets]))
-
-        return shingled(text)
+        return signed(text).alias("signed")
 
     def buckets(self, signature: str) -> Column:
         width = 2 * self.band_size
@@ -121,12 +117,6 @@ class MinHash:
         )
         return F.expr(f"array({', '.join(bands)})")
 
-    def are_close(self, first: str, second: str) -> Column:
-        """Whether two signature columns agree in enough minima."""
-        equal = f"at -> substring({first}, at, 2) = substring({second}, at, 2)"
-        agreement = F.expr(f"size(filter(sequence(1, {2 * self.length}, 2), {equal}))")
-        return agreement >= self.least_agreement
-
     def compare_signatures(self, hosts: list[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
         matrix, least = np.stack(hosts).view("<u2"), self.least_agreement
         return lambda visitor: (matrix == visitor.view("<u2")).sum(1, np.int16) >= least
@@ -145,6 +135,18 @@ class MinHash:
 
         return are_near
 
+    def compare_both(self, hosts: list[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+        """For data that is a signature followed by a set."""
+        cut = 2 * self.length
+        are_close = self.compare_signatures([host[:cut] for host in hosts])
+        are_near = self.compare_sets([host[cut:] for host in hosts])
+
+        def are_both(visitor: np.ndarray) -> np.ndarray:
+            close = are_close(visitor[:cut])
+            return close & are_near(visitor[cut:]) if close.any() else close
+
+        return are_both
+
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -160,15 +162,14 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     ship_library(docs.sparkSession)
     texts = ids_and_texts(docs)
     with Workspace(docs.sparkSession) as work:
-        signed = texts.select("doc_id", minhash.sign("text").alias("signed"))
+        signed = texts.select("doc_id", minhash.sign("text"))
         signed = work.store(signed.select("doc_id", "signed.*"))
         linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-        classes = work.store(linkable.groupBy("digest").agg(F.expr("min(doc_id) AS b"), row_count()))
-        representatives = linkable.join(classes.selectExpr("b AS doc_id"), "doc_id", "semi")
-        near = _near_links(work, texts, work.store(representatives.distinct()), minhash)
-        equal = spread_join(
-            linkable.selectExpr("digest", "doc_id AS a"), classes.where("n_rows > 1"), ["digest"]
-        )
+        first = F.expr("min(doc_id) AS doc_id"), F.expr("any_value(signature) AS signature")
+        classes = work.store(linkable.groupBy("content").agg(*first, row_count()))
+        copied = classes.where("n_rows > 1").selectExpr("content", "doc_id AS b", "n_rows")
+        equal = spread_join(linkable.selectExpr("content", "doc_id AS a"), copied, ["content"])
+        near = _near_links(work, texts, classes, minhash)
         components = connected_components(equal.select("a", "b").union(near))
         groups = signed.join(components, F.expr("doc_id = node"), "left").selectExpr(
             "doc_id",
@@ -183,58 +184,58 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """One row of each group, with all its columns. Rows without an id all stay."""
     kept = near_duplicate_groups(docs, minhash).where("kept").groupBy("doc_id").count()
     single, repeated = (kept.where(rule).select("doc_id") for rule in ("count = 1", "count > 1"))
-    survivors = docs.join(single, "doc_id", "semi").unionByName(docs.where("doc_id IS NULL"))
+    # Hashing each partition's ids spares the texts a sort.
+    survivors = docs.join(single.hint("shuffle_hash"), "doc_id", "semi")
+    survivors = survivors.unionByName(docs.where("doc_id IS NULL"))
     if not repeated.isEmpty():
         repeats = docs.join(repeated, "doc_id", "semi")
         survivors = survivors.unionByName(first_per_key(repeats, ["doc_id"], ["text"]))
     return survivors.select(*(f"`{name}`" for name in docs.columns))
 
 
-def _near_links(work: Workspace, texts: DataFrame, signed: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links ``a``-``b`` that connect the documents of ``signed`` as all their near pairs would."""
-    banded = signed.select("doc_id", F.explode(minhash.buckets("signature")).alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.expr("min(doc_id) AS least"), row_count())
-    members = work.store(spread_join(banded, work.store(buckets.where("n_rows > 1")), ["bucket"]))
-    candidates = texts.join(members.select("doc_id").distinct(), "doc_id").distinct()
-    sets = work.store(candidates.select("doc_id", minhash.shingles("text").alias("data")))
-    signatures = signed.selectExpr("doc_id", "signature AS data")
-
-    links = _links_to_least_members(work, members, signatures, sets, minhash)
-    labels = work.store(_with_blocks(work, sets.select("doc_id"), connected_components(links)))
-    bridges = _links_between_components(work, members, labels, signatures, sets, minhash)
+def _near_links(work: Workspace, texts: DataFrame, signed: DataFrame, minhash: MinHash):
+    """Links that connect the documents of ``signed`` as all their near pairs would."""
+    banded = signed.select("doc_id", F.explode(minhash.buckets("signature")).alias("room"))
+    buckets = banded.groupBy("room").agg(F.expr("min(doc_id) AS leader"), row_count())
+    members = work.store(spread_join(banded, work.store(buckets.where("n_rows > 1")), ["room"]))
+    leaders = members.groupBy("doc_id").agg(F.expr("collect_set(leader) AS leaders"))
+    candidates = texts.join(leaders, "doc_id").dropDuplicates(["doc_id", "text"])
+    candidates = candidates.select("doc_id", "leaders", minhash.sign("text", with_set=True))
+    candidates = work.store(candidates.select("doc_id", "leaders", "signed.*"))
+
+    components = connected_components(_links_to_leaders(candidates, minhash))
+    labels = _with_blocks(candidates).join(components, F.expr("doc_id = node"), "left")
+    labels = work.store(labels.withColumn("component", F.coalesce("component", "doc_id")))
+    visits = work.store(_close_blocks(work, members, labels, minhash).distinct())
+    bridges = _links_to_blocks(work, visits, labels, candidates, minhash)
     return labels.select("doc_id", "component").union(bridges)
 
 
-def _links_to_least_members(work, members, signatures, sets, minhash: MinHash) -> DataFrame:
-    close = work.store(
-        members.where("doc_id != least")
-        .select("doc_id", "least")
-        .distinct()
-        .join(signatures, "doc_id")
-        .join(signatures.toDF("least", "other"), "least")
-        .where(minhash.are_close("data", "other"))
-        .selectExpr("least AS room", "doc_id", "doc_id AS component")
+def _links_to_leaders(candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    seats = candidates.selectExpr("*", "explode(leaders) AS room").selectExpr(
+        "room",
+        "doc_id",
+        "doc_id AS component",
+        "doc_id AS target",
+        f"IF(room = doc_id, {FIRST_RANK}, NULL) AS rank",
+        "8 * n_shingles AS bytes",
+        "signature || content AS data",
     )
-    hosts = close.selectExpr(
-        "room", "room AS doc_id", f"{FIRST_RANK} AS rank", "room AS target"
-    ).distinct()
-    met = _meet(work, hosts, close, sets, minhash.compare_sets)
-    return met.selectExpr("doc_id AS a", "target AS b")
+    return _meet(_with_tiles(seats), minhash.compare_both).selectExpr("doc_id AS a", "target AS b")
 
 
-def _with_blocks(work: Workspace, ids: DataFrame, components: DataFrame) -> DataFrame:
-    """Each document's ``component``, and a ``block`` that stands for a tile's worth of it."""
-    sizes = components.groupBy("component").agg(row_count())
-    sizes = work.store(sizes.selectExpr("*", f"ceil(n_rows / {TILE_DOCUMENTS // 2}) AS blocks"))
-    return (
-        ids.join(spread_join(components, sizes, ["component"]), F.expr("doc_id = node"), "left")
-        .selectExpr("doc_id", "nvl(component, doc_id) AS component", "nvl(blocks, 1) AS blocks")
-        .selectExpr("doc_id", "component", "xxhash64(component, pmod(hash(doc_id), blocks)) AS block")
+def _with_blocks(candidates: DataFrame) -> DataFrame:
+    """A ``block`` is a tile's worth of the documents that have the same least leader."""
+    homed = candidates.selectExpr("doc_id", "n_shingles", "signature", "array_min(leaders) AS room")
+    parts = F.expr(f"ceil(sum({_load('8 * n_shingles')})) AS parts")
+    return _with_crowds(homed, [parts], "parts").selectExpr(
+        "* EXCEPT (room, parts)", "xxhash64(room, pmod(hash(doc_id), parts)) AS block"
     )
 
 
-def _links_between_components(work, members, labels, signatures, sets, minhash) -> DataFrame:
-    seated = members.selectExpr("bucket AS room", "doc_id").join(labels, "doc_id")
+def _close_blocks(work: Workspace, members: DataFrame, labels: DataFrame, minhash: MinHash):
+    """Each document, with the blocks where one of another component has a bucket and is close."""
+    seated = members.join(labels.select("doc_id", "component"), "doc_id").drop("leader")
     mixed = work.store(
         seated.groupBy("room", "component")
         .count()
@@ -243,39 +244,61 @@ def _links_between_components(work, members, labels, signatures, sets, minhash)
         .where("most.count < n_rows")
         .selectExpr("room", "most.component AS largest", "n_rows")
     )
-    seated = work.store(spread_join(seated, mixed, ["room"]))
-    rank = f"IF(component = largest, {FIRST_RANK}, component) AS rank"
-    hosts = seated.selectExpr("room", "doc_id", rank, "block AS target")
-    outsiders = seated.where("component != largest").select("room", "doc_id", "component")
-    close = _meet(work, hosts, outsiders, signatures, minhash.compare_signatures)
+    ranks = f"IF(component = largest, array({FIRST_RANK}), array(component, NULL))"
+    seats = spread_join(seated, mixed, ["room"]).selectExpr(
+        "room", "doc_id", "component", f"explode({ranks}) AS rank", f"{2 * minhash.length} AS bytes"
+    )
+    signatures = labels.selectExpr("doc_id", "block AS target", "signature AS data")
+    tiled = _with_tiles(work.store(seats)).join(signatures, "doc_id")
+    return _meet(tiled, minhash.compare_signatures)
+
 
-    visitors = work.store(close.selectExpr("target AS room", "doc_id", "component").distinct())
+def _links_to_blocks(work: Workspace, visits, labels, candidates, minhash: MinHash) -> DataFrame:
+    sizes = labels.selectExpr("doc_id", "8 * n_shingles AS bytes")
+    visitors = visits.selectExpr("target AS room", "doc_id", "component")
     hosts = labels.selectExpr(
-        "block AS room", "doc_id", f"{FIRST_RANK} AS rank", "component AS target"
+        "block AS room",
+        "doc_id",
+        "component AS target",
+        f"{FIRST_RANK} AS rank",
+        "8 * n_shingles AS bytes",
     ).join(visitors.select("room").distinct(), "room")
-    return _meet(work, hosts, visitors, sets, minhash.compare_sets).select("component", "target")
+    seats = work.store(hosts.unionByName(visitors.join(sizes, "doc_id"), allowMissingColumns=True))
+    tiled = _with_tiles(seats).join(candidates.selectExpr("doc_id", "content AS data"), "doc_id")
+    return _meet(tiled, minhash.compare_sets).select("component", "target")
 
 
-def _meet(
-    work: Workspace, hosts: DataFrame, visitors: DataFrame, data: DataFrame, comparer: Comparer
-) -> DataFrame:
-    """Compare the ``data`` of each visitor with that of the hosts in its ``room``.
+def _load(size: str) -> str:
+    """SQL for the share of a tile's side that a document of ``size`` bytes takes."""
+    return f"greatest(1D / {TILE_DOCUMENTS}, least(1D, {size} / {TILE_BYTES}))"
 
-    A visitor has a ``component`` and meets the hosts of a lower ``rank``. It is returned once for
-    each ``target`` among those that it matches. Hosts and visitors of a crowded room are cut into
-    parts, and each two parts form a tile that any task can take.
-    """
-    seats = hosts.unionByName(visitors, allowMissingColumns=True).join(data, "doc_id")
-    seats = work.store(seats.selectExpr("*", "rank IS NOT NULL AS hosts", "length(data) AS bytes"))
-    load = f"greatest(1D / {TILE_DOCUMENTS}, least(1D, bytes / {TILE_BYTES}))"
-    rooms = seats.groupBy("room").agg(
-        F.expr(f"ceil(sum(IF(hosts, {load}, 0))) AS across"),
-        F.expr(f"ceil(sum(IF(hosts, 0, {load}))) AS down"),
-        row_count(),
+
+def _with_crowds(rows: DataFrame, counts: list[Column], product: str) -> DataFrame:
+    """Add the ``counts`` of parts for each row's ``room``. They are 1 unless it is crowded."""
+    rooms = rows.groupBy("room").agg(*counts)
+    crowded = rooms.where(f"{product} > 1").orderBy(F.expr(product).desc()).limit(MAX_CROWDS)
+    return rows.join(F.broadcast(crowded), "room", "left").fillna(1, rooms.columns[1:])
+
+
+def _with_tiles(seats: DataFrame) -> DataFrame:
+    """Cut a room's hosts and its visitors into parts. Each two parts meet in a ``tile``."""
+    across, down = (
+        F.expr(f"ceil(sum(IF(rank IS {side}, {_load('bytes')}, 0))) AS {name}")
+        for side, name in (("NOT NULL", "across"), ("NULL", "down"))
     )
     column, row = "pmod(xxhash64(doc_id), across)", "pmod(xxhash64(doc_id), down) * across"
-    tiles = f"""IF(hosts, sequence({column}, across * down - 1, across),
-                          sequence({row}, {row} + across - 1))"""
+    tiles = f"""IF(rank IS NULL, sequence({row}, {row} + across - 1),
+                                 sequence({column}, across * down - 1, across))"""
+    crowds = _with_crowds(seats, [across, down], "across * down")
+    return crowds.selectExpr("* EXCEPT (bytes, across, down)", f"explode({tiles}) AS tile")
+
+
+def _meet(seats: DataFrame, comparer: Comparer) -> DataFrame:
+    """Compare the ``data`` of each visitor with that of the hosts in its ``room`` and ``tile``.
+
+    Hosts have a ``rank``. A visitor meets those whose rank is below its ``component``, and is
+    returned once for each ``target`` among the hosts that it matches.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(batches, ["room", "tile"]):
@@ -283,8 +306,7 @@ def _meet(
             yield pa.record_batch(list(found.T), ["doc_id", "component", "target"])
 
     return (
-        spread_join(seats, rooms, ["room"])
-        .selectExpr("* EXCEPT (bytes, across, down)", f"explode({tiles}) AS tile")
+        seats.withColumn("hosts", F.expr("rank IS NOT NULL"))
         .repartition("room", "tile")
         .sortWithinPartitions("room", "tile", "hosts")
         .mapInArrow(compare, "doc_id long, component long, target long")
