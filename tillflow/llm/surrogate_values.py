@@ -129,7 +129,7 @@ def _map_chars(text: str, char: str) -> str:
     return f"array_join(transform(split({text}, ''), (c, i) -> {char}), '')"
 
 
-def _let(value: str, body: str) -> str:
+def with_it(value: str, body: str) -> str:
     """SQL that evaluates ``value`` once, and calls it ``it`` in ``body``."""
     return f"transform(array({value}), it -> {body})[0]"
 
@@ -139,11 +139,11 @@ def _with_luhn_digit(number: str) -> str:
     worth = "IF(i % 2 = 0, 2 * int(c) % 10 + int(c) div 5, int(c))"
     worths = f"transform(split(reverse({body}), ''), (c, i) -> {worth})"
     total = f"aggregate({worths}, 0L, (so_far, worth) -> so_far + worth)"
-    return _let(number, f"{body} || string(pmod(-{total}, 10))")
+    return with_it(number, f"{body} || string(pmod(-{total}, 10))")
 
 
 def _with_iban_digits(account: str) -> str:
     rotated = "split(substring(it, 5) || left(it, 2) || '00', '')"
     step = "(rest, c) -> (rest * IF(c <= '9', 10, 100) + int(conv(c, 36, 10))) % 97"
     check = f"lpad(string(98 - aggregate({rotated}, 0, {step})), 2, '0')"
-    return _let(account, f"left(it, 2) || {check} || substring(it, 5)")
+    return with_it(account, f"left(it, 2) || {check} || substring(it, 5)")

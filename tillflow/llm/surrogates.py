@@ -13,6 +13,10 @@ from tillflow.storage.scratch import Workspace, materialize
 
 MAX_ATTEMPTS = 100
 
+_ANY_MENTION = (
+    f"{entities.WORD_START}(?:{entities.IDENTIFIER}|{entities.PERSON}){entities.WORD_END}"
+)
+
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """For each row: ``doc_id``, the new ``text``, ``n_entities`` and the ``entities`` in it.
@@ -34,12 +38,16 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         raise ValueError("surrogates need a key")
     identity = "struct(doc_id, xxhash64(text) AS hash) AS document"
     texts = ids_and_texts(docs).selectExpr(identity, "text")
+    # Few texts have anything to replace. The others are read a second time instead of shuffled.
+    is_affected = F.coalesce(F.col("text").rlike(_ANY_MENTION), F.lit(False))
+    affected = materialize(texts.where(is_affected))
     with Workspace(docs.sparkSession) as work:
-        mentions = work.store(find_mentions(texts))
+        mentions = work.store(find_mentions(affected))
         found = work.store(mentions.groupBy("kind", "core").agg(row_count()))
         mapping = work.store(assign_surrogates(work, found, key))
         edits = materialize(_edits(spread_join(mentions, mapping, ["kind", "core"])))
-    return _apply(texts.join(edits, "document", "left"))
+    edited = affected.join(edits, "document", "left")
+    return _apply(edited.unionByName(texts.where(~is_affected), allowMissingColumns=True))
 
 
 def find_mentions(texts: DataFrame) -> DataFrame:
@@ -55,8 +63,7 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     pattern = F.concat(F.lit(f"{start}(?:"), choices, F.lit(f"){end}"))
     so_far = "OVER (PARTITION BY document ORDER BY number)"
     return (
-        texts.where(F.col("text").rlike(f"{start}(?:{entities.IDENTIFIER}|{entities.PERSON}){end}"))
-        .select("*", pattern.alias("pattern"))
+        texts.select("*", pattern.alias("pattern"))
         .selectExpr(
             "document",
             "regexp_extract_all(text, pattern, 0) AS mention",
@@ -81,7 +88,7 @@ def find_mentions(texts: DataFrame) -> DataFrame:
 def assign_surrogates(work: Workspace, found: DataFrame, key: bytes) -> DataFrame:
     """Add a distinct ``surrogate`` to each entity, which is a ``kind`` and a ``core``.
 
-    In each round the entities without one propose one. A proposal fails if it is a real entity or
+    Entities without one propose one, again and again. A proposal fails if it is a real entity or
     was given away before; of equal proposals, that of the least core wins.
     """
     given = found.where("kind = 'given_name'")
@@ -124,12 +131,13 @@ def _edits(mentions: DataFrame) -> DataFrame:
 def _apply(joined: DataFrame) -> DataFrame:
     """Splice by bytes, because finding a code point in a long string takes a scan each time."""
     resume = "nvl(get(edits, i - 1).end_byte, 0)"
-    before = f"string(substring(binary(text), int({resume}) + 1, int(edit.first_byte - {resume})))"
+    before = f"string(substring(it, int({resume}) + 1, int(edit.first_byte - {resume})))"
     pieces = f"transform(edits, (edit, i) -> {before} || edit.entity.surrogate)"
-    tail = "string(substring(binary(text), int(element_at(edits, -1).end_byte) + 1))"
+    tail = "string(substring(it, int(element_at(edits, -1).end_byte) + 1))"
+    spliced = values.with_it("binary(text)", f"concat_ws('', {pieces}, {tail})")
     return joined.selectExpr(
         "document.doc_id",
-        f"IF(edits IS NULL, text, concat_ws('', {pieces}, {tail})) AS text",
+        f"IF(edits IS NULL, text, {spliced}) AS text",
         "bigint(nvl(array_size(edits), 0)) AS n_entities",
         "nvl(edits.entity, array()) AS entities",
     )
