@@ -12,8 +12,7 @@ import pytest
 
 import corpus_pipeline
 from tests.comparing import assert_matches_sql
-from tests.llm.corpus import CLASHING, edited, prose
-from tests.llm.test_toxicity import abusive
+from tests.llm.corpus import CLASHING, abusive, edited, prose
 from tillflow.llm import queries, queries_sql
 from tillflow.llm.frames import read_table
 from tillflow.llm.quotations import link_conversations
@@ -30,6 +29,7 @@ def unquoted_turns(spark, data_dir: str):
 QUERIES = {
     query.__name__: query
     for query in (
+        corpus_pipeline.run,
         queries.word_pair_duplicates,
         queries.quality_verdicts,
         queries.source_mix,

@@ -6,19 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import abusive, documents, prose
 from tests.making import frame
 from tillflow.llm.compression_model import CompressionModel
 from tillflow.llm.toxicity import fit_toxicity, score_toxicity
 
-# Made-up insults.
-INSULTS = ["grobnik", "slurvix", "twonkle", "fnargle"]
-
-
-def abusive(draw: random.Random, words: int) -> str:
-    parts = (f"{prose(draw, 40)} {draw.choice(INSULTS)}" for _ in range(words // 40))
-    return ", ".join(parts)
-
 
 def test_unseen_documents_are_told_apart(spark):
     draw = random.Random(5)
