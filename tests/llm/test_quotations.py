@@ -27,7 +27,7 @@ def test_levels_are_told_apart(spark):
 def test_conversations_follow_the_quotations(spark):
     draw = random.Random(17)
     own = [prose(draw, 30) + "." for _ in range(900)]
-    own[0] += "\n\n" + prose(draw, 20_000)
+    own[0] += "\n\n" + prose(draw, 20_000).replace(" ", "\n")
     opening = own[0].partition("\n\n")[0]
     rewrapped = textwrap.fill(own[1].upper(), 40)
     cases = {

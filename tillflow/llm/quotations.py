@@ -87,8 +87,9 @@ def quote_levels(messages: DataFrame) -> DataFrame:
 
 def _passages(parsed: DataFrame) -> DataFrame:
     """A row for each sentence: its ``message``, ``level``, hashed ``passage`` and ``chars``."""
+    # A plain inline makes Spark infer a filter that parses the text again for each of its lines.
     sentences = (
-        parsed.selectExpr("message", "board", "inline(levels)")
+        parsed.selectExpr("message", "board", "inline_outer(levels)")
         .selectExpr("* EXCEPT (text)", f"explode(split(text, r'{SENTENCE_BREAK}')) AS sentence")
         .where(r"sentence RLIKE r'[\p{L}\p{N}]'")
         .selectExpr("*", f"lower(regexp_replace(sentence, r'{NOT_WORDS}', '')) AS plain")
