@@ -41,8 +41,11 @@ MAX_CROWDS = 500_000
 # The rank of hosts whom every visitor meets. Any other host's rank is its component.
 FIRST_RANK = -(1 << 63)
 
-# Takes the hosts' data, and returns the test of a visitor's data against each of them.
-Comparer = Callable[[list[np.ndarray]], Callable[[np.ndarray], np.ndarray]]
+# Tells for a visitor's data which of the hosts it matches.
+Test = Callable[[np.ndarray], np.ndarray]
+
+# Takes the hosts' data and their room.
+Comparer = Callable[[list[np.ndarray], int], Test]
 
 
 @dataclass(frozen=True)
@@ -110,18 +113,30 @@ class MinHash:
         return signed(text).alias("signed")
 
     def buckets(self, signature: str) -> Column:
-        width = 2 * self.band_size
-        bands = (
-            f"xxhash64({band}, substring({signature}, {band * width + 1}, {width}))"
-            for band in range(self.bands)
-        )
+        """A hash of each band, with the band's number in its low bits."""
+        width, bits = 2 * self.band_size, self.bands.bit_length()
+        parts = (f"substring({signature}, {n * width + 1}, {width})" for n in range(self.bands))
+        bands = (f"shiftleft(xxhash64({part}), {bits}) + {band}" for band, part in enumerate(parts))
         return F.expr(f"array({', '.join(bands)})")
 
-    def compare_signatures(self, hosts: list[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    def compare_signatures(self, hosts: list[np.ndarray]) -> Test:
         matrix, least = np.stack(hosts).view("<u2"), self.least_agreement
         return lambda visitor: (matrix == visitor.view("<u2")).sum(1, np.int16) >= least
 
-    def compare_sets(self, hosts: list[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    def compare_in_bucket(self, hosts: list[np.ndarray], bucket: int) -> Test:
+        """Compare signatures, but leave a pair to the first of the buckets that it shares."""
+        band = bucket % (1 << self.bands.bit_length())
+        are_close, before = self.compare_signatures(hosts), band * self.band_size
+        earlier = np.stack(hosts).view("<u2")[:, :before].T.copy()
+
+        def are_new(visitor: np.ndarray) -> np.ndarray:
+            equal = earlier == visitor.view("<u2")[:before, None]
+            have_met = equal.reshape(band, self.band_size, len(hosts)).all(1).any(0)
+            return are_close(visitor) & ~have_met
+
+        return are_new
+
+    def compare_sets(self, hosts: list[np.ndarray], _room: int = 0) -> Test:
         sizes = np.array([len(host) // 8 for host in hosts])
         shingles = np.concatenate(hosts).view(np.uint64)
         order = np.argsort(shingles, kind="stable")
@@ -135,7 +150,7 @@ class MinHash:
 
         return are_near
 
-    def compare_both(self, hosts: list[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    def compare_both(self, hosts: list[np.ndarray], _room: int = 0) -> Test:
         """For data that is a signature followed by a set."""
         cut = 2 * self.length
         are_close = self.compare_signatures([host[:cut] for host in hosts])
@@ -250,7 +265,7 @@ def _close_blocks(work: Workspace, members: DataFrame, labels: DataFrame, minhas
     )
     signatures = labels.selectExpr("doc_id", "block AS target", "signature AS data")
     tiled = _with_tiles(work.store(seats)).join(signatures, "doc_id")
-    return _meet(tiled, minhash.compare_signatures)
+    return _meet(tiled, minhash.compare_in_bucket)
 
 
 def _links_to_blocks(work: Workspace, visits, labels, candidates, minhash: MinHash) -> DataFrame:
@@ -317,14 +332,13 @@ def _matches(batch: pa.RecordBatch, tiles: np.ndarray, comparer: Comparer) -> It
     flat, bounds = flat_bytes(batch["data"])
     data = [flat[start:end] for start, end in pairwise(bounds.tolist())]
     is_host = batch["hosts"].to_numpy(zero_copy_only=False)
-    doc_id, component, rank, target = (
-        batch[name].fill_null(0).to_numpy() for name in ("doc_id", "component", "rank", "target")
-    )
+    names = "room", "doc_id", "component", "rank", "target"
+    room, doc_id, component, rank, target = (batch[name].fill_null(0).to_numpy() for name in names)
     for start, end in pairwise(tiles.tolist()):
         hosts = slice(end - np.count_nonzero(is_host[start:end]), end)
         if not start < hosts.start < end:
             continue
-        matches = comparer(data[hosts])
+        matches = comparer(data[hosts], int(room[start]))
         for visitor in range(start, hosts.start):
             matched = matches(data[visitor]) & (rank[hosts] < component[visitor])
             for found in set(target[hosts][matched].tolist()):
