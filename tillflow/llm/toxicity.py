@@ -12,7 +12,7 @@ from tillflow.shipping import ship_library
 from tillflow.storage.scratch import Workspace
 
 # Each distinct window of a portion is compressed once, so larger portions cost less per byte.
-SCORED_BYTES = 4 << 20
+SCORED_BYTES = 2 << 20
 
 
 def fit_toxicity(
