@@ -22,7 +22,7 @@ from tillflow.shipping import ship_library
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import Workspace, checkpointed
 
-BLOCK_TEXT_BYTES = 2 << 20
+BLOCK_TEXT_BYTES = 1 << 20
 
 _BLOCKS = """
     doc_ids array<long>, lengths array<long>, packed binary, id array<long>, uses array<long>

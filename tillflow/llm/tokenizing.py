@@ -20,9 +20,9 @@ from tokenizers import Tokenizer
 from tillflow.llm.ragged import binary_array, bounds_of, eight_bytes, flat_bytes, ranges
 from tillflow.llm.words import FIRST_BYTES, decoded, scramble
 
-# A worker remembers short pieces in a table of fixed size. With their ids it takes about 200 MB.
-SLOT_BITS = 22
-REMEMBERED_IDS = 12_000_000
+# A worker remembers short pieces in a table of fixed size. With their ids it takes about 50 MB.
+SLOT_BITS = 20
+REMEMBERED_IDS = 4_000_000
 _KEY_WORDS = 3
 
 _OTHER, _LETTER, _SIGN, _SPACE, _BREAK, _NO_SPACE = range(6)
