@@ -85,3 +85,33 @@ def test_later_copies_of_a_passage_are_cut(spark):
     assert 0.8 < cut[700].passages[0].identity < 1
     assert cut[702].text == cut[721].text == cut[732].text == ""
     assert cut[704].removed_words > 0.999 * cut[704].n_words
+
+
+def test_an_earlier_excerpt_does_not_hide_a_passage(spark):
+    draw, rows, expected = random.Random(17), [], {}
+    for first in range(0, 200, 5):
+        words = WORD.findall(prose(draw, 55))
+        texts = words[:45], words, words, words, [*words[:20], "changed", *words[21:]]
+        rows += enumerate(map(" ".join, texts), first)
+        for copy, identity in ((2, 1.0), (3, 1.0), (4, 54 / 55)):
+            expected[first + copy] = [(0, 55, first + 1, 0, 55, identity)]
+    result = remove_repeated_passages(documents(spark, *rows)).collect()
+    assert {row.doc_id: row.passages for row in result if row.passages} == expected
+
+
+def test_every_window_that_an_earlier_document_has_is_cut(spark):
+    draw, texts = random.Random(18), []
+    for _ in range(10):
+        words = WORD.findall(prose(draw, 60).lower())
+        texts += [*(words[at : at + 49] for at in range(12)), words, words, words[3:53]]
+        words = WORD.findall(prose(draw, 400).lower())
+        loose = [word if at < 50 or at % 3 else "changed" for at, word in enumerate(words)]
+        texts += [words, loose, ["la"] * draw.randint(20, 90) + ["lo"] * draw.randint(20, 90)]
+    result = remove_repeated_passages(documents(spark, *enumerate(map(" ".join, texts)))).collect()
+    seen = set()
+    for row, words in zip(sorted(result), texts, strict=True):
+        windows = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        repeated = {at + i for at, one in enumerate(windows) if one in seen for i in range(50)}
+        assert repeated <= {at for one in row.passages for at in range(one.start, one.end)}
+        assert all(one.end - one.start >= 50 and one.source_id < row.doc_id for one in row.passages)
+        seen.update(windows)

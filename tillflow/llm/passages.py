@@ -5,6 +5,9 @@
    million copies gives a million matches and not their square.
 3. The matches between a document and one source are chained in order, with costs for gaps.
 4. A chain is aligned word by word with an excerpt of its source. Long, close stretches are cut.
+5. A seed's first document may have too little of a passage, so what stays uncut is matched again.
+   Each window of a passage's least length meets its own first occurrence, which finds every exact
+   repeat. And beside a chain that failed, even a single match is aligned.
 """
 
 from collections.abc import Iterator
@@ -13,6 +16,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,7 +25,7 @@ from tillflow.llm.chaining import Match, Passage, align_chain, chains
 from tillflow.llm.frames import ids_and_texts, row_count
 from tillflow.llm.ragged import flat_bytes, run_bounds, whole_groups
 from tillflow.llm.words import HashedWords, in_portions, text_portions, words_of
-from tillflow.operators.joins import spread_join
+from tillflow.operators.joins import matching, spread_join
 from tillflow.shipping import ship_library
 from tillflow.storage.scratch import Workspace, materialize
 
@@ -29,12 +33,10 @@ from tillflow.storage.scratch import Workspace, materialize
 SOWN_BYTES = 4 << 20
 
 _MATCHES = pa.list_(pa.struct(dict.fromkeys(Match._fields, pa.int32())))
-_PAIR = {
-    "doc_id": pa.int64(),
-    "version": pa.int32(),
-    "source_id": pa.int64(),
-    "source_version": pa.int32(),
-}
+_TEXT = {"doc_id": pa.int64(), "version": pa.int32()}
+_PAIR = {**_TEXT, "source_id": pa.int64(), "source_version": pa.int32()}
+_SEED = {"seed": pa.int64(), "at": pa.int32(), "length": pa.int32()}
+_SEED_COLUMNS = "seed long, doc_id long, version int, at int, length int"
 _CHAINS = pa.schema({**_PAIR, "matches": _MATCHES})
 _PASSAGE = {
     "start": pa.int32(),
@@ -44,6 +46,9 @@ _PASSAGE = {
     "source_end": pa.int32(),
     "identity": pa.float64(),
 }
+_ALIGNED = pa.schema(
+    {**_TEXT, "passages": pa.list_(pa.struct(_PASSAGE)), "unsettled": pa.list_(pa.struct(_SEED))}
+)
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -76,7 +81,7 @@ class PassageRule:
 
     @property
     def least_chain(self) -> int:
-        """The words that a chain must span to be aligned."""
+        """The words that a chain must span to be aligned, unless one beside it has failed."""
         return self.least_words // 3
 
     def accepts(self, passage: Passage) -> bool:
@@ -98,8 +103,18 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     texts = ids_and_texts(docs).selectExpr("doc_id", "hash(text) AS version", "text")
     with Workspace(docs.sparkSession) as work:
         seeds = work.store(_shared_seeds(texts.where("doc_id IS NOT NULL"), rule))
-        chained = work.store(_chains(_matches(work, seeds), rule))
-        tasks = materialize(_with_excerpts(work, chained, texts, rule.least_words))
+        matches = work.store(_matches(work, seeds))
+        chained = work.store(_chains(matches, rule.least_chain))
+        tasks = work.store(_with_excerpts(work, chained, texts, rule.least_words))
+        aligned = work.store(_aligned(texts.join(tasks, list(_TEXT)), rule))
+
+        unsettled = aligned.select(*_TEXT, F.inline("unsettled"))
+        beside = matches.join(unsettled, [*_TEXT, "at", "length"], "left_semi")
+        exact = _exact_matches(work, unsettled, seeds, texts, rule)
+        chained = work.store(_chains(beside.unionByName(exact), 0))
+        tasks = _with_excerpts(work, chained, texts, rule.least_words)
+        found = aligned.where("size(passages) > 0").drop("unsettled").distinct()
+        tasks = materialize(found.join(tasks, list(_TEXT), "full"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_align_and_cut(rows, rule) for rows in in_portions(batches))
@@ -152,7 +167,7 @@ def _shared_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
             repeated[order[repeats]] = repeated[order[repeats + 1]] = True
             yield seeds.append_column("lane", lane).append_column("repeated", repeated)
 
-    columns = "seed long, doc_id long, version int, at int, length int, lane int, repeated boolean"
+    columns = f"{_SEED_COLUMNS}, lane int, repeated boolean"
     return (
         texts.sortWithinPartitions("doc_id", "version")
         .mapInArrow(sow, columns)
@@ -165,17 +180,22 @@ def _shared_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
 def _seeds(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
     words = HashedWords.of(batch["text"])
     for size, window in rule.seed_shapes:
-        places, hashes = minimizers(words, size, window)
-        rows = np.searchsorted(words.bounds, places, "right") - 1
-        yield pa.record_batch(
-            {
-                "seed": hashes.view(np.int64),
-                "doc_id": batch["doc_id"].take(rows),
-                "version": batch["version"].take(rows),
-                "at": np.int32(places - words.bounds[rows]),
-                "length": np.full(len(rows), size, np.int32),
-            }
-        )
+        yield _occurrences(batch, words, *minimizers(words, size, window), size)
+
+
+def _occurrences(
+    batch: pa.RecordBatch, words: HashedWords, places: np.ndarray, hashes: np.ndarray, length
+) -> pa.RecordBatch:
+    rows = np.searchsorted(words.bounds, places, "right") - 1
+    return pa.record_batch(
+        {
+            "seed": hashes.view(np.int64),
+            "doc_id": batch["doc_id"].take(rows),
+            "version": batch["version"].take(rows),
+            "at": np.int32(places - words.bounds[rows]),
+            "length": np.full(len(rows), length, np.int32),
+        }
+    )
 
 
 def _matches(work: Workspace, seeds: DataFrame) -> DataFrame:
@@ -190,16 +210,16 @@ def _matches(work: Workspace, seeds: DataFrame) -> DataFrame:
     return matched.where("source_id < doc_id").drop("seed")
 
 
-def _chains(matches: DataFrame, rule: PassageRule) -> DataFrame:
+def _chains(matches: DataFrame, least_span: int) -> DataFrame:
     """A document has at most a match for each of its seeds, so its own length bounds a group."""
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(batches, list(_PAIR)):
             found = [
                 (first_row, chained)
-                for first_row, runs in _diagonal_runs(batch, bounds, rule.least_chain)
+                for first_row, runs in _diagonal_runs(batch, bounds, least_span)
                 for chained in chains(runs)
-                if chained[-1].end - chained[0].at >= rule.least_chain
+                if chained[-1].end - chained[0].at >= least_span
             ]
             pairs = batch.select(list(_PAIR)).take(pa.array([row for row, _ in found], pa.int64()))
             yield pairs.append_column("matches", pa.array([one for _, one in found], _MATCHES))
@@ -243,9 +263,106 @@ def _with_excerpts(work: Workspace, chained: DataFrame, texts: DataFrame, margin
     )
 
 
+def _aligned(tasks: DataFrame, rule: PassageRule) -> DataFrame:
+    """For each text with chains, its ``passages`` and the places that they leave ``unsettled``."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_portions(batches):
+            words = HashedWords.of(rows["text"])
+            passages = _verified_passages(rows["chains"], words, rule)
+            unsettled = _unsettled(rows, words, passages, rule)
+            yield pa.record_batch([rows["doc_id"], rows["version"], passages, unsettled], _ALIGNED)
+
+    return tasks.mapInArrow(align, from_arrow_schema(_ALIGNED))
+
+
+def _unsettled(
+    batch: pa.RecordBatch, words: HashedWords, passages: list[list[tuple]], rule: PassageRule
+) -> pa.Array:
+    """For each text, the places outside its passages that may have another source.
+
+    They are the short seeds beside a match that led to no passage, and the windows of
+    ``least_words`` whose long seed has a match. A window is listed under that seed.
+    """
+    places, size = np.arange(len(words.hashes)), rule.least_words
+
+    def reach(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each word, how far the longest of the spans that hold it goes on from there."""
+        furthest = np.zeros_like(places)
+        np.maximum.at(furthest, starts, ends)
+        return np.maximum.accumulate(furthest) - places
+
+    spans = [(row, *passage[:2]) for row, found in enumerate(passages) for passage in found]
+    rows, starts, ends = np.array(spans, np.int64).reshape(-1, 3).T
+    cut = reach(words.bounds[rows] + starts, words.bounds[rows] + ends)
+
+    matches = batch["chains"].flatten().field("matches")
+    rows = np.repeat(np.arange(len(batch)), batch["chains"].value_lengths().to_numpy())
+    rows = np.repeat(rows, matches.value_lengths().to_numpy())
+    at, _, length = (field.to_numpy() for field in matches.flatten().flatten())
+    starts = words.bounds[rows] + at
+    matched, failed = reach(starts, starts + length), cut[starts] < length
+    near = reach(
+        np.maximum(starts - size, words.bounds[rows])[failed],
+        np.minimum(starts + length + size, words.bounds[rows + 1])[failed],
+    )
+
+    (short, short_window), (long, long_window) = rule.seed_shapes
+    seeds, hashes = minimizers(words, short, short_window)
+    beside = ((near > 0) & (cut < short) & (matched < short))[seeds]
+    grams = words.grams(long)
+    least = _slide(np.minimum, grams, long_window)
+    windows = np.flatnonzero((words.remaining() >= size) & (cut < size))
+    windows = windows[_is_among(least[windows], grams[matched >= long])]
+
+    chosen = np.concatenate([seeds[beside], windows])
+    hashes = np.concatenate([hashes[beside], least[windows]])
+    lengths, order = np.repeat([short, size], [beside.sum(), len(windows)]), np.argsort(chosen)
+    listed = _occurrences(batch, words, chosen, hashes, lengths).select(list(_SEED)).take(order)
+    bounds = np.int32(np.searchsorted(chosen[order], words.bounds))
+    return pa.ListArray.from_arrays(bounds, listed.to_struct_array())
+
+
+def _is_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(hashes, pa.array(wanted.view(np.uint64))).to_numpy(zero_copy_only=False)
+
+
+def _exact_matches(
+    work: Workspace, unsettled: DataFrame, seeds: DataFrame, texts: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Matches that cover each unsettled window of ``least_words`` that an earlier document has.
+
+    Equal windows have the same long seed, so only the windows of the unsettled seeds are compared.
+    Of those that start within one window's length, the first and the last cover the others.
+    """
+    size, (long, window) = rule.least_words, rule.seed_shapes[-1]
+
+    def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_portions(batches):
+            words = HashedWords.of(rows["text"])
+            least = _slide(np.minimum, words.grams(long), window)
+            is_wanted = _is_among(least, rows["seeds"].flatten().to_numpy())
+            places = np.flatnonzero(is_wanted & (words.remaining() >= size))
+            yield _occurrences(rows, words, places, words.grams(size)[places], size)
+
+    wanted = unsettled.where(f"length = {size}")
+    holders = matching(seeds.where(f"length = {long}"), wanted.select("seed"))
+    holders = work.store(holders.groupBy(*_TEXT).agg(F.collect_set("seed").alias("seeds")))
+    windows = work.store(texts.join(holders, list(_TEXT)).mapInArrow(sow, _SEED_COLUMNS))
+    match = F.struct(*Match._fields)
+    return (
+        _matches(work, windows)
+        .join(wanted, [*_TEXT, "at"], "left_semi")
+        .groupBy(*_PAIR, F.expr(f"at div {size}"))
+        .agg(F.array(F.min(match), F.max(match)).alias("outermost"))
+        .select(*_PAIR, F.inline("outermost"))
+    )
+
+
 def _align_and_cut(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
     words, (data, bounds) = HashedWords.of(batch["text"]), flat_bytes(batch["text"])
-    passages = _verified_passages(batch["chains"], words, rule)
+    found = zip(batch["passages"].to_pylist(), _verified_passages(batch["chains"], words, rule))
+    passages = [sorted({*(tuple(one.values()) for one in old or []), *new}) for old, new in found]
     texts = batch["text"].cast(pa.binary()).to_pylist()
     removed = np.zeros(len(batch), np.int64)
     for row in (row for row, found in enumerate(passages) if found):
@@ -263,13 +380,25 @@ def _verified_passages(tasks: pa.Array, words: HashedWords, rule: PassageRule) -
     for row, count in enumerate(tasks.value_lengths().fill_null(0).to_pylist()):
         found, own = set(), words.hashes[words.of_text(row)].tolist() if count else []
         for source_id, skipped, chain, source in islice(waiting, count):
-            for passage in filter(rule.accepts, align_chain(chain, own, source, rule.least_words)):
+            for passage in _accepted(chain, own, source, rule):
                 start, end, first, last, identity = passage
                 found.add((start, end, source_id, first + skipped, last + skipped, identity))
         passages.append(sorted(found))
     return passages
 
 
+def _accepted(chain: list[Match], words: list, source: list, rule: PassageRule) -> list[Passage]:
+    """A chain's passages. A long exact match is one even if the stretch around it is too loose."""
+    passages = list(filter(rule.accepts, align_chain(chain, words, source, rule.least_words)))
+    return passages + [
+        Passage(match.at, match.end, match.source_at, match.source_end, 1.0)
+        for match in chain
+        if match.length >= rule.least_words
+        and not any(one.start <= match.at and match.end <= one.end for one in passages)
+        and words[match.at : match.end] == source[match.source_at : match.source_end]
+    ]
+
+
 def _unpacked(tasks: pa.StructArray) -> Iterator[tuple[int, int, list[Match], list[int]]]:
     """Each chain's source and the words skipped of it, its matches in the excerpt, and that."""
     for some in (tasks[part] for part in text_portions(tasks.field("excerpt"))):
