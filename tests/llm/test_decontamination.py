@@ -41,7 +41,7 @@ def test_the_filter_loses_no_match(monkeypatch, letters):
     expected = {}
     for item, content in enumerate(items[1:], 1):
         size = min(len(content), rule.window)
-        for start in {*range(0, len(content) - size, rule.stride), len(content) - size}:
+        for start in range(len(content) - size + 1):
             for number, text in enumerate(texts):
                 if (edits := fewest_edits(content[start : start + size], text)) <= rule.edits(size):
                     expected[number, item, start] = edits
@@ -50,6 +50,17 @@ def test_the_filter_loses_no_match(monkeypatch, letters):
     assert 15 < len({number for number, *_ in expected}) < len(texts) - 5
 
 
+def test_an_excerpt_with_the_most_edits_is_found_wherever_it_starts():
+    # The item and its misspelt excerpts are made up for the test.
+    item = "".join(random.Random(5).choices("abcdefghij", k=120))
+    texts = [
+        "".join("q" if at % 10 == 0 < at else char for at, char in enumerate(item[start:][:80]))
+        for start in range(41)
+    ]
+    found = {(match[0], match[4], match[6]) for match in QGramIndex([item]).search(texts).tolist()}
+    assert found == {(start, start, 7) for start in range(41)}
+
+
 @pytest.mark.parametrize("block_chars", [1_000_000, 300])
 def test_leaks_are_found_and_clean_documents_are_left_alone(spark, block_chars):
     draw = random.Random(4)

@@ -1,8 +1,7 @@
 """Flagging the documents that hold a passage of a benchmark, verbatim or lightly edited."""
 
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +12,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillflow.llm.frames import with_fields
 from tillflow.llm.qgram_filter import MatchRule, QGramIndex
+from tillflow.llm.ragged import run_bounds
 from tillflow.llm.words import decoded, text_portions
 from tillflow.shipping import ship_library
 from tillflow.storage.scratch import Scratch
 
-# An index takes at most about 100 bytes for each character.
+# An index takes at most about 110 bytes for each character.
 BLOCK_CHARS = 1_000_000
 
 LEAKS = pa.list_(
@@ -87,9 +87,10 @@ def _leaks(block: Broadcast) -> Column:
         item_ids, index = block.value
         leaks = [[] for _ in range(len(texts))]
         for part in text_portions(texts):
-            matches = index.search(decoded(texts[part])).tolist()
-            for (text, item), windows in groupby(matches, itemgetter(0, 1)):
-                for passage in _passages([window[2:] for window in windows], index.lengths[item]):
+            matches = index.search(decoded(texts[part]))
+            for first, end in pairwise(run_bounds(matches[:, 0], matches[:, 1])):
+                text, item = matches[first, :2]
+                for passage in _passages(matches[first:end, 2:], index.lengths[item]):
                     leaks[part.start + text].append((item_ids[item], *passage))
         return pa.array(leaks, LEAKS)
 
@@ -97,9 +98,8 @@ def _leaks(block: Broadcast) -> Column:
     return search.asNondeterministic()(F.col("text").cast("string"))
 
 
-def _passages(windows: list[list[int]], item_length: int) -> Iterator[tuple[int, int, float, int]]:
+def _passages(matches: np.ndarray, item_length: int) -> Iterator[tuple[int, int, float, int]]:
     """Merge the windows of one item that overlap in the text."""
-    matches = np.array(windows)
     apart = matches[1:, 0] > np.maximum.accumulate(matches[:-1, 1])
     for group in np.split(matches, np.flatnonzero(apart) + 1):
         starts, ends, item_starts, item_ends, edits = group.T

@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 
-from tillflow.llm.ragged import bounds_of, eight_bytes, portions, ranges, run_bounds
+from tillflow.llm.ragged import bounds_of, eight_bytes, portions, ranges
 
 Q = 8
 
@@ -28,13 +28,14 @@ _ALIGNMENTS_AT_ONCE = 1 << 12
 class MatchRule:
     """A match is ``window`` characters of an item with at most ``error_rate`` of them edited.
 
-    Windows start every ``stride`` characters. A shorter item is one window, and one below
-    ``least_chars`` is too unspecific to match. All lengths are those of normalised text.
+    Windows start at every character; a ``stride`` above 1 misses some short excerpts. A shorter
+    item is one window, and one below ``least_chars`` is too unspecific to match. All lengths are
+    those of normalised text.
     """
 
     window: int = 80
     error_rate: float = 0.09
-    stride: int = 10
+    stride: int = 1
     least_chars: int = 24
 
     def __post_init__(self):
@@ -115,10 +116,10 @@ class QGramIndex:
 
         windows = -((sizes - lengths) // rule.stride) + 1
         steps = ranges(np.zeros_like(windows), windows) * rule.stride
-        self._window_item = np.repeat(usable, windows)
-        self._window_offset = np.minimum(steps, np.repeat(lengths - sizes, windows))
-        self._window_start = np.repeat(starts, windows) + self._window_offset
-        self._window_end = self._window_start + np.repeat(sizes, windows)
+        self._window_item = np.int32(np.repeat(usable, windows))
+        self._window_offset = np.int32(np.minimum(steps, np.repeat(lengths - sizes, windows)))
+        self._window_start = np.int32(np.repeat(starts, windows) + self._window_offset)
+        self._window_end = np.int32(self._window_start + np.repeat(sizes, windows))
 
         places = ranges(starts, lengths - Q + 1)
         self._bits = (8 * len(places) + 1).bit_length()
@@ -165,10 +166,12 @@ class QGramIndex:
         dense = np.flatnonzero(spans <= self.rule.window - Q)
         dense = dense[last[dense] < len(hits)]
         places = hits[dense] & _LOW_HALF
-        first = np.searchsorted(self._window_end, places + spans[dense] + Q)
-        counts = np.maximum(np.searchsorted(self._window_start, places, "right") - first, 0)
-        regions = np.sort(np.repeat(hits[dense] - places, counts) | ranges(first, counts))
-        return regions[run_bounds(regions)[:-1]]
+        bands = hits[dense] - places
+        first = bands + np.searchsorted(self._window_end, places + spans[dense] + Q)
+        end = bands + np.searchsorted(self._window_start, places, "right")
+        # Neighbouring hits share most of their windows, so each lists only those that it adds.
+        first[1:] = np.maximum(first[1:], end[:-1])
+        return ranges(first, np.maximum(end - first, 0))
 
     def _verify(self, scanned: NormalisedTexts, regions: np.ndarray) -> np.ndarray:
         diagonals, windows = regions >> 32, regions & _LOW_HALF
