@@ -103,6 +103,17 @@ def test_a_crowded_format_still_gives_distinct_new_values(replaced):
     assert len(set(old) | set(new)) == 2 * len(old)
 
 
+def test_a_long_secret_is_replaced_to_its_end(spark):
+    # The tokens are made up for the test.
+    secrets = ["0a1b" * 200, "0a1b" * 128 + "-" + "2c3d" * 50, "Made0up9" * 2500]
+    docs = documents(spark, *enumerate(f"token={secret} ends" for secret in secrets))
+    for row, secret in zip(sorted(replace_personal_data(docs, b"key").collect()), secrets):
+        [entity] = row.entities
+        assert (entity.kind, len(entity.surrogate)) == ("secret", len(secret))
+        assert row.text == f"token={entity.surrogate} ends"
+        assert secret[:24] not in row.text and secret[-24:] not in row.text
+
+
 def test_clean_texts_stay_as_they_are(replaced):
     for number in range(6, len(TEXTS)):
         assert replaced[number] == [(number, TEXTS[number], 0, [])]

@@ -68,9 +68,7 @@ FORMS = {
 }
 
 # A secret has no form of its own. It is the value, not of letters alone, given to a telling name.
-SECRET = (
-    rf"(?<=[=:\x22\x27]|[=:] )(?<={_SECRET_NAME})(?!\p{{L}}++(?![\w+/-]))[\w+/-]{{6,512}}+"
-)
+SECRET = rf"(?<=[=:\x22\x27]|[=:] )(?<={_SECRET_NAME})(?!\p{{L}}++(?![\w+/-]))[\w+/-]{{6,}}+"
 
 TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 GIVEN_NAME = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
