@@ -183,6 +183,47 @@ def test_silver_gets_only_the_messages_that_a_merge_inserted(spark, table):
     assert_rows(read_table(spark, table).select("timestamp").distinct(), (minutes(1),))
 
 
+def test_a_replay_leaves_the_files_of_a_merged_table_alone(spark, table):
+    bronze = MessageTable(spark, table)
+    sent = decoded(spark, message(0, invoice("A")), message(1, None, key=None))
+    bronze.merge(sent, Batch("first"))
+    files = set(bronze.read().inputFiles())
+    bronze.merge(sent, Batch("again"))
+    assert set(bronze.read().inputFiles()) == files
+    assert_rows(bronze.read()["key", "value.InvoiceNumber"], ("S1", "A"), (None, None))
+
+
+@pytest.mark.parametrize(("broadcast", "filtered"), [(100, 100), (0, 100), (0, 0)])
+def test_a_merge_rewrites_only_the_large_files_that_change(
+    spark, table, monkeypatch, broadcast, filtered
+):
+    def sent(*stamped: tuple[str, int]):
+        return decoded(spark, *(message(0, invoice(n), minute=minute) for n, minute in stamped))
+
+    monkeypatch.setattr("tillflow.storage.partitioned.SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr("tillflow.jobs.message_table.MAX_BROADCAST_DIGESTS", broadcast)
+    monkeypatch.setattr("tillflow.jobs.message_table.MAX_FILTER_DIGESTS", filtered)
+    bronze = MessageTable(spark, table)
+    with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        bronze.load_history(sent(("A", 5), ("A", 6), ("B", 5)))
+        bronze.merge(sent(("C", 5), ("D", 5)), Batch("w +/", 0))
+    files = bronze.read().inputFiles()
+    bronze.merge(sent(("A", 1), ("C", 1), ("D", 9), ("E", 1)), Batch("w +/", 1))
+
+    stored = bronze.read()
+    kept = stored.select("value.InvoiceNumber", "timestamp", F.input_file_name().isin(files))
+    changed = [(n, minutes(minute), False) for n, minute in zip("AADE", (1, 1, 9, 1), strict=True)]
+    assert_rows(kept, ("B", minutes(5), True), ("C", minutes(5), True), *changed)
+
+
+def test_small_merges_leave_one_file_for_a_day(spark, table):
+    bronze = MessageTable(spark, table)
+    for number, text in enumerate("ABC"):
+        bronze.merge(decoded(spark, message(number, invoice(text))), Batch("w", number))
+    assert numbers_in(spark, table, "value.InvoiceNumber") == "ABC"
+    assert len(bronze.read().inputFiles()) == 1
+
+
 def test_a_transactional_table_is_merged_with_one_row_per_message(spark, table, monkeypatch):
     sources, start = [], MergeIntoWriter.__init__
 

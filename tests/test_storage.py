@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.making import frame
+from tillflow.session import default_settings
 from tillflow.storage import batch_files, catalog, folder
 from tillflow.storage.batch import Batch
 from tillflow.storage.folder import Folder
@@ -208,6 +209,37 @@ def test_a_crash_among_the_moves_never_shows_half_a_batch(spark, table, monkeypa
     assert_rows(spark.table(table), *new)
 
 
+@pytest.mark.parametrize("moves", range(1, 5))
+def test_a_crash_while_one_file_is_replaced_never_shows_half_a_batch(
+    spark, table, monkeypatch, moves
+):
+    old, new = [("a0001", 1), ("a0002", 1)], [("a0001", 2), ("a0002", 1), ("a0003", 1)]
+    target, move, allowed = keyed(spark, table), Folder.move, iter(range(moves))
+    monkeypatch.setattr("tillflow.storage.partitioned.SMALL_FILE_BYTES", 0)
+    with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        target.append(rows(spark, *old), Batch("w", 0))
+
+    def raise_first(stored):
+        return stored.withColumn("n", F.expr("IF(k = 'a0001', n + 1, n)"))
+
+    def amend(opened: PartitionedTable) -> None:
+        partitions, added = opened.partitions(), rows(spark, new[-1])
+        file = opened.read_with_files(partitions).where("k = 'a0001'").first()["_file"]
+        opened.amend(partitions, [file], raise_first, added, Batch("w", 1))
+
+    def move_until_the_crash(*arguments):
+        assert next(allowed, None) is not None, "crash"
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="crash"):
+        patch.setattr(folder, "_own_paths", set())
+        patch.setattr(Folder, "move", move_until_the_crash)
+        amend(target)
+    assert_rows(read_table(spark, table), *(new if moves > 1 else old))
+    amend(keyed(spark, table))
+    assert_rows(spark.table(table), *new)
+
+
 def test_empty_tables_are_found_with_their_columns(spark, tmp_path, table):
     spark.sql(f"CREATE DATABASE {table} LOCATION '{tmp_path}'")
     (tmp_path / "no_table").mkdir()

@@ -5,13 +5,16 @@ nulls there, so a message without a key is not stored anew on every delivery.
 """
 
 import time
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.analytics.sketches import bloom_summary, screen
 from tillflow.functions.invoices import content_digest
 from tillflow.functions.times import date_micros, sale_date
 from tillflow.operators.invoices import flatten
@@ -34,6 +37,13 @@ _STORED_COLUMNS = f"""
     _sale_date date, _digest binary, _added_at bigint, _merged boolean
 """
 
+# Whether the message ``sent`` gives its topic and time to the stored row that it equals.
+_WINS = "sent IS NOT NULL AND (NOT _merged OR sent.timestamp > timestamp)"
+
+# How many digests may be broadcast as they are, and as a Bloom filter of 40 MB. More are shuffled.
+MAX_BROADCAST_DIGESTS = 100_000
+MAX_FILTER_DIGESTS = 16_000_000
+
 
 class MergeTarget(Protocol):
     def merge(self, messages: DataFrame, batch: Batch) -> None:
@@ -73,22 +83,40 @@ class MessageTable:
 
         The first merge to match a row sets its time, even to an earlier one. From then on the time
         only rises, so the outcome does not depend on how messages are split into batches.
+
+        Matches are found without reading the stored invoices, and a large file is written again
+        only if one of its rows changes. So a replay writes nothing.
         """
         if self._table.has(batch):
             return
-        incoming = newest_copies(messages)
+        with cached(newest_copies(messages)) as incoming:
+            days, count = self._table.partitions_of(incoming), incoming.count()
+            with self._matches(incoming, count, days) as matches:
+                changes_by_file = dict(matches.groupBy("changed_file").count().collect())
+                matched = sum(changes_by_file.values())
+                changed = matched - changes_by_file.pop(None, 0)
+                winners = matches.where("changed_file IS NOT NULL").select("_digest", "sent")
+                update = partial(_restamped, sent=_broadcast_if_few(winners.distinct(), changed))
+                known = matches.select("_digest")
+                unseen = not_matching(incoming, _broadcast_if_few(known, matched))
+                if matched >= count and known.distinct().count() == count:
+                    unseen, days = incoming.limit(0), days if changed else []
+                added = _as_new(unseen, merged=True)
+                self._table.amend(days, changes_by_file, update, added, batch)
+
+    @contextmanager
+    def _matches(self, incoming: DataFrame, count: int, days: list[str]) -> Iterator[DataFrame]:
+        """Per stored copy of a message: what was ``sent``, and ``changed_file`` if that wins."""
         sent = incoming.selectExpr("_digest", "struct(topic, timestamp) AS sent")
-        wins = "sent IS NOT NULL AND (NOT _merged OR sent.timestamp > timestamp)"
-        updates = {c: F.expr(f"IF({wins}, sent.{c}, {c})") for c in ("topic", "timestamp")}
-        updates["_merged"] = F.expr("_merged OR sent IS NOT NULL")
-
-        def merged(stored: DataFrame) -> DataFrame:
-            updated = stored.join(sent, "_digest", "left").withColumns(updates).drop("sent")
-            unseen = not_matching(incoming, stored.select("_digest"))
-            return updated.unionByName(_as_new(unseen, merged=True))
-
-        with cached(incoming):
-            self._table.rewrite(self._table.partitions_of(incoming), merged, batch)
+        stored = self._table.read_with_files(days)
+        with ExitStack() as caches:
+            if MAX_BROADCAST_DIGESTS < count <= MAX_FILTER_DIGESTS and not self._table.is_new:
+                # Otherwise every micro-batch would shuffle the digests of all earlier ones.
+                summary = caches.enter_context(cached(bloom_summary(sent, "_digest")))
+                stored = screen(stored, "_digest", F.broadcast(summary)).where("maybe_seen")
+            pairs = stored.join(_broadcast_if_few(sent, count), "_digest")
+            found = pairs.selectExpr("_digest", "sent", f"IF({_WINS}, _file, NULL) AS changed_file")
+            yield caches.enter_context(cached(found))
 
     def refresh_silver(self, silver_table: str) -> None:
         """Append the line items of the rows added since the last refresh to a silver table."""
@@ -100,6 +128,18 @@ class MessageTable:
             silver.append(flatten(added.select("value.*")), Batch(self.name, newest))
 
 
+def _broadcast_if_few(digests: DataFrame, count: int) -> DataFrame:
+    if not count:
+        return digests.limit(0)
+    return F.broadcast(digests) if count <= MAX_BROADCAST_DIGESTS else digests
+
+
+def _restamped(stored: DataFrame, sent: DataFrame) -> DataFrame:
+    updates = {c: F.expr(f"IF({_WINS}, sent.{c}, {c})") for c in ("topic", "timestamp")}
+    updates["_merged"] = F.expr("_merged OR sent IS NOT NULL")
+    return stored.join(sent, "_digest", "left").withColumns(updates).drop("sent")
+
+
 def _as_new(rows: DataFrame, merged: bool) -> DataFrame:
     return rows.selectExpr("*", f"{time.time_ns()}L AS _added_at", f"{merged} AS _merged")
 

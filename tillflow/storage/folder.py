@@ -49,6 +49,11 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(entry for entry in found if not _is_hidden(entry))
 
+    def sizes(self, name: str) -> dict[str, int]:
+        """The bytes of each file in a folder, by its name relative to this one."""
+        found = ((s.getPath().getName(), s.getLen()) for s in self._fs.listStatus(self._at(name)))
+        return {f"{name}/{entry}": size for entry, size in found if not _is_hidden(entry)}
+
     def is_empty(self, name: str = "") -> bool:
         """Whether a folder is missing or has no entry at all."""
         return not self.exists(name) or not self._fs.listStatusIterator(self._at(name)).hasNext()

@@ -6,11 +6,13 @@ A write works like Spark's own partition overwrite: it is staged, and then its f
 into place. Unlike that, it survives a crash. One rename of the staged output decides it, and the
 next writer to open the table finishes the moves.
 
-Replaced folders are removed if this process wrote them. Any others are set aside in ``_replaced``.
+What is replaced is removed if this process wrote it. Anything else is set aside in ``_replaced``.
 """
 
 from collections.abc import Callable, Iterable
 from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +39,18 @@ SUMMARY_PERIODS = 14
 
 HIDDEN_PARTITION = "_partition"
 
+# Smaller files are joined with the rows that ``amend`` adds, so that they do not pile up.
+SMALL_FILE_BYTES = 1 << 20
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STAGED, _STORED, _REPLACED, _REPLACES = "_staged", "_stored", "_replaced", "_replaces"
 
 # Such a table's partitions are found in its folder, so the catalog need not be told of each.
 _PARTITIONS_FROM_FOLDERS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
 
+# A task sorts the rows that it copies, and they take about ten times the room of their files.
+_COPYING_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 def by_column(name: str) -> Partitioning:
     """By a column of dates or whole numbers, which readers see."""
@@ -65,6 +73,14 @@ def by_key_range(spark: SparkSession, key: str) -> Partitioning:
     return Partitioning(HIDDEN_PARTITION, f"pmod(hash({stem}), {MAX_KEY_RANGES})")
 
 
+class _Amendment(NamedTuple):
+    """A rewrite that is narrowed to some files of its partitions, and the rows that it adds."""
+
+    partitions: Iterable[str]
+    files: Iterable[str]
+    added: DataFrame
+
+
 class PartitionedTable:
     """A table that takes a whole batch or nothing, and the same batch only once.
 
@@ -122,6 +138,10 @@ class PartitionedTable:
         """The rows of some partitions. The others are not even listed."""
         return self._scan(self._batch_folders(partitions))
 
+    def read_with_files(self, partitions: Iterable[str]) -> DataFrame:
+        """Like ``read_partitions``, with the address of each row's file in ``_file``."""
+        return self._scan(self._batch_folders(partitions), "_metadata.file_path AS _file")
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted``, whose columns must tell the partition."""
         partitions = [] if self.is_new else self.partitions_of(wanted)
@@ -133,7 +153,7 @@ class PartitionedTable:
 
     def rewrite(
         self,
-        partitions: Iterable[str],
+        partitions: Iterable[str] | _Amendment,
         change: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
         rebalance: bool = True,
@@ -147,12 +167,57 @@ class PartitionedTable:
             self._move_into_place(batch.label)
         if self.has(batch):
             return
+        if isinstance(partitions, _Amendment):
+            self._amend(partitions, change, batch)
+            return
         old = self._batch_folders(partitions)
-        rows = change(self._scan(old)).selectExpr(*map(_as_declared, self.schema))
-        rows = rows.withColumn(self._column, F.expr(self._partition_sql))
+        rows = self._placed(change(self._scan(old)))
+        self._replace(old, rows.hint("rebalance", self._column) if rebalance else rows, batch)
+
+    def amend(
+        self,
+        partitions: Iterable[str],
+        files: Iterable[str],
+        update: Callable[[DataFrame], DataFrame],
+        added: DataFrame,
+        batch: Batch,
+    ) -> None:
+        """Update the rows of ``files`` and add the rows ``added``, unless ``batch`` was stored.
+
+        ``files`` are addresses from ``read_with_files(partitions)``, and ``update`` must keep the
+        rows of any other file as they are. Large files are copied only if they are named, and are
+        not rebalanced. The small files of ``partitions`` are gathered with the added rows.
+        """
+        self.rewrite(_Amendment(partitions, files, added), update, batch)
+
+    def set_aside(self) -> list[str]:
+        """The folders of replaced rows that earlier runs wrote, which are left to be removed."""
+        return [self._folder / f"{_REPLACED}/{name}" for name in self._folder.names(_REPLACED)]
+
+    def _amend(self, scope: _Amendment, update: Callable, batch: Batch) -> None:
+        partitions, files, added = scope
+        listed = {folder: self._folder.sizes(folder) for folder in self._batch_folders(partitions)}
+        small = {f for sizes in listed.values() for f in sizes if sizes[f] < SMALL_FILE_BYTES}
+        large = {"/".join(unquote(address).split("/")[-3:]) for address in files} - small
+        old, leaving = [], small | large
+        for folder, sizes in listed.items():
+            old += [folder] if leaving.issuperset(sizes) else sorted(leaving.intersection(sizes))
+
+        def updated(names: set[str]) -> DataFrame:
+            return self._placed(update(self._scan(sorted(names))))
+
+        gathered = updated(small).union(self._placed(added)).hint("rebalance", self._column)
+        with default_settings(self.spark, _COPYING_SETTINGS if large else {}):
+            self._replace(old, gathered.union(updated(large)), batch)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        declared = rows.selectExpr(*map(_as_declared, self.schema))
+        return declared.withColumn(self._column, F.expr(self._partition_sql))
+
+    def _replace(self, old: list[str], rows: DataFrame, batch: Batch) -> None:
+        """Store ``rows`` in place of the batch folders and files ``old``."""
         with self._folder.draft() as draft:
-            arranged = rows.hint("rebalance", self._column) if rebalance else rows
-            write_files(arranged, self._folder / draft, partitionBy=self._column)
+            write_files(rows, self._folder / draft, partitionBy=self._column)
             if not all(map(self._folder.exists, old)):
                 raise RuntimeError(f"{self.name} was rewritten by another writer meanwhile")
             self._folder.write_text(f"{draft}/{_REPLACES}", "\n".join(old))
@@ -160,10 +225,6 @@ class PartitionedTable:
             self._folder.move(draft, f"{_STAGED}/{batch.label}")
         self._move_into_place(batch.label)
 
-    def set_aside(self) -> list[str]:
-        """The folders of replaced rows that earlier runs wrote, which are left to be removed."""
-        return [self._folder / f"{_REPLACED}/{name}" for name in self._folder.names(_REPLACED)]
-
     def _register(self) -> None:
         shown = self._description.shown
         layout = "OPTIONS (recursiveFileLookup true)"
@@ -179,11 +240,12 @@ class PartitionedTable:
         folders = (f"{self._column}={value}" for value in partitions)
         return [f"{folder}/{name}" for folder in folders for name in self._folder.names(folder)]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, entries: list[str], *more_columns: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
-        rows = reader.parquet(*(self._folder / name for name in folders)).select(self.schema.names)
+        rows = reader.parquet(*(self._folder / name for name in entries))
+        rows = rows.select(*self.schema.names, *map(F.expr, more_columns))
         # A frame that is known to be empty lets the optimizer drop the joins with it.
-        return rows if folders else rows.limit(0)
+        return rows if entries else rows.limit(0)
 
     def _move_into_place(self, label: str) -> None:
         """Old rows leave before new ones come, so no reader ever finds both."""
@@ -210,8 +272,9 @@ def read_partitioned(spark: SparkSession, folder: Folder, description: Descripti
     def scan(path: str) -> DataFrame:
         rows = spark.read.schema(description.schema).parquet(path)
         if replaced:
-            place = F.regexp_extract(F.url_decode("_metadata.file_path"), "([^/]+/[^/]+)/[^/]+$", 1)
-            rows = rows.where(~place.isin(replaced))
+            file = F.substring_index(F.url_decode("_metadata.file_path"), "/", -3)
+            place = F.substring_index(file, "/", 2)
+            rows = rows.where(~place.isin(replaced) & ~file.isin(replaced))
         return rows.select(description.schema.names)
 
     while True:
