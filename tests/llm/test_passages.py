@@ -11,6 +11,7 @@ from tests.llm.corpus import WORD, documents, edited, prose
 from tillflow.llm.chaining import GAP_COST, Match, chain_scores, chains, common_subsequence
 from tillflow.llm.passages import minimizers, remove_repeated_passages
 from tillflow.llm.words import HashedWords
+from tillflow.storage.scratch import Workspace
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -115,3 +116,19 @@ def test_every_window_that_an_earlier_document_has_is_cut(spark):
         assert repeated <= {at for one in row.passages for at in range(one.start, one.end)}
         assert all(one.end - one.start >= 50 and one.source_id < row.doc_id for one in row.passages)
         seen.update(windows)
+
+
+def test_few_steps_are_written_and_none_holds_whole_texts(spark, monkeypatch):
+    store, steps = Workspace.store, []
+
+    def noting(work, rows):
+        steps.append(rows.columns)
+        return store(work, rows)
+
+    monkeypatch.setattr(Workspace, "store", noting)
+    words = WORD.findall(prose(random.Random(19), 55))
+    docs = documents(spark, *enumerate(map(" ".join, [words[:45], words, words])))
+    result = sorted(remove_repeated_passages(docs).collect())
+    assert [row.removed_words for row in result] == [0, 0, 55]
+    assert len(steps) <= 5
+    assert not any("text" in columns for columns in steps)

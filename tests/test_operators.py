@@ -256,3 +256,19 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_lookup(spark):
     found = joined.selectExpr("id", "least", "spark_partition_id()").collect()
     assert [least for _, least, _ in sorted(found)] == [*[0] * 8000, *range(8000, 8999), None]
     assert max(Counter(task for *_, task in found).values()) < 3000
+
+
+def test_a_lookup_with_given_counts_computes_its_table_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def noting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(2001).selectExpr("id div 2000 AS k", "id")
+    counts = rows.groupBy("k").agg(F.expr("count(*) AS n_rows"))
+    table = counts.mapInArrow(noting, counts.schema).selectExpr("*", "k + 7 AS value")
+    found = joins.spread_join(rows, table, ["k"], counts=counts).collect()
+    assert [row.value for row in sorted(found)] == [*[7] * 2000, 8]
+    assert computed.value == 2

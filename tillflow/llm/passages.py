@@ -25,7 +25,7 @@ from tillflow.llm.chaining import Match, Passage, align_chain, chains
 from tillflow.llm.frames import ids_and_texts, row_count
 from tillflow.llm.ragged import flat_bytes, run_bounds, whole_groups
 from tillflow.llm.words import HashedWords, in_portions, text_portions, words_of
-from tillflow.operators.joins import matching, spread_join
+from tillflow.operators.joins import spread_join
 from tillflow.shipping import ship_library
 from tillflow.storage.scratch import Workspace, materialize
 
@@ -46,9 +46,8 @@ _PASSAGE = {
     "source_end": pa.int32(),
     "identity": pa.float64(),
 }
-_ALIGNED = pa.schema(
-    {**_TEXT, "passages": pa.list_(pa.struct(_PASSAGE)), "unsettled": pa.list_(pa.struct(_SEED))}
-)
+_UNSETTLED = pa.list_(pa.struct({**_SEED, "anchor": pa.int64()}))
+_ALIGNED = pa.schema({**_TEXT, "passages": pa.list_(pa.struct(_PASSAGE)), "unsettled": _UNSETTLED})
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -103,16 +102,13 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     texts = ids_and_texts(docs).selectExpr("doc_id", "hash(text) AS version", "text")
     with Workspace(docs.sparkSession) as work:
         seeds = work.store(_shared_seeds(texts.where("doc_id IS NOT NULL"), rule))
-        matches = work.store(_matches(work, seeds))
-        chained = work.store(_chains(matches, rule.least_chain))
-        tasks = work.store(_with_excerpts(work, chained, texts, rule.least_words))
-        aligned = work.store(_aligned(texts.join(tasks, list(_TEXT)), rule))
+        chained = _store_compactly(work, _chains(_matches(seeds, seeds), rule.least_chain))
+        tasks = _with_excerpts(chained, texts, rule.least_words)
+        aligned = _store_compactly(work, _aligned(texts.join(tasks, list(_TEXT)), rule))
 
         unsettled = aligned.select(*_TEXT, F.inline("unsettled"))
-        beside = matches.join(unsettled, [*_TEXT, "at", "length"], "left_semi")
-        exact = _exact_matches(work, unsettled, seeds, texts, rule)
-        chained = work.store(_chains(beside.unionByName(exact), 0))
-        tasks = _with_excerpts(work, chained, texts, rule.least_words)
+        chained = work.store(_chains(_matches_again(unsettled, seeds, texts, rule), 0))
+        tasks = _with_excerpts(chained, texts, rule.least_words)
         found = aligned.where("size(passages) > 0").drop("unsettled").distinct()
         tasks = materialize(found.join(tasks, list(_TEXT), "full"))
 
@@ -148,6 +144,14 @@ def _slide(combine: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
+def _store_compactly(work: Workspace, rows: DataFrame) -> DataFrame:
+    """Store a result that is far smaller than its input, without a tiny file for each task.
+
+    Without Hadoop's native library, an executor starts several processes for every local file.
+    """
+    return work.store(rows.repartition(*_TEXT))
+
+
 def _shared_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The seed occurrences without the great majority that are unique, after one shuffle.
 
@@ -198,16 +202,16 @@ def _occurrences(
     )
 
 
-def _matches(work: Workspace, seeds: DataFrame) -> DataFrame:
+def _matches(places: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Each of ``places`` with the first of its seed's ``occurrences``, if that has a lesser id."""
     first = "min(struct(doc_id AS source_id, version AS source_version, at AS source_at))"
     origins = (
-        seeds.groupBy("seed")
+        occurrences.groupBy("seed")
         .agg(F.expr(f"{first} AS first"), F.expr("max(doc_id) AS last"), row_count())
         .where("first.source_id < last")
         .select("seed", "first.*", "n_rows")
     )
-    matched = spread_join(seeds, work.store(origins), ["seed"])
-    return matched.where("source_id < doc_id").drop("seed")
+    return spread_join(places, origins, ["seed"]).where("source_id < doc_id").drop("seed")
 
 
 def _chains(matches: DataFrame, least_span: int) -> DataFrame:
@@ -247,15 +251,16 @@ def _diagonal_runs(batch: pa.RecordBatch, bounds: np.ndarray, least_span: int):
         yield bounds[group], [Match(*run) for run in runs]
 
 
-def _with_excerpts(work: Workspace, chained: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
+def _with_excerpts(chained: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
     """For each document, its ``chains`` with the words of the source around each of them."""
     keys = ["source_id", "source_version"]
-    cited = texts.toDF(*keys, "text").join(chained.groupBy(*keys).agg(row_count()), keys)
-    cited = work.store(cited.dropDuplicates(keys))
-    sources = cited.select(*keys, "n_rows", words_of("text").alias("words"))
+    counts = chained.groupBy(*keys).agg(row_count())
+    # The texts keep their column names for the join, so that a later one can reuse their shuffle.
+    cited = texts.join(counts.toDF(*_TEXT, "n_rows"), list(_TEXT)).toDF(*keys, "text", "n_rows")
+    sources = cited.dropDuplicates(keys).select(*keys, "n_rows", words_of("text").alias("words"))
     end = f"element_at(matches, -1).source_at + element_at(matches, -1).length + {margin}"
     return (
-        spread_join(chained, sources, keys)
+        spread_join(chained, sources, keys, counts=counts)
         .selectExpr("*", f"greatest(matches[0].source_at - {margin}, 0) AS skipped")
         .selectExpr("*", f"concat_ws(' ', slice(words, skipped + 1, {end} - skipped)) AS excerpt")
         .groupBy("doc_id", "version")
@@ -282,7 +287,8 @@ def _unsettled(
     """For each text, the places outside its passages that may have another source.
 
     They are the short seeds beside a match that led to no passage, and the windows of
-    ``least_words`` whose long seed has a match. A window is listed under that seed.
+    ``least_words`` whose long seed has a match. That seed is a window's ``anchor``, and a short
+    seed is its own.
     """
     places, size = np.arange(len(words.hashes)), rule.least_words
 
@@ -316,9 +322,11 @@ def _unsettled(
     windows = windows[_is_among(least[windows], grams[matched >= long])]
 
     chosen = np.concatenate([seeds[beside], windows])
-    hashes = np.concatenate([hashes[beside], least[windows]])
+    anchors = np.concatenate([hashes[beside], least[windows]]).view(np.int64)
+    hashes = np.concatenate([hashes[beside], words.grams(size)[windows]])
     lengths, order = np.repeat([short, size], [beside.sum(), len(windows)]), np.argsort(chosen)
-    listed = _occurrences(batch, words, chosen, hashes, lengths).select(list(_SEED)).take(order)
+    listed = _occurrences(batch, words, chosen, hashes, lengths).select(list(_SEED))
+    listed = listed.append_column("anchor", pa.array(anchors)).take(order)
     bounds = np.int32(np.searchsorted(chosen[order], words.bounds))
     return pa.ListArray.from_arrays(bounds, listed.to_struct_array())
 
@@ -327,14 +335,28 @@ def _is_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(hashes, pa.array(wanted.view(np.uint64))).to_numpy(zero_copy_only=False)
 
 
-def _exact_matches(
-    work: Workspace, unsettled: DataFrame, seeds: DataFrame, texts: DataFrame, rule: PassageRule
+def _matches_again(
+    unsettled: DataFrame, seeds: DataFrame, texts: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """Matches that cover each unsettled window of ``least_words`` that an earlier document has.
+    """Matches that cover each unsettled seed and window that an earlier document has.
 
-    Equal windows have the same long seed, so only the windows of the unsettled seeds are compared.
-    Of those that start within one window's length, the first and the last cover the others.
+    Equal places have the same anchor, so only the occurrences of the anchors are searched. Of the
+    windows that start within one window's length, the first and the last cover the others.
     """
+    size, ((short, _), (long, _)) = rule.least_words, rule.seed_shapes
+    anchors = seeds.join(unsettled.selectExpr("anchor AS seed").distinct(), "seed", "left_semi")
+    windows = _windows(anchors.where(f"length = {long}"), texts, rule)
+    match = F.struct(*Match._fields)
+    return (
+        _matches(unsettled.drop("anchor"), anchors.where(f"length = {short}").unionByName(windows))
+        .groupBy(*_PAIR, "length", F.expr(f"if(length = {size}, at div {size}, at)"))
+        .agg(F.array_distinct(F.array(F.min(match), F.max(match))).alias("outermost"))
+        .select(*_PAIR, F.inline("outermost"))
+    )
+
+
+def _windows(anchors: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows of ``least_words`` whose long seed is among ``anchors``, each as a seed."""
     size, (long, window) = rule.least_words, rule.seed_shapes[-1]
 
     def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -345,18 +367,8 @@ def _exact_matches(
             places = np.flatnonzero(is_wanted & (words.remaining() >= size))
             yield _occurrences(rows, words, places, words.grams(size)[places], size)
 
-    wanted = unsettled.where(f"length = {size}")
-    holders = matching(seeds.where(f"length = {long}"), wanted.select("seed"))
-    holders = work.store(holders.groupBy(*_TEXT).agg(F.collect_set("seed").alias("seeds")))
-    windows = work.store(texts.join(holders, list(_TEXT)).mapInArrow(sow, _SEED_COLUMNS))
-    match = F.struct(*Match._fields)
-    return (
-        _matches(work, windows)
-        .join(wanted, [*_TEXT, "at"], "left_semi")
-        .groupBy(*_PAIR, F.expr(f"at div {size}"))
-        .agg(F.array(F.min(match), F.max(match)).alias("outermost"))
-        .select(*_PAIR, F.inline("outermost"))
-    )
+    holders = anchors.groupBy(*_TEXT).agg(F.collect_set("seed").alias("seeds"))
+    return texts.join(holders, list(_TEXT)).mapInArrow(sow, _SEED_COLUMNS)
 
 
 def _align_and_cut(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:

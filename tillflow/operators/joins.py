@@ -59,19 +59,27 @@ def salted_left_join(
 
 
 def spread_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Look ``rows`` up in a stored ``table`` of unique ``keys``. Null keys match.
+    """Look ``rows`` up in a ``table`` of unique ``keys``. Null keys match.
 
     The table's column ``n_rows`` says how many of the rows have each key, which is known wherever
     the table was aggregated from them. The rows of a frequent key are dealt into lanes, and its
     table row is copied to each. Only the ``MAX_HOT_KEYS`` most frequent keys are broadcast for
     that; any other key has too small a share of the rows to need it.
+
+    Finding those keys reads the table a second time, so it should be stored or end in an
+    aggregation. For any other table, give its keys and ``n_rows`` alone as ``counts``.
     """
     tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
     lanes = F.expr(f"int(least(greatest(ceil(n_rows / {ROWS_PER_LANE}), 1), {tasks}))")
     hot = (
-        table.where(f"n_rows > {ROWS_PER_LANE}")
+        (table if counts is None else counts)
+        .where(f"n_rows > {ROWS_PER_LANE}")
         .orderBy(F.desc("n_rows"))
         .limit(MAX_HOT_KEYS)
         .select(key_of(keys).alias("_hot_key"), lanes.alias("_lanes"))
