@@ -1,9 +1,11 @@
 """Token shards give back exactly what the tokenizer makes of each whole text."""
 
+import json
 import random
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,41 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(monkeypatch, name):
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+def assert_ids_of_whole_texts(definition: str, texts: list[bytes]) -> None:
+    ids, bounds = tokenizing.TextEncoder(definition).encode(pa.array(texts))
+    whole = [text.decode(errors="replace") for text in texts]
+    expected = Tokenizer.from_str(definition).encode_batch(whole, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [one.ids for one in expected]
+
+
+def test_new_words_reach_the_tokenizer_many_at_a_time(monkeypatch):
+    definition = Path(tokenizer_file(BYTE_BPE)).read_text("utf-8")
+    watched = Mock(wraps=Tokenizer.from_str(definition))
+    monkeypatch.setattr(tokenizing, "Tokenizer", Mock(from_str=lambda _: watched))
+    text = prose(random.Random(8), 5000)
+    assert_ids_of_whole_texts(definition, [text.encode()])
+    given = sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list)
+    assert 0 < given < len(set(text.split())) / 10
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        {},
+        {"end_of_word_suffix": "s"},
+        {"continuing_subword_prefix": "a", "merges": []},
+        {"vocab": {"a": 0, "s": 1, "as": 2}, "merges": ["a s"]},
+    ],
+)
+def test_ids_stay_with_their_texts_where_tokens_do_not_spell_the_bytes(model):
+    draw, definition = random.Random(9), json.loads(Path(tokenizer_file(BYTE_BPE)).read_bytes())
+    definition["model"] |= model
+    # The broken UTF-8 is made up for this test.
+    bits = [b" a", b" as", b"s", b" ", b"\n", b".", " é".encode(), b"\xff", b"\xc3", b"\xe5\xad"]
+    texts = [b"".join(draw.choices(bits, k=draw.randint(0, 12))) for _ in range(800)]
+    assert_ids_of_whole_texts(json.dumps(definition), texts)
+
+
 def test_shards_hold_the_corpus_in_id_order(spark, tmp_path):
     draw, folder = random.Random(7), tmp_path / "with space"
     texts = [prose(draw, 30) for _ in range(60)] + [prose(draw, 50_000), None, "", "#"]

@@ -2,8 +2,9 @@
 
 A byte-level BPE never merges across the borders of its pre-tokens. So texts are cut where such a
 border is certain, each distinct piece goes through the library once, and NumPy puts the ids
-together. They equal those of whole texts, at about a fifth of the cost. Other kinds of tokenizer
-get the whole texts.
+together. They equal those of whole texts, at a fraction of the cost. The library spends as much on
+starting a text as on a word, so new pieces go to it joined, again only at certain borders. Other
+kinds of tokenizer get the whole texts.
 """
 
 import json
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillflow.llm.ragged import binary_array, bounds_of, eight_bytes, flat_bytes, ranges
 from tillflow.llm.words import FIRST_BYTES, decoded, scramble
@@ -25,6 +27,9 @@ SLOT_BITS = 20
 REMEMBERED_IDS = 4_000_000
 _KEY_WORDS = 3
 
+# The most pieces in one text for the library, which is slower on long texts.
+JOINED_PIECES = 64
+
 _OTHER, _LETTER, _SIGN, _SPACE, _BREAK, _NO_SPACE = range(6)
 _KIND = np.full(256, _OTHER, np.uint8)
 _KIND[0x21:0x7F] = _SIGN
@@ -45,14 +50,17 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _is_plain_byte_level(json.loads(definition))
+        parsed = json.loads(definition)
+        self._may_cut = _is_plain_byte_level(parsed)
+        self._token_bytes = _token_bytes(parsed["model"]) if self._may_cut else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and each text's bounds in them. Null is empty."""
         data, text_bounds = flat_bytes(texts)
-        is_cut = _certain_borders(data) if self._may_cut else np.zeros(len(data) + 1, bool)
-        is_cut[np.maximum(text_bounds - 1, 0)] = False
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._may_cut:
+            is_cut = _certain_borders(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         places = self._look_up(data, cuts)
@@ -76,25 +84,37 @@ class TextEncoder:
         missing = np.flatnonzero(~fits | (found.T[:-1] != keys).any(axis=0))
         pieces = pc.dictionary_encode(binary_array(data, cuts).take(missing))
         found[missing, :-1] = keys.T[missing]
-        found[missing, -1] = self._add(decoded(pieces.dictionary))[pieces.indices.to_numpy()]
+        found[missing, -1] = self._add(pieces.dictionary)[pieces.indices.to_numpy()]
         new = missing[fits[missing]]
         self._slots[slots[new]] = found[new]
         return found[:, -1].astype(np.int64)
 
-    def _add(self, pieces: list[str]) -> np.ndarray:
-        ids, counts = array("I"), array("q")
-        for some in batched(pieces, 256):
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.extend(chain.from_iterable(lists))
-            counts.extend(map(len, lists))
-        bounds = self._used + bounds_of(counts)
+    def _add(self, pieces: pa.Array) -> np.ndarray:
+        encode = self._encode_each if self._token_bytes is None else self._encode_joined
+        ids, bounds = encode(pieces)
+        bounds += self._used
         self._used = bounds[-1]
         if self._used > len(self._ids):
             self._ids = np.concatenate([self._ids, np.empty(self._used, np.uint32)])
         self._ids[bounds[0] : bounds[-1]] = ids
         return bounds[:-1] << 32 | np.diff(bounds)
 
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = array("I"), array("q")
+        for some in batched(decoded(texts), 16):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                counts.append(len(encoding))
+        return np.asarray(ids), bounds_of(counts)
+
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_each``. The bytes of the tokens tell where each piece's ids begin."""
+        data, bounds = flat_bytes(_as_utf8(pieces))
+        is_apart = ~_certain_borders(data, bounds)[bounds]
+        is_apart[::JOINED_PIECES] = True
+        ids, _ = self._encode_each(binary_array(data, bounds[is_apart]))
+        return ids, np.searchsorted(bounds_of(self._token_bytes.take(ids)), bounds)
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> TextEncoder:
@@ -114,6 +134,24 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def _token_bytes(model: dict) -> np.ndarray | None:
+    """For each id of a byte-level model, the bytes of text that it stands for, if that is fixed."""
+    has_marks = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    if model.get("type") != "BPE" or has_marks or set(ByteLevel.alphabet()) - set(model["vocab"]):
+        return None
+    sizes = np.zeros(max(model["vocab"].values()) + 1, np.int32)
+    sizes[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+    return sizes
+
+
+def _as_utf8(pieces: pa.Array) -> pa.Array:
+    """The pieces as the library gets them, with U+FFFD for bytes that are not UTF-8."""
+    try:
+        return pieces.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array(decoded(pieces))
+
+
 def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each piece's first bytes as a column of numbers. A short piece has its length in the last."""
     loaded, keys = eight_bytes(data), np.zeros((_KEY_WORDS, len(starts)), np.uint64)
@@ -125,11 +163,11 @@ def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarr
     return keys
 
 
-def _certain_borders(data: np.ndarray) -> np.ndarray:
+def _certain_borders(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Before which bytes the byte-level pattern ends a pre-token, whatever stands further off.
 
     It does between an ASCII letter and any other ASCII sign, between either and white space, and
-    before the space that leads a word.
+    before the space that leads a word. The last byte before each of ``bounds`` leads none.
     """
     kinds = np.append(_KIND.take(data), np.uint8(_OTHER))
     before, at, after = kinds[:-2], kinds[1:-1], kinds[2:]
@@ -139,4 +177,5 @@ def _certain_borders(data: np.ndarray) -> np.ndarray:
         | ((before == _LETTER) | (before == _SIGN)) & ((at == _SPACE) | (at == _BREAK))
         | (at == _SPACE) & ((after == _LETTER) | (after == _SIGN) | (after == _NO_SPACE))
     )
+    borders[np.maximum(bounds - 1, 0)] = False
     return borders
